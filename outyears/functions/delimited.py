@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MISSING = "NA"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A field may open with a quoted stretch that holds commas, line breaks and doubled quotes.
 # The quantifiers are possessive, so matching needs no stack however long a record is.
@@ -29,25 +29,24 @@ def csv_header(text: Column) -> Column:
 
 def csv_fields(record: Column) -> Column:
     """A record's fields, unquoted and trimmed of spaces and tabs. Empty and ``NA`` are null."""
-    terminated = F.concat(F.rtrim(record, F.lit("\r")), F.lit(","))
-    fields = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1)
-    for step in (_trimmed, _unquoted, _trimmed, _missing_as_null):
-        fields = F.transform(fields, step)
-    return fields
+    texts = F.transform(_raw_fields(record), lambda field: F.btrim(_unquoted(field), F.lit(" \t")))
+    return F.transform(texts, lambda text: F.when((text != "") & (text != MISSING), text))
 
 
-def _without_mark(text: Column) -> Column:
-    return F.ltrim(text, F.lit(BYTE_ORDER_MARK))
+def csv_field_count(record: Column) -> Column:
+    return F.size(_raw_fields(record))
 
 
-def _trimmed(field: Column) -> Column:
-    return F.btrim(field, F.lit(" \t"))
+def _raw_fields(record: Column) -> Column:
+    terminated = F.concat(F.rtrim(record, F.lit("\r")), F.lit(","))
+    return F.regexp_extract_all(terminated, F.lit(rf"[ \t]*+({_FIELD}),"), 1)
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+def _without_mark(text: Column) -> Column:
+    return F.ltrim(text, F.lit(BYTE_ORDER_MARK))
 
 
-def _missing_as_null(field: Column) -> Column:
-    return F.when((field != "") & (field != MISSING), field)
+def _unquoted(field: Column) -> Column:
+    """Drop the opening and closing quote, and one of each doubled pair."""
+    unquoted = F.regexp_replace(field, r'\A"|"("?)', "$1")
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

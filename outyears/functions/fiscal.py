@@ -14,6 +14,7 @@ from outyears.schema import ACTUAL_LAG
 LABEL_SUFFIX = "[^0-9].+"
 
 SECONDS_PER_DAY = 24 * 60 * 60
+MICROS_PER_MINUTE = 60 * 10**6
 
 
 def label_year(label: Column) -> Column:

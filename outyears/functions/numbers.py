@@ -38,6 +38,13 @@ def whole_number(cell: Column) -> Column:
     return F.when(cell.rlike(WHOLE_NUMBER), cell.try_cast("int"))
 
 
+def as_plain_text(number: Column) -> Column:
+    """A double with all its digits and no more: ``98200000000`` rather than ``9.82E10``."""
+    written_out = number.cast("decimal(38, 12)").cast("string")
+    text = F.when(F.abs(number).between(1e7, 1e21), written_out).otherwise(number.cast("string"))
+    return F.regexp_replace(text, r"\.0+$|(\.[0-9]*[1-9])0+$", "$1")
+
+
 def sums(*columns: str) -> list[Column]:
     """Aggregates: each column's sum under its own name."""
     return [F.sum(name).alias(name) for name in columns]

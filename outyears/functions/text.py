@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 CODE_WIDTH = 3
 
 # Spaces, tabs, line breaks and no-break spaces.
-SPACING = "[ \t\r\n ]+"
+SPACING = "[ \t\r\n\xa0]+"
 
 
 def trim_cell(cell: Column) -> Column:

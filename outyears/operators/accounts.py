@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outyears.operators.reshape import year_span
-from outyears.operators.series import array_sum, yearly_totals
+from outyears.operators.series import array_sum, up_to, yearly_totals
 from outyears.schema import ACCOUNT, ACTUAL_LAG, AUTHORITY, OUTLAYS
 
 TYPED_ACCOUNT = ("budget_type", *ACCOUNT)
@@ -51,26 +51,32 @@ def release_steps(totals: DataFrame, vintages: range) -> DataFrame:
     )
 
 
-def actual_reports(lines: DataFrame) -> DataFrame:
-    """What was reported for each account and ``fy`` once that year had closed.
+def disputed_actuals(lines: DataFrame) -> DataFrame:
+    """Each account's closed years on which the releases do not all agree.
 
-    ``vintages`` lists, in order, those in which the year is actual and the account has a line.
-    ``figures`` has their totals, zeros included.
+    ``vintages`` lists, in order, those in which the account has a line. ``figures`` has their
+    totals for ``fy``, zeros included, and null where the year was still open.
     """
     years = year_span(lines)
-    releases = F.sort_array(F.collect_list(F.struct("base_year", "totals")))
-    accounts = release_totals(lines, years).groupBy(*TYPED_ACCOUNT).agg(releases.alias("releases"))
-    fy = F.col("fy")
-    closed = F.filter("releases", lambda release: release["base_year"] >= fy + ACTUAL_LAG)
-    report = F.struct(
-        F.col("closed.base_year").alias("vintages"),
-        F.transform("closed", lambda release: release["totals"][fy - years.start]).alias("figures"),
+    releases = F.sort_array(F.collect_list(F.struct("base_year", "closed")))
+    accounts = (
+        release_totals(lines, years)
+        .withColumn("closed", up_to(F.col("totals"), years, F.col("base_year") - ACTUAL_LAG))
+        .groupBy(*TYPED_ACCOUNT)
+        .agg(releases.alias("releases"))
     )
-    return (
-        accounts.withColumn("fy", F.explode(F.sequence(F.lit(years[0]), F.lit(years[-1]))))
-        .withColumn("closed", closed)
-        .select(*TYPED_ACCOUNT, "fy", F.inline(F.array(report)))
+    by_position = F.transform(
+        F.sequence(F.lit(0), F.lit(len(years) - 1)),
+        lambda position: F.transform("releases", lambda one: F.get(one["closed"], position)),
+    )
+    transposed = accounts.select(
+        *TYPED_ACCOUNT, F.col("releases.base_year").alias("vintages"), by_position.alias("years")
     )
+    yearly = transposed.select(
+        *TYPED_ACCOUNT, "vintages", F.posexplode_outer("years").alias("fy", "figures")
+    )
+    disputed = yearly.where(F.array_min("figures") < F.array_max("figures"))
+    return disputed.withColumn("fy", F.col("fy") + years.start)
 
 
 def authority_and_outlays(lines: DataFrame, keys: Sequence[str], years: range) -> DataFrame:
@@ -78,7 +84,9 @@ def authority_and_outlays(lines: DataFrame, keys: Sequence[str], years: range) -
     zeros = F.array_repeat(F.lit(0.0), len(years))
     totals = yearly_totals(lines, [*keys, "budget_type"], years)
     sides = {
-        name: F.first(F.when(F.col("budget_type") == budget_type, F.col("totals")), ignorenulls=True)
+        name: F.first(
+            F.when(F.col("budget_type") == budget_type, F.col("totals")), ignorenulls=True
+        )
         for name, budget_type in {"authority": AUTHORITY, "outlays": OUTLAYS}.items()
     }
     return totals.groupBy(*keys).agg(

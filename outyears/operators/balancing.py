@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outyears.operators.joins import join_on
 from outyears.sources.scratch import materialize
 
 MAX_COLUMNS = 10_000
 
 
-def balance(cells: DataFrame, row: str, column: str, seed: str, target: str, sweeps: int) -> DataFrame:
+def balance(
+    cells: DataFrame, row: str, column: str, seed: str, target: str, sweeps: int
+) -> DataFrame:
     """Add ``balanced``: the positive ``seed``, scaled until its margins are those of ``target``.
 
     A sweep fits every row and then every column. A cell is always its seed times one factor for
@@ -23,23 +24,24 @@ def balance(cells: DataFrame, row: str, column: str, seed: str, target: str, swe
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
     cells = materialize(cells, "cells")
-    margins = cells.groupBy(column).agg(F.sum(target)).take(MAX_COLUMNS + 1)
+    label = F.to_json(F.array(column))
+    margins = cells.groupBy(label).agg(F.sum(target)).take(MAX_COLUMNS + 1)
     if len(margins) > MAX_COLUMNS:
         raise ValueError(f"{column} has more than {MAX_COLUMNS} values; make it the row")
-    slots = cells.sparkSession.createDataFrame(
-        [(label, slot) for slot, (label, _) in enumerate(margins)], f"{column} string, slot int"
-    )
-    cell = F.struct("slot", *(name for name in cells.columns if name != row))
+    labels = F.lit([name for name, _ in margins]).cast("array<string>")
+    slot = (F.array_position(labels, label) - 1).alias("slot")
+    cell = F.struct(slot, *(name for name in cells.columns if name != row))
     rows = materialize(
-        join_on(cells, slots, [column])
-        .groupBy(row)
+        cells.groupBy(row)
         .agg(F.sum(target).alias("row_target"), F.collect_list(cell).alias("cells")),
         "rows",
     )
 
     def fit_rows(factors: list[float]) -> DataFrame:
-        scaled = f"aggregate(cells, 0D, (total, cell) -> total + cell.{seed} * {_array(factors)}[cell.slot])"
-        return rows.selectExpr("*", f"row_target / {scaled} AS row_factor").select("*", F.inline("cells"))
+        scaled = f"cell.{seed} * {_array(factors)}[cell.slot]"
+        row_total = f"aggregate(cells, 0D, (total, cell) -> total + {scaled})"
+        factored = rows.selectExpr("*", f"row_target / {row_total} AS row_factor")
+        return factored.selectExpr("*", "inline(cells)")
 
     factors = [1.0] * len(margins)
     row_fitted = F.col(seed) * F.col("row_factor")
@@ -47,7 +49,9 @@ def balance(cells: DataFrame, row: str, column: str, seed: str, target: str, swe
         fitted = fit_rows(factors)
         totals = dict(fitted.groupBy("slot").agg(F.sum(row_fitted)).collect())
         factors = [wanted / totals[slot] for slot, (_, wanted) in enumerate(margins)]
-    return fitted.select(*cells.columns, (row_fitted * F.expr(f"{_array(factors)}[slot]")).alias("balanced"))
+    return fitted.select(
+        *cells.columns, (row_fitted * F.expr(f"{_array(factors)}[slot]")).alias("balanced")
+    )
 
 
 def _array(values: list[float]) -> str:

@@ -29,7 +29,7 @@ FEATURE_WEIGHTS = {
 # How many lines' worth of the overall mix is added to each feature's counts.
 SMOOTHING = {"word": 30.0, "subfunction": 30.0}
 DEFAULT_SMOOTHING = 0.2
-# Each vintage counts this much of the next, so that a reclassified account follows its new category.
+# Each vintage counts this much of the next, so a reclassified account follows its new category.
 DECAY = 0.5
 
 
@@ -42,7 +42,12 @@ def fit_category_model(lines: DataFrame, last_vintage: int) -> DataFrame:
     category, kind = F.col("bea_category"), F.col("kind")
     known = lines.where((F.col("base_year") <= last_vintage) & category.isin(*BEA_CATEGORIES))
     weighted = known.withColumn("weight", F.pow(F.lit(DECAY), last_vintage - F.col("base_year")))
-    counts = F.array(*(F.coalesce(F.sum(F.when(category == label, F.col("weight"))), F.lit(0.0)) for label in BEA_CATEGORIES))
+    counts = F.array(
+        *(
+            F.coalesce(F.sum(F.when(category == label, F.col("weight"))), F.lit(0.0))
+            for label in BEA_CATEGORIES
+        )
+    )
     overall = [count + 1 for count in weighted.agg(counts).first()[0]]
     mix = [count / sum(overall) for count in overall]
 
@@ -51,7 +56,9 @@ def fit_category_model(lines: DataFrame, last_vintage: int) -> DataFrame:
 
     def evidence(position: int, share: float) -> Column:
         likely = (F.col("counts")[position] + smoothing * share) / (F.col("lines") + smoothing)
-        return _by_kind(FEATURE_WEIGHTS) * F.log(F.when(kind == "prior", likely).otherwise(likely / share))
+        return _by_kind(FEATURE_WEIGHTS) * F.log(
+            F.when(kind == "prior", likely).otherwise(likely / share)
+        )
 
     return features.withColumn("lines", array_sum(F.col("counts"))).select(
         kind, "feature", F.array(*(evidence(*item) for item in enumerate(mix))).alias("evidence")
@@ -75,11 +82,17 @@ def _features(lines: DataFrame) -> DataFrame:
     """Repeat each line for each of its features, given as a ``kind`` and a hashed ``feature``."""
     name = F.lower("account_name")
     subfunction = pad_code(F.col("subfunction_code"))
-    # Years that every release has closed tell the lines of one account apart, release after release.
+    # Years that are closed in every release tell the lines of one account apart for good.
     settled = range(FIRST_VINTAGE - ACTUAL_LAG - 2, FIRST_VINTAGE - ACTUAL_LAG + 1)
     traits = {
         "prior": [F.lit(0)],
-        "line": [*ACCOUNT, "budget_type", F.transform(year_cells(lines, settled), dollars), subfunction, "grant_split"],
+        "line": [
+            *ACCOUNT,
+            "budget_type",
+            F.transform(year_cells(lines, settled), dollars),
+            subfunction,
+            "grant_split",
+        ],
         "account_subfunction": [*ACCOUNT, subfunction],
         "account": ACCOUNT,
         "name": ["agency_code", name],

@@ -27,7 +27,7 @@ def function_lookup(functions: DataFrame) -> DataFrame:
 
 
 def with_function(lines: DataFrame, functions: DataFrame) -> DataFrame:
-    """Pad ``subfunction_code`` and add ``function_code`` and ``function_title``, null if unlisted."""
+    """Pad ``subfunction_code`` and add the function's code and title, null if unlisted."""
     return pad_subfunction(lines).join(function_lookup(functions), "subfunction_code", "left")
 
 

@@ -22,7 +22,7 @@ from outyears.settings import Edition
 
 
 class Product(NamedTuple):
-    """A table that is exported under a fixed name. A ``small`` one does not grow with the ledger."""
+    """A table exported under a fixed name. A ``small`` one does not grow with the ledger."""
 
     name: str
     rows: DataFrame

@@ -34,10 +34,14 @@ def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFram
 
 
 def with_next_move(rows: DataFrame, account: str, moves: DataFrame) -> DataFrame:
-    """Add ``next_year``: the first vintage after ``base_year`` in which the account moves, or null."""
-    years = moves.groupBy(F.col("old").alias(account)).agg(F.collect_set("base_year").alias("moves"))
+    """Add ``next_year``: the vintage of the account's first move after ``base_year``, or null."""
+    years = moves.groupBy(F.col("old").alias(account)).agg(
+        F.collect_set("base_year").alias("moves")
+    )
     later = F.filter("moves", lambda year: year > F.col("base_year"))
-    return rows.join(years, account, "left").withColumn("next_year", F.array_min(later)).drop("moves")
+    return (
+        rows.join(years, account, "left").withColumn("next_year", F.array_min(later)).drop("moves")
+    )
 
 
 def follow_moves(

@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 TILE = ("left_part", "right_part")
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which null is a key like any other, as it is in ``groupBy``."""
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left or semi join in which null is a key like any other, as it is in ``groupBy``.
+
+    Use it also to join rows to an aggregate of themselves. A plain join would reuse the
+    aggregate's partitions, and adaptive execution cannot split those for a hot key.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     same = reduce(operator.and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())

@@ -29,14 +29,19 @@ def nearest_neighbours(points: DataFrame, k: int, block_size: int = BLOCK_SIZE)
     blocks = math.ceil(size / block_size)
     passes = 1 if blocks <= 1 else 2 + math.ceil(math.log2(blocks))
     sample = points.orderBy(F.xxhash64("id")).select("vector").take(passes * PIVOTS_PER_PASS)
-    pivots = [np.unique(np.round([row.vector for row in sample[i::passes]], 9), axis=0) for i in range(passes)]
+    pivots = [
+        np.unique(np.round([row.vector for row in sample[i::passes]], 9), axis=0)
+        for i in range(passes)
+    ]
 
     cores = points.sparkSession.sparkContext.defaultParallelism
     work = passes * blocks
     tasks = max(1, min(cores, work // 4), work // BLOCKS_PER_TASK)
     order = ["key", "radius", "id"]
     placed = points.select("id", "vector", F.inline(_sort_keys(F.col("vector"), pivots)))
-    found = _search_blocks(placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order), k, block_size)
+    found = _search_blocks(
+        placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order), k, block_size
+    )
     best = F.slice(F.sort_array(F.collect_set(F.struct("distance", "peer"))), 1, k)
     return found.groupBy("id").agg(best.alias("best")).select("id", F.inline("best"))
 

@@ -35,7 +35,9 @@ def with_running_total(
         F.sum("sum").over(group).alias("group_total"),
     )
 
-    so_far = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = (
+        Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    )
     local = sliced.withColumns(
         {"position": F.row_number().over(so_far), "running_total": F.sum(value).over(so_far)}
     )

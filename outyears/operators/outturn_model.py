@@ -23,7 +23,7 @@ MAX_POOLED_MISS = 0.5
 
 
 def requests_and_actuals(outlays: DataFrame) -> DataFrame:
-    """Per account and vintage, what it ``requested`` and its latest closed year, ``last_actual``."""
+    """Per account and vintage: what it ``requested``, and its ``last_actual`` year's outlays."""
     lines = with_amounts_at(outlays, requested=0, last_actual=-ACTUAL_LAG)
     return lines.groupBy(*ACCOUNT, "base_year").agg(*sums("requested", "last_actual"))
 
@@ -34,7 +34,9 @@ def fit_outturn_model(outlays: DataFrame) -> DataFrame:
     Returns:
         ``level``, the codes that it has, a ``log_ratio`` and the ``evidence`` behind it.
     """
-    two_releases_on = Window.partitionBy(*ACCOUNT).orderBy("base_year").rangeBetween(ACTUAL_LAG, ACTUAL_LAG)
+    two_releases_on = (
+        Window.partitionBy(*ACCOUNT).orderBy("base_year").rangeBetween(ACTUAL_LAG, ACTUAL_LAG)
+    )
     actual, requested, miss = F.col("actual"), F.col("requested"), F.col("log_ratio")
     accounts = (
         requests_and_actuals(outlays)
@@ -54,7 +56,7 @@ def fit_outturn_model(outlays: DataFrame) -> DataFrame:
 
 
 def with_predicted_outturn(requests: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``predicted`` to accounts' ``requested`` outlays. An unknown account follows its agency."""
+    """Add ``predicted`` to the ``requested`` outlays. An unknown account follows its agency."""
 
     def learned(level: str, *codes: str) -> DataFrame:
         rows = model.where(F.col("level") == level)

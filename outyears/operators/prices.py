@@ -12,7 +12,7 @@ from outyears.settings import INDEX_BASE_YEARS, Edition
 
 
 def price_cells(rows: DataFrame) -> DataFrame:
-    """Name the trimmed cells of a price sheet ``label``, ``gdp_cell`` and ``index_cell``; add ``fy``."""
+    """Add a price sheet's trimmed ``label``, ``gdp_cell`` and ``index_cell``, and its ``fy``."""
     positions = {"label": "col_a", "gdp_cell": "col_b", "index_cell": "col_c"}
     cells = rows.withColumns({name: trim_cell(F.col(raw)) for name, raw in positions.items()})
     return cells.withColumn("fy", label_year(F.col("label")))
@@ -53,7 +53,7 @@ def price_series(deflators: DataFrame, vintage: int) -> DataFrame:
 
 
 def with_real_amount(rows: DataFrame, series: DataFrame) -> DataFrame:
-    """Add ``real_amount``: ``amount`` in the prices of the series' own year, null without an index."""
+    """Add ``real_amount``: ``amount`` at the prices of the series' year, or null if unindexed."""
     priced = rows.join(series.select("fy", "price_level"), "fy", "left")
     return priced.select(*rows.columns, F.try_divide("amount", "price_level").alias("real_amount"))
 

@@ -20,7 +20,7 @@ def sum_arrays(column: str, length: int) -> Column:
 
 
 def yearly_totals(lines: DataFrame, keys: Sequence[str], years: range) -> DataFrame:
-    """One row per group of lines, with ``totals``: its dollars for each of the years, 0 included."""
+    """One row per group of lines, with ``totals``: its dollars for each year, 0 included."""
     amounts = lines.select(*keys, F.transform(year_cells(lines, years), dollars).alias("amounts"))
     return amounts.groupBy(*keys).agg(sum_arrays("amounts", len(years)).alias("totals"))
 
@@ -30,6 +30,11 @@ def total_for(fy: Column | int, years: range, column: Column | str = "totals") -
     return F.get(column, fy - years.start)
 
 
+def up_to(totals: Column, years: range, last: Column) -> Column:
+    """An array cut off after the year ``last``."""
+    return F.slice(totals, 1, F.greatest(last - years.start + 1, F.lit(0)))
+
+
 def by_year(rows: DataFrame, years: range, column: str = "totals") -> DataFrame:
     """Repeat each row for each year, with ``fy`` and the array's entry as ``amount``."""
     entries = rows.select("*", F.posexplode_outer(column).alias("fy", "amount"))

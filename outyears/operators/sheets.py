@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from outyears.functions.headers import column_names, column_role, column_year
 
-# Unknown identifiers beyond this many go into one map column, so that files with junk for a header
+# Unknown identifiers beyond this many share one column, so that files with junk for a header
 # cannot widen a table without bound.
 MAX_EXTRA_COLUMNS = 50
 
@@ -39,7 +39,7 @@ def with_extra_identifiers(
     """Carry along the identifiers that are not ``known``, such as ``note``.
 
     The most frequent become columns. Any others, and any whose name is ``reserved`` or taken, are
-    kept in the map ``other_cells``.
+    kept in ``other_cells`` as a JSON object.
 
     Args:
         found: The ``column_name`` of every column of every file.
@@ -58,7 +58,7 @@ def with_extra_identifiers(
         & (column_role(pair["columns"]) == "identifier")
         & ~pair["columns"].isin(*known, *promoted),
     )
-    return lines.withColumn("other_cells", F.map_from_entries(others))
+    return lines.withColumn("other_cells", F.to_json(F.map_from_entries(others)))
 
 
 def melt_cells(lines: DataFrame) -> DataFrame:

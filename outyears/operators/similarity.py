@@ -34,7 +34,9 @@ def similar_texts(texts: DataFrame, group: str, text: str, threshold: float) ->
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1: {threshold}")
-    distinct = texts.select(group, F.col(text).alias("text")).where(F.length("text") >= 3).distinct()
+    distinct = (
+        texts.select(group, F.col(text).alias("text")).where(F.length("text") >= 3).distinct()
+    )
     items = materialize(
         distinct.withColumns(
             {"id": F.monotonically_increasing_id(), "bands": _bands(F.col("text"), threshold)}
@@ -46,7 +48,9 @@ def similar_texts(texts: DataFrame, group: str, text: str, threshold: float) ->
     crowded = buckets.where(F.col("size") > CROWDED)
     if not crowded.isEmpty():
         rare = _rare_trigrams(items.join(crowded, "id", "left_semi"), group, threshold)
-        divided = crowded.join(rare, "id").select("id", F.xxhash64("bucket", "gram").alias("bucket"))
+        divided = crowded.join(rare, "id").select(
+            "id", F.xxhash64("bucket", "gram").alias("bucket")
+        )
         buckets = buckets.where(F.col("size") <= CROWDED).unionByName(_shared(divided))
 
     shared = F.size(F.array_intersect("grams_a", "grams_b"))

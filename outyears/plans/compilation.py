@@ -1,22 +1,21 @@
 """From decoded lines to the fact table."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from outyears.operators.classify import classify
-from outyears.operators.facts import compile_facts
 from outyears.operators.reshape import pad_subfunction, to_amounts, year_span
 from outyears.operators.series import by_year, nonzero_figures, yearly_totals
-from outyears.plans.deflators import read_series
+from outyears.plans.inputs import facts_of
 from outyears.schema import ACCOUNT, AUTHORITY, RELEASE
 from outyears.settings import Edition
 from outyears.sources.scratch import cached, scratch_folder
-from outyears.sources.tables import read_lines, read_table, spread, write_table
+from outyears.sources.tables import read_lines, read_table, write_table
 
 
 def tidy_ledger(spark: SparkSession, data_dir: str, edition: Edition = Edition()) -> DataFrame:
     """The sheets of one budget type as a dense long table: a row per line and year, zeros too."""
-    lines = spread(read_lines(spark, data_dir, edition.budget_type), "line_id")
+    lines = read_lines(spark, data_dir, edition.budget_type, spread_by="line_id")
     return to_amounts(pad_subfunction(lines.drop("received_at")))
 
 
@@ -37,21 +36,16 @@ def classify_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def edition_facts(
-    spark: SparkSession, data_dir: str, edition: Edition, first: int | None = None
-) -> DataFrame:
-    """The classified and deflated facts of an edition, from fiscal year ``first`` on."""
-    lines = spread(read_lines(spark, data_dir), "line_id").drop("received_at")
-    functions = read_table(spark, data_dir, "budget_functions")
-    series = read_series(spark, data_dir, edition.to_year)
-    return compile_facts(lines, functions, series, edition, first)
+def edition_facts(spark: SparkSession, data_dir: str, edition: Edition = Edition()) -> DataFrame:
+    """The classified and deflated facts of an edition, without storing them."""
+    return facts_of(read_lines(spark, data_dir, spread_by="line_id"), data_dir, edition)
 
 
 def ledger_all_vintages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, edition: Edition = Edition()
 ) -> DataFrame:
-    """Compile all vintages into ``<out_dir>/facts``, partitioned by release, and return that table."""
-    facts = edition_facts(spark, data_dir, edition)
+    """Compile all vintages into ``<out_dir>/facts``, partitioned by release, and return it."""
+    facts = facts_of(read_lines(spark, data_dir, spread_by="base_year"), data_dir, edition)
     return write_table(facts, f"{out_dir or scratch_folder(spark, 'ledger')}/facts", RELEASE)
 
 
@@ -60,14 +54,16 @@ def authority_as_of(spark: SparkSession, data_dir: str, vintage: int = 2019) ->
     return edition_facts(spark, data_dir, Edition(budget_type=AUTHORITY, to_year=vintage))
 
 
-def nest_account_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def nest_account_series(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """One record per budget type and account that holds every release's nonzero totals.
 
     The records go to ``<out_dir>/accounts``, for readers who look accounts up one at a time. They
     are read back, flattened and checked against the totals before the job reports success. A
     record's size is bounded by vintages times years, however many lines the account has.
     """
-    lines = read_lines(spark, data_dir)
+    lines = read_lines(spark, data_dir, spread_by="line_id")
     years = year_span(lines)
     release = F.struct("base_year", nonzero_figures(years).alias("figures"))
     with cached(yearly_totals(lines, [*RELEASE, *ACCOUNT], years)) as totals:
@@ -76,19 +72,19 @@ def nest_account_series(spark: SparkSession, data_dir: str, out_dir: str | None
             F.sort_array(F.collect_list(release)).alias("releases"),
         )
         stored = write_table(records, f"{out_dir or scratch_folder(spark, 'nested')}/accounts")
-        expected = _checksum(by_year(totals, years).where(F.col("amount") != 0))
-    if _checksum(flatten_account_series(stored)) != expected:
+        flat = by_year(totals.select(_release_digest(), "totals"), years)
+        expected = _checksum(flat.where(F.col("amount") != 0))
+    releases = stored.select("*", F.inline_outer("releases")).select(_release_digest(), "figures")
+    if _checksum(releases.select("*", F.inline("figures"))) != expected:
         raise RuntimeError("the written account records do not flatten to the ledger's totals")
     return stored
 
 
-def flatten_account_series(records: DataFrame) -> DataFrame:
-    """Nested account records as one row per release, account and year."""
-    releases = records.select("budget_type", *ACCOUNT, F.inline("releases"))
-    return releases.select(*RELEASE, *ACCOUNT, F.inline("figures"))
+def _release_digest() -> Column:
+    return F.xxhash64(*RELEASE, *ACCOUNT).alias("release")
 
 
 def _checksum(figures: DataFrame) -> Row:
     """A count and a digest that ignore row order, so that two tables compare without a shuffle."""
-    digest = F.xxhash64(*RELEASE, *ACCOUNT, "fy", "amount")
+    digest = F.xxhash64("release", "fy", "amount")
     return figures.agg(F.count("*"), F.bit_xor(digest)).first()

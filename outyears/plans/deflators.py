@@ -4,15 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outyears.functions.numbers import plain_number
-from outyears.operators.prices import clean_deflators, price_cells, price_series
-from outyears.schema import LATEST_VINTAGE
+from outyears.operators.prices import clean_deflators, price_cells
 from outyears.settings import Edition
 from outyears.sources.deliveries import read_deliveries
 from outyears.sources.tables import read_table
 from outyears.sources.workbooks import price_sheet_rows
 
 
-def compile_deflators(spark: SparkSession, data_dir: str, edition: Edition = Edition()) -> DataFrame:
+def compile_deflators(
+    spark: SparkSession, data_dir: str, edition: Edition = Edition()
+) -> DataFrame:
     """GDP and the price index by vintage and year, typed, with the base year of each index."""
     return clean_deflators(read_table(spark, data_dir, "deflator_rows"), edition.index_bases)
 
@@ -28,11 +29,6 @@ def ingest_deflator_workbooks(
     return clean_deflators(price_sheet_rows(files), edition.index_bases)
 
 
-def read_series(spark: SparkSession, data_dir: str, vintage: int = LATEST_VINTAGE) -> DataFrame:
-    """One vintage's price series, rebased to its own year."""
-    return price_series(compile_deflators(spark, data_dir), vintage)
-
-
 def rebase_all_vintages(spark: SparkSession, data_dir: str, common_year: int = 2000) -> DataFrame:
     """Every vintage's index on comparable bases, to show how past inflation was revised.
 

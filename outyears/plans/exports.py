@@ -10,11 +10,12 @@ from outyears.operators.facts import (
     deflator_history,
     gdp_history,
 )
-from outyears.plans.compilation import edition_facts
-from outyears.plans.deflators import compile_deflators, read_series
+from outyears.plans.deflators import compile_deflators
+from outyears.plans.inputs import facts_of, read_series
 from outyears.schema import ACTUAL_LAG
 from outyears.settings import Edition, ExportOptions
 from outyears.sources.exports import export_csv
+from outyears.sources.tables import read_lines, spread_one_vintage
 
 
 def export_current_vintage(
@@ -24,7 +25,8 @@ def export_current_vintage(
     export: ExportOptions = ExportOptions(),
 ) -> DataFrame:
     """Export every line and year of the current release, in nominal and constant dollars."""
-    return _export(current_vintage(edition_facts(spark, data_dir, edition), edition), export)
+    lines = spread_one_vintage(read_lines(spark, data_dir), data_dir)
+    return _export(current_vintage(facts_of(lines, data_dir, edition), edition), export)
 
 
 def export_defense_projections(
@@ -34,7 +36,8 @@ def export_defense_projections(
     export: ExportOptions = ExportOptions(),
 ) -> DataFrame:
     """Export each release's view of defense, from its latest actual year to the end of its plan."""
-    facts = edition_facts(spark, data_dir, edition, first=edition.from_year - ACTUAL_LAG)
+    lines = read_lines(spark, data_dir)
+    facts = facts_of(lines, data_dir, edition, first=edition.from_year - ACTUAL_LAG)
     return _export(defense_projections(facts, edition), export)
 
 

@@ -24,12 +24,12 @@ from outyears.operators.incremental import (
 )
 from outyears.operators.reshape import to_facts
 from outyears.operators.sheets import with_identifiers
-from outyears.plans.deflators import read_series
+from outyears.plans.inputs import read_series
 from outyears.schema import ACCOUNT, LATEST_VINTAGE, OUTLAYS, RELEASE, VINTAGES
 from outyears.settings import Edition
 from outyears.sources.deliveries import read_workbooks
 from outyears.sources.scratch import scratch_folder
-from outyears.sources.tables import read_lines, spread
+from outyears.sources.tables import read_lines
 from outyears.sources.versions import VersionedTable
 
 # The vintages of three loads, of which the last arrives late.
@@ -73,7 +73,7 @@ def resume_stopped_backfill(
     They equal those of a backfill that was never stopped.
     """
     root = f"{out_dir or scratch_folder(spark, 'backfill')}/facts"
-    lines = spread(read_lines(spark, data_dir), "line_id")
+    lines = read_lines(spark, data_dir, spread_by="base_year")
     per_commit = releases_in_order(vintages).index(stop_in) or len(vintages)
     with suppress(_PowerCut):
         backfill(_DoomedTable(spark, root, stop_in), lines, vintages, per_commit)
@@ -91,7 +91,7 @@ def annual_update(
     Returns, by vintage and year, the facts' count and sum and their real value before and after.
     """
     root = f"{out_dir or scratch_folder(spark, 'update')}/facts"
-    lines = spread(read_lines(spark, data_dir, edition.budget_type), "line_id")
+    lines = read_lines(spark, data_dir, edition.budget_type, spread_by="base_year")
     lines = lines.where(F.col("base_year") >= edition.from_year)
     for vintage in (edition.to_year - 1, edition.to_year):
         table = VersionedTable(spark, root, RELEASE)
@@ -112,10 +112,12 @@ def upsert_latest_figures(
     An account that later releases drop keeps the figures of its last release.
     """
     root = f"{out_dir or scratch_folder(spark, 'latest')}/figures"
-    lines = read_lines(spark, data_dir)
+    lines = read_lines(spark, data_dir, spread_by="line_id")
     for vintages in loads:
         table = VersionedTable(spark, root)
-        merge_latest_figures(table, lines.where(F.col("base_year").between(vintages[0], vintages[-1])))
+        merge_latest_figures(
+            table, lines.where(F.col("base_year").between(vintages[0], vintages[-1]))
+        )
     return latest_figures(table)
 
 

@@ -130,11 +130,15 @@ def workbook_delivery_audit(
     names an earlier download of the path with the very same bytes. Only current files are decoded.
     """
     deliveries = read_workbooks(spark, data_dir, raw_dir, vintages)
-    decoded = decode_workbooks(current_files(deliveries).select("file_id", "content"), with_lines=False)
+    decoded = decode_workbooks(
+        current_files(deliveries).select("file_id", "content"), with_lines=False
+    )
 
     copy = ["file_path", "digest"]
     digests = deliveries.withColumn("digest", F.sha2("content", 256)).drop("content")
-    originals = digests.groupBy(*copy).agg(F.min("file_id").alias("original"), F.count("*").alias("n"))
+    originals = digests.groupBy(*copy).agg(
+        F.min("file_id").alias("original"), F.count("*").alias("n")
+    )
     status = (
         F.when(is_stray(), "stray")
         .when(F.col("block").isNull(), "superseded")
@@ -146,7 +150,9 @@ def workbook_delivery_audit(
     return (
         join_on(digests, originals.where(F.col("n") > 1), copy, "left")
         .join(decoded, "file_id", "left")
-        .select("file_id", "file_path", status.alias("status"), "line_count", same_as.alias("same_as"))
+        .select(
+            "file_id", "file_path", status.alias("status"), "line_count", same_as.alias("same_as")
+        )
     )
 
 

@@ -21,7 +21,7 @@ from outyears.operators.outturn_model import (
 )
 from outyears.operators.reshape import with_amounts_at
 from outyears.operators.series import array_sum, by_year, sum_arrays, total_for
-from outyears.plans.reports import read_lines_with_function
+from outyears.plans.inputs import read_lines_with_function
 from outyears.schema import ACCOUNT, ACTUAL_LAG, FIRST_AUTHORITY_YEAR, LATEST_VINTAGE, OUTLAYS
 from outyears.sources.scratch import materialize, scratch_folder
 from outyears.sources.tables import read_lines, write_table
@@ -76,7 +76,7 @@ def spendout_rates(
         by_year(accounts, years, "outlays")
         .where((fy >= years.start + lags - 1) & (outlays != 0) & (largest_grant > 0))
         .withColumn("scale", F.greatest(largest_grant, F.abs(outlays)))
-        .select("function_code", F.array(*(x / F.col("scale") for x in [*granted, outlays])).alias("x"))
+        .withColumn("x", F.array(*(figure / F.col("scale") for figure in [*granted, outlays])))
     )
     x = F.col("x")
     products = F.array(*(F.sum(x[i] * x[j]) for i in range(lags) for j in range(lags + 1)))
@@ -85,7 +85,9 @@ def spendout_rates(
     )
     rates = F.when(F.col("sample_count") >= min_samples, _solve(F.col("products"), lags))
     return functions.withColumn("rates", rates).select(
-        "function_code", "sample_count", *(F.col("rates")[lag].alias(f"rate_{lag}") for lag in range(lags))
+        "function_code",
+        "sample_count",
+        *(F.col("rates")[lag].alias(f"rate_{lag}") for lag in range(lags)),
     )
 
 
@@ -102,13 +104,13 @@ def predict_actual_outlays(
     """
     outlays = read_lines(spark, data_dir, OUTLAYS)
     release = F.col("base_year")
-    model = write_table(
-        fit_outturn_model(outlays.where(release <= vintage)),
-        f"{out_dir or scratch_folder(spark, 'outturn')}/model",
-    )
+    out_dir = out_dir or scratch_folder(spark, "outturn")
+    model = write_table(fit_outturn_model(outlays.where(release <= vintage)), f"{out_dir}/model")
     figures = requests_and_actuals(outlays)
-    requests = figures.where((release == vintage) & (F.col("requested") > 0)).select(*ACCOUNT, "requested")
-    outcomes = figures.where(release == vintage + ACTUAL_LAG).select(*ACCOUNT, F.col("last_actual").alias("actual"))
+    requests = figures.where((release == vintage) & (F.col("requested") > 0))
+    requests = requests.select(*ACCOUNT, "requested")
+    outcomes = figures.where(release == vintage + ACTUAL_LAG)
+    outcomes = outcomes.select(*ACCOUNT, F.col("last_actual").alias("actual"))
     return with_predicted_outturn(join_on(requests, outcomes, ACCOUNT, "left"), model)
 
 
@@ -120,11 +122,10 @@ def predict_bea_category(
     The model learns only from earlier vintages, and is stored in ``<out_dir>/model`` for
     ``predict_categories``.
     """
-    lines = read_lines(spark, data_dir)
-    model = write_table(
-        fit_category_model(lines, vintage - 1), f"{out_dir or scratch_folder(spark, 'category')}/model"
-    )
-    return predict_categories(lines.where(F.col("base_year") == vintage), model)
+    lines = read_lines(spark, data_dir, spread_by="line_id")
+    out_dir = out_dir or scratch_folder(spark, "category")
+    model = write_table(fit_category_model(lines, vintage - 1), f"{out_dir}/model")
+    return predict_categories(read_lines(spark, data_dir, vintage=vintage), model)
 
 
 def spending_shape_clusters(

@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from outyears.functions.numbers import NUMBER, dollars, sum_if, sums
 from outyears.functions.text import fingerprint, pad_code, squeeze_name
-from outyears.operators.accounts import TYPED_ACCOUNT, actual_reports
+from outyears.operators.accounts import TYPED_ACCOUNT, disputed_actuals
 from outyears.operators.classify import function_lookup, with_function
 from outyears.operators.reshape import (
     ledger_years,
     line_total,
+    melt_years,
     pad_subfunction,
     year_cells,
-    year_span,
 )
-from outyears.operators.series import nonzero_figures
-from outyears.plans.deflators import read_series
+from outyears.plans.inputs import read_series
 from outyears.schema import (
     ACCOUNT,
     ACCOUNT_NAMES,
@@ -27,7 +26,7 @@ from outyears.schema import (
     TRANSITION_QUARTER,
 )
 from outyears.sources.scratch import scratch_folder
-from outyears.sources.tables import read_lines, read_table, spread, write_table
+from outyears.sources.tables import read_lines, read_table, write_table
 
 CELL_KINDS = ("blank", "clean", "partial", "no_number")
 CODE_LEVELS = ("agency", "bureau", "account")
@@ -37,8 +36,10 @@ _RELEASE = ("base_year", "budget_type")
 
 def amount_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release, how many year cells are blank, clean, read only in part, or hold no number."""
-    lines = spread(read_lines(spark, data_dir), "line_id")
-    packed = lines.select(*_RELEASE, "line_id", year_cells(lines, ledger_years(lines)).alias("cells"))
+    lines = read_lines(spark, data_dir, spread_by="line_id")
+    packed = lines.select(
+        *_RELEASE, "line_id", year_cells(lines, ledger_years(lines)).alias("cells")
+    )
     cells = (
         packed.withColumn("kinds", F.transform("cells", _cell_kind))
         .select("*", F.posexplode_outer("cells").alias("index", "cell"))
@@ -65,10 +66,11 @@ def quarantine_malformed_lines(
 ) -> DataFrame:
     """Set aside lines whose identifiers would miss a join or a classification rule unnoticed.
 
-    Sound lines go unchanged to ``<out_dir>/accepted``. The others go whole to
-    ``<out_dir>/quarantined``, with ``broken_rules`` naming the columns at fault, and are returned.
+    One pass writes all lines, whole and unchanged, to ``<out_dir>/lines``, partitioned by the
+    ``verdict`` of ``accepted`` or ``quarantined``. The latter have ``broken_rules``, which names
+    the columns at fault, and are returned.
     """
-    lines = spread(read_lines(spark, data_dir), "line_id")
+    lines = read_lines(spark, data_dir, spread_by="line_id")
     functions = function_lookup(read_table(spark, data_dir, "budget_functions"))
     listed = functions.select(F.col("subfunction_code").alias("listed_code"))
     rules = {
@@ -81,13 +83,15 @@ def quarantine_malformed_lines(
     }
     broken = [F.when(~rule.eqNullSafe(True), name) for name, rule in sorted(rules.items())]
     judged = lines.join(listed, pad_code(F.col("subfunction_code")) == F.col("listed_code"), "left")
-    is_sound = F.coalesce(*broken).isNull()
-
-    out_dir = out_dir or scratch_folder(spark, "quarantine")
-    write_table(judged.where(is_sound).drop("listed_code"), f"{out_dir}/accepted")
-    faulty = judged.where(~is_sound).withColumn("broken_rules", F.array_compact(F.array(*broken)))
-    stored = write_table(faulty.drop("listed_code"), f"{out_dir}/quarantined")
-    return stored.select("line_id", *_RELEASE, "broken_rules")
+    is_faulty = F.coalesce(*broken).isNotNull()
+    findings = {
+        "broken_rules": F.when(is_faulty, F.array_compact(F.array(*broken))),
+        "verdict": F.when(is_faulty, "quarantined").otherwise("accepted"),
+    }
+    path = f"{out_dir or scratch_folder(spark, 'quarantine')}/lines"
+    stored = write_table(judged.withColumns(findings).drop("listed_code"), path, ["verdict"])
+    quarantined = stored.where(F.col("verdict") == "quarantined")
+    return quarantined.select("line_id", *_RELEASE, "broken_rules")
 
 
 def subfunction_coverage(
@@ -126,7 +130,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lines are grouped by a digest of all they publish, so their cells and names are not shuffled.
     """
-    lines = spread(read_lines(spark, data_dir), "line_id")
+    lines = read_lines(spark, data_dir, spread_by="line_id")
     published = [name for name in lines.columns if name not in ARRIVAL_COLUMNS]
     digests = lines.select(
         "line_id",
@@ -185,30 +189,29 @@ def release_control_totals(
     without a function or without an index in the price series of ``vintage``.
     """
     functions = read_table(spark, data_dir, "budget_functions")
-    lines = with_function(spread(read_lines(spark, data_dir), "line_id"), functions)
-    years = year_span(lines)
-    parsed = lines.withColumns(
-        {
-            "amounts": F.transform(year_cells(lines, years), dollars),
-            "quarter": dollars(F.col(TRANSITION_QUARTER)),
-        }
-    )
-    # A line without facts gives one row with a null index, so one pass counts lines and facts.
-    facts = (
-        parsed.withColumn("figures", nonzero_figures(years, "amounts"))
-        .select(*_RELEASE, "function_code", "quarter", F.posexplode_outer("figures").alias("index", "fact"))
-        .select("*", "fact.*")
+    lines = with_function(read_lines(spark, data_dir, spread_by="line_id"), functions)
+    years = ledger_years(lines)
+    # Searching from the latest year back, most lines show a fact within a few cells.
+    has_facts = F.exists(year_cells(lines, reversed(years)), lambda cell: dollars(cell) != 0)
+    marked = lines.withColumns(
+        {"has_facts": has_facts, "quarter": dollars(F.col(TRANSITION_QUARTER))}
     )
+    # A line's first cell stays even if it is blank, so that one pass counts both lines and facts.
+    opens_line = F.col("fy") == years[0]
+    cells = melt_years(marked).where(opens_line | (F.col("cell") != "0"))
     amount = F.col("amount")
-    opens_line = F.coalesce("index", F.lit(0)) == 0
-    yearly = facts.groupBy(*_RELEASE, "fy").agg(
-        F.count_if(opens_line).alias("line_count"),
-        F.count_if(amount.isNull()).alias("empty_lines"),
-        F.count(amount).alias("fact_count"),
-        sum_if(amount > 0).alias("positive_amount"),
-        sum_if(amount < 0).alias("negative_amount"),
-        sum_if(opens_line, "quarter").alias("quarter_amount"),
-        F.count_if(amount.isNotNull() & F.col("function_code").isNull()).alias("unmatched_facts"),
+    yearly = (
+        cells.withColumn("amount", dollars(F.col("cell")))
+        .groupBy(*_RELEASE, "fy")
+        .agg(
+            F.count_if(opens_line).alias("line_count"),
+            F.count_if(opens_line & ~F.col("has_facts")).alias("empty_lines"),
+            F.count_if(amount != 0).alias("fact_count"),
+            sum_if(amount > 0).alias("positive_amount"),
+            sum_if(amount < 0).alias("negative_amount"),
+            sum_if(opens_line, "quarter").alias("quarter_amount"),
+            F.count_if((amount != 0) & F.col("function_code").isNull()).alias("unmatched_facts"),
+        )
     )
     undeflated = F.when(F.col("index") != 0, 0).otherwise(F.col("fact_count"))
     measures = [name for name in yearly.columns if name not in (*_RELEASE, "fy")]
@@ -227,9 +230,9 @@ def unit_slip_suspects(
     The usual cause is a figure keyed in dollars rather than thousands. The typical size is the
     median over all releases that report the year as other than zero.
     """
-    reports = actual_reports(read_lines(spark, data_dir)).withColumn(
-        "sizes", F.sort_array(F.array_remove(F.transform("figures", lambda x: F.abs(x)), 0.0))
-    )
+    sizes = F.array_compact(F.transform("figures", lambda x: F.when(x != 0, F.abs(x))))
+    lines = read_lines(spark, data_dir, spread_by="line_id")
+    reports = disputed_actuals(lines).withColumn("sizes", F.sort_array(sizes))
     count = F.size("sizes")
     middle = [F.get("sizes", F.floor(position / 2).cast("int")) for position in (count - 1, count)]
     measured = reports.select(
@@ -241,7 +244,7 @@ def unit_slip_suspects(
     )
     size, typical = F.abs("amount"), F.col("typical_amount")
     stands_out = (size >= factor * typical) | ((size > 0) & (size * factor <= typical))
-    return measured.where(F.when(stands_out, F.col("report_count") >= min_reports))
+    return measured.where(stands_out & (F.col("report_count") >= min_reports))
 
 
 def _cell_kind(cell: Column) -> Column:

@@ -8,7 +8,7 @@ from outyears.operators.joins import join_on
 from outyears.operators.ordering import ranked_median, top_ranked, with_running_total
 from outyears.operators.reshape import with_amounts_at, year_span
 from outyears.operators.series import by_year, yearly_totals
-from outyears.plans.reports import read_lines_with_function
+from outyears.plans.inputs import read_lines_with_function
 from outyears.schema import ACCOUNT, ACTUAL_LAG, AUTHORITY, LATEST_VINTAGE, OUTLAYS, RELEASE
 from outyears.sources.tables import read_lines
 
@@ -39,7 +39,9 @@ def request_top_movers(spark: SparkSession, data_dir: str, places: int = 25) ->
         .withColumn("direction", F.when(requested > enacted, "increase").otherwise("cut"))
     )
     kind = F.when(enacted == 0, "start").when(requested == 0, "closure").otherwise("change")
-    leaders = top_ranked(moves, ["base_year", "direction"], F.abs("difference"), places, "move_rank")
+    leaders = top_ranked(
+        moves, ["base_year", "direction"], F.abs("difference"), places, "move_rank"
+    )
     return leaders.withColumn("move_kind", kind)
 
 

@@ -16,13 +16,13 @@ from outyears.operators.classify import (
     is_defense,
     is_discretionary,
     with_defense_labels,
-    with_function,
 )
 from outyears.operators.columns import pad_code_columns
 from outyears.operators.facts import count_and_sum
 from outyears.operators.prices import with_real_amount
 from outyears.operators.reshape import recent_facts, to_facts
-from outyears.plans.deflators import read_series, rebase_all_vintages
+from outyears.plans.deflators import rebase_all_vintages
+from outyears.plans.inputs import read_lines_with_function, read_series
 from outyears.schema import (
     ACCOUNT,
     ACTUAL_LAG,
@@ -38,18 +38,10 @@ from outyears.sources.tables import read_lines, read_table
 MILITARY_AGENCY = "007"
 
 
-def read_lines_with_function(
-    spark: SparkSession, data_dir: str, budget_type: str | None = None, vintage: int | None = None
-) -> DataFrame:
-    """``read_lines``, with each line's budget function."""
-    lines = read_lines(spark, data_dir, budget_type, vintage)
-    return with_function(lines, read_table(spark, data_dir, "budget_functions"))
-
-
 def function_share_of_gdp(
     spark: SparkSession, data_dir: str, vintage: int = LATEST_VINTAGE
 ) -> DataFrame:
-    """One release's outlays by function and year: nominal, real, and as shares of all and of GDP."""
+    """One release's outlays by function and year: nominal, real, as shares of all and of GDP."""
     facts = to_facts(read_lines_with_function(spark, data_dir, OUTLAYS, vintage))
     totals = facts.groupBy("function_code", "fy").agg(*sums("amount"))
     all_functions = F.sum("amount").over(Window.partitionBy("fy"))
@@ -99,7 +91,9 @@ def category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = to_facts(with_defense_labels(read_lines_with_function(spark, data_dir)))
     finest = facts.groupBy(*year, *dimensions).agg(*count_and_sum())
     subsets = [
-        [*year, *kept] for size in range(len(dimensions) + 1) for kept in combinations(dimensions, size)
+        [*year, *kept]
+        for size in range(len(dimensions) + 1)
+        for kept in combinations(dimensions, size)
     ]
     cube = finest.groupingSets(subsets, *year, *dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"), *sums("fact_count", "amount")
@@ -132,7 +126,9 @@ def cap_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def defense_by_title(spark: SparkSession, data_dir: str, vintage: int = LATEST_VINTAGE) -> DataFrame:
+def defense_by_title(
+    spark: SparkSession, data_dir: str, vintage: int = LATEST_VINTAGE
+) -> DataFrame:
     """Military budget authority by appropriation title, per release and year, nominal and real.
 
     The hand-kept crosswalk is first reduced to one title per bureau, so no fact counts twice.

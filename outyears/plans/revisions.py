@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from outyears.functions.fiscal import utc_date, year_offset
 from outyears.functions.numbers import dollars, sums
-from outyears.operators.accounts import TYPED_ACCOUNT, actual_reports, release_steps, release_totals
+from outyears.operators.accounts import (
+    TYPED_ACCOUNT,
+    disputed_actuals,
+    release_steps,
+    release_totals,
+)
 from outyears.operators.ordering import ranked_median, with_running_total
 from outyears.operators.reshape import recent_facts, with_amounts_at, year_span
 from outyears.operators.series import total_for
-from outyears.plans.reports import read_lines_with_function
+from outyears.plans.inputs import read_lines_with_function
 from outyears.schema import ACCOUNT, ACTUAL_LAG, OUTLAYS, VINTAGES
 from outyears.sources.tables import read_lines
 
@@ -21,11 +26,13 @@ SMALLEST_CHANGE = 1.0
 
 def release_diff(spark: SparkSession, data_dir: str, vintages: range = VINTAGES) -> DataFrame:
     """Every account total that a release ``added``, ``removed`` or ``revised`` against the last."""
-    lines = read_lines(spark, data_dir)
+    lines = read_lines(spark, data_dir, spread_by="line_id")
     years = year_span(lines)
     steps = release_steps(release_totals(lines, years), vintages)
     yearly = steps.withColumn("fy", F.explode(F.sequence(F.lit(years[0]), F.lit(years[-1]))))
-    old, new = (F.coalesce(total_for(F.col("fy"), years, side), F.lit(0.0)) for side in ("old", "new"))
+    old, new = (
+        F.coalesce(total_for(F.col("fy"), years, side), F.lit(0.0)) for side in ("old", "new")
+    )
     kind = F.when(old == 0, "added").when(new == 0, "removed").otherwise("revised")
     return yearly.where(F.abs(new - old) >= SMALLEST_CHANGE).select(
         "budget_type",
@@ -54,7 +61,9 @@ def request_enacted_actual(
         .withColumn("fy", F.col("base_year") + offset)
         .where(F.col("fy").between(vintages[0], vintages[-1] - ACTUAL_LAG))
         .groupBy(*TYPED_ACCOUNT, "fy")
-        .agg(*(F.sum(F.when(offset == at, F.col(name))).alias(name) for name, at in offsets.items()))
+        .agg(
+            *(F.sum(F.when(offset == at, F.col(name))).alias(name) for name, at in offsets.items())
+        )
     )
     return stages.where(F.greatest(*map(F.abs, offsets)) > 0).withColumns(
         {f"{name}_ratio": F.try_divide(name, "requested") for name in ("enacted", "actual")}
@@ -101,12 +110,11 @@ def restated_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     restated_in = F.filter(
         "vintages", lambda _, i: F.abs(figures[i] - F.get(figures, i - 1)) >= SMALLEST_CHANGE
     )
-    reports = actual_reports(read_lines(spark, data_dir))
-    varying = reports.where(F.array_max(figures) > F.array_min(figures))
-    return varying.where(F.size(restated_in) > 0).select(
+    reports = disputed_actuals(read_lines(spark, data_dir, spread_by="line_id"))
+    return reports.where(F.size(restated_in) > 0).select(
         *TYPED_ACCOUNT,
         "fy",
-        F.element_at(figures, 1).alias("first_amount"),
+        F.element_at(F.array_compact(figures), 1).alias("first_amount"),
         F.element_at(figures, -1).alias("latest_amount"),
         F.size(restated_in).alias("restatement_count"),
         F.array_max(restated_in).alias("last_restated_in"),
@@ -115,7 +123,9 @@ def restated_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_turnover(spark: SparkSession, data_dir: str, vintages: range = VINTAGES) -> DataFrame:
     """Per agency and vintage, the accounts that continued, opened, returned or were dropped."""
-    accounts = read_lines(spark, data_dir).groupBy(*ACCOUNT).agg(F.collect_set("base_year").alias("seen"))
+    accounts = (
+        read_lines(spark, data_dir).groupBy(*ACCOUNT).agg(F.collect_set("base_year").alias("seen"))
+    )
     vintage = F.col("base_year")
     now, before = F.array_contains("seen", vintage), F.array_contains("seen", vintage - 1)
     is_first = F.array_min("seen") == vintage
@@ -142,8 +152,12 @@ def reclassification_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = lines.groupBy(*ACCOUNT, "base_year").agg(
         *sums("amount"), *(_only_value(column).alias(kind) for kind, column in labels.items())
     )
-    labelled = accounts.unpivot([*ACCOUNT, "base_year", "amount"], list(labels), "label_kind", "to_label")
-    last_vintage = Window.partitionBy(*ACCOUNT, "label_kind").orderBy("base_year").rangeBetween(-1, -1)
+    labelled = accounts.unpivot(
+        [*ACCOUNT, "base_year", "amount"], list(labels), "label_kind", "to_label"
+    )
+    last_vintage = (
+        Window.partitionBy(*ACCOUNT, "label_kind").orderBy("base_year").rangeBetween(-1, -1)
+    )
     return (
         labelled.withColumn("from_label", F.max("to_label").over(last_vintage))
         .where(F.col("from_label") != F.col("to_label"))

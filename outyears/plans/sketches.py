@@ -8,17 +8,16 @@ from outyears.operators.columns import computed_once
 from outyears.operators.facts import with_stage
 from outyears.operators.prices import with_real_amount
 from outyears.operators.reshape import to_facts
-from outyears.plans.deflators import read_series
-from outyears.plans.reports import read_lines_with_function
+from outyears.plans.inputs import read_lines_with_function, read_series
 from outyears.schema import ACCOUNT, LATEST_VINTAGE, RELEASE
 from outyears.sources.scratch import scratch_folder
-from outyears.sources.tables import read_lines, spread
+from outyears.sources.tables import read_lines
 from outyears.sources.versions import VersionedTable
 
 # 2**14 registers give a standard error of 0.8%.
 DISTINCT_PRECISION = 14
-# A quantile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 1_000
+# A KLL sketch of this size places a quantile within about 0.1% of its rank.
+QUANTILE_SKETCH_SIZE = 4_000
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -38,10 +37,15 @@ def approx_distinct_accounts(
             read_lines_with_function(spark, data_dir)
             .where(F.col("base_year").between(sketched_to + 1, vintage))
             .groupBy("function_code", "base_year")
-            .agg(F.count("*").alias("line_count"), F.hll_sketch_agg(account, DISTINCT_PRECISION).alias("sketch"))
+            .agg(
+                F.count("*").alias("line_count"),
+                F.hll_sketch_agg(account, DISTINCT_PRECISION).alias("sketch"),
+            )
         )
         table.add(sketches, as_of=vintage)
-    so_far = F.hll_union_agg("sketch").over(Window.partitionBy("function_code").orderBy("base_year"))
+    so_far = F.hll_union_agg("sketch").over(
+        Window.partitionBy("function_code").orderBy("base_year")
+    )
     return table.read().select(
         "function_code",
         "base_year",
@@ -55,31 +59,35 @@ def approx_amount_quantiles(
     spark: SparkSession, data_dir: str, vintage: int = LATEST_VINTAGE
 ) -> DataFrame:
     """The spread of facts' sizes per release and budget stage, in the prices of ``vintage``."""
-    facts = with_stage(to_facts(spread(read_lines(spark, data_dir), "line_id")))
+    facts = with_stage(to_facts(read_lines(spark, data_dir, spread_by="line_id")))
     series = read_series(spark, data_dir, vintage)
-    quantiles = F.percentile_approx("real_amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
+    sketches = (
         with_real_amount(facts, series)
         .where(F.col("real_amount").isNotNull())
         .groupBy(*RELEASE, "enacted_category")
         .agg(
             F.count("*").alias("fact_count"),
-            *(quantiles[position].alias(name) for position, name in enumerate(QUANTILES)),
+            F.kll_sketch_agg_double("real_amount", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
     )
+    quantiles = {
+        name: F.kll_sketch_get_quantile_double("sketch", F.lit(q)) for name, q in QUANTILES.items()
+    }
+    return sketches.withColumns(quantiles).drop("sketch")
 
 
 def approx_common_account_names(
     spark: SparkSession, data_dir: str, min_share: float = 0.005
 ) -> DataFrame:
-    """The cleaned names on at least ``min_share`` of all named lines: too common to match accounts by.
+    """Names too common to match accounts by: those on at least ``min_share`` of the named lines.
 
     A first pass keeps a few hundred counters per task, which cannot miss such a name. A second
     counts those candidates exactly, so the long tail of rare names is never shuffled.
     """
     name = F.col("clean_name")
     lines = read_lines(spark, data_dir)
-    names = lines.select(computed_once(clean_name(F.col("account_name"))).alias("clean_name")).dropna()
+    cleaned = computed_once(clean_name(F.col("account_name")))
+    names = lines.select(cleaned.alias("clean_name")).dropna()
     [candidates] = names.stat.freqItems(["clean_name"], min_share / 2).first()
     counts = names.groupBy(F.when(name.isin(candidates), name).alias("clean_name")).agg(
         F.count("*").alias("line_count")

@@ -11,7 +11,7 @@ from outyears.operators.accounts import authority_and_outlays
 from outyears.operators.prices import with_real_amount
 from outyears.operators.reshape import year_span
 from outyears.operators.series import by_year, total_for, yearly_totals
-from outyears.plans.deflators import read_series
+from outyears.plans.inputs import read_series
 from outyears.schema import (
     ACCOUNT,
     ACTUAL_LAG,
@@ -138,9 +138,9 @@ def account_trend_forecast(
     years_ahead: int = 6,
     min_points: int = 5,
 ) -> DataFrame:
-    """Extend each account's recent actual outlays at a constant growth rate, beside the official plan.
+    """Extend each account's recent outlays at a constant growth rate, beside the official plan.
 
-    The rate is the least-squares slope of the logarithm, over the years with positive outlays.
+    The rate is the least-squares slope of the logarithm, over the closed years with outlays.
     """
     first_open = vintage - ACTUAL_LAG + 1
     years = range(first_open - years_back, first_open + years_ahead)

@@ -35,7 +35,7 @@ ACCOUNT = ("agency_code", "bureau_code", "account_code")
 ACCOUNT_NAMES = ("agency_name", "bureau_name", "account_name")
 
 # Columns that the load gives to a line. They are not part of what was published.
-ARRIVAL_COLUMNS = ("line_id", "received_at")
+ARRIVAL_COLUMNS = ("line_id", "received_at", "file_id", "sheet_row")
 
 IDENTIFIERS = (
     "agency_code",
@@ -100,9 +100,14 @@ TABLE_LAYOUTS = {
 }
 
 
+def reported_years(latest_vintage: int) -> range:
+    """Every fiscal year that the releases up to this vintage report on."""
+    return range(FIRST_OUTLAY_YEAR, latest_vintage + PLAN_HORIZON + 1)
+
+
 def ledger_layout(latest_vintage: int = LATEST_VINTAGE) -> str:
     """The schema of ``ledger_lines`` with every year column that ``latest_vintage`` can fill."""
-    years = range(FIRST_OUTLAY_YEAR, latest_vintage + PLAN_HORIZON + 1)
+    years = reported_years(latest_vintage)
     texts = [*IDENTIFIERS, TRANSITION_QUARTER, *(f"x{year}" for year in years)]
     typed = "line_id bigint, base_year int, budget_type string, received_at timestamp"
     return ", ".join([typed, *(f"{name} string" for name in texts)])

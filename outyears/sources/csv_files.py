@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outyears.functions.delimited import csv_fields, csv_header, csv_records
+from outyears.functions.delimited import csv_field_count, csv_fields, csv_header, csv_records
 from outyears.operators.columns import pad_code_columns
 from outyears.operators.sheets import cell_named, with_column_names
 
@@ -20,14 +20,16 @@ def csv_lines(files: DataFrame) -> DataFrame:
     records = named.select("*", F.posexplode(csv_records(text)).alias("index", "record"))
     return (
         records.where(F.col("index") > 0)
-        .withColumns({"sheet_row": F.col("index") + 1, "cells": csv_fields(F.col("record"))})
+        .withColumn("sheet_row", F.col("index") + 1)
+        .withColumn("field_count", csv_field_count(F.col("record")))
+        .withColumn("cells", csv_fields(F.col("record")))
         .drop("content", "index")
     )
 
 
 def is_ragged() -> Column:
     """True for a record with more or fewer fields than its header."""
-    return F.size("cells") != F.size("columns")
+    return F.col("field_count") != F.size("columns")
 
 
 def lookup_rows(files: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from outyears.functions.text import base_name
 from outyears.schema import AUTHORITY, OUTLAYS, VINTAGES
-from outyears.sources.tables import read_table, spread
+from outyears.sources.filesystem import SharedPath
+from outyears.sources.tables import read_table, spread, table_path
 
 # The number that stands for each budget type in a release's file name.
 FILE_NUMBERS = {AUTHORITY: 1, OUTLAYS: 2}
@@ -30,19 +31,21 @@ def read_deliveries(
 ) -> DataFrame:
     """The files of one kind, from their table or, if ``raw_dir`` is given, from that folder.
 
-    A folder is searched to any depth, and a file's modification time stands for its download
-    time. Spark does not list files of zero bytes.
+    A folder is searched to any depth. Paths are relative to it, and a file's modification time
+    stands for its download time. Spark does not list files of zero bytes.
     """
     if raw_dir is None:
         files = read_table(spark, data_dir, table)
-        return spread(files, "file_id") if "file_id" in files.columns else files
+        return spread(files, table_path(data_dir, table), key=files.columns[0])
     files = spark.read.load(
         raw_dir, "binaryFile", recursiveFileLookup=True, pathGlobFilter=FOLDER_PATTERNS[table]
     )
+    root = SharedPath(spark, raw_dir).qualified().rstrip("/")
+    path = F.substr("path", F.lit(len(root) + 2))
     return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.col("path").alias("file_path"),
-        base_name(F.col("path")).alias("file_name"),
+        F.xxhash64(path, "modificationTime").alias("file_id"),
+        path.alias("file_path"),
+        base_name(path).alias("file_name"),
         F.col("modificationTime").alias("fetched_at"),
         "content",
     )
@@ -93,7 +96,8 @@ def newest_per_path(deliveries: DataFrame) -> DataFrame:
 def pick_deliveries(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
     """The deliveries that rows of ``newest_per_path`` point to.
 
-    The join is on ``file_id``, so a path that was fetched very often does not load one task.
+    The join is on ``file_id``, so a path that was fetched very often does not load one task. If it
+    has to shuffle the contents, that costs little beside decoding them.
     """
     return deliveries.join(chosen.select("newest.file_id"), "file_id", "left_semi")
 

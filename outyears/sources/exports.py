@@ -3,9 +3,11 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outyears.functions.delimited import MISSING
+from outyears.functions.numbers import as_plain_text
 from outyears.settings import ExportOptions
 from outyears.sources.filesystem import SharedPath
 from outyears.sources.scratch import scratch_folder
@@ -53,6 +55,10 @@ def export_csv(
     target = SharedPath(spark, path)
     if target.exists():
         raise FileExistsError(path)
+    if single_file:
+        rows = rows.coalesce(1).sortWithinPartitions(*rows.columns)
+    doubles = [column for column, kind in rows.dtypes if kind == "double"]
+    rows = rows.withColumns({column: as_plain_text(F.col(column)) for column in doubles})
     if options.dotted_headers:
         rows = rows.toDF(*map(dotted_header, rows.columns))
     if single_file:
@@ -76,6 +82,6 @@ def dotted_header(column: str) -> str:
 def _write_one_part(rows: DataFrame, draft: str) -> SharedPath:
     spark = rows.sparkSession
     SharedPath(spark, draft).create_temporary_folder()
-    rows.repartition(1).sortWithinPartitions(*rows.columns).write.csv(f"{draft}/csv", **_DIALECT)
+    rows.write.csv(f"{draft}/csv", **_DIALECT)
     [part] = [name for name in SharedPath(spark, f"{draft}/csv").names() if name.endswith(".csv")]
     return SharedPath(spark, f"{draft}/csv/{part}")

@@ -1,5 +1,7 @@
 """Small file operations on whichever file system a path names: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -16,14 +18,24 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def qualified(self) -> str:
+        """The path as Spark reports it: absolute, and with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if the folder is absent."""
         if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def file_sizes(self) -> Iterator[int]:
+        """The bytes of this file, or of each file below this folder. Lists only as far as read."""
+        files = self._fs.listFiles(self._path, True)
+        while files.hasNext():
+            yield files.next().getLen()
+
     def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
+        return self._fs.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -1,17 +1,18 @@
 """Parquet tables, kept as ``<data_dir>/<name>.parquet``: one file or a folder of files."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outyears.schema import TABLE_LAYOUTS
+from outyears.schema import TABLE_LAYOUTS, VINTAGES
 from outyears.session import preferring
 from outyears.sources.filesystem import SharedPath
 
-# Below this many stored bytes per core, a scan leaves most of the cluster idle.
-SMALL_INPUT_BYTES_PER_CORE = 8 * 2**20
+MIN_BYTES_TO_SPREAD = 2**19
+BYTES_TO_BUSY_A_CORE = 2**23
+MAX_FILES_TO_SPREAD = 200
 
 # A task meets a few dozen releases at most. With a file open for each, it need not sort its rows,
 # which by then have been multiplied by the number of years.
@@ -29,30 +30,49 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(
-    spark: SparkSession, data_dir: str, budget_type: str | None = None, vintage: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    budget_type: str | None = None,
+    vintage: int | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
-    """The ledger's lines: all of them, or those of one budget type, vintage or release."""
+    """The ledger's lines: all of them, or those of one budget type, vintage or release.
+
+    Args:
+        spread_by: For a job with much work per line, the key for ``spread``. A single vintage is
+            always spread, because its lines arrive together and so lie in a few splits.
+    """
     lines = read_table(spark, data_dir, "ledger_lines")
     if budget_type is not None:
         lines = lines.where(F.col("budget_type") == budget_type)
     if vintage is not None:
-        lines = lines.where(F.col("base_year") == vintage)
-    return lines
+        return spread_one_vintage(lines.where(F.col("base_year") == vintage), data_dir)
+    return spread(lines, table_path(data_dir, "ledger_lines"), spread_by) if spread_by else lines
+
 
+def spread(rows: DataFrame, path: str, key: str, share: float = 1.0) -> DataFrame:
+    """Deal rows out to all cores, if their table is too small to keep the cores busy by itself.
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal the rows of a small input out to all cores by a unique key; leave a large one alone.
+    A few megabytes of lines or workbooks are one split, yet expand into many seconds of work. A
+    large table has enough splits of its own and is not shuffled.
 
-    A few megabytes of lines or workbooks are one split, yet expand into seconds of work. A large
-    input has enough splits of its own and is not shuffled.
+    Args:
+        path: The table that the rows come from.
+        key: A unique column, or ``base_year`` so that each vintage can be written as one file.
+        share: About how much of the table is going to be read.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if not 0 < len(files) < cores:
-        return rows
-    stored = sum(SharedPath(spark, unquote(file)).size() for file in files)
-    return rows.repartition(cores, key) if stored < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    sizes = list(islice(SharedPath(spark, path).file_sizes(), MAX_FILES_TO_SPREAD + 1))
+    few_files = len(sizes) <= min(MAX_FILES_TO_SPREAD, cores / share)
+    if few_files and MIN_BYTES_TO_SPREAD < sum(sizes) * share < cores * BYTES_TO_BUSY_A_CORE:
+        return rows.repartitionById(cores, F.col(key) if key == "base_year" else F.hash(key))
+    return rows
+
+
+def spread_one_vintage(lines: DataFrame, data_dir: str) -> DataFrame:
+    """``spread``, for lines of which only one vintage is going to be used."""
+    return spread(lines, table_path(data_dir, "ledger_lines"), "line_id", 1 / len(VINTAGES))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from outyears.operators.joins import join_on
 from outyears.sources.filesystem import SharedPath
 from outyears.sources.tables import write_table
 
-# Loads that a reader may have to combine before the table is written out as one again.
+# Loads that a reader may have to combine before they are merged.
 MAX_LOADS = 8
 
 
@@ -69,7 +69,7 @@ class VersionedTable:
         """Publish a version with these rows added, at a cost that follows their number."""
         loads = [*self._current["loads"], self.stage(rows)]
         if self._key and len(loads) > MAX_LOADS:
-            loads = [self.stage(self._combine(loads, rows.schema))]
+            loads = self._compact(loads, rows.schema)
         self._publish(loads, rows.schema, notes)
 
     def stage(self, rows: DataFrame) -> str:
@@ -83,6 +83,12 @@ class VersionedTable:
         stored = SharedPath(self._spark, f"{self._root}/loads").names()
         return [self._load_path(load) for load in stored if load not in self._current["loads"]]
 
+    def _compact(self, loads: list[str], schema: StructType) -> list[str]:
+        """Merge the later loads. The first is rewritten only once they have outgrown it."""
+        first, *later = (SharedPath(self._spark, self._load_path(load)).size() for load in loads)
+        kept = 1 if sum(later) < first else 0
+        return [*loads[:kept], self.stage(self._combine(loads[kept:], schema))]
+
     def _combine(self, loads: list[str], schema: StructType) -> DataFrame:
         parts = [
             self._spark.read.schema(schema)

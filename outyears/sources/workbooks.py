@@ -112,11 +112,14 @@ def price_sheet_rows(files: DataFrame) -> DataFrame:
     """Columns A to C of GDP and price index workbooks, in the layout of ``deflator_rows``.
 
     The sheets open with merged titles, so columns are taken by position and the first row is
-    dropped unread. The vintage is the year that starts the file's name.
+    dropped unread. The vintage is the year that starts the file's name. An unreadable file fails
+    the job, as a whole vintage's prices would be missing.
     """
     blocks = decode_workbooks(files.select("file_path", "content"), width=3)
     vintage = F.regexp_extract(base_name(F.col("file_path")), "^[0-9]{4}", 0).try_cast("int")
-    return blocks.select("file_path", F.inline("lines")).select(
+    failure = F.raise_error(F.concat_ws(": ", "file_path", "reason"))
+    lines = F.when(F.col("reason").isNull(), F.col("lines")).otherwise(failure)
+    return blocks.select("file_path", F.inline(lines)).select(
         vintage.alias("table_base_year"),
         "sheet_row",
         *(F.get("cells", index).alias(f"col_{letter}") for index, letter in enumerate("abc")),

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outyears.functions.fiscal import MICROS_PER_MINUTE
 from outyears.functions.text import fingerprint
 from outyears.operators.classify import with_defense_labels, with_function
 from outyears.operators.facts import with_stage
 from outyears.operators.joins import TILE, into_tiles, plan_tiles
 from outyears.operators.prices import deflated_name, with_real_amount
 from outyears.operators.reshape import line_total, pad_subfunction, to_facts, with_amounts_at
-from outyears.plans.deflators import read_series
+from outyears.plans.inputs import read_series
 from outyears.schema import ACCOUNT, ARRIVAL_COLUMNS, AUTHORITY, LATEST_VINTAGE, OUTLAYS, RELEASE
 from outyears.sources.scratch import scratch_folder
-from outyears.sources.tables import read_lines, read_table
+from outyears.sources.tables import read_lines, read_table, spread, table_path
 from outyears.sources.versions import VersionedTable
 from outyears.streaming.runner import append_to_table, stream_lines
 
@@ -34,8 +35,9 @@ def stream_facts_to_table(
     The original security category depends on lines that may not have arrived, and is left out.
     """
     functions = read_table(spark, data_dir, "budget_functions")
-    lines = with_function(stream_lines(spark, data_dir, files_per_batch, vintage), functions)
-    facts = with_stage(to_facts(with_defense_labels(lines)))
+    lines = stream_lines(spark, data_dir, files_per_batch, vintage)
+    lines = spread(lines, table_path(data_dir, "ledger_lines"), "base_year")
+    facts = with_stage(to_facts(with_defense_labels(with_function(lines, functions))))
     priced = with_real_amount(facts, read_series(spark, data_dir, vintage)).select(
         "line_id",
         *RELEASE,
@@ -101,14 +103,16 @@ def stream_authority_outlay_pairs(
 
     def arrivals(budget_type: str, side: str) -> DataFrame:
         lines = stream_lines(spark, data_dir, files_per_batch, vintage)
-        requests = with_amounts_at(pad_subfunction(lines.where(F.col("budget_type") == budget_type)), amount=0)
-        line = F.struct("line_id", F.unix_micros("received_at").alias("micros"), "amount")
-        return into_tiles(requests.select(*key, line.alias(side)), tiles.read(), side, F.col(f"{side}.line_id"))
+        lines = pad_subfunction(lines.where(F.col("budget_type") == budget_type))
+        line = F.struct("line_id", "received_at", "amount").alias(side)
+        requests = with_amounts_at(lines, amount=0).select(*key, line)
+        return into_tiles(requests, tiles.read(), side, F.col(f"{side}.line_id"))
 
+    apart = F.abs(F.unix_micros("left.received_at") - F.unix_micros("right.received_at"))
     pairs = (
         arrivals(AUTHORITY, "left")
         .join(arrivals(OUTLAYS, "right"), [*key, *TILE])
-        .where(F.abs(F.col("left.micros") - F.col("right.micros")) <= max_hours_apart * 3600 * 10**6)
+        .where(apart <= max_hours_apart * 60 * MICROS_PER_MINUTE)
         .select(
             F.col("left.line_id").alias("authority_line_id"),
             F.col("right.line_id").alias("outlay_line_id"),
@@ -122,7 +126,7 @@ def stream_authority_outlay_pairs(
 
 
 def _largest_releases(lines: DataFrame) -> DataFrame:
-    """Per account, the most authority (``left_rows``) and outlay lines (``right_rows``) in a vintage."""
+    """Per account, the most authority (left) and outlay (right) lines that one vintage has."""
     per_release = lines.groupBy(*ACCOUNT, *RELEASE).count()
     return per_release.groupBy(*ACCOUNT).agg(
         *(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from outyears.functions.fiscal import utc_date
+from outyears.functions.fiscal import MICROS_PER_MINUTE, utc_date
 from outyears.functions.numbers import sums
 from outyears.operators.accounts import TYPED_ACCOUNT, release_totals
 from outyears.operators.classify import with_function
@@ -17,7 +17,7 @@ from outyears.operators.series import sum_arrays, total_for
 from outyears.schema import FIRST_VINTAGE, LATEST_VINTAGE, OUTLAYS, RELEASE
 from outyears.sources.deliveries import is_stray, with_release
 from outyears.sources.scratch import scratch_folder
-from outyears.sources.tables import read_table
+from outyears.sources.tables import read_table, spread, table_path
 from outyears.sources.versions import VersionedTable
 from outyears.streaming.runner import stream_lines, stream_table, update_table
 
@@ -33,8 +33,12 @@ def stream_release_totals(
     out_dir = out_dir or scratch_folder(spark, "totals")
     key = [*RELEASE, "function_code", "fy"]
     functions = read_table(spark, data_dir, "budget_functions")
-    facts = to_facts(with_function(stream_lines(spark, data_dir, files_per_batch, vintage), functions))
-    totals = facts.groupBy(*key).agg(*count_and_sum(), F.max("received_at").alias("last_received_at"))
+    lines = stream_lines(spark, data_dir, files_per_batch, vintage)
+    totals = (
+        to_facts(with_function(lines, functions))
+        .groupBy(*key)
+        .agg(*count_and_sum(), F.max("received_at").alias("last_received_at"))
+    )
     table = VersionedTable(spark, f"{out_dir}/totals", key=key)
     update_table(totals, table, out_dir, mode="update")
     return table.read()
@@ -70,6 +74,7 @@ def stream_workbook_arrivals(
         return touched.join(totals, touched.columns, "left")
 
     deliveries = stream_table(spark, data_dir, "ledger_workbooks", files_per_batch)
+    deliveries = spread(deliveries, table_path(data_dir, "ledger_workbooks"), "file_id")
     named = with_release(deliveries, "xlsx", range(FIRST_VINTAGE, vintage + 1)).where(~is_stray())
     update_table(named, table, out_dir, changed_releases)
     return table.read().where(F.col("fy").isNotNull())
@@ -84,8 +89,8 @@ def stream_revision_tracker(
 ) -> DataFrame:
     """Each account's newest request against what its previous release planned for that year.
 
-    ``alert`` marks a departure of more than a tenth. ``<out_dir>/accounts`` also keeps the totals of
-    each account's two newest vintages, which is all that a later line can bring into play.
+    ``alert`` marks a departure of more than a tenth. ``<out_dir>/accounts`` also keeps the totals
+    of each account's two newest vintages, which is all that a later line can bring into play.
     """
     out_dir = out_dir or scratch_folder(spark, "revisions")
     years = range(FIRST_VINTAGE, vintage + 1)
@@ -94,14 +99,15 @@ def stream_revision_tracker(
     def changed_accounts(batch: DataFrame) -> DataFrame:
         totals = release_totals(batch, years)
         if table.exists:
-            held = _stored_for(table, totals, TYPED_ACCOUNT).select(*TYPED_ACCOUNT, F.inline("newest"))
+            held = _stored_for(table, totals, TYPED_ACCOUNT).select(
+                *TYPED_ACCOUNT, F.inline("newest")
+            )
             both = totals.unionByName(held).groupBy(*TYPED_ACCOUNT, "base_year")
             totals = both.agg(sum_arrays("totals", len(years)).alias("totals"))
         releases = F.sort_array(F.collect_list(F.struct("base_year", "totals")), asc=False)
         latest, previous = F.get("newest", 0), F.get("newest", 1)
-        requested, planned = (
-            total_for(latest["base_year"], years, release["totals"]) for release in (latest, previous)
-        )
+        requested = total_for(latest["base_year"], years, latest["totals"])
+        planned = total_for(latest["base_year"], years, previous["totals"])
         accounts = totals.groupBy(*TYPED_ACCOUNT).agg(F.slice(releases, 1, 2).alias("newest"))
         return accounts.withColumns(
             {
@@ -134,7 +140,7 @@ def stream_delivery_sessions(
     so a line that arrives out of order can join two of them.
     """
     out_dir = out_dir or scratch_folder(spark, "sessions")
-    gap = gap_minutes * 60 * 10**6
+    gap = gap_minutes * MICROS_PER_MINUTE
     table = VersionedTable(spark, f"{out_dir}/sessions", key=["agency_code"])
     merged = [
         F.min("first_at").alias("first_at"),

@@ -11,12 +11,14 @@ from outyears.sources.filesystem import SharedPath
 from outyears.sources.tables import PARTITIONED_WRITES, table_path
 from outyears.sources.versions import VersionedTable
 
-# For state that grows with the ledger: keep it on disk, and checkpoint only what changed.
+# For state that grows with the ledger: keep it on disk, checkpoint only what changed, and do not
+# look each key up once more just to count the rows.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -32,18 +34,25 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, name)
-    # A file stream takes a folder or a pattern, so a single file is given as a pattern.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}") if SharedPath(spark, path).is_file() else path)
+    if SharedPath(spark, path).is_file():
+        # A file stream takes a folder or a pattern, so a single file is given as a pattern.
+        path = table_path(data_dir, "{" + name + "}")
+    return reader.parquet(path)
 
 
 def stream_lines(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, vintage: int = LATEST_VINTAGE
+    spark: SparkSession,
+    data_dir: str,
+    files_per_batch: int | None = None,
+    vintage: int = LATEST_VINTAGE,
 ) -> DataFrame:
     """The ledger's lines as a stream, with the year columns of releases up to ``vintage``."""
     return stream_table(spark, data_dir, "ledger_lines", files_per_batch, ledger_layout(vintage))
 
 
-def append_to_table(rows: DataFrame, out_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def append_to_table(
+    rows: DataFrame, out_dir: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Drain a stream into the Parquet table ``<out_dir>/<name>``, exactly once, and read it."""
     spark = rows.sparkSession
     path = f"{out_dir}/{name}"
