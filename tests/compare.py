@@ -14,10 +14,10 @@ from outyears.schema import TABLE_LAYOUTS
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
-    """The rows as sorted tuples, of all columns or the given ones."""
+    """The rows as tuples, of all columns or the given ones."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
     values = (table[name].to_pylist() for name in columns or table.column_names)
-    return sorted(zip(*values), key=_sort_key)
+    return list(zip(*values))
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -27,13 +27,17 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
-    """Hold a job's result to its SQL statement, run by DuckDB on the same tables."""
+def defined(name: str, data_dir: str) -> pa.Table:
+    """The result of a SQL statement, run by DuckDB on the tables of a folder."""
     with duckdb.connect() as database:
         for table in ["ledger_lines", *TABLE_LAYOUTS]:
             if (path := Path(data_dir, f"{table}.parquet")).exists():
                 database.register(table, pq.read_table(path))
-        expected = pa.table(database.sql(definition(name)))
+        return pa.table(database.sql(definition(name)))
+
+
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+    expected = defined(name, data_dir)
     assert result.columns == expected.column_names
     assert_same_rows(rows_of(result), rows_of(expected))
 
