@@ -42,8 +42,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.job is None:
-        for name, job in jobs.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs.items()}
+        print("".join(f"{name:32}{summary}\n" for name, summary in summaries.items()), end="")
         return
     if args.job not in jobs:
         parser.error(f"there is no job {args.job!r}; run without arguments to list the jobs")

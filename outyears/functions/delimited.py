@@ -38,12 +38,16 @@ def csv_field_count(record: Column) -> Column:
 
 
 def _raw_fields(record: Column) -> Column:
-    terminated = F.concat(F.rtrim(record, F.lit("\r")), F.lit(","))
+    terminated = F.concat(_without_return(record), F.lit(","))
     return F.regexp_extract_all(terminated, F.lit(rf"[ \t]*+({_FIELD}),"), 1)
 
 
 def _without_mark(text: Column) -> Column:
-    return F.ltrim(text, F.lit(BYTE_ORDER_MARK))
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def _without_return(record: Column) -> Column:
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
 
 
 def _unquoted(field: Column) -> Column:

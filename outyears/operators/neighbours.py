@@ -28,24 +28,27 @@ def nearest_neighbours(points: DataFrame, k: int, block_size: int = BLOCK_SIZE)
     size = points.count()
     blocks = math.ceil(size / block_size)
     passes = 1 if blocks <= 1 else 2 + math.ceil(math.log2(blocks))
-    sample = points.orderBy(F.xxhash64("id")).select("vector").take(passes * PIVOTS_PER_PASS)
-    pivots = [
-        np.unique(np.round([row.vector for row in sample[i::passes]], 9), axis=0)
-        for i in range(passes)
-    ]
+    pivots = _sample_pivots(points, size, passes)
 
     cores = points.sparkSession.sparkContext.defaultParallelism
     work = passes * blocks
     tasks = max(1, min(cores, work // 4), work // BLOCKS_PER_TASK)
     order = ["key", "radius", "id"]
     placed = points.select("id", "vector", F.inline(_sort_keys(F.col("vector"), pivots)))
-    found = _search_blocks(
-        placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order), k, block_size
-    )
+    in_order = placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    found = _search_blocks(in_order, k, block_size)
     best = F.slice(F.sort_array(F.collect_set(F.struct("distance", "peer"))), 1, k)
     return found.groupBy("id").agg(best.alias("best")).select("id", F.inline("best"))
 
 
+def _sample_pivots(points: DataFrame, size: int, passes: int) -> list[np.ndarray]:
+    """For each pass, up to ``PIVOTS_PER_PASS`` distinct points."""
+    wanted = passes * PIVOTS_PER_PASS
+    drawn = points.sample(min(1.0, 2 * wanted / max(size, 1)), seed=0).orderBy(F.xxhash64("id"))
+    vectors = np.round([row.vector for row in drawn.select("vector").take(wanted)], 9)
+    return [np.unique(vectors[number::passes], axis=0) for number in range(passes)]
+
+
 def _sort_keys(vector: Column, pivots: list[np.ndarray]) -> Column:
     """Per pass, a ``key`` of the pass and the nearest pivots, and the ``radius`` to the nearest."""
 

@@ -1,7 +1,7 @@
 """A model of how far actual outlays end up from what was requested.
 
 Accounts miss their requests in much the same way year after year. The model is a table of typical
-log ratios of actual to requested, for the ledger, each agency and each account. Each level is drawn
+log ratios of actual to expected, for the ledger, each agency and each account. Each level is drawn
 towards the one above, the more so the shorter its record. It grows with the accounts, so it is
 stored and joined like any other table.
 """
@@ -22,10 +22,32 @@ ACCOUNT_PRIOR_WEIGHT = 0.3
 MAX_POOLED_MISS = 0.5
 
 
-def requests_and_actuals(outlays: DataFrame) -> DataFrame:
-    """Per account and vintage: what it ``requested``, and its ``last_actual`` year's outlays."""
-    lines = with_amounts_at(outlays, requested=0, last_actual=-ACTUAL_LAG)
-    return lines.groupBy(*ACCOUNT, "base_year").agg(*sums("requested", "last_actual"))
+def request_records(outlays: DataFrame) -> DataFrame:
+    """Per account and vintage with a positive request: ``requested``, ``actual`` and ``basis``.
+
+    ``actual`` is the outcome, if a later release among these lines has it. ``basis`` is the middle
+    one of the request and the last two releases' plans for that year. It is what predictions start
+    from, since one release may have a miskeyed cell, a repeated line or a missing one.
+    """
+    amounts = {"requested": 0, "closed": -ACTUAL_LAG, "plan_1": 1, "plan_2": 2}
+    totals = with_amounts_at(outlays, **amounts).groupBy(*ACCOUNT, "base_year").agg(*sums(*amounts))
+    requested = F.col("requested")
+
+    def for_this_year(name: str) -> Column:
+        """The amount from the release in which it falls on this row's request year."""
+        releases = Window.partitionBy(*ACCOUNT).orderBy("base_year")
+        return F.max(name).over(releases.rangeBetween(-amounts[name], -amounts[name]))
+
+    plans = [for_this_year("plan_1"), for_this_year("plan_2")]
+    estimates = F.array(requested, *(F.when(plan > 0, plan).otherwise(requested) for plan in plans))
+    records = totals.select(
+        *ACCOUNT,
+        "base_year",
+        requested,
+        for_this_year("closed").alias("actual"),
+        F.sort_array(estimates)[1].alias("basis"),
+    )
+    return records.where(requested > 0)
 
 
 def fit_outturn_model(outlays: DataFrame) -> DataFrame:
@@ -34,16 +56,13 @@ def fit_outturn_model(outlays: DataFrame) -> DataFrame:
     Returns:
         ``level``, the codes that it has, a ``log_ratio`` and the ``evidence`` behind it.
     """
-    two_releases_on = (
-        Window.partitionBy(*ACCOUNT).orderBy("base_year").rangeBetween(ACTUAL_LAG, ACTUAL_LAG)
-    )
-    actual, requested, miss = F.col("actual"), F.col("requested"), F.col("log_ratio")
+    actual, miss = F.col("actual"), F.col("log_ratio")
     accounts = (
-        requests_and_actuals(outlays)
-        .withColumn("actual", F.max("last_actual").over(two_releases_on))
-        .where((requested > 0) & (actual > 0))
+        request_records(outlays)
+        .where(actual > 0)
+        .withColumn("log_ratio", F.log(actual / F.col("basis")))
         .groupBy(*ACCOUNT)
-        .agg(F.median(F.log(actual / requested)).alias("log_ratio"), F.count("*").alias("years"))
+        .agg(F.median(miss).alias("log_ratio"), F.count("*").alias("years"))
     )
     is_account = F.grouping("account_code") == 0
     pooled = F.greatest(F.least(miss, F.lit(MAX_POOLED_MISS)), F.lit(-MAX_POOLED_MISS))
@@ -56,7 +75,7 @@ def fit_outturn_model(outlays: DataFrame) -> DataFrame:
 
 
 def with_predicted_outturn(requests: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``predicted`` to the ``requested`` outlays. An unknown account follows its agency."""
+    """Add ``predicted`` to rows of ``request_records``. An unknown account follows its agency."""
 
     def learned(level: str, *codes: str) -> DataFrame:
         rows = model.where(F.col("level") == level)
@@ -71,4 +90,4 @@ def with_predicted_outturn(requests: DataFrame, model: DataFrame) -> DataFrame:
     account = drawn_towards(agency, "account", ACCOUNT_PRIOR_WEIGHT)
     known = join_on(requests, learned("agency", "agency_code"), ["agency_code"], "left")
     known = join_on(known, learned("account", *ACCOUNT), ACCOUNT, "left")
-    return known.select(*requests.columns, (F.col("requested") * F.exp(account)).alias("predicted"))
+    return known.select(*requests.columns, (F.col("basis") * F.exp(account)).alias("predicted"))

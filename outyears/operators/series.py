@@ -15,8 +15,9 @@ from outyears.operators.reshape import year_cells
 
 
 def sum_arrays(column: str, length: int) -> Column:
-    """Aggregate: add arrays of one length, entry by entry."""
-    return F.expr(f"array({', '.join(f'sum({column}[{i}])' for i in range(length))})")
+    """Aggregate: add arrays entry by entry. An entry that all of them lack is null."""
+    entries = (f"sum(get({column}, {position}))" for position in range(length))
+    return F.expr(f"array({', '.join(entries)})")
 
 
 def yearly_totals(lines: DataFrame, keys: Sequence[str], years: range) -> DataFrame:

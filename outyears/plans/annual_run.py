@@ -84,13 +84,7 @@ def run_annual(
             current_deflators(deflators, edition),
             gdp_history(series, edition),
         ]
-        started = export.clock()
-        stamped = replace(export, clock=lambda: started)
-        exports = {
-            name: export_csv(rows, name, stamped, single_file=small)
-            for name, rows, small in products
-            if export.enabled
-        }
+        exports = _export_together(spark, products, export) if export.enabled else {}
     return AnnualRun(products, exports, missing, unreadable_files(blocks))
 
 
@@ -110,9 +104,10 @@ def annual_run_from_files(
     real_amount = deflated_name(edition.to_year)
     values = []
     for name, rows, _ in run.products:
-        written = read_export(spark, run.exports[name], rows.schema) if run.exports else rows
+        if export.enabled:
+            rows = read_export(spark, run.exports[name], rows.schema, export.dotted_headers)
         value = F.col(real_amount if real_amount in rows.columns else "index")
-        values.append(written.select(F.lit(name).alias("product"), "fy", value.alias("value")))
+        values.append(rows.select(F.lit(name).alias("product"), "fy", value.alias("value")))
     return (
         reduce(DataFrame.unionByName, values)
         .groupBy("product", "fy")
@@ -173,6 +168,15 @@ def _compile_blocks(
     return compile_facts(lines, functions, series, edition)
 
 
+def _export_together(
+    spark: SparkSession, products: list[Product], export: ExportOptions
+) -> dict[str, str]:
+    started = export.clock()
+    folder = export.folder or scratch_folder(spark, "exports")
+    shared = replace(export, folder=folder, clock=lambda: started)
+    return {name: export_csv(rows, name, shared, small) for name, rows, small in products}
+
+
 def _report_gaps(blocks: DataFrame, edition: Edition) -> list[int]:
     """Log vintages with unreadable workbooks or none at all, and return the latter."""
     unreadable = dict(blocks.groupBy("base_year").agg(F.count("reason")).collect())

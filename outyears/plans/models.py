@@ -16,7 +16,7 @@ from outyears.operators.joins import join_on
 from outyears.operators.neighbours import nearest_neighbours
 from outyears.operators.outturn_model import (
     fit_outturn_model,
-    requests_and_actuals,
+    request_records,
     with_predicted_outturn,
 )
 from outyears.operators.reshape import with_amounts_at
@@ -106,12 +106,9 @@ def predict_actual_outlays(
     release = F.col("base_year")
     out_dir = out_dir or scratch_folder(spark, "outturn")
     model = write_table(fit_outturn_model(outlays.where(release <= vintage)), f"{out_dir}/model")
-    figures = requests_and_actuals(outlays)
-    requests = figures.where((release == vintage) & (F.col("requested") > 0))
-    requests = requests.select(*ACCOUNT, "requested")
-    outcomes = figures.where(release == vintage + ACTUAL_LAG)
-    outcomes = outcomes.select(*ACCOUNT, F.col("last_actual").alias("actual"))
-    return with_predicted_outturn(join_on(requests, outcomes, ACCOUNT, "left"), model)
+    nearby = outlays.where(release.between(vintage - 2, vintage + ACTUAL_LAG))
+    requests = request_records(nearby).where(release == vintage)
+    return with_predicted_outturn(requests, model).drop("base_year", "basis")
 
 
 def predict_bea_category(
@@ -129,19 +126,25 @@ def predict_bea_category(
 
 
 def spending_shape_clusters(
-    spark: SparkSession, data_dir: str, vintage: int = LATEST_VINTAGE, clusters: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    vintage: int = LATEST_VINTAGE,
+    clusters: int = 6,
+    starts: int = 3,
 ) -> DataFrame:
     """Group accounts by the shape of twenty years of outlays, such as steady, growing or humped.
 
-    ``distance`` is from an account's shape to the mean shape of its cluster.
+    ``distance`` is from an account's shape to the mean shape of its cluster. K-means can spend its
+    clusters on a few erratic accounts, so the best of several ``starts`` is kept.
     """
     shapes = materialize(_read_shapes(spark, data_dir, vintage), "shapes")
     if shapes.isEmpty():
         assigned = shapes.withColumn("cluster_id", F.lit(0))
     else:
         points = shapes.withColumn("features", array_to_vector(F.col("shape")))
-        k_means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=50, tol=1e-3, seed=0)
-        assigned = k_means.fit(points).transform(points)
+        k_means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=50, tol=0.01)
+        fits = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
+        assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
     centres = assigned.groupBy("cluster_id").agg(
         sum_arrays("shape", SHAPE_YEARS).alias("sum"), F.count("*").alias("members")
     )

@@ -13,6 +13,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings within a block, except those that the session has chosen for itself."""

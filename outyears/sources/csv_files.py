@@ -35,10 +35,8 @@ def is_ragged() -> Column:
 def lookup_rows(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Hand-kept lookup files as one table: ``file_name`` and the given columns, codes padded.
 
-    A column that a file lacks is null. Records without any value are left out.
+    A column that a file lacks is null. Records without a value in any of them are left out.
     """
     lines = csv_lines(files.select("file_name", "content"))
-    filled = lines.where(F.exists("cells", lambda cell: cell.isNotNull()))
-    return pad_code_columns(
-        filled.select("file_name", *(cell_named(name).alias(name) for name in columns))
-    )
+    rows = lines.select("file_name", *(cell_named(name).alias(name) for name in columns))
+    return pad_code_columns(rows.dropna(how="all", subset=list(columns)))

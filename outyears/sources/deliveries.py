@@ -3,6 +3,9 @@
 A *delivery* is one download: ``file_id``, ``file_path``, ``fetched_at`` and ``content``.
 """
 
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,26 +32,36 @@ STRAY_NAME = "the file name is not that of a release"
 def read_deliveries(
     spark: SparkSession, data_dir: str | None, table: str, raw_dir: str | None = None
 ) -> DataFrame:
-    """The files of one kind, from their table or, if ``raw_dir`` is given, from that folder.
+    """The files of one kind, from their table or, if ``raw_dir`` is given, from that folder."""
+    if raw_dir is not None:
+        return read_folder(spark, raw_dir, FOLDER_PATTERNS[table])
+    files = read_table(spark, data_dir, table)
+    return spread(files, table_path(data_dir, table), key=files.columns[0])
+
+
+def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The files at any depth whose names match, as deliveries.
 
-    A folder is searched to any depth. Paths are relative to it, and a file's modification time
-    stands for its download time. Spark does not list files of zero bytes.
+    Paths are relative to the folder, and a file's modification time stands for its download time.
+    A scan skips files of zero bytes, which is what a failed download often leaves. Those are taken
+    from the listing that Spark holds anyway, and have no time.
     """
-    if raw_dir is None:
-        files = read_table(spark, data_dir, table)
-        return spread(files, table_path(data_dir, table), key=files.columns[0])
-    files = spark.read.load(
-        raw_dir, "binaryFile", recursiveFileLookup=True, pathGlobFilter=FOLDER_PATTERNS[table]
-    )
-    root = SharedPath(spark, raw_dir).qualified().rstrip("/")
-    path = F.substr("path", F.lit(len(root) + 2))
-    return files.select(
-        F.xxhash64(path, "modificationTime").alias("file_id"),
-        path.alias("file_path"),
-        base_name(path).alias("file_name"),
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    below = len(SharedPath(spark, folder).absolute().rstrip("/")) + 1
+    absolute = F.regexp_replace("path", "^[^/]*:(//[^/]*)?", "")
+    scanned = files.select(
+        F.substr(absolute, F.lit(below + 1)).alias("file_path"),
         F.col("modificationTime").alias("fetched_at"),
         "content",
     )
+    paths = [unquote(urlsplit(uri).path)[below:] for uri in files.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
+    empty = listed.join(scanned, "file_path", "left_anti").withColumn("content", F.lit(b""))
+    return scanned.unionByName(empty, allowMissingColumns=True).select(
+        F.xxhash64("file_path", "fetched_at").alias("file_id"),
+        base_name(F.col("file_path")).alias("file_name"),
+        "*",
+    )
 
 
 def read_workbooks(

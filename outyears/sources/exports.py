@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from outyears.functions.delimited import MISSING
 from outyears.functions.numbers import as_plain_text
@@ -68,9 +68,13 @@ def export_csv(
     return path
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export back, with either style of header. Empty text and ``NA`` may become null."""
-    return spark.read.schema(schema).csv(path, multiLine=True, **_DIALECT)
+def read_export(
+    spark: SparkSession, path: str, schema: StructType, dotted_headers: bool = False
+) -> DataFrame:
+    """Read an export back, under the schema of its rows. Empty text and ``NA`` may become null."""
+    header = dotted_header if dotted_headers else str
+    written = StructType([StructField(header(field.name), field.dataType) for field in schema])
+    return spark.read.schema(written).csv(path, multiLine=True, **_DIALECT).toDF(*schema.names)
 
 
 def dotted_header(column: str) -> str:

@@ -18,9 +18,9 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def qualified(self) -> str:
-        """The path as Spark reports it: absolute, and with its scheme."""
-        return self._fs.makeQualified(self._path).toString()
+    def absolute(self) -> str:
+        """The path from the root of its file system, without scheme or host."""
+        return self._fs.makeQualified(self._path).toUri().getPath()
 
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if the folder is absent."""

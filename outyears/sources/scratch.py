@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outyears.session import is_local
 from outyears.sources.filesystem import SharedPath
 from outyears.sources.tables import write_table
 
@@ -42,6 +43,6 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")

@@ -19,7 +19,9 @@ MAX_FILES_TO_SPREAD = 200
 PARTITIONED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "40"}
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str | None, name: str) -> str:
+    if data_dir is None:
+        raise ValueError(f"this job needs a data folder with the table {name}")
     return f"{data_dir}/{name}.parquet"
 
 

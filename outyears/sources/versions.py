@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from functools import reduce
 
@@ -41,8 +42,7 @@ class VersionedTable:
         self._root = root
         self._partition_by = partition_by
         self._key = key
-        published = SharedPath(spark, f"{root}/versions").names()
-        self.version = int(published[-1].removesuffix(".json")) if published else 0
+        self.version = self._last_version()
         self._current = self._listing(self.version)
 
     @property
@@ -112,6 +112,17 @@ class VersionedTable:
         self.version += 1
         self._current = listing
 
+    def _last_version(self) -> int:
+        """Versions are numbered without gaps, so a long history need not be listed."""
+
+        def is_free(version: int) -> bool:
+            return not self._version_file(version).exists()
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
+
     def _listing(self, version: int) -> dict:
         if version == 0:
             return {"loads": [], "notes": {}}

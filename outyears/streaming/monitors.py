@@ -14,7 +14,7 @@ from outyears.operators.incremental import WorkbookTable, is_among
 from outyears.operators.joins import join_on
 from outyears.operators.reshape import to_facts
 from outyears.operators.series import sum_arrays, total_for
-from outyears.schema import FIRST_VINTAGE, LATEST_VINTAGE, OUTLAYS, RELEASE
+from outyears.schema import FIRST_VINTAGE, LATEST_VINTAGE, OUTLAYS, RELEASE, reported_years
 from outyears.sources.deliveries import is_stray, with_release
 from outyears.sources.scratch import scratch_folder
 from outyears.sources.tables import read_table, spread, table_path
@@ -93,7 +93,7 @@ def stream_revision_tracker(
     of each account's two newest vintages, which is all that a later line can bring into play.
     """
     out_dir = out_dir or scratch_folder(spark, "revisions")
-    years = range(FIRST_VINTAGE, vintage + 1)
+    years = range(FIRST_VINTAGE, reported_years(vintage).stop)
     table = VersionedTable(spark, f"{out_dir}/accounts", key=TYPED_ACCOUNT)
 
     def changed_accounts(batch: DataFrame) -> DataFrame:
@@ -107,7 +107,8 @@ def stream_revision_tracker(
         releases = F.sort_array(F.collect_list(F.struct("base_year", "totals")), asc=False)
         latest, previous = F.get("newest", 0), F.get("newest", 1)
         requested = total_for(latest["base_year"], years, latest["totals"])
-        planned = total_for(latest["base_year"], years, previous["totals"])
+        plan = total_for(latest["base_year"], years, previous["totals"])
+        planned = F.when(previous.isNotNull(), F.coalesce(plan, F.lit(0.0)))
         accounts = totals.groupBy(*TYPED_ACCOUNT).agg(F.slice(releases, 1, 2).alias("newest"))
         return accounts.withColumns(
             {

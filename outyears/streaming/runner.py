@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from outyears.schema import LATEST_VINTAGE, TABLE_LAYOUTS, ledger_layout
-from outyears.session import preferring
+from outyears.session import is_local, preferring
 from outyears.sources.filesystem import SharedPath
 from outyears.sources.tables import PARTITIONED_WRITES, table_path
 from outyears.sources.versions import VersionedTable
@@ -58,7 +58,7 @@ def append_to_table(
     path = f"{out_dir}/{name}"
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
     with preferring(spark, LARGE_STATE | PARTITIONED_WRITES):
-        _drain(writer, out_dir)
+        _drain(spark, writer, out_dir)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -82,9 +82,13 @@ def update_table(
             # Stateful operators commit their state only if the replayed batch is read to its end.
             batch.write.format("noop").mode("append").save()
 
-    _drain(rows.writeStream.outputMode(mode).foreachBatch(apply), out_dir)
+    _drain(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(apply), out_dir)
 
 
-def _drain(writer: DataStreamWriter, out_dir: str) -> None:
+def _drain(spark: SparkSession, writer: DataStreamWriter, out_dir: str) -> None:
+    # Each partition has state stores of its own and none are merged, so Spark's default of 200 is
+    # far too many for one machine.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     resumable = writer.option("checkpointLocation", f"{out_dir}/checkpoint")
-    resumable.trigger(availableNow=True).start().awaitTermination()
+    with preferring(spark, one_per_core if is_local(spark) else {}):
+        resumable.trigger(availableNow=True).start().awaitTermination()

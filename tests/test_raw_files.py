@@ -282,6 +282,14 @@ def test_a_folder_gives_the_same_rows_as_the_table(spark, data_dir, raw_dir, job
     assert_same_rows(rows_of(from_folder.drop("file_id")), rows_of(from_table.drop("file_id")))
 
 
+def test_every_workbook_in_a_folder_gets_a_verdict_even_one_of_zero_bytes(spark, data_dir, raw_dir):
+    from_table = workbook_delivery_audit(spark, data_dir)
+    current = from_table.where(~from_table.status.isin("stray", "superseded"))
+    from_folder = workbook_delivery_audit(spark, None, raw_dir)
+    verdict = ("file_path", "status", "line_count")
+    assert_same_rows(rows_of(from_folder, *verdict), rows_of(current, *verdict))
+
+
 def test_further_identifiers_reach_the_stored_table(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(sheets, "MAX_EXTRA_COLUMNS", 3)
     compile_ledger_from_workbooks(spark, odd_dir, out_dir=str(tmp_path))

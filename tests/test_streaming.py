@@ -94,6 +94,22 @@ def test_a_late_line_joins_two_sessions(spark, inbox, tmp_path):
     assert sessions_after(30) == [(1,), (3,)]
 
 
+def test_the_tracker_goes_on_into_a_new_vintage(spark, inbox, tmp_path):
+    arrive(inbox, lines_table([line(2022, x2022="5", x2023="10")]))
+    stream_revision_tracker(spark, inbox, f"{tmp_path}/out")
+    arrive(inbox, lines_table([line(2023, x2023="12", x2028="1")]))
+    tracked = stream_revision_tracker(spark, inbox, f"{tmp_path}/out", vintage=2023)
+    assert [row[4:] for row in rows_of(tracked)] == [(2023, 2022, 12000, 10000, True)]
+
+
+def test_copies_are_still_recognised_after_the_ledger_gains_a_year(spark, inbox, tmp_path):
+    arrive(inbox, lines_table([line(x2022="5")]))
+    stream_drop_repeats(spark, inbox, f"{tmp_path}/out")
+    arrive(inbox, lines_table([line(x2022="5", line_id=2), line(2023, x2028="1", line_id=3)]))
+    kept = stream_drop_repeats(spark, inbox, f"{tmp_path}/out", vintage=2023)
+    assert sorted(rows_of(kept, "base_year", "amount")) == [(2022, 5000), (2023, 1000)]
+
+
 def test_a_large_account_is_joined_in_tiles_without_losing_a_pair(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(line_streams, "LINES_PER_TILE", 4)
     lines = [line(budget_type=AUTHORITY)] * 9 + [line()] * 14 + [
