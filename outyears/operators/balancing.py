@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from outyears.sources.scratch import materialize
 
 MAX_COLUMNS = 10_000
+CELLS_PER_TASK = 500_000
 
 
 def balance(
@@ -25,22 +26,25 @@ def balance(
         raise ValueError("at least one sweep is needed")
     cells = materialize(cells, "cells")
     label = F.to_json(F.array(column))
-    margins = cells.groupBy(label).agg(F.sum(target)).take(MAX_COLUMNS + 1)
+    by_column = cells.groupBy(label.alias("label"))
+    margins = by_column.agg(F.sum(target).alias("wanted"), F.count("*").alias("cells"))
+    margins = margins.take(MAX_COLUMNS + 1)
     if len(margins) > MAX_COLUMNS:
         raise ValueError(f"{column} has more than {MAX_COLUMNS} values; make it the row")
-    labels = F.lit([name for name, _ in margins]).cast("array<string>")
+
+    labels = F.lit([margin.label for margin in margins]).cast("array<string>")
     slot = (F.array_position(labels, label) - 1).alias("slot")
     cell = F.struct(slot, *(name for name in cells.columns if name != row))
-    rows = materialize(
-        cells.groupBy(row)
-        .agg(F.sum(target).alias("row_target"), F.collect_list(cell).alias("cells")),
-        "rows",
+    rows = cells.groupBy(row).agg(
+        F.sum(target).alias("wanted"), F.collect_list(cell).alias("cells")
     )
+    tasks = 1 + sum(margin.cells for margin in margins) // CELLS_PER_TASK
+    rows = materialize(rows, "rows").coalesce(tasks)
 
     def fit_rows(factors: list[float]) -> DataFrame:
         scaled = f"cell.{seed} * {_array(factors)}[cell.slot]"
         row_total = f"aggregate(cells, 0D, (total, cell) -> total + {scaled})"
-        factored = rows.selectExpr("*", f"row_target / {row_total} AS row_factor")
+        factored = rows.selectExpr("*", f"wanted / {row_total} AS row_factor")
         return factored.selectExpr("*", "inline(cells)")
 
     factors = [1.0] * len(margins)
@@ -48,7 +52,7 @@ def balance(
     for _ in range(sweeps):
         fitted = fit_rows(factors)
         totals = dict(fitted.groupBy("slot").agg(F.sum(row_fitted)).collect())
-        factors = [wanted / totals[slot] for slot, (_, wanted) in enumerate(margins)]
+        factors = [margin.wanted / totals[slot] for slot, margin in enumerate(margins)]
     return fitted.select(
         *cells.columns, (row_fitted * F.expr(f"{_array(factors)}[slot]")).alias("balanced")
     )

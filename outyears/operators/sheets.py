@@ -23,6 +23,16 @@ def with_column_names(files: DataFrame, header: Column) -> DataFrame:
     return named.withColumn("years", F.transform("columns", column_year))
 
 
+def share_out(pieces: DataFrame, from_long_file: Column, *key: str) -> DataFrame:
+    """Deal the pieces of long files out to many tasks, and leave those of other files in place.
+
+    One task has to open a file, but need not also parse and write all that is in it. ``pieces`` is
+    read twice, so it should come from cached rows.
+    """
+    dealt = pieces.where(from_long_file).repartition(*key)
+    return pieces.where(~from_long_file).unionByName(dealt)
+
+
 def cell_named(name: str) -> Column:
     """A packed line's cell under a normalised name; null if its file has no such column."""
     return F.get("cells", F.array_position("columns", name).cast("int") - 1)

@@ -34,29 +34,14 @@ def similar_texts(texts: DataFrame, group: str, text: str, threshold: float) ->
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1: {threshold}")
-    distinct = (
-        texts.select(group, F.col(text).alias("text")).where(F.length("text") >= 3).distinct()
-    )
-    items = materialize(
-        distinct.withColumns(
-            {"id": F.monotonically_increasing_id(), "bands": _bands(F.col("text"), threshold)}
-        ),
-        "texts",
-    )
-    banded = items.select("id", group, F.explode("bands").alias("band"))
-    buckets = _shared(banded.select("id", F.xxhash64(group, "band").alias("bucket")))
-    crowded = buckets.where(F.col("size") > CROWDED)
-    if not crowded.isEmpty():
-        rare = _rare_trigrams(items.join(crowded, "id", "left_semi"), group, threshold)
-        divided = crowded.join(rare, "id").select(
-            "id", F.xxhash64("bucket", "gram").alias("bucket")
-        )
-        buckets = buckets.where(F.col("size") <= CROWDED).unionByName(_shared(divided))
+    items = texts.select(group, F.col(text).alias("text")).where(F.length("text") >= 3).distinct()
+    signature = {"id": F.monotonically_increasing_id(), "bands": _bands(F.col("text"), threshold)}
+    items = materialize(items.withColumns(signature), "texts")
 
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     similarity = shared / (F.size("grams_a") + F.size("grams_b") - shared)
     return (
-        _candidates(buckets)
+        _candidates(_buckets(items, group, threshold))
         .join(items.select("id", "text", group).toDF("id_a", "a", group), "id_a")
         .join(items.select("id", "text").toDF("id_b", "b"), "id_b")
         .withColumns({"grams_a": trigrams(F.col("a")), "grams_b": trigrams(F.col("b"))})
@@ -91,28 +76,61 @@ def _bands(text: Column, threshold: float) -> Column:
     return minhash(F.transform(trigrams(text), lambda gram: F.xxhash64(gram)))
 
 
-def _shared(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold two texts or more, with the bucket's ``size``."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+def _buckets(items: DataFrame, group: str, threshold: float) -> DataFrame:
+    """Each ``id`` in its buckets. Two members are candidates if at least one of them ``leads``."""
+    bands = items.select("id", group, F.explode("bands").alias("band"))
+    bucket = F.xxhash64(group, "band").alias("bucket")
+    buckets = _with_partners(bands.select("id", bucket, F.lit(True).alias("leads")))
+    crowded = buckets.where(F.col("size") > CROWDED).select("id", "bucket")
+    if crowded.isEmpty():
+        return buckets
+    rare = _rare_trigrams(items.join(crowded, "id", "left_semi"), group, threshold)
+    bucket = F.xxhash64("bucket", "gram").alias("bucket")
+    divided = _with_partners(crowded.join(rare, "id").select("id", bucket, "leads"))
+    return buckets.where(F.col("size") <= CROWDED).unionByName(divided)
+
+
+def _with_partners(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold a candidate, with the bucket's ``size`` and ``leaders``."""
+    sizes = (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("size"), F.count_if("leads").alias("leaders"))
+        .where((F.col("size") > 1) & (F.col("leaders") > 0))
+    )
     return materialize(join_on(members, sizes, ["bucket"]), "buckets")
 
 
 def _rare_trigrams(items: DataFrame, group: str, threshold: float) -> DataFrame:
-    """So many of each text's rarest trigrams that two similar texts must have one in common."""
+    """So many of each text's rarest trigrams that two similar texts must have one in common.
+
+    In the shorter of the two, that trigram is among a still smaller number, which it ``leads`` with
+    (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    """
     grams = items.select("id", group, F.explode(trigrams(F.col("text"))).alias("gram"))
     counted = join_on(grams, grams.groupBy(group, "gram").count(), [group, "gram"])
     own = Window.partitionBy("id")
     size, rank = F.count("*").over(own), F.row_number().over(own.orderBy("count", "gram"))
-    in_prefix = (size - rank + 1) / size >= threshold
-    return counted.select("id", "gram", in_prefix.alias("rare")).where("rare").drop("rare")
+    # The share of the text from this trigram on, nudged so that an exact tie is never lost.
+    remaining = (size - rank + 1) / size + 1e-9
+    return (
+        counted.withColumn("remaining", remaining)
+        .where(F.col("remaining") >= threshold)
+        .select(
+            "id", "gram", (F.col("remaining") >= 2 * threshold / (1 + threshold)).alias("leads")
+        )
+    )
 
 
 def _candidates(buckets: DataFrame) -> DataFrame:
-    large = buckets.where(F.col("size") > TEXTS_PER_TILE).select("bucket", "size", "size")
+    large = buckets.where(F.col("size") > TEXTS_PER_TILE).select("bucket", "leaders", "size")
     plan = plan_tiles(large.toDF("bucket", "left_rows", "right_rows").distinct(), TEXTS_PER_TILE)
-    left, right = (
-        into_tiles(buckets.select("bucket", F.col("id").alias(name)), plan, side, F.col(name))
-        for side, name in (("left", "id_a"), ("right", "id_b"))
+    first, second = F.col("first"), F.col("second")
+    leaders = buckets.where("leads").select("bucket", F.col("id").alias("first"))
+    members = buckets.select("bucket", F.col("id").alias("second"), "leads")
+    return (
+        into_tiles(leaders, plan, "left", first)
+        .join(into_tiles(members, plan, "right", second), ["bucket", *TILE])
+        .where((first < second) | ~F.col("leads"))
+        .select(F.least(first, second).alias("id_a"), F.greatest(first, second).alias("id_b"))
+        .distinct()
     )
-    pairs = left.join(right, ["bucket", *TILE]).where(F.col("id_a") < F.col("id_b"))
-    return pairs.select("id_a", "id_b").distinct()

@@ -7,24 +7,21 @@ from pyspark.sql import functions as F
 
 from outyears.functions.delimited import csv_field_count, csv_fields, csv_header, csv_records
 from outyears.operators.columns import pad_code_columns
-from outyears.operators.sheets import cell_named, with_column_names
+from outyears.operators.sheets import cell_named, share_out, with_column_names
+
+# The records of a file with more bytes than this are parsed by many tasks.
+LONG_FILE = 2**20
 
 
 def csv_lines(files: DataFrame) -> DataFrame:
-    """One packed line (see ``operators.sheets``) per record below each file's header.
+    """From cached deliveries, a packed line (see ``operators.sheets``) per record below the header.
 
     ``record`` is the raw text and ``sheet_row`` its number, the header being 1.
     """
-    text = F.col("content").cast("string")
-    named = with_column_names(files, csv_fields(csv_header(text)))
-    records = named.select("*", F.posexplode(csv_records(text)).alias("index", "record"))
-    return (
-        records.where(F.col("index") > 0)
-        .withColumn("sheet_row", F.col("index") + 1)
-        .withColumn("field_count", csv_field_count(F.col("record")))
-        .withColumn("cells", csv_fields(F.col("record")))
-        .drop("content", "index")
-    )
+    records = _records(files.withColumn("bytes", F.octet_length("content")))
+    shared = share_out(records, F.col("bytes") > LONG_FILE, "file_id", "sheet_row")
+    record = F.col("record")
+    return shared.withColumns({"field_count": csv_field_count(record), "cells": csv_fields(record)})
 
 
 def is_ragged() -> Column:
@@ -37,6 +34,14 @@ def lookup_rows(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A column that a file lacks is null. Records without a value in any of them are left out.
     """
-    lines = csv_lines(files.select("file_name", "content"))
+    lines = _records(files).withColumn("cells", csv_fields(F.col("record")))
     rows = lines.select("file_name", *(cell_named(name).alias(name) for name in columns))
     return pad_code_columns(rows.dropna(how="all", subset=list(columns)))
+
+
+def _records(files: DataFrame) -> DataFrame:
+    text = F.col("content").cast("string")
+    named = with_column_names(files, csv_fields(csv_header(text)))
+    records = named.select("*", F.posexplode(csv_records(text)).alias("index", "record"))
+    below_header = records.where(F.col("index") > 0).withColumn("sheet_row", F.col("index") + 1)
+    return below_header.drop("content", "index")

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from outyears.functions.text import base_name
-from outyears.operators.sheets import with_column_names
+from outyears.operators.sheets import share_out, with_column_names
 from outyears.sources import xlsx
 
 # The decoder travels with the tasks, so executors need not have this package installed.
@@ -86,8 +86,9 @@ def decode_workbooks(
 
 
 def sheet_lines(blocks: DataFrame) -> DataFrame:
-    """One packed line per sheet row below the header; see ``operators.sheets``."""
-    named = with_column_names(blocks, F.col("header"))
+    """From cached blocks, a packed line (see ``operators.sheets``) per row below the header."""
+    shared = share_out(blocks, F.col("block") > 0, "file_id", "block")
+    named = with_column_names(shared, F.col("header"))
     lines = named.select("*", F.inline("lines"))
     return lines.drop(*_BLOCK.names)
 

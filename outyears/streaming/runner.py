@@ -11,6 +11,9 @@ from outyears.sources.filesystem import SharedPath
 from outyears.sources.tables import PARTITIONED_WRITES, table_path
 from outyears.sources.versions import VersionedTable
 
+# A long backlog is taken in several batches, so that a failure does not undo all the work.
+BATCH_BYTES_PER_CORE = 2**28
+
 # For state that grows with the ledger: keep it on disk, checkpoint only what changed, and do not
 # look each key up once more just to count the rows.
 LARGE_STATE = {
@@ -33,6 +36,9 @@ def stream_table(
     reader = spark.readStream.schema(layout or TABLE_LAYOUTS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     path = table_path(data_dir, name)
     if SharedPath(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.

@@ -188,6 +188,7 @@ def test_similar_names_in_crowded_buckets_and_long_texts(spark, tmp_path, monkey
     rng = random.Random(7)
     stem, tail, other_tail = ("".join(rng.choices("abcdefghijklmnop ", k=1000)) for _ in range(3))
     names = [f"Salaries and expenses of the office {rng.randrange(10**5)}" for _ in range(400)]
+    names += [name + "s" * rng.randrange(9) + stem[: rng.randrange(9)] for name in names[:150]]
     names += [stem + tail, stem + tail + "!", stem + other_tail, "ab", "", None]
     names += ["\U0001f3db Harbor Works", "\U0001f3db HARBOR  works.", "\U0001f3db harbor works"]
     lines = [line(account_name=name) for name in names]

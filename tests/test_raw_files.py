@@ -20,6 +20,7 @@ from outyears.plans.maintenance import reload_reissued_workbooks
 from outyears.plans.manifests import deflator_manifest, workbook_delivery_audit, workbook_layouts
 from outyears.plans.revisions import release_diff
 from outyears.schema import IDENTIFIERS
+from outyears.sources import csv_files
 from outyears.sources.tables import read_lines
 from outyears.sources.workbooks import LINES_PER_BATCH
 from outyears.sources.xlsx import read_first_sheet
@@ -313,6 +314,16 @@ def test_a_long_sheet_is_read_whole(spark, tmp_path):
     assert rows_of(workbook_delivery_audit(spark, folder), "line_count") == [(len(rows),)]
 
 
+def test_a_long_csv_file_is_read_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "LONG_FILE", 100)
+    long = "Account Name,2020\n" + "".join(f'"two\nlines",{n}\n' for n in range(1, 500))
+    files = deliveries(
+        ("a/BUDGET-2022-DB-1.csv", 0, long), ("BUDGET-2022-DB-1.csv", 0, "2020\n500")
+    )
+    facts = ingest_ledger_csv(spark, write_tables(tmp_path, [], ledger_csv_files=files))
+    assert sorted(rows_of(facts, "amount")) == [(n * 1000,) for n in range(1, 501)]
+
+
 def test_rich_text_formulas_and_cells_without_an_address():
     strings = "<si><r><rPr><b/></rPr><t> A</t></r><r><t>b </t></r><rPh><t>hint</t></rPh></si>"
     rows = (
