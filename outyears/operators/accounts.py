@@ -21,8 +21,8 @@ def release_totals(lines: DataFrame, years: range) -> DataFrame:
     return yearly_totals(lines, [*TYPED_ACCOUNT, "base_year"], years)
 
 
-def release_steps(totals: DataFrame, vintages: range) -> DataFrame:
-    """Pair each account's ``new`` totals of a vintage with its ``old`` ones of the vintage before.
+def release_steps(releases: DataFrame, vintages: range, value: str = "totals") -> DataFrame:
+    """Pair each account's ``new`` value in a vintage with its ``old`` one in the vintage before.
 
     ``old`` is null where the account appears and ``new`` where it has gone. The first of the
     vintages has nothing before it and gives no row.
@@ -30,9 +30,9 @@ def release_steps(totals: DataFrame, vintages: range) -> DataFrame:
     vintage = F.col("base_year")
     in_order = Window.partitionBy(*TYPED_ACCOUNT).orderBy(vintage)
     follows = F.lag(vintage).over(in_order) == vintage - 1
-    placed = totals.withColumns(
+    placed = releases.withColumns(
         {
-            "before": F.when(follows, F.lag("totals").over(in_order)),
+            "before": F.when(follows, F.lag(value).over(in_order)),
             "continues": F.lead(vintage).over(in_order).eqNullSafe(vintage + 1),
         }
     )
@@ -44,8 +44,8 @@ def release_steps(totals: DataFrame, vintages: range) -> DataFrame:
         .select(
             *TYPED_ACCOUNT,
             (vintage + leaves.cast("int")).alias("base_year"),
-            F.when(leaves, F.col("totals")).otherwise(F.col("before")).alias("old"),
-            F.when(~leaves, F.col("totals")).alias("new"),
+            F.when(leaves, F.col(value)).otherwise(F.col("before")).alias("old"),
+            F.when(~leaves, F.col(value)).alias("new"),
         )
         .where(vintage.between(vintages[0] + 1, vintages[-1]))
     )

@@ -35,27 +35,28 @@ def similar_texts(texts: DataFrame, group: str, text: str, threshold: float) ->
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1: {threshold}")
     items = texts.select(group, F.col(text).alias("text")).where(F.length("text") >= 3).distinct()
-    signature = {"id": F.monotonically_increasing_id(), "bands": _bands(F.col("text"), threshold)}
-    items = materialize(items.withColumns(signature), "texts")
+    # Trigrams are handled as 64-bit hashes, which compare much faster than text.
+    grams = F.transform(trigrams(F.col("text")), lambda gram: F.xxhash64(gram))
+    items = items.withColumns({"id": F.monotonically_increasing_id(), "grams": grams})
+    items = materialize(items.withColumn("bands", _bands(F.col("grams"), threshold)), "texts")
 
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    similarity = shared / (F.size("grams_a") + F.size("grams_b") - shared)
+    shared = F.col("shared")
     return (
         _candidates(_buckets(items, group, threshold))
-        .join(items.select("id", "text", group).toDF("id_a", "a", group), "id_a")
-        .join(items.select("id", "text").toDF("id_b", "b"), "id_b")
-        .withColumns({"grams_a": trigrams(F.col("a")), "grams_b": trigrams(F.col("b"))})
+        .join(items.alias("a"), F.col("id_a") == F.col("a.id"))
+        .join(items.alias("b"), F.col("id_b") == F.col("b.id"))
+        .withColumn("shared", computed_once(F.size(F.array_intersect("a.grams", "b.grams"))))
         .select(
-            group,
-            F.least("a", "b").alias("text_a"),
-            F.greatest("a", "b").alias("text_b"),
-            computed_once(similarity).alias("similarity"),
+            f"a.{group}",
+            F.least("a.text", "b.text").alias("text_a"),
+            F.greatest("a.text", "b.text").alias("text_b"),
+            (shared / (F.size("a.grams") + F.size("b.grams") - shared)).alias("similarity"),
         )
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _bands(text: Column, threshold: float) -> Column:
+def _bands(grams: Column, threshold: float) -> Column:
     """One hash per MinHash band, taken over all trigrams of the text."""
     width = max(1, int(math.log(BAND_HIT_RATE, threshold)))
     count = math.ceil(math.log(MISS_RATE, 1 - threshold**width))
@@ -66,14 +67,15 @@ def _bands(text: Column, threshold: float) -> Column:
         if hashes.empty:
             return hashes
         lengths = hashes.map(len).to_numpy()
-        grams, starts = np.concatenate(hashes.tolist()).view(np.uint64), lengths.cumsum() - lengths
+        starts = lengths.cumsum() - lengths
+        values = np.concatenate(hashes.tolist()).view(np.uint64)
         bands = np.zeros((count, len(hashes)), np.uint64)
         for band, factors in zip(bands, multipliers):
             for factor in factors:
-                band += factor * np.minimum.reduceat(grams * factor, starts)
+                band += factor * np.minimum.reduceat(values * factor, starts)
         return pd.Series(list(bands.view(np.int64).T))
 
-    return minhash(F.transform(trigrams(text), lambda gram: F.xxhash64(gram)))
+    return minhash(grams)
 
 
 def _buckets(items: DataFrame, group: str, threshold: float) -> DataFrame:
@@ -106,7 +108,7 @@ def _rare_trigrams(items: DataFrame, group: str, threshold: float) -> DataFrame:
     In the shorter of the two, that trigram is among a still smaller number, which it ``leads`` with
     (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
     """
-    grams = items.select("id", group, F.explode(trigrams(F.col("text"))).alias("gram"))
+    grams = items.select("id", group, F.explode("grams").alias("gram"))
     counted = join_on(grams, grams.groupBy(group, "gram").count(), [group, "gram"])
     own = Window.partitionBy("id")
     size, rank = F.count("*").over(own), F.row_number().over(own.orderBy("count", "gram"))

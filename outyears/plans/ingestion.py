@@ -13,10 +13,10 @@ from outyears.schema import IDENTIFIERS, RELEASE, TRANSITION_QUARTER, VINTAGES,
 from outyears.sources.csv_files import csv_lines, is_ragged, lookup_rows
 from outyears.sources.deliveries import (
     current_files,
+    read_csv_editions,
     read_deliveries,
     read_workbooks,
     stray_files,
-    with_release,
 )
 from outyears.sources.scratch import cached, scratch_folder
 from outyears.sources.tables import table_path, write_table
@@ -112,8 +112,7 @@ def ingest_ledger_csv(
     ``<out_dir>/quarantined_records`` as it was written, with its path and number.
     """
     out_dir = out_dir or scratch_folder(spark, "csv")
-    deliveries = read_deliveries(spark, data_dir, "ledger_csv_files", raw_dir)
-    with cached(current_files(with_release(deliveries, "csv", vintages))) as files:
+    with cached(current_files(read_csv_editions(spark, data_dir, raw_dir, vintages))) as files:
         records = csv_lines(files)
         ragged = records.where(is_ragged()).select(
             "file_path",

@@ -35,8 +35,7 @@ def read_deliveries(
     """The files of one kind, from their table or, if ``raw_dir`` is given, from that folder."""
     if raw_dir is not None:
         return read_folder(spark, raw_dir, FOLDER_PATTERNS[table])
-    files = read_table(spark, data_dir, table)
-    return spread(files, table_path(data_dir, table), key=files.columns[0])
+    return read_table(spark, data_dir, table)
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -71,8 +70,21 @@ def read_workbooks(
     vintages: range = VINTAGES,
 ) -> DataFrame:
     """All deliveries of release workbooks, each with the release that its name gives."""
-    deliveries = read_deliveries(spark, data_dir, "ledger_workbooks", raw_dir)
-    return with_release(deliveries, "xlsx", vintages)
+    table = "ledger_workbooks"
+    files = with_release(read_deliveries(spark, data_dir, table, raw_dir), "xlsx", vintages)
+    return files if raw_dir else spread(files, table_path(data_dir, table), "file_id")
+
+
+def read_csv_editions(
+    spark: SparkSession,
+    data_dir: str | None,
+    raw_dir: str | None = None,
+    vintages: range = VINTAGES,
+) -> DataFrame:
+    """All deliveries of releases as CSV text, each with the release that its name gives."""
+    table = "ledger_csv_files"
+    files = with_release(read_deliveries(spark, data_dir, table, raw_dir), "csv", vintages)
+    return files if raw_dir else spread(files, table_path(data_dir, table), "base_year")
 
 
 def with_release(deliveries: DataFrame, extension: str, vintages: range = VINTAGES) -> DataFrame:

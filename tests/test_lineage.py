@@ -112,6 +112,19 @@ def test_a_transfer_is_found_despite_a_restated_year_or_rounding(spark, tmp_path
     assert_same_rows(found, [("old", "new", 1.0), *(("whole", name, 1 / 3) for name in "123")])
 
 
+def test_a_young_account_is_followed_by_its_name_unless_that_is_generic(spark, tmp_path):
+    lines = [
+        line(2021, account="old", account_name="Harbor Works", x2021="5"),
+        line(2022, account="new", account_name="HARBOR  works", x2021="6"),
+        line(2021, account="closed", account_name="Salaries", x2021="7"),
+        line(2022, account="opened", account_name="Salaries"),
+        *(line(vintage, account="steady", account_name="Salaries") for vintage in (2021, 2022)),
+    ]
+    series = comparable_account_series(spark, write_tables(tmp_path, lines))
+    found = sorted(rows_of(series, "base_year", "account_code", "amount"))
+    assert found == [(2021, "closed", 7000), (2021, "new", 5000), (2022, "new", 6000)]
+
+
 def test_opposite_histories_out_of_nothing_are_no_transfer(spark, tmp_path):
     gains, losses = (cells({fy: sign * fy for fy in range(2000, 2010)}) for sign in (1, -1))
     lines = [line(2021, x2022="5"), line(2022, **gains), line(2022, account="new", **losses)]
