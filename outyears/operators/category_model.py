@@ -7,7 +7,7 @@ like any other table.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outyears.functions.numbers import dollars
+from outyears.functions.numbers import dollars, sum_if
 from outyears.functions.text import pad_code
 from outyears.operators.joins import join_on
 from outyears.operators.reshape import with_amounts_at, year_cells
@@ -42,13 +42,8 @@ def fit_category_model(lines: DataFrame, last_vintage: int) -> DataFrame:
     category, kind = F.col("bea_category"), F.col("kind")
     known = lines.where((F.col("base_year") <= last_vintage) & category.isin(*BEA_CATEGORIES))
     weighted = known.withColumn("weight", F.pow(F.lit(DECAY), last_vintage - F.col("base_year")))
-    counts = F.array(
-        *(
-            F.coalesce(F.sum(F.when(category == label, F.col("weight"))), F.lit(0.0))
-            for label in BEA_CATEGORIES
-        )
-    )
-    overall = [count + 1 for count in weighted.agg(counts).first()[0]]
+    counts = F.array(*(sum_if(category == label, "weight") for label in BEA_CATEGORIES))
+    overall = [(count or 0) + 1 for count in weighted.agg(counts).first()[0]]
     mix = [count / sum(overall) for count in overall]
 
     features = _features(weighted).groupBy("kind", "feature").agg(counts.alias("counts"))
@@ -56,9 +51,8 @@ def fit_category_model(lines: DataFrame, last_vintage: int) -> DataFrame:
 
     def evidence(position: int, share: float) -> Column:
         likely = (F.col("counts")[position] + smoothing * share) / (F.col("lines") + smoothing)
-        return _by_kind(FEATURE_WEIGHTS) * F.log(
-            F.when(kind == "prior", likely).otherwise(likely / share)
-        )
+        lift = F.when(kind == "prior", likely).otherwise(likely / share)
+        return _by_kind(FEATURE_WEIGHTS) * F.log(lift)
 
     return features.withColumn("lines", array_sum(F.col("counts"))).select(
         kind, "feature", F.array(*(evidence(*item) for item in enumerate(mix))).alias("evidence")
@@ -82,17 +76,12 @@ def _features(lines: DataFrame) -> DataFrame:
     """Repeat each line for each of its features, given as a ``kind`` and a hashed ``feature``."""
     name = F.lower("account_name")
     subfunction = pad_code(F.col("subfunction_code"))
-    # Years that are closed in every release tell the lines of one account apart for good.
+    # Years that are closed in every release identify a line from one release to the next.
     settled = range(FIRST_VINTAGE - ACTUAL_LAG - 2, FIRST_VINTAGE - ACTUAL_LAG + 1)
+    history = F.transform(year_cells(lines, settled), dollars)
     traits = {
         "prior": [F.lit(0)],
-        "line": [
-            *ACCOUNT,
-            "budget_type",
-            F.transform(year_cells(lines, settled), dollars),
-            subfunction,
-            "grant_split",
-        ],
+        "line": [*ACCOUNT, "budget_type", subfunction, "grant_split", history],
         "account_subfunction": [*ACCOUNT, subfunction],
         "account": ACCOUNT,
         "name": ["agency_code", name],

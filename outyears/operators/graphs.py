@@ -35,13 +35,10 @@ def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFram
 
 def with_next_move(rows: DataFrame, account: str, moves: DataFrame) -> DataFrame:
     """Add ``next_year``: the vintage of the account's first move after ``base_year``, or null."""
-    years = moves.groupBy(F.col("old").alias(account)).agg(
-        F.collect_set("base_year").alias("moves")
-    )
-    later = F.filter("moves", lambda year: year > F.col("base_year"))
-    return (
-        rows.join(years, account, "left").withColumn("next_year", F.array_min(later)).drop("moves")
-    )
+    movers = moves.groupBy(F.col("old").alias(account))
+    years = movers.agg(F.collect_set("base_year").alias("years"))
+    next_year = F.array_min(F.filter("years", lambda year: year > F.col("base_year")))
+    return rows.join(years, account, "left").withColumn("next_year", next_year).drop("years")
 
 
 def follow_moves(
@@ -62,10 +59,9 @@ def follow_moves(
     paths = with_next_move(moves.withColumn("last_year", F.col("base_year")), "new", moves)
     paths = materialize(paths, "paths")
     while not (unfinished := paths.where(F.col("next_year").isNotNull())).isEmpty():
-        meets = (F.col("head.new") == F.col("tail.old")) & (
-            F.col("head.next_year") == F.col("tail.base_year")
-        )
-        longer = unfinished.alias("head").join(paths.alias("tail"), meets).select(
+        meets = F.expr("head.new = tail.old AND head.next_year = tail.base_year")
+        joined = unfinished.alias("head").join(paths.alias("tail"), meets)
+        longer = joined.select(
             "head.base_year",
             "head.old",
             "tail.new",

@@ -146,9 +146,8 @@ def _decode_edition(
     spark: SparkSession, data_dir: str | None, raw_dir: str | None, edition: Edition
 ) -> DataFrame:
     deliveries = in_edition(read_workbooks(spark, data_dir, raw_dir, edition.vintages), edition)
-    return decode_workbooks(
-        current_files(deliveries).select("file_id", "file_path", *RELEASE, "content")
-    )
+    files = current_files(deliveries).select("file_id", "file_path", *RELEASE, "content")
+    return decode_workbooks(files)
 
 
 def _read_functions(spark: SparkSession, data_dir: str | None, raw_dir: str | None) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from outyears.operators.classify import classify
+from outyears.operators.facts import in_edition
 from outyears.operators.reshape import pad_subfunction, to_amounts, year_span
 from outyears.operators.series import by_year, nonzero_figures, yearly_totals
 from outyears.plans.inputs import facts_of
@@ -14,8 +15,8 @@ from outyears.sources.tables import read_lines, read_table, write_table
 
 
 def tidy_ledger(spark: SparkSession, data_dir: str, edition: Edition = Edition()) -> DataFrame:
-    """The sheets of one budget type as a dense long table: a row per line and year, zeros too."""
-    lines = read_lines(spark, data_dir, edition.budget_type, spread_by="line_id")
+    """The sheets of an edition as a dense long table: a row per line and year, zeros too."""
+    lines = in_edition(read_lines(spark, data_dir, spread_by="line_id"), edition)
     return to_amounts(pad_subfunction(lines.drop("received_at")))
 
 

@@ -115,9 +115,7 @@ def upsert_latest_figures(
     lines = read_lines(spark, data_dir, spread_by="line_id")
     for vintages in loads:
         table = VersionedTable(spark, root)
-        merge_latest_figures(
-            table, lines.where(F.col("base_year").between(vintages[0], vintages[-1]))
-        )
+        merge_latest_figures(table, lines.where(F.col("base_year").isin(*vintages)))
     return latest_figures(table)
 
 

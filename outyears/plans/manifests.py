@@ -130,14 +130,15 @@ def workbook_delivery_audit(
     names an earlier download of the path with the very same bytes. Only current files are decoded.
     """
     deliveries = read_workbooks(spark, data_dir, raw_dir, vintages)
-    decoded = decode_workbooks(
-        current_files(deliveries).select("file_id", "content"), with_lines=False
-    )
+    current = current_files(deliveries).select("file_id", "content")
+    decoded = decode_workbooks(current, with_lines=False)
 
     copy = ["file_path", "digest"]
     digests = deliveries.withColumn("digest", F.sha2("content", 256)).drop("content")
-    originals = digests.groupBy(*copy).agg(
-        F.min("file_id").alias("original"), F.count("*").alias("n")
+    originals = (
+        digests.groupBy(*copy)
+        .agg(F.min("file_id").alias("original"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
     )
     status = (
         F.when(is_stray(), "stray")
@@ -148,7 +149,7 @@ def workbook_delivery_audit(
     )
     same_as = F.nullif(F.col("original"), F.col("file_id"))
     return (
-        join_on(digests, originals.where(F.col("n") > 1), copy, "left")
+        join_on(digests, originals, copy, "left")
         .join(decoded, "file_id", "left")
         .select(
             "file_id", "file_path", status.alias("status"), "line_count", same_as.alias("same_as")

@@ -43,7 +43,7 @@ def read_first_sheet(
         return [], f"not a complete xlsx workbook ({type(error).__name__}: {error})"
 
 
-def _locate(archive: ZipFile) -> tuple[str, list[str | None]]:
+def _locate(archive: ZipFile) -> tuple[str, list[str]]:
     """The part that holds the first sheet in workbook order, and the shared strings."""
     workbook = _linked_parts(archive, "")["officeDocument"]
     parts = _linked_parts(archive, workbook)
