@@ -3,6 +3,7 @@ import os
 import pytest
 
 from outyears.session import build_session
+from outyears.sources import tables
 from tests.builders import odd_files, odd_lines, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -41,6 +42,12 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_lines(), **odd_files())
 
 
+@pytest.fixture
+def spread_inputs(monkeypatch):
+    """Deal even tiny tables out to all cores, as happens with those of a few megabytes."""
+    monkeypatch.setattr(tables, "MIN_BYTES_TO_SPREAD", 0)
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep small shuffles apart and broadcast nothing, as happens with large data."""

@@ -9,6 +9,7 @@ from tests.compare import assert_matches_definition
 JOBS = {name: job for name, job in find_jobs().items() if has_definition(name)}
 
 
+@pytest.mark.usefixtures("spread_inputs")
 @pytest.mark.parametrize("name", JOBS)
 def test_on_the_given_tables(spark, tiny_dir, name):
     assert_matches_definition(JOBS[name](spark, tiny_dir), name, tiny_dir)

@@ -59,8 +59,7 @@ def test_rankings_are_cut_before_the_shuffle(plan, name):
 
 
 @pytest.mark.parametrize("key", ["line_id", "base_year"])
-def test_a_small_table_is_dealt_out_to_all_cores(spark, tiny_dir, monkeypatch, key):
-    monkeypatch.setattr(tables, "MIN_BYTES_TO_SPREAD", 0)
+def test_a_small_table_is_dealt_out_to_all_cores(spark, tiny_dir, spread_inputs, key):
     lines = tables.read_lines(spark, tiny_dir, spread_by=key)
     per_task = [row["count"] for row in lines.groupBy(F.spark_partition_id()).count().collect()]
     assert len(per_task) >= min(spark.sparkContext.defaultParallelism, 15)

@@ -37,6 +37,8 @@ from tests.builders import (
 )
 from tests.compare import assert_matches_definition, assert_same_rows, defined, rows_of
 
+pytestmark = pytest.mark.usefixtures("spread_inputs")
+
 ROWS_PER_FILE = 10_000
 
 
