@@ -8,30 +8,31 @@ import re
 from functools import cache
 from importlib.resources import files
 
-_PACKAGES = ("outyears.plans", "outyears.streaming")
+LEDGER_PACKAGES = ("outyears.plans", "outyears.streaming")
 
 
-def has_definition(name: str) -> bool:
-    return name in _statements()
+def has_definition(name: str, packages: tuple[str, ...] = LEDGER_PACKAGES) -> bool:
+    return name in _statements(packages)
 
 
-def definition(name: str) -> str:
+def definition(name: str, packages: tuple[str, ...] = LEDGER_PACKAGES) -> str:
     """One self-contained query for the job of that name."""
-    steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _steps(name))
+    statements = _statements(packages)
+    steps = ",\n".join(f"{step} AS (\n{statements[step]})" for step in _steps(name, statements))
     return f"WITH RECURSIVE {steps}\nSELECT * FROM {name}"
 
 
-def _steps(name: str) -> list[str]:
+def _steps(name: str, statements: dict[str, str]) -> list[str]:
     """The statement's name, after those of all that it builds on."""
-    uses = re.search(r"^-- uses: (.+)$", _statements()[name], re.MULTILINE)
-    earlier = [step for used in (uses[1].split(", ") if uses else []) for step in _steps(used)]
-    return list(dict.fromkeys([*earlier, name]))
+    uses = re.search(r"^-- uses: (.+)$", statements[name], re.MULTILINE)
+    used = uses[1].split(", ") if uses else []
+    return list(dict.fromkeys([*(step for one in used for step in _steps(one, statements)), name]))
 
 
 @cache
-def _statements() -> dict[str, str]:
+def _statements(packages: tuple[str, ...]) -> dict[str, str]:
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for package in _PACKAGES
+        for package in packages
         for file in files(package).joinpath("sql").iterdir()
     }

@@ -22,6 +22,10 @@ class SharedPath:
         """The path from the root of its file system, without scheme or host."""
         return self._fs.makeQualified(self._path).toUri().getPath()
 
+    def qualified(self) -> str:
+        """The path with its scheme and host, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if the folder is absent."""
         if not self.exists():
