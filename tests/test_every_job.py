@@ -6,7 +6,7 @@ from outyears.cli import find_jobs, main
 from outyears.plans.revisions import totals_as_known_monthly
 from outyears.streaming.monitors import stream_delivery_sessions
 from tests import brute_force
-from tests.builders import odd_files, write_tables
+from tests.builders import lines_table, odd_files, write_tables
 from tests.compare import assert_matches_definition
 
 JOBS = find_jobs()
@@ -18,7 +18,8 @@ def empty_dir(tmp_path_factory) -> str:
     files = {
         name: rows[:0] if name.startswith("ledger") else rows for name, rows in odd_files().items()
     }
-    return write_tables(tmp_path_factory.mktemp("empty"), [], **files)
+    folder = tmp_path_factory.mktemp("empty")
+    return write_tables(folder, [], reorganised_lines=lines_table([]), **files)
 
 
 @pytest.mark.parametrize("name", JOBS)
