@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from outyears.sources.scratch import materialize
 
-MAX_COLUMNS = 10_000
 CELLS_PER_TASK = 500_000
 
 
@@ -17,10 +16,7 @@ def balance(
     A sweep fits every row and then every column. A cell is always its seed times one factor for
     its row and one for its column, and a row's factor follows from the columns' factors. So each
     row is stored as one record, a sweep is one scan, and only a number per column passes between
-    sweeps.
-
-    Raises:
-        ValueError: If there are more than ``MAX_COLUMNS`` columns.
+    sweeps. ``column`` should therefore be the side with fewer values, such as a lookup's codes.
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
@@ -28,9 +24,7 @@ def balance(
     label = F.to_json(F.array(column))
     by_column = cells.groupBy(label.alias("label"))
     margins = by_column.agg(F.sum(target).alias("wanted"), F.count("*").alias("cells"))
-    margins = margins.take(MAX_COLUMNS + 1)
-    if len(margins) > MAX_COLUMNS:
-        raise ValueError(f"{column} has more than {MAX_COLUMNS} values; make it the row")
+    margins = margins.collect()
 
     labels = F.lit([margin.label for margin in margins]).cast("array<string>")
     slot = (F.array_position(labels, label) - 1).alias("slot")

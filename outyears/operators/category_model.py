@@ -62,8 +62,15 @@ def fit_category_model(lines: DataFrame, last_vintage: int) -> DataFrame:
 def predict_categories(lines: DataFrame, model: DataFrame) -> DataFrame:
     """``line_id``, its own ``bea_category``, which plays no part, and ``predicted_category``."""
     features = _features(lines).select("line_id", "bea_category", "kind", "feature")
+    # All lines share one prior and three signs. These four rows are broadcast, and their features
+    # then take a key that matches nothing and differs from line to line.
+    universal = model.where(F.col("kind").isin("prior", "sign")).toDF("kind", "feature", "known")
+    features = features.join(F.broadcast(universal), ["kind", "feature"], "left").withColumn(
+        "feature", F.when(F.col("known").isNull(), F.col("feature")).otherwise(F.col("line_id"))
+    )
     scores = (
         join_on(features, model, ["kind", "feature"], "left")
+        .withColumn("evidence", F.coalesce("known", "evidence"))
         .groupBy("line_id", "bea_category")
         .agg(sum_arrays("evidence", len(BEA_CATEGORIES)).alias("scores"))
     )

@@ -13,7 +13,7 @@ from outyears.operators.balancing import balance
 from outyears.operators.category_model import fit_category_model, predict_categories
 from outyears.operators.columns import prefixed
 from outyears.operators.joins import join_on
-from outyears.operators.neighbours import nearest_neighbours
+from outyears.operators.neighbours import BLOCK_SIZE, nearest_neighbours
 from outyears.operators.outturn_model import (
     fit_outturn_model,
     request_records,
@@ -155,11 +155,19 @@ def spending_shape_clusters(
 
 
 def similar_spending_paths(
-    spark: SparkSession, data_dir: str, vintage: int = LATEST_VINTAGE, peers: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    vintage: int = LATEST_VINTAGE,
+    peers: int = 5,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """For each account, the accounts anywhere whose twenty years of outlays moved most alike.
 
-    Distances are exact. Beyond about a thousand accounts the choice of peers is approximate.
+    Distances are exact, but the choice of peers is approximate.
+
+    Args:
+        block_size: With how many accounts each is compared in a pass. More gives better peers for
+            more work; with a block that holds all accounts, they are the true nearest.
     """
     shapes = _read_shapes(spark, data_dir, vintage).select(
         *ACCOUNT, F.monotonically_increasing_id().alias("id"), F.col("shape").alias("vector")
@@ -167,7 +175,7 @@ def similar_spending_paths(
     points = materialize(shapes, "shapes")
     distance = F.when(F.col("distance") < SAME_SHAPE, 0.0).otherwise(F.col("distance"))
     return (
-        nearest_neighbours(points, peers)
+        nearest_neighbours(points, peers, block_size)
         .join(points, "id")
         .join(points.select(F.col("id").alias("peer"), F.struct(*ACCOUNT).alias("codes")), "peer")
         .select(*ACCOUNT, *prefixed("peer", ACCOUNT, "codes"), distance.alias("distance"))
