@@ -29,15 +29,16 @@ def csv_header(text: Column) -> Column:
 
 def csv_fields(record: Column) -> Column:
     """A record's fields, unquoted and trimmed of spaces and tabs. Empty and ``NA`` are null."""
-    texts = F.transform(_raw_fields(record), lambda field: F.btrim(_unquoted(field), F.lit(" \t")))
-    return F.transform(texts, lambda text: F.when((text != "") & (text != MISSING), text))
+    return field_values(raw_fields(record))
 
 
-def csv_field_count(record: Column) -> Column:
-    return F.size(_raw_fields(record))
+def field_values(fields: Column) -> Column:
+    texts = F.transform(fields, lambda field: F.btrim(_unquoted(field), F.lit(" \t")))
+    return F.transform(texts, lambda text: F.when((text != "") & (text != MISSING), text))
 
 
-def _raw_fields(record: Column) -> Column:
+def raw_fields(record: Column) -> Column:
+    """A record's fields, still in their quotes."""
     terminated = F.concat(_without_return(record), F.lit(","))
     return F.regexp_extract_all(terminated, F.lit(rf"[ \t]*+({_FIELD}),"), 1)
 

@@ -58,7 +58,8 @@ def base_name(path: Column) -> Column:
 def fingerprint(columns: Sequence[str]) -> Column:
     """A 32-byte digest that is equal for rows equal in these columns. Null is not empty text.
 
-    Null columns are left out, so a stored digest stays valid when its table gains a column.
+    Null columns are left out and order plays no part, so a stored digest stays valid when its table
+    gains a column.
     """
-    row = F.expr(f"struct({', '.join(f'`{name}`' for name in columns)})")
+    row = F.expr(f"struct({', '.join(f'`{name}`' for name in sorted(columns))})")
     return F.unhex(F.sha2(F.to_json(row, {"ignoreNullFields": "true"}), 256))

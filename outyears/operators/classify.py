@@ -12,6 +12,7 @@ from outyears.schema import BUDGET_TYPES, DISCRETIONARY
 FUNCTION_COLUMNS = ("subfunction_code", "function_code", "function_title")
 
 DEFENSE_FUNCTION = "050"
+SECURITY = "BCA.security"
 
 # What the Budget Control Act first counted as security: the departments of defense, homeland
 # security and veterans affairs, one bureau, one account, and international affairs.
@@ -62,7 +63,7 @@ def security_category(under_caps: Column) -> Column:
         | (F.col("account_name") == SECURITY_ACCOUNT)
         | (F.col("function_code") == SECURITY_FUNCTION)
     )
-    return _label(under_caps & listed, "BCA.security", "BCA.non.security")
+    return _label(under_caps & listed, SECURITY, "BCA.non.security")
 
 
 def any_discretionary(lines: DataFrame, budget_types: Sequence[str] = BUDGET_TYPES) -> Column:

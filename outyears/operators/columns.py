@@ -6,6 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outyears.functions.text import pad_code
+from outyears.schema import DERIVED_COLUMNS, PRICE_PREFIXES
+
+# Ends the name of a sheet's column that would clash with another. No normalised header ends so.
+CLASH_MARK = "_"
+
+
+def clear_of_derived(name: str) -> str:
+    """The name under which jobs see a sheet's column: its own, unless they derive one like it."""
+    return name + CLASH_MARK * (name in DERIVED_COLUMNS or name.startswith(PRICE_PREFIXES))
 
 
 def pad_code_columns(rows: DataFrame) -> DataFrame:

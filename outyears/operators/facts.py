@@ -1,5 +1,6 @@
 """The fact table, and the products that are cut from it."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -50,12 +51,20 @@ def with_stage(facts: DataFrame) -> DataFrame:
     )
 
 
+def security_scope(lines: DataFrame, edition: Edition) -> Column:
+    """Whether a line can be in the original security category, by the edition's reading of it."""
+    if edition.security_per_line:
+        return is_discretionary()
+    return any_discretionary(in_edition(lines, edition), [edition.budget_type])
+
+
 def compile_facts(
     lines: DataFrame,
     functions: DataFrame,
     series: DataFrame,
     edition: Edition,
     first: int | None = None,
+    deal_out: Callable[[DataFrame], DataFrame] = lambda lines: lines,
 ) -> DataFrame:
     """Classify, unpivot and deflate the lines of an edition.
 
@@ -68,12 +77,10 @@ def compile_facts(
         functions: The function lookup.
         series: The result of ``price_series`` for the edition's current vintage.
         first: The first fiscal year that is wanted.
+        deal_out: Repartitions the lines. The search for a discretionary line does not wait for it.
     """
-    lines = in_edition(lines, edition)
-    if edition.security_per_line:
-        under_caps = is_discretionary()
-    else:
-        under_caps = any_discretionary(lines, [edition.budget_type])
+    under_caps = security_scope(lines, edition)
+    lines = deal_out(in_edition(lines, edition))
     labelled = with_defense_labels(with_function(lines, functions)).withColumn(
         "bca_original_security_category", security_category(under_caps)
     )

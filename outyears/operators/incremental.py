@@ -1,20 +1,18 @@
 """Changes to stored tables. Each is all or nothing, and safe to repeat."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from outyears.operators.backlog import Backlog
 from outyears.operators.prices import with_real_amount
 from outyears.operators.reshape import to_facts, year_span
 from outyears.operators.series import nonzero_figures, yearly_totals
-from outyears.schema import ACCOUNT, ACCOUNT_NAMES, BUDGET_TYPES, RELEASE
-from outyears.sources.deliveries import is_stray, newest_per_path, pick_deliveries, recency
-from outyears.sources.scratch import cached
+from outyears.schema import ACCOUNT, ACCOUNT_NAMES, RELEASE
+from outyears.sources.deliveries import current_files
 from outyears.sources.versions import VersionedTable
-from outyears.sources.workbooks import decode_workbooks, sheet_lines
-
-Release = tuple[int, str]
+from outyears.sources.workbooks import store_decoded
 
 _STORED_FACT = (*RELEASE, "line_id", *ACCOUNT, "fy", "amount")
 
@@ -27,94 +25,91 @@ class WorkbookTable:
 
     Args:
         extract: Turns packed lines into the rows to store. They must keep ``file_path``.
+        bucketed: Suits a table of a few rows per path that is changed in small steps.
     """
 
-    def __init__(self, spark: SparkSession, root: str, extract: Callable[[DataFrame], DataFrame]):
-        self.table = VersionedTable(spark, root, partition_by=["kind"], key=["file_path"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        extract: Callable[[DataFrame], DataFrame],
+        bucketed: bool = False,
+    ):
+        self.table = VersionedTable(spark, root, ["kind"], key=["file_path"], bucketed=bucketed)
         self._extract = extract
 
-    def merge(self, deliveries: DataFrame) -> None:
+    def merge(self, deliveries: DataFrame, **notes) -> None:
         """Decode the deliveries that are newer than what their path holds, and only those."""
-        named = deliveries.where(~is_stray())
-        newer = newest_per_path(named)
-        if self.table.exists:
-            held = self.holdings().select("file_path", recency().alias("held"))
-            newer = newer.join(held, "file_path", "left").where(
-                F.col("held").isNull() | (F.col("newest") > F.col("held"))
-            )
-        with cached(decode_workbooks(pick_deliveries(named, newer))) as blocks:
-            if self.table.exists and blocks.isEmpty():
-                return
-            holdings = self._as_holdings(blocks.where(F.col("block") == 0))
-            figures = self._extract(sheet_lines(blocks))
-            self.table.add(
-                holdings.withColumn("kind", F.lit("holding")).unionByName(
-                    figures.withColumn("kind", F.lit("figure")), allowMissingColumns=True
-                )
-            )
+        held = self._holdings(self.table.read_keys(deliveries)) if self.table.exists else None
+        files, lines = store_decoded(current_files(deliveries, held))
+        if self.table.exists and files.isEmpty():
+            return
+        holdings = self._holdings(files.withColumn("kind", F.lit("holding")))
+        figures = self._extract(lines).withColumn("kind", F.lit("figure"))
+        self.table.add(holdings.unionByName(figures, allowMissingColumns=True), **notes)
 
     def holdings(self) -> DataFrame:
         """The delivery that each path holds. One that could not be read has a ``reason``."""
-        return self._as_holdings(self.table.read().where(F.col("kind") == "holding"))
+        return self._holdings(self.table.read()).drop("kind")
 
-    def figures(self) -> DataFrame:
-        rows = self.table.read().where(F.col("kind") == "figure")
-        return rows.drop("kind", "fetched_at", "reason")
+    def figures(self, paths: DataFrame | None = None, version: int | None = None) -> DataFrame:
+        """Of all paths or of those in ``paths``, as they are or as an earlier version had them."""
+        rows = self.table.read(version) if paths is None else self.table.read_keys(paths, version)
+        return rows.where(F.col("kind") == "figure").drop("kind", "fetched_at", "reason")
 
     @staticmethod
-    def _as_holdings(rows: DataFrame) -> DataFrame:
-        return rows.select("file_path", "file_id", "fetched_at", *RELEASE, "reason")
-
-
-def releases_in_order(vintages: range) -> list[Release]:
-    return [(vintage, budget_type) for vintage in vintages for budget_type in BUDGET_TYPES]
+    def _holdings(rows: DataFrame) -> DataFrame:
+        holdings = rows.where(F.col("kind") == "holding")
+        return holdings.select("kind", "file_path", "file_id", "fetched_at", *RELEASE, "reason")
 
 
-def backfill(
-    table: VersionedTable, lines: DataFrame, vintages: range, releases_per_commit: int
-) -> None:
-    """Store the facts of every release that the table does not have yet, oldest first.
-
-    The list of completed releases is published together with their facts, so a run that is
-    stopped can simply be started again. ``run_no`` tells which run stored a fact.
+def backfill(table: VersionedTable, lines: DataFrame, vintages: range) -> None:
+    """Store the facts of all lines that the table does not have yet, release by release.
 
-    Args:
-        releases_per_commit: More means fewer passes over the lines, and more work lost by a stop.
+    Each release is published together with the record that it is complete, so a run that is stopped
+    loses only the release at hand and can simply be started again. ``run_no`` tells which run
+    stored a fact.
     """
-    completed = [tuple(release) for release in table.notes.get("completed", [])]
+    backlog = Backlog(table, lines.where(F.col("base_year").between(vintages[0], vintages[-1])))
     run_no = table.notes.get("run_no", 0) + 1
-    pending = [release for release in releases_in_order(vintages) if release not in completed]
-    for start in range(0, len(pending), releases_per_commit):
-        releases = pending[start : start + releases_per_commit]
-        facts = to_facts(lines.where(is_among(releases))).select(*_STORED_FACT)
-        completed = [*completed, *releases]
-        table.add(facts.withColumn("run_no", F.lit(run_no)), completed=completed, run_no=run_no)
 
+    def facts_of(lines: DataFrame) -> DataFrame:
+        return to_facts(lines).select(*_STORED_FACT, F.lit(run_no).alias("run_no"))
 
-def is_among(releases: Sequence[Release]) -> Column:
-    """A filter for these releases, in a form that reaches the scan."""
-    wanted = F.lit(False)
-    for budget_type in BUDGET_TYPES:
-        vintages = [vintage for vintage, kind in releases if kind == budget_type]
-        wanted |= (F.col("budget_type") == budget_type) & F.col("base_year").isin(vintages)
-    return wanted
+    if not table.exists:
+        table.add(facts_of(backlog.lines([])), run_no=run_no)
+    for done, release in enumerate(backlog.releases, 1):
+        notes = backlog.notes(backlog.releases[:done])
+        table.add(facts_of(backlog.lines([release])), run_no=run_no, release=release, **notes)
 
 
-def advance_facts(table: VersionedTable, lines: DataFrame, series: DataFrame, vintage: int) -> None:
+def advance_facts(
+    table: VersionedTable,
+    lines: DataFrame,
+    series: DataFrame,
+    vintage: int,
+    deal_out: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+) -> None:
     """Bring a fact table up to ``vintage``, with every ``real_amount`` in that year's prices.
 
-    Only the lines of vintages that the table lacks are read. Older facts are repriced from their
-    stored nominal amounts.
+    Only lines that the table lacks are read. Older facts are repriced from their stored nominal
+    amounts. A table that is past ``vintage`` already is left as it is.
 
     Args:
         series: The price series of ``vintage``.
+        deal_out: Repartitions the new lines.
     """
-    if table.notes.get("as_of", 0) >= vintage:
+    priced_at = table.notes.get("priced_at", 0)
+    if priced_at > vintage:
         return
-    facts = to_facts(_not_yet_stored(table, lines, vintage)).select(*_STORED_FACT)
-    if table.exists:
-        facts = facts.unionByName(table.read().drop("real_amount"))
-    table.replace(with_real_amount(facts, series), as_of=vintage)
+    backlog = Backlog(table, lines.where(F.col("base_year") <= vintage))
+    facts = to_facts(deal_out(backlog.lines())).select(*_STORED_FACT)
+    if priced_at < vintage:
+        if table.exists:
+            facts = facts.unionByName(table.read().drop("real_amount"))
+        table.replace(with_real_amount(facts, series), priced_at=vintage, **backlog.notes())
+    elif backlog.releases:
+        table.add(with_real_amount(facts, series), priced_at=vintage, **backlog.notes())
 
 
 def merge_latest_figures(table: VersionedTable, lines: DataFrame) -> None:
@@ -145,32 +140,36 @@ def advance_name_history(table: VersionedTable, lines: DataFrame, vintage: int)
     """Bring an account dimension up to ``vintage``, extending, closing and opening runs of names.
 
     In a vintage, an account has the names of its first line. A run ends when any of them changes
-    or the account skips a vintage.
+    or the account skips a vintage. Runs keep the ids of their first lines, so a late line can still
+    split a run or close a gap. A table that is past ``vintage`` already is left as it is.
     """
-    if table.notes.get("as_of", 0) >= vintage:
+    as_of = table.notes.get("as_of", 0)
+    if as_of > vintage:
         return
-    first_lines = _not_yet_stored(table, lines, vintage).groupBy(*ACCOUNT, "base_year")
-    spans = first_lines.agg(F.min_by(F.struct(*ACCOUNT_NAMES), "line_id").alias("names")).select(
-        *ACCOUNT,
-        F.col("base_year").alias("valid_from"),
-        F.col("base_year").alias("valid_to"),
-        "names.*",
-    )
+    backlog = Backlog(table, lines.where(F.col("base_year") <= vintage))
+    if as_of == vintage and not backlog.releases:
+        return
+    named = backlog.lines().select(*ACCOUNT, *ACCOUNT_NAMES, "base_year", "line_id")
     if table.exists:
-        spans = spans.unionByName(table.read().drop("is_current"))
+        stored = table.read().select(*ACCOUNT, *ACCOUNT_NAMES, F.inline("first_lines"))
+        named = named.unionByName(stored)
+    first = F.min(F.struct("line_id", *ACCOUNT_NAMES)).alias("first")
+    firsts = named.groupBy(*ACCOUNT, "base_year").agg(first).select("*", "first.*")
 
-    # Spans of the same names that touch are one run. They are those with the same number of
-    # uncovered vintages before them.
-    same_names = Window.partitionBy(*ACCOUNT, *ACCOUNT_NAMES).orderBy("valid_from")
-    covered = F.sum(F.col("valid_to") - F.col("valid_from") + 1).over(same_names)
+    same_names = Window.partitionBy(*ACCOUNT, *ACCOUNT_NAMES).orderBy("base_year")
     runs = (
-        spans.withColumn("run", F.col("valid_to") - covered)
+        firsts.withColumn("run", F.col("base_year") - F.row_number().over(same_names))
         .groupBy(*ACCOUNT, *ACCOUNT_NAMES, "run")
-        .agg(F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"))
-        .select(*spans.columns, (F.col("valid_to") == vintage).alias("is_current"))
+        .agg(
+            F.min("base_year").alias("valid_from"),
+            F.max("base_year").alias("valid_to"),
+            (F.max("base_year") == vintage).alias("is_current"),
+            F.sort_array(F.collect_list(F.struct("base_year", "line_id"))).alias("first_lines"),
+        )
     )
-    table.replace(runs, as_of=vintage)
+    table.replace(runs.drop("run"), as_of=vintage, **backlog.notes())
 
 
-def _not_yet_stored(table: VersionedTable, lines: DataFrame, vintage: int) -> DataFrame:
-    return lines.where(F.col("base_year").between(table.notes.get("as_of", 0) + 1, vintage))
+def name_history(table: VersionedTable) -> DataFrame:
+    """The table of ``advance_name_history`` as one row per account and run of names."""
+    return table.read().select(*ACCOUNT, "valid_from", "valid_to", *ACCOUNT_NAMES, "is_current")

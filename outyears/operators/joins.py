@@ -1,7 +1,7 @@
 """Joins on keys that may be null or very frequent.
 
-No join in this package forces a broadcast. Spark broadcasts a side whose size is below its
-threshold, and otherwise shuffles and splits skewed partitions.
+A side is broadcast only if its size has been checked, by Spark or here. Otherwise Spark shuffles
+and splits skewed partitions.
 """
 
 import operator
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE = ("left_part", "right_part")
+MAX_BROADCAST_IDS = 500_000
 
 
 def join_on(
@@ -27,6 +28,11 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Spare the wide side of a join its shuffle, if this stored table of ids is short enough."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def plan_tiles(counts: DataFrame, rows_per_part: int) -> DataFrame:
     """Decide how to cut up the keys of a many-to-many join that are too large for one task.
 

@@ -5,16 +5,12 @@ year of each column, or null) and ``cells``. Any number of layouts thus fit one
 align by name without a union per layout.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outyears.functions.headers import column_names, column_role, column_year
-
-# Unknown identifiers beyond this many share one column, so that files with junk for a header
-# cannot widen a table without bound.
-MAX_EXTRA_COLUMNS = 50
+from outyears.functions.headers import column_names, column_year
 
 
 def with_column_names(files: DataFrame, header: Column) -> DataFrame:
@@ -23,52 +19,22 @@ def with_column_names(files: DataFrame, header: Column) -> DataFrame:
     return named.withColumn("years", F.transform("columns", column_year))
 
 
-def share_out(pieces: DataFrame, from_long_file: Column, *key: str) -> DataFrame:
-    """Deal the pieces of long files out to many tasks, and leave those of other files in place.
-
-    One task has to open a file, but need not also parse and write all that is in it. ``pieces`` is
-    read twice, so it should come from cached rows.
-    """
-    dealt = pieces.where(from_long_file).repartition(*key)
-    return pieces.where(~from_long_file).unionByName(dealt)
+def columns_found(files: DataFrame) -> list[str]:
+    """The names in the ``columns`` of any file, sorted, to become a table's schema."""
+    names = files.select(F.explode("columns")).dropna().distinct()
+    return sorted(name for (name,) in names.collect())
 
 
 def cell_named(name: str) -> Column:
     """A packed line's cell under a normalised name; null if its file has no such column."""
-    return F.get("cells", F.array_position("columns", name).cast("int") - 1)
-
-
-def with_identifiers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Give each of the named cells a column of its own."""
-    return lines.withColumns({name: cell_named(name) for name in names})
+    return F.expr(f"get(cells, int(array_position(columns, '{name}')) - 1)")
 
 
-def with_extra_identifiers(
-    lines: DataFrame, found: DataFrame, known: Sequence[str], reserved: Sequence[str]
+def with_identifiers(
+    lines: DataFrame, names: Iterable[str], rename: Callable[[str], str] = str
 ) -> DataFrame:
-    """Carry along the identifiers that are not ``known``, such as ``note``.
-
-    The most frequent become columns. Any others, and any whose name is ``reserved`` or taken, are
-    kept in ``other_cells`` as a JSON object.
-
-    Args:
-        found: The ``column_name`` of every column of every file.
-    """
-    name = F.col("column_name")
-    extras = found.where((column_role(name) == "identifier") & ~name.isin(*known))
-    by_use = extras.groupBy(name).count().orderBy(F.desc("count"), name)
-    names = [row.column_name for row in by_use.take(MAX_EXTRA_COLUMNS + 1)]
-    promoted = sorted(set(names[:MAX_EXTRA_COLUMNS]) - {*reserved, *lines.columns, "other_cells"})
-    lines = with_identifiers(lines, promoted)
-    if len(promoted) == len(names):
-        return lines
-    others = F.filter(
-        F.arrays_zip("columns", "cells"),
-        lambda pair: pair["cells"].isNotNull()
-        & (column_role(pair["columns"]) == "identifier")
-        & ~pair["columns"].isin(*known, *promoted),
-    )
-    return lines.withColumn("other_cells", F.to_json(F.map_from_entries(others)))
+    """Give each of the named cells a column of its own."""
+    return lines.withColumns({rename(name): cell_named(name) for name in names})
 
 
 def melt_cells(lines: DataFrame) -> DataFrame:

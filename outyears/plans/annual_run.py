@@ -1,16 +1,20 @@
 """The yearly run, from raw workbooks to the fact table and the exported products."""
 
 import logging
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outyears.operators.classify import FUNCTION_COLUMNS
+from outyears.operators.classify import FUNCTION_COLUMNS, SECURITY
+from outyears.operators.columns import CLASH_MARK, clear_of_derived
 from outyears.operators.facts import (
     Product,
     compile_facts,
+    count_and_sum,
     current_deflators,
     current_vintage,
     defense_projections,
@@ -18,74 +22,103 @@ from outyears.operators.facts import (
     in_edition,
 )
 from outyears.operators.prices import deflated_name, price_columns, price_series
-from outyears.operators.sheets import with_extra_identifiers, with_identifiers
+from outyears.operators.sheets import columns_found, with_identifiers
 from outyears.plans.deflators import ingest_deflator_workbooks
-from outyears.schema import FACT_COLUMNS, IDENTIFIERS, RELEASE
+from outyears.schema import (
+    BUDGET_TYPES,
+    FACT_COLUMNS,
+    IDENTIFIERS,
+    RELEASE,
+    TRANSITION_QUARTER,
+    YEAR_COLUMN,
+)
 from outyears.settings import Edition, ExportOptions
 from outyears.sources.csv_files import lookup_rows
 from outyears.sources.deliveries import current_files, read_deliveries, read_workbooks
 from outyears.sources.exports import export_csv, read_export
-from outyears.sources.scratch import cached, scratch_folder
+from outyears.sources.scratch import materialize, scratch_folder
 from outyears.sources.tables import write_table
-from outyears.sources.workbooks import (
-    decode_workbooks,
-    sheet_headers,
-    sheet_lines,
-    unreadable_files,
-)
+from outyears.sources.versions import VersionedTable
+from outyears.sources.workbooks import Decoded, store_decoded
 
 log = logging.getLogger(__name__)
 
 FUNCTIONS_FILE = "functions.csv"
 
-# Names in use while facts are compiled, which a sheet's own columns must not take.
-_WORKING_COLUMNS = ("index", "cell", "price_level")
-
 
 @dataclass(frozen=True)
 class AnnualRun:
-    """What a run produced, and what it could not find or read.
+    """What a run produced, and what it could not find or read. Using it decodes nothing again.
 
     Attributes:
+        facts: The stored fact table of all vintages.
         products: The current release, the defense projections, the price index and GDP.
         exports: The path of each product by its name; empty if export was off.
         missing_vintages: Vintages for which no workbook of the budget type was delivered.
         unreadable_files: Current workbooks that gave no lines, each with a reason.
     """
 
+    facts: DataFrame
     products: list[Product]
     exports: dict[str, str]
     missing_vintages: list[int]
     unreadable_files: DataFrame
 
 
+@dataclass(frozen=True)
+class _Inputs:
+    """The raw files of a run, each decoded once."""
+
+    workbooks: Decoded
+    functions: DataFrame
+    deflators: DataFrame
+    series: DataFrame
+
+    def facts(self, edition: Edition) -> DataFrame:
+        """The facts, with a column for every identifier that any workbook has."""
+        lines = self.workbooks.lines.drop("file_path", "file_name", "fetched_at")
+        periods = f"{YEAR_COLUMN}|{TRANSITION_QUARTER}"
+        found = [c for c in columns_found(self.workbooks.files) if not re.fullmatch(periods, c)]
+
+        def free_name(name: str) -> str:
+            return name + CLASH_MARK if name in lines.columns else clear_of_derived(name)
+
+        identified = with_identifiers(lines, [*IDENTIFIERS, *found], free_name)
+        return compile_facts(identified, self.functions, self.series, edition)
+
+    def products(self, facts: DataFrame, edition: Edition) -> list[Product]:
+        return [
+            current_vintage(in_edition(facts, edition), edition),
+            defense_projections(in_edition(facts, edition), edition),
+            current_deflators(self.deflators, edition),
+            gdp_history(self.series, edition),
+        ]
+
+
 def run_annual(
     spark: SparkSession,
     data_dir: str | None,
     raw_dir: str | None = None,
     edition: Edition = Edition(),
     export: ExportOptions = ExportOptions(),
+    out_dir: str | None = None,
 ) -> AnnualRun:
     """Compile an edition from raw files and export its four products under one time stamp.
 
-    Missing and unreadable workbooks are reported and do not stop the run. A price series without a
-    usable anchor year does, before anything is written.
+    The facts are compiled once and the products are cut from them. Missing and unreadable workbooks
+    are reported and do not stop the run. A price series without a usable anchor year does, before
+    anything is written.
+
+    Args:
+        out_dir: Where to keep ``facts`` and ``rejected_files``. Without it, or with export off,
+            they last only as long as the session.
     """
-    with (
-        cached(ingest_deflator_workbooks(spark, data_dir, raw_dir, edition)) as deflators,
-        cached(_decode_edition(spark, data_dir, raw_dir, edition)) as blocks,
-    ):
-        series = price_series(deflators, edition.to_year)
-        missing = _report_gaps(blocks, edition)
-        facts = _compile_blocks(blocks, _read_functions(spark, data_dir, raw_dir), series, edition)
-        products = [
-            current_vintage(facts, edition),
-            defense_projections(facts, edition),
-            current_deflators(deflators, edition),
-            gdp_history(series, edition),
-        ]
-        exports = _export_together(spark, products, export) if export.enabled else {}
-    return AnnualRun(products, exports, missing, unreadable_files(blocks))
+    inputs = _read_inputs(spark, data_dir, raw_dir, edition, [edition.budget_type])
+    missing = _report_gaps(inputs.workbooks, edition)
+    facts, unreadable = _keep(inputs, edition, out_dir if export.enabled else None)
+    products = inputs.products(facts, edition)
+    exports = _export_all(products, _pinned(spark, export))
+    return AnnualRun(facts, products, exports, missing, unreadable)
 
 
 def annual_run_from_files(
@@ -94,18 +127,17 @@ def annual_run_from_files(
     raw_dir: str | None = None,
     edition: Edition = Edition(),
     export: ExportOptions = ExportOptions(),
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Do the yearly run and return control totals: rows and summed value per product and year.
 
     The totals are read from the exported files, so they vouch for what was written. The value is
     the amount at current prices, or the index for the product that has no amounts.
     """
-    run = run_annual(spark, data_dir, raw_dir, edition, export)
+    run = run_annual(spark, data_dir, raw_dir, edition, export, out_dir)
     real_amount = deflated_name(edition.to_year)
     values = []
-    for name, rows, _ in run.products:
-        if export.enabled:
-            rows = read_export(spark, run.exports[name], rows.schema, export.dotted_headers)
+    for name, rows, _ in _as_exported(run.products, run.exports, export):
         value = F.col(real_amount if real_amount in rows.columns else "index")
         values.append(rows.select(F.lit(name).alias("product"), "fy", value.alias("value")))
     return (
@@ -115,6 +147,55 @@ def annual_run_from_files(
     )
 
 
+def archive_annual_run(
+    spark: SparkSession,
+    data_dir: str | None,
+    raw_dir: str | None = None,
+    out_dir: str | None = None,
+    edition: Edition = Edition(),
+    export: ExportOptions = ExportOptions(),
+) -> DataFrame:
+    """Do the yearly run for both budget types, keep its facts, and reconcile the exports with them.
+
+    ``<out_dir>/facts`` and ``<out_dir>/rejected_files`` are versioned tables, so a run supersedes
+    the one before and both stay readable. Exports go to ``run-<version>/<budget type>`` in the
+    export folder. With export off, nothing outlasts the session.
+
+    Returns, per release and year, the stored facts' count and sums, how many are labelled security,
+    and how many rows the current-vintage and the defense export have of them.
+    """
+    inputs = _read_inputs(spark, data_dir, raw_dir, edition, BUDGET_TYPES)
+    editions = [replace(edition, budget_type=budget_type) for budget_type in BUDGET_TYPES]
+    out_dir = out_dir if out_dir and export.enabled else scratch_folder(spark, "archive")
+    VersionedTable(spark, f"{out_dir}/rejected_files").replace(inputs.workbooks.unreadable())
+    table = VersionedTable(spark, f"{out_dir}/facts", RELEASE)
+    table.replace(reduce(DataFrame.unionByName, map(inputs.facts, editions)))
+
+    facts, export, year, exported = table.read(), _pinned(spark, export), [*RELEASE, "fy"], []
+    for one in editions:
+        _report_gaps(inputs.workbooks, one)
+        products = inputs.products(facts, one)
+        folder = f"{export.folder}/run-{table.version}/{one.budget_type}"
+        paths = _export_all(products, replace(export, folder=folder))
+        for is_current, product in zip((True, False), _as_exported(products, paths, export)):
+            exported.append(product.rows.select(*year, F.lit(is_current).alias("is_current")))
+
+    in_exports = (
+        reduce(DataFrame.union, exported)
+        .groupBy(*year)
+        .agg(
+            F.count_if("is_current").alias("current_rows"),
+            F.count_if(~F.col("is_current")).alias("defense_rows"),
+        )
+    )
+    in_table = facts.groupBy(*year).agg(
+        *count_and_sum(),
+        F.sum(deflated_name(edition.to_year)).alias("real_amount"),
+        F.count_if(F.col("bca_original_security_category") == SECURITY).alias("security_facts"),
+    )
+    return in_table.join(in_exports, year, "full").fillna(0, ["current_rows", "defense_rows"])
+
+
 def compile_ledger_from_workbooks(
     spark: SparkSession,
     data_dir: str | None,
@@ -128,57 +209,65 @@ def compile_ledger_from_workbooks(
     whatever further identifiers the files hold; the returned one has the standard columns only.
     Unreadable workbooks are listed in ``<out_dir>/rejected_files``.
     """
-    with (
-        cached(ingest_deflator_workbooks(spark, data_dir, raw_dir, edition)) as deflators,
-        cached(_decode_edition(spark, data_dir, raw_dir, edition)) as blocks,
-    ):
-        series = price_series(deflators, edition.to_year)
-        facts = _compile_blocks(blocks, _read_functions(spark, data_dir, raw_dir), series, edition)
-        out_dir = out_dir or scratch_folder(spark, "ledger")
-        write_table(unreadable_files(blocks), f"{out_dir}/rejected_files")
-        stored = write_table(facts, f"{out_dir}/facts", RELEASE)
+    inputs = _read_inputs(spark, data_dir, raw_dir, edition, [edition.budget_type])
+    stored, _ = _keep(inputs, edition, out_dir)
     others = [name for name in IDENTIFIERS if name not in FACT_COLUMNS]
     prices = price_columns("amount", edition)
     return stored.select(*FACT_COLUMNS, "file_id", "sheet_row", *others, *prices)
 
 
-def _decode_edition(
-    spark: SparkSession, data_dir: str | None, raw_dir: str | None, edition: Edition
-) -> DataFrame:
-    deliveries = in_edition(read_workbooks(spark, data_dir, raw_dir, edition.vintages), edition)
-    files = current_files(deliveries).select("file_id", "file_path", *RELEASE, "content")
-    return decode_workbooks(files)
-
-
-def _read_functions(spark: SparkSession, data_dir: str | None, raw_dir: str | None) -> DataFrame:
+def _read_inputs(
+    spark: SparkSession,
+    data_dir: str | None,
+    raw_dir: str | None,
+    edition: Edition,
+    budget_types: Sequence[str],
+) -> _Inputs:
+    """Check the price series and the lookup first, as decoding the workbooks takes long."""
+    deflators = materialize(ingest_deflator_workbooks(spark, data_dir, raw_dir, edition), "prices")
+    series = price_series(deflators, edition.to_year)
     lookups = read_deliveries(spark, data_dir, "lookup_files", raw_dir)
-    found = lookups.where(F.col("file_name") == FUNCTIONS_FILE)
-    if len(found.select("file_name").take(2)) != 1:
+    functions = lookups.where(F.col("file_name") == FUNCTIONS_FILE)
+    if len(functions.select("file_name").take(2)) != 1:
         raise ValueError(f"exactly one {FUNCTIONS_FILE} is needed to classify the lines")
-    return lookup_rows(found, FUNCTION_COLUMNS)
+    deliveries = read_workbooks(spark, data_dir, raw_dir, edition.vintages, budget_types)
+    workbooks = store_decoded(current_files(deliveries))
+    return _Inputs(workbooks, lookup_rows(functions, FUNCTION_COLUMNS), deflators, series)
 
 
-def _compile_blocks(
-    blocks: DataFrame, functions: DataFrame, series: DataFrame, edition: Edition
-) -> DataFrame:
-    reserved = [*FACT_COLUMNS, *price_columns("amount", edition), *_WORKING_COLUMNS]
-    lines = with_identifiers(sheet_lines(blocks).drop("file_path"), IDENTIFIERS)
-    lines = with_extra_identifiers(lines, sheet_headers(blocks), IDENTIFIERS, reserved)
-    return compile_facts(lines, functions, series, edition)
+def _keep(inputs: _Inputs, edition: Edition, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """Store the facts and the list of unreadable workbooks."""
+    out_dir = out_dir or scratch_folder(inputs.series.sparkSession, "ledger")
+    unreadable = write_table(inputs.workbooks.unreadable(), f"{out_dir}/rejected_files")
+    return write_table(inputs.facts(edition), f"{out_dir}/facts", RELEASE), unreadable
 
 
-def _export_together(
-    spark: SparkSession, products: list[Product], export: ExportOptions
-) -> dict[str, str]:
-    started = export.clock()
-    folder = export.folder or scratch_folder(spark, "exports")
-    shared = replace(export, folder=folder, clock=lambda: started)
-    return {name: export_csv(rows, name, shared, small) for name, rows, small in products}
+def _pinned(spark: SparkSession, export: ExportOptions) -> ExportOptions:
+    """Fix the folder and the time, so that all products of a run share them."""
+    started, folder = export.clock(), export.folder or scratch_folder(spark, "exports")
+    return replace(export, folder=folder, clock=lambda: started)
+
+
+def _export_all(products: list[Product], export: ExportOptions) -> dict[str, str]:
+    if not export.enabled:
+        return {}
+    return {name: export_csv(rows, name, export, small) for name, rows, small in products}
+
+
+def _as_exported(
+    products: list[Product], paths: dict[str, str], export: ExportOptions
+) -> Iterator[Product]:
+    """The products as their files hold them, or as they are if export was off."""
+    for name, rows, small in products:
+        if export.enabled:
+            rows = read_export(rows.sparkSession, paths[name], rows.schema, export.dotted_headers)
+        yield Product(name, rows, small)
 
 
-def _report_gaps(blocks: DataFrame, edition: Edition) -> list[int]:
+def _report_gaps(workbooks: Decoded, edition: Edition) -> list[int]:
     """Log vintages with unreadable workbooks or none at all, and return the latter."""
-    unreadable = dict(blocks.groupBy("base_year").agg(F.count("reason")).collect())
+    by_vintage = in_edition(workbooks.files, edition).groupBy("base_year")
+    unreadable = dict(by_vintage.agg(F.count("reason")).collect())
     for vintage in edition.vintages:
         release = f"{edition.budget_type} {vintage}"
         if vintage not in unreadable:

@@ -7,10 +7,10 @@ from outyears.operators.classify import classify
 from outyears.operators.facts import in_edition
 from outyears.operators.reshape import pad_subfunction, to_amounts, year_span
 from outyears.operators.series import by_year, nonzero_figures, yearly_totals
-from outyears.plans.inputs import facts_of
+from outyears.plans.inputs import read_facts
 from outyears.schema import ACCOUNT, AUTHORITY, RELEASE
 from outyears.settings import Edition
-from outyears.sources.scratch import cached, scratch_folder
+from outyears.sources.scratch import materialize, scratch_folder
 from outyears.sources.tables import read_lines, read_table, write_table
 
 
@@ -39,14 +39,14 @@ def classify_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edition_facts(spark: SparkSession, data_dir: str, edition: Edition = Edition()) -> DataFrame:
     """The classified and deflated facts of an edition, without storing them."""
-    return facts_of(read_lines(spark, data_dir, spread_by="line_id"), data_dir, edition)
+    return read_facts(spark, data_dir, edition)
 
 
 def ledger_all_vintages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, edition: Edition = Edition()
 ) -> DataFrame:
     """Compile all vintages into ``<out_dir>/facts``, partitioned by release, and return it."""
-    facts = facts_of(read_lines(spark, data_dir, spread_by="base_year"), data_dir, edition)
+    facts = read_facts(spark, data_dir, edition, by_release=True)
     return write_table(facts, f"{out_dir or scratch_folder(spark, 'ledger')}/facts", RELEASE)
 
 
@@ -67,14 +67,14 @@ def nest_account_series(
     lines = read_lines(spark, data_dir, spread_by="line_id")
     years = year_span(lines)
     release = F.struct("base_year", nonzero_figures(years).alias("figures"))
-    with cached(yearly_totals(lines, [*RELEASE, *ACCOUNT], years)) as totals:
-        records = totals.groupBy("budget_type", *ACCOUNT).agg(
-            F.count("*").cast("int").alias("release_count"),
-            F.sort_array(F.collect_list(release)).alias("releases"),
-        )
-        stored = write_table(records, f"{out_dir or scratch_folder(spark, 'nested')}/accounts")
-        flat = by_year(totals.select(_release_digest(), "totals"), years)
-        expected = _checksum(flat.where(F.col("amount") != 0))
+    totals = materialize(yearly_totals(lines, [*RELEASE, *ACCOUNT], years), "totals")
+    records = totals.groupBy("budget_type", *ACCOUNT).agg(
+        F.count("*").cast("int").alias("release_count"),
+        F.sort_array(F.collect_list(release)).alias("releases"),
+    )
+    stored = write_table(records, f"{out_dir or scratch_folder(spark, 'nested')}/accounts")
+    flat = by_year(totals.select(_release_digest(), "totals"), years)
+    expected = _checksum(flat.where(F.col("amount") != 0))
     releases = stored.select("*", F.inline_outer("releases")).select(_release_digest(), "figures")
     if _checksum(releases.select("*", F.inline("figures"))) != expected:
         raise RuntimeError("the written account records do not flatten to the ledger's totals")

@@ -11,11 +11,12 @@ from outyears.operators.facts import (
     gdp_history,
 )
 from outyears.plans.deflators import compile_deflators
-from outyears.plans.inputs import facts_of, read_series
+from outyears.plans.inputs import read_facts, read_series
 from outyears.schema import ACTUAL_LAG
 from outyears.settings import Edition, ExportOptions
 from outyears.sources.exports import export_csv
-from outyears.sources.tables import read_lines, spread_one_vintage
+from outyears.sources.scratch import materialize
+from outyears.sources.tables import ONE_VINTAGE
 
 
 def export_current_vintage(
@@ -25,8 +26,8 @@ def export_current_vintage(
     export: ExportOptions = ExportOptions(),
 ) -> DataFrame:
     """Export every line and year of the current release, in nominal and constant dollars."""
-    lines = spread_one_vintage(read_lines(spark, data_dir), data_dir)
-    return _export(current_vintage(facts_of(lines, data_dir, edition), edition), export)
+    facts = read_facts(spark, data_dir, edition, share=ONE_VINTAGE)
+    return _export(current_vintage(facts, edition), export)
 
 
 def export_defense_projections(
@@ -36,8 +37,7 @@ def export_defense_projections(
     export: ExportOptions = ExportOptions(),
 ) -> DataFrame:
     """Export each release's view of defense, from its latest actual year to the end of its plan."""
-    lines = read_lines(spark, data_dir)
-    facts = facts_of(lines, data_dir, edition, first=edition.from_year - ACTUAL_LAG)
+    facts = read_facts(spark, data_dir, edition, edition.from_year - ACTUAL_LAG, share=ONE_VINTAGE)
     return _export(defense_projections(facts, edition), export)
 
 
@@ -72,5 +72,8 @@ def export_real_gdp(
 
 
 def _export(product: Product, export: ExportOptions) -> DataFrame:
-    export_csv(product.rows, product.name, export, single_file=product.small)
-    return product.rows
+    name, rows, small = product
+    if export.enabled and not small:
+        rows = materialize(rows, "export")
+    export_csv(rows, name, export, single_file=small)
+    return rows

@@ -4,13 +4,11 @@ Each job reads its files from a table of deliveries in ``data_dir``, or from the
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from outyears.functions.headers import column_year
 from outyears.operators.reshape import pad_subfunction, to_facts
-from outyears.operators.sheets import cell_named, melt_cells, with_identifiers
-from outyears.schema import IDENTIFIERS, RELEASE, TRANSITION_QUARTER, VINTAGES, reported_years
-from outyears.sources.csv_files import csv_lines, is_ragged, lookup_rows
+from outyears.operators.sheets import melt_cells, with_identifiers
+from outyears.schema import IDENTIFIERS, RELEASE, VINTAGES
+from outyears.sources.csv_files import lookup_rows, split_records
 from outyears.sources.deliveries import (
     current_files,
     read_csv_editions,
@@ -18,14 +16,9 @@ from outyears.sources.deliveries import (
     read_workbooks,
     stray_files,
 )
-from outyears.sources.scratch import cached, scratch_folder
-from outyears.sources.tables import table_path, write_table
-from outyears.sources.workbooks import (
-    decode_workbooks,
-    sheet_headers,
-    sheet_lines,
-    unreadable_files,
-)
+from outyears.sources.scratch import scratch_folder
+from outyears.sources.tables import write_table
+from outyears.sources.workbooks import store_decoded
 
 # The columns of the function, department and title lookups, under their normalised names.
 LOOKUP_COLUMNS = (
@@ -58,45 +51,12 @@ def ingest_ledger_workbooks(
     """
     out_dir = out_dir or scratch_folder(spark, "workbooks")
     deliveries = read_workbooks(spark, data_dir, raw_dir, vintages)
-    with cached(decode_workbooks(current_files(deliveries))) as blocks:
-        _write_rejected(deliveries, blocks, out_dir)
-        cells = melt_cells(sheet_lines(blocks)).select(
-            "file_id", "base_year", "budget_type", "sheet_row", "column_name", "cell_text"
-        )
-        return write_table(cells, f"{out_dir}/cells")
-
-
-def stage_ledger_lines(
-    spark: SparkSession,
-    data_dir: str | None,
-    raw_dir: str | None = None,
-    out_dir: str | None = None,
-    vintages: range = VINTAGES,
-) -> DataFrame:
-    """Unite the current workbooks by column name into ``<out_dir>/ledger_lines.parquet``.
-
-    This is the table on which the checks, reports and models run. It has the standard identifiers
-    and a column for each year that any file has; a cell is null where its file lacks the column.
-    ``file_id`` and ``sheet_row`` lead from each line back to its source.
-    """
-    out_dir = out_dir or scratch_folder(spark, "lines")
-    deliveries = read_workbooks(spark, data_dir, raw_dir, vintages)
-    with cached(decode_workbooks(current_files(deliveries))) as blocks:
-        _write_rejected(deliveries, blocks, out_dir)
-        # A year has four digits, which bounds what is collected here.
-        found = sheet_headers(blocks).select(column_year(F.col("column_name"))).dropna().distinct()
-        years = sorted({*reported_years(vintages[-1]), *(row[0] for row in found.collect())})
-        names = [*IDENTIFIERS, TRANSITION_QUARTER, *(f"x{year:04}" for year in years)]
-        lines = sheet_lines(blocks).select(
-            F.monotonically_increasing_id().alias("line_id"),
-            "base_year",
-            "budget_type",
-            F.col("fetched_at").alias("received_at"),
-            "file_id",
-            "sheet_row",
-            *(cell_named(name).alias(name) for name in names),
-        )
-        return write_table(lines, table_path(out_dir, "ledger_lines"))
+    decoded = store_decoded(current_files(deliveries))
+    write_table(decoded.unreadable().union(stray_files(deliveries)), f"{out_dir}/rejected_files")
+    cells = melt_cells(decoded.lines).select(
+        "file_id", "base_year", "budget_type", "sheet_row", "column_name", "cell_text"
+    )
+    return write_table(cells, f"{out_dir}/cells")
 
 
 def ingest_ledger_csv(
@@ -112,30 +72,18 @@ def ingest_ledger_csv(
     ``<out_dir>/quarantined_records`` as it was written, with its path and number.
     """
     out_dir = out_dir or scratch_folder(spark, "csv")
-    with cached(current_files(read_csv_editions(spark, data_dir, raw_dir, vintages))) as files:
-        records = csv_lines(files)
-        ragged = records.where(is_ragged()).select(
-            "file_path",
-            F.col("sheet_row").alias("record_number"),
-            "field_count",
-            F.size("columns").alias("header_field_count"),
-            "record",
-        )
-        write_table(ragged, f"{out_dir}/quarantined_records")
-        lines = pad_subfunction(with_identifiers(records.where(~is_ragged()), IDENTIFIERS))
-        facts = to_facts(lines).select(
-            "file_path", "base_year", "budget_type", *IDENTIFIERS, "fy", "amount"
-        )
-        return write_table(facts, f"{out_dir}/facts", RELEASE)
+    files = current_files(read_csv_editions(spark, data_dir, raw_dir, vintages))
+    lines, ragged = split_records(files)
+    write_table(ragged, f"{out_dir}/quarantined_records")
+    facts = to_facts(pad_subfunction(with_identifiers(lines, IDENTIFIERS))).select(
+        "file_path", "base_year", "budget_type", *IDENTIFIERS, "fy", "amount"
+    )
+    return write_table(facts, f"{out_dir}/facts", RELEASE)
 
 
 def ingest_lookup_csv(
     spark: SparkSession, data_dir: str | None, raw_dir: str | None = None
 ) -> DataFrame:
     """All hand-kept lookup files as one table of text, with normalised names and padded codes."""
-    return lookup_rows(read_deliveries(spark, data_dir, "lookup_files", raw_dir), LOOKUP_COLUMNS)
-
-
-def _write_rejected(deliveries: DataFrame, blocks: DataFrame, out_dir: str) -> None:
-    rejected = unreadable_files(blocks).unionByName(stray_files(deliveries))
-    write_table(rejected, f"{out_dir}/rejected_files")
+    files = read_deliveries(spark, data_dir, "lookup_files", raw_dir)
+    return lookup_rows(files, LOOKUP_COLUMNS, keep=["file_name"])

@@ -1,5 +1,7 @@
 """Inputs that many jobs start from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from outyears.operators.classify import with_function
@@ -7,7 +9,7 @@ from outyears.operators.facts import compile_facts
 from outyears.operators.prices import clean_deflators, price_series
 from outyears.schema import LATEST_VINTAGE
 from outyears.settings import Edition
-from outyears.sources.tables import read_lines, read_table
+from outyears.sources.tables import read_lines, read_table, spread, table_path
 
 
 def read_series(spark: SparkSession, data_dir: str, vintage: int = LATEST_VINTAGE) -> DataFrame:
@@ -23,11 +25,16 @@ def read_lines_with_function(
     return with_function(lines, read_table(spark, data_dir, "budget_functions"))
 
 
-def facts_of(
-    lines: DataFrame, data_dir: str, edition: Edition, first: int | None = None
+def read_facts(
+    spark: SparkSession, data_dir: str, edition: Edition, first: int | None = None, **spreading
 ) -> DataFrame:
-    """``compile_facts``, with the function lookup and the price series of ``data_dir``."""
-    spark = lines.sparkSession
+    """``compile_facts`` on the tables of ``data_dir``, with these options for ``spread``."""
+    lines = read_lines(spark, data_dir).drop("received_at")
     functions = read_table(spark, data_dir, "budget_functions")
     series = read_series(spark, data_dir, edition.to_year)
-    return compile_facts(lines.drop("received_at"), functions, series, edition, first)
+    return compile_facts(lines, functions, series, edition, first, spreader(data_dir, **spreading))
+
+
+def spreader(data_dir: str, **options) -> Callable[[DataFrame], DataFrame]:
+    """``spread`` for lines of ``data_dir``, to apply once they have been filtered."""
+    return lambda lines: spread(lines, table_path(data_dir, "ledger_lines"), "line_id", **options)

@@ -10,21 +10,21 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outyears.operators.backlog import Release
 from outyears.operators.facts import count_and_sum
 from outyears.operators.incremental import (
-    Release,
     WorkbookTable,
     advance_facts,
     advance_name_history,
     backfill,
-    is_among,
     latest_figures,
     merge_latest_figures,
-    releases_in_order,
+    name_history,
 )
+from outyears.operators.prices import with_real_amount
 from outyears.operators.reshape import to_facts
 from outyears.operators.sheets import with_identifiers
-from outyears.plans.inputs import read_series
+from outyears.plans.inputs import read_series, spreader
 from outyears.schema import ACCOUNT, LATEST_VINTAGE, OUTLAYS, RELEASE, VINTAGES
 from outyears.settings import Edition
 from outyears.sources.deliveries import read_workbooks
@@ -73,12 +73,11 @@ def resume_stopped_backfill(
     They equal those of a backfill that was never stopped.
     """
     root = f"{out_dir or scratch_folder(spark, 'backfill')}/facts"
-    lines = read_lines(spark, data_dir, spread_by="base_year")
-    per_commit = releases_in_order(vintages).index(stop_in) or len(vintages)
+    lines = read_lines(spark, data_dir)
     with suppress(_PowerCut):
-        backfill(_DoomedTable(spark, root, stop_in), lines, vintages, per_commit)
+        backfill(_DoomedTable(spark, root, stop_in), lines, vintages)
     table = VersionedTable(spark, root, RELEASE)
-    backfill(table, lines, vintages, per_commit)
+    backfill(table, lines, vintages)
     by_release = table.read().groupBy("base_year", "budget_type", "fy")
     return by_release.agg(*count_and_sum(), F.max("run_no").alias("run_no"))
 
@@ -88,20 +87,23 @@ def annual_update(
 ) -> DataFrame:
     """Store the facts as of last year, then add the current vintage and reprice them all.
 
-    Returns, by vintage and year, the facts' count and sum and their real value before and after.
+    Returns, by vintage and year, the facts' count and sum and their real value at last
+    year's prices and at the new ones.
     """
     root = f"{out_dir or scratch_folder(spark, 'update')}/facts"
-    lines = read_lines(spark, data_dir, edition.budget_type, spread_by="base_year")
+    lines = read_lines(spark, data_dir, edition.budget_type)
     lines = lines.where(F.col("base_year") >= edition.from_year)
-    for vintage in (edition.to_year - 1, edition.to_year):
+    last_year = edition.to_year - 1
+    prices = {year: read_series(spark, data_dir, year) for year in (last_year, edition.to_year)}
+    for vintage, series in prices.items():
         table = VersionedTable(spark, root, RELEASE)
-        advance_facts(table, lines, read_series(spark, data_dir, vintage), vintage)
-    year = ["base_year", "fy"]
-    real = F.sum("real_amount")
-    before = table.read(table.version - 1).groupBy(*year).agg(real.alias("real_before"))
-    after = table.read().groupBy(*year).agg(*count_and_sum(), real.alias("real_after"))
-    both = after.join(before, year, "left")
-    return both.select(*year, "fact_count", "amount", "real_before", "real_after")
+        advance_facts(table, lines, series, vintage, spreader(data_dir, by_release=True))
+    by_year = table.read().groupBy("base_year", "fy")
+    totals = by_year.agg(*count_and_sum(), F.sum("real_amount").alias("real_after"))
+    before = F.when(F.col("base_year") <= last_year, F.col("real_amount")).alias("real_before")
+    return with_real_amount(totals, prices[last_year]).select(
+        "base_year", "fy", "fact_count", "amount", before, "real_after"
+    )
 
 
 def upsert_latest_figures(
@@ -131,7 +133,7 @@ def account_name_history(
     for as_of in (vintage - 1, vintage):
         table = VersionedTable(spark, root)
         advance_name_history(table, lines, as_of)
-    return table.read()
+    return name_history(table)
 
 
 class _PowerCut(Exception):
@@ -146,7 +148,7 @@ class _DoomedTable(VersionedTable):
         self._fatal = fatal
 
     def add(self, rows: DataFrame, **notes) -> None:
-        if self._fatal in notes["completed"]:
-            self.stage(rows.where(is_among([self._fatal])).sample(0.5, seed=0))
+        if notes.get("release", ()) >= self._fatal:
+            self.stage(rows.sample(0.5, seed=0))
             raise _PowerCut
         super().add(rows, **notes)

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from outyears.functions.numbers import sums
 from outyears.functions.text import clean_name
+from outyears.operators.backlog import Backlog
+from outyears.operators.classify import with_function
 from outyears.operators.columns import computed_once
 from outyears.operators.facts import with_stage
 from outyears.operators.prices import with_real_amount
 from outyears.operators.reshape import to_facts
-from outyears.plans.inputs import read_lines_with_function, read_series
+from outyears.plans.inputs import read_series
 from outyears.schema import ACCOUNT, LATEST_VINTAGE, RELEASE
 from outyears.sources.scratch import scratch_folder
-from outyears.sources.tables import read_lines
+from outyears.sources.tables import read_lines, read_table
 from outyears.sources.versions import VersionedTable
 
 # 2**14 registers give a standard error of 0.8%.
@@ -27,26 +30,22 @@ def approx_distinct_accounts(
     """About how many accounts each function has in each vintage, and has had up to then.
 
     One HyperLogLog sketch per function and vintage is kept in ``<out_dir>/sketches``. A later run
-    on the same folder reads only the lines of vintages that it has not seen.
+    on the same folder reads only the lines that it has not seen, late ones included.
     """
     table = VersionedTable(spark, f"{out_dir or scratch_folder(spark, 'distinct')}/sketches")
-    sketched_to = table.notes.get("as_of", 0)
-    if sketched_to < vintage:
-        account = F.to_json(F.array(*ACCOUNT))
-        sketches = (
-            read_lines_with_function(spark, data_dir)
-            .where(F.col("base_year").between(sketched_to + 1, vintage))
-            .groupBy("function_code", "base_year")
-            .agg(
-                F.count("*").alias("line_count"),
-                F.hll_sketch_agg(account, DISTINCT_PRECISION).alias("sketch"),
-            )
-        )
-        table.add(sketches, as_of=vintage)
+    key, in_range = ["function_code", "base_year"], F.col("base_year") <= vintage
+    backlog = Backlog(table, read_lines(spark, data_dir).where(in_range))
+    if backlog.releases or not table.exists:
+        lines = with_function(backlog.lines(), read_table(spark, data_dir, "budget_functions"))
+        sketch = F.hll_sketch_agg(F.to_json(F.array(*ACCOUNT)), DISTINCT_PRECISION).alias("sketch")
+        sketches = lines.groupBy(*key).agg(F.count("*").alias("line_count"), sketch)
+        table.add(sketches, **backlog.notes())
+    merged = table.read().where(in_range).groupBy(*key)
+    merged = merged.agg(*sums("line_count"), F.hll_union_agg("sketch").alias("sketch"))
     so_far = F.hll_union_agg("sketch").over(
         Window.partitionBy("function_code").orderBy("base_year")
     )
-    return table.read().select(
+    return merged.select(
         "function_code",
         "base_year",
         "line_count",

@@ -78,15 +78,25 @@ FACT_COLUMNS = (
     "fy",
     "amount",
 )
+PRICE_PREFIXES = ("deflator_index_gdp_", "amount_deflated_gdp_")
 
-# ``ledger_lines`` is absent: it gains a column every year, so batch jobs take its layout from the
-# files and streams declare it with ``ledger_layout``.
+# Names that jobs give to columns which they add to a line.
+DERIVED_COLUMNS = (
+    *(name for name in FACT_COLUMNS if name not in (*RELEASE, *IDENTIFIERS)),
+    *"columns years cells index cell price_level real_amount digest verdict broken_rules".split(),
+)
+
+# The partition column of a table of lines that grows by appending. Jobs do not see it.
+APPEND_NUMBER = "append_no"
+
+# Tables of lines are absent: they gain a column every year, so their layout is that of all their
+# files together.
 TABLE_LAYOUTS = {
     "ledger_workbooks": "file_id bigint, file_path string, fetched_at timestamp, content binary",
     "ledger_csv_files": "file_id bigint, file_path string, fetched_at timestamp, content string",
     "deflator_rows": (
         "row_id bigint, table_base_year int, sheet_row int,"
-        " col_a string, col_b string, col_c string"
+        " col_a string, col_b string, col_c string, col_d string"
     ),
     "deflator_workbooks": "file_path string, content binary",
     "deflator_links": "hyperlink string, list_position int",

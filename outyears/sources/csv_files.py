@@ -2,46 +2,74 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outyears.functions.delimited import csv_field_count, csv_fields, csv_header, csv_records
-from outyears.operators.columns import pad_code_columns
-from outyears.operators.sheets import cell_named, share_out, with_column_names
+from outyears.functions.delimited import (
+    csv_fields,
+    csv_header,
+    csv_records,
+    field_values,
+    raw_fields,
+)
+from outyears.operators.columns import computed_once, pad_code_columns
+from outyears.operators.sheets import cell_named, columns_found, with_column_names
+from outyears.sources.scratch import materialize
 
-# The records of a file with more bytes than this are parsed by many tasks.
-LONG_FILE = 2**20
 
+def split_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split deliveries into records and fields, once, and keep those in shared storage.
 
-def csv_lines(files: DataFrame) -> DataFrame:
-    """From cached deliveries, a packed line (see ``operators.sheets``) per record below the header.
-
-    ``record`` is the raw text and ``sheet_row`` its number, the header being 1.
+    Returns:
+        The records below the header as packed lines (see ``operators.sheets``), and apart from
+        them those with more or fewer fields than their header, each as it was written.
     """
-    records = _records(files.withColumn("bytes", F.octet_length("content")))
-    shared = share_out(records, F.col("bytes") > LONG_FILE, "file_id", "sheet_row")
-    record = F.col("record")
-    return shared.withColumns({"field_count": csv_field_count(record), "cells": csv_fields(record)})
-
+    split = _records(files).withColumn("fields", computed_once(raw_fields(F.col("record"))))
+    is_ragged = F.size("fields") != F.size("columns")
+    stored = materialize(split.withColumn("record", F.when(is_ragged, F.col("record"))), "records")
+    ragged = stored.where(F.col("record").isNotNull()).select(
+        "file_path",
+        F.col("sheet_row").alias("record_number"),
+        F.size("fields").alias("field_count"),
+        F.size("columns").alias("header_field_count"),
+        "record",
+    )
+    sound = stored.where(F.col("record").isNull())
+    lines = sound.withColumn("cells", field_values(F.col("fields")))
+    return lines.drop("record", "fields"), ragged
 
-def is_ragged() -> Column:
-    """True for a record with more or fewer fields than its header."""
-    return F.col("field_count") != F.size("columns")
 
+def lookup_rows(files: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Hand-kept lookup files as one table of the given columns, with codes padded.
 
-def lookup_rows(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Hand-kept lookup files as one table: ``file_name`` and the given columns, codes padded.
+    A column that a file lacks is null. A record is left out if none of its file's named columns
+    has a value, whether asked for or not.
 
-    A column that a file lacks is null. Records without a value in any of them are left out.
+    Args:
+        keep: Columns of ``files`` to put first.
     """
-    lines = _records(files).withColumn("cells", csv_fields(F.col("record")))
-    rows = lines.select("file_name", *(cell_named(name).alias(name) for name in columns))
-    return pad_code_columns(rows.dropna(how="all", subset=list(columns)))
+    lines = _records(files, named_only=True).withColumn("cells", csv_fields(F.col("record")))
+    named_values = F.zip_with("columns", "cells", lambda name, cell: F.when(name.isNotNull(), cell))
+    filled = lines.where(F.size(F.array_compact(named_values)) > 0)
+    return pad_code_columns(filled.select(*keep, *(cell_named(c).alias(c) for c in columns)))
+
+
+def lookup_columns(files: DataFrame) -> list[str]:
+    """The normalised names of the columns that have a header."""
+    return columns_found(_with_header(files, named_only=True))
+
+
+def _with_header(files: DataFrame, named_only: bool) -> DataFrame:
+    headed = files.withColumn("header", csv_fields(csv_header(F.col("content").cast("string"))))
+    named = with_column_names(headed, F.col("header"))
+    if named_only:
+        names = F.zip_with("header", "columns", lambda text, name: F.when(text.isNotNull(), name))
+        named = named.withColumn("columns", names)
+    return named.drop("header")
 
 
-def _records(files: DataFrame) -> DataFrame:
-    text = F.col("content").cast("string")
-    named = with_column_names(files, csv_fields(csv_header(text)))
-    records = named.select("*", F.posexplode(csv_records(text)).alias("index", "record"))
-    below_header = records.where(F.col("index") > 0).withColumn("sheet_row", F.col("index") + 1)
-    return below_header.drop("content", "index")
+def _records(files: DataFrame, named_only: bool = False) -> DataFrame:
+    """A row per ``record`` below the header, with its number as ``sheet_row``; the header is 1."""
+    each = F.posexplode(csv_records(F.col("content").cast("string"))).alias("index", "record")
+    below_header = _with_header(files, named_only).select("*", each).where(F.col("index") > 0)
+    return below_header.withColumn("sheet_row", F.col("index") + 1).drop("content", "index")

@@ -3,15 +3,17 @@
 A *delivery* is one download: ``file_id``, ``file_path``, ``fetched_at`` and ``content``.
 """
 
-from urllib.parse import unquote, urlsplit
+from collections.abc import Sequence
+from fnmatch import translate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outyears.functions.text import base_name
+from outyears.operators.joins import broadcast_if_few, join_on
 from outyears.schema import AUTHORITY, OUTLAYS, VINTAGES
-from outyears.sources.filesystem import SharedPath
+from outyears.sources.filesystem import SharedPath, empty_files
+from outyears.sources.scratch import materialize
 from outyears.sources.tables import read_table, spread, table_path
 
 # The number that stands for each budget type in a release's file name.
@@ -20,10 +22,10 @@ FILE_NUMBERS = {AUTHORITY: 1, OUTLAYS: 2}
 # Names in a download folder, by the table that would hold the same files. The release patterns
 # are loose so that misnamed copies are read too, and reported.
 FOLDER_PATTERNS = {
-    "ledger_workbooks": "*-[Dd][Bb]-*.[Xx][Ll][Ss]*",
-    "ledger_csv_files": "*-[Dd][Bb]-*.[Cc][Ss][Vv]",
-    "deflator_workbooks": "*_tbl.10.1.xlsx",
-    "lookup_files": "{functions,departments,crosswalk*}.csv",
+    "ledger_workbooks": ["*-[Dd][Bb]-*.[Xx][Ll][Ss]*"],
+    "ledger_csv_files": ["*-[Dd][Bb]-*.[Cc][Ss][Vv]"],
+    "deflator_workbooks": ["*_tbl.10.1.xlsx"],
+    "lookup_files": ["functions.csv", "departments.csv", "crosswalk*.csv"],
 }
 
 STRAY_NAME = "the file name is not that of a release"
@@ -38,29 +40,29 @@ def read_deliveries(
     return read_table(spark, data_dir, table)
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files at any depth whose names match, as deliveries.
+def read_folder(spark: SparkSession, folder: str, patterns: Sequence[str]) -> DataFrame:
+    """The files at any depth whose names match a pattern, as deliveries.
 
-    Paths are relative to the folder, and a file's modification time stands for its download time.
-    A scan skips files of zero bytes, which is what a failed download often leaves. Those are taken
-    from the listing that Spark holds anyway, and have no time.
+    Paths are relative to the folder and give the ids. A file's modification time stands for its
+    download time. A scan skips files of zero bytes, which is what a failed download often leaves.
+    If it did skip any, tasks look for them; they have no time.
     """
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    names = "{" + ",".join(patterns) + "}"
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
     below = len(SharedPath(spark, folder).absolute().rstrip("/")) + 1
     absolute = F.regexp_replace("path", "^[^/]*:(//[^/]*)?", "")
-    scanned = files.select(
+    name = base_name(F.col("file_path"))
+    found = files.select(
         F.substr(absolute, F.lit(below + 1)).alias("file_path"),
         F.col("modificationTime").alias("fetched_at"),
         "content",
     )
-    paths = [unquote(urlsplit(uri).path)[below:] for uri in files.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
-    empty = listed.join(scanned, "file_path", "left_anti").withColumn("content", F.lit(b""))
-    return scanned.unionByName(empty, allowMissingColumns=True).select(
-        F.xxhash64("file_path", "fetched_at").alias("file_id"),
-        base_name(F.col("file_path")).alias("file_name"),
-        "*",
-    )
+    if files.count() < len(files._jdf.inputFiles()):
+        wanted = name.rlike("|".join(f"^{translate(pattern)}" for pattern in patterns))
+        empty = empty_files(spark, folder).where(wanted & ~F.col("file_path").rlike("(^|/)[._]"))
+        empty = materialize(empty, "empty").withColumn("content", F.lit(b""))
+        found = found.unionByName(empty, allowMissingColumns=True)
+    return found.select(F.xxhash64("file_path").alias("file_id"), name.alias("file_name"), "*")
 
 
 def read_workbooks(
@@ -68,11 +70,20 @@ def read_workbooks(
     data_dir: str | None,
     raw_dir: str | None = None,
     vintages: range = VINTAGES,
+    budget_types: Sequence[str] | None = None,
 ) -> DataFrame:
-    """All deliveries of release workbooks, each with the release that its name gives."""
+    """Deliveries of release workbooks, each with the release that its name gives.
+
+    Args:
+        budget_types: Leave out all other files, stray ones too.
+    """
     table = "ledger_workbooks"
     files = with_release(read_deliveries(spark, data_dir, table, raw_dir), "xlsx", vintages)
-    return files if raw_dir else spread(files, table_path(data_dir, table), "file_id")
+    if budget_types is not None:
+        files = files.where(F.col("budget_type").isin(*budget_types))
+    if raw_dir:
+        return files
+    return spread(files, table_path(data_dir, table), "file_id", by_release=bool(budget_types))
 
 
 def read_csv_editions(
@@ -84,7 +95,9 @@ def read_csv_editions(
     """All deliveries of releases as CSV text, each with the release that its name gives."""
     table = "ledger_csv_files"
     files = with_release(read_deliveries(spark, data_dir, table, raw_dir), "csv", vintages)
-    return files if raw_dir else spread(files, table_path(data_dir, table), "base_year")
+    if raw_dir:
+        return files
+    return spread(files, table_path(data_dir, table), "file_id", by_release=True)
 
 
 def with_release(deliveries: DataFrame, extension: str, vintages: range = VINTAGES) -> DataFrame:
@@ -118,16 +131,20 @@ def newest_per_path(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("file_path").agg(F.max(recency()).alias("newest"))
 
 
-def pick_deliveries(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The deliveries that rows of ``newest_per_path`` point to.
-
-    The join is on ``file_id``, so a path that was fetched very often does not load one task. If it
-    has to shuffle the contents, that costs little beside decoding them.
-    """
-    return deliveries.join(chosen.select("newest.file_id"), "file_id", "left_semi")
+def current_files(deliveries: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """The last delivery of every path that names a release, whether or not it is readable.
 
+    The few deliveries that do not count are found without reading any content, and then left out by
+    their ids. So contents stay where they are, unless those ids are too many to broadcast.
 
-def current_files(deliveries: DataFrame) -> DataFrame:
-    """The last delivery of every path that names a release, whether or not it is readable."""
+    Args:
+        held: At most one earlier delivery per path. Only newer ones than that count.
+    """
     named = deliveries.where(~is_stray())
-    return pick_deliveries(named, newest_per_path(named))
+    rivals = join_on(named, newest_per_path(named), ["file_path"])
+    outdated = recency() < F.col("newest")
+    if held is not None:
+        rivals = rivals.join(held.select("file_path", recency().alias("held")), "file_path", "left")
+        outdated |= recency() <= F.col("held")
+    superseded = materialize(rivals.where(outdated).select("file_id"), "superseded")
+    return named.join(broadcast_if_few(superseded), "file_id", "left_anti")

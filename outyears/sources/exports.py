@@ -8,6 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from outyears.functions.delimited import MISSING
 from outyears.functions.numbers import as_plain_text
+from outyears.schema import PRICE_PREFIXES
 from outyears.settings import ExportOptions
 from outyears.sources.filesystem import SharedPath
 from outyears.sources.scratch import scratch_folder
@@ -26,7 +27,6 @@ DOTTED_HEADERS = {
     "index_base_year": "index.base.year",
     "amount_gdp": "amount.gdp",
 }
-DOTTED_PREFIXES = ("deflator_index_gdp_", "amount_deflated_gdp_")
 
 _DIALECT = {
     "header": True,
@@ -78,7 +78,7 @@ def read_export(
 
 
 def dotted_header(column: str) -> str:
-    if column.startswith(DOTTED_PREFIXES):
+    if column.startswith(PRICE_PREFIXES):
         return column.replace("_", ".")
     return DOTTED_HEADERS.get(column, column)
 

@@ -1,8 +1,16 @@
 """Small file operations on whichever file system a path names: local, HDFS or an object store."""
 
+import sys
 from collections.abc import Iterator
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+
+# The functions that tasks use travel with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class SharedPath:
@@ -73,3 +81,35 @@ class SharedPath:
 
     def __str__(self) -> str:
         return self._path.toString()
+
+
+def open_store(qualified: str) -> tuple[FileSystem, str]:
+    """For use within a task: the file system of a qualified path, and the path on it."""
+    return FileSystem.from_uri(quote(qualified, safe=":/@"))
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``file_path`` of each file of zero bytes below a folder, as listed by tasks."""
+    root = SharedPath(spark, folder).qualified().rstrip("/")
+    layout = pa.schema({"file_path": pa.string(), "is_file": pa.bool_()})
+
+    def look_into(entries: DataFrame, recursive: bool) -> DataFrame:
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, top = open_store(root)
+            for entry in (entry for batch in batches for entry in batch.to_pylist()):
+                found = [entry]
+                if not entry["is_file"]:
+                    inside = FileSelector(top + entry["file_path"], recursive=recursive)
+                    found = [
+                        {"file_path": info.path[len(top) :], "is_file": info.is_file}
+                        for info in store.get_file_info(inside)
+                        if not info.size
+                    ]
+                yield pa.RecordBatch.from_pylist(found, layout)
+
+        return entries.mapInArrow(listed, "file_path string, is_file boolean")
+
+    start = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "false AS is_file")
+    children = look_into(start, False).repartition(spark.sparkContext.defaultParallelism)
+    files = look_into(children, True).where("is_file")
+    return files.selectExpr("substr(file_path, 2) AS file_path")

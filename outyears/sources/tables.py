@@ -3,16 +3,19 @@
 from collections.abc import Sequence
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from outyears.schema import TABLE_LAYOUTS, VINTAGES
+from outyears.functions.text import fingerprint
+from outyears.operators.columns import clear_of_derived
+from outyears.schema import APPEND_NUMBER, RELEASE, TABLE_LAYOUTS, VINTAGES
 from outyears.session import preferring
 from outyears.sources.filesystem import SharedPath
 
 MIN_BYTES_TO_SPREAD = 2**19
 BYTES_TO_BUSY_A_CORE = 2**23
 MAX_FILES_TO_SPREAD = 200
+ONE_VINTAGE = 1 / len(VINTAGES)
 
 # A task meets a few dozen releases at most. With a file open for each, it need not sort its rows,
 # which by then have been multiplied by the number of years.
@@ -26,9 +29,9 @@ def table_path(data_dir: str | None, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table, with its declared layout if it has one."""
+    """Read an input table, with its declared layout or else with the columns of all its files."""
     reader = spark.read.schema(TABLE_LAYOUTS[name]) if name in TABLE_LAYOUTS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(table_path(data_dir, name), mergeSchema=True)
 
 
 def read_lines(
@@ -37,6 +40,7 @@ def read_lines(
     budget_type: str | None = None,
     vintage: int | None = None,
     spread_by: str | None = None,
+    table: str = "ledger_lines",
 ) -> DataFrame:
     """The ledger's lines: all of them, or those of one budget type, vintage or release.
 
@@ -44,37 +48,45 @@ def read_lines(
         spread_by: For a job with much work per line, the key for ``spread``. A single vintage is
             always spread, because its lines arrive together and so lie in a few splits.
     """
-    lines = read_table(spark, data_dir, "ledger_lines")
+    lines = as_lines(read_table(spark, data_dir, table))
     if budget_type is not None:
         lines = lines.where(F.col("budget_type") == budget_type)
     if vintage is not None:
-        return spread_one_vintage(lines.where(F.col("base_year") == vintage), data_dir)
-    return spread(lines, table_path(data_dir, "ledger_lines"), spread_by) if spread_by else lines
+        lines = lines.where(F.col("base_year") == vintage)
+        return spread(lines, table_path(data_dir, table), "line_id", ONE_VINTAGE)
+    return spread(lines, table_path(data_dir, table), spread_by) if spread_by else lines
 
 
-def spread(rows: DataFrame, path: str, key: str, share: float = 1.0) -> DataFrame:
+def as_lines(stored: DataFrame) -> DataFrame:
+    """Stored lines as jobs see them: an identifier named like a derived column is renamed."""
+    clashes = {old: new for old in stored.columns if (new := clear_of_derived(old)) != old}
+    return stored.drop(APPEND_NUMBER).withColumnsRenamed(clashes)
+
+
+def spread(
+    rows: DataFrame, path: str, key: str, share: float = 1.0, by_release: bool = False
+) -> DataFrame:
     """Deal rows out to all cores, if their table is too small to keep the cores busy by itself.
 
     A few megabytes of lines or workbooks are one split, yet expand into many seconds of work. A
-    large table has enough splits of its own and is not shuffled.
+    large table has enough splits of its own and is not shuffled. Results are the same either way.
 
     Args:
         path: The table that the rows come from.
-        key: A unique column, or ``base_year`` so that each vintage can be written as one file.
+        key: A unique column.
         share: About how much of the table is going to be read.
+        by_release: Give each core an equal range of the rows in order of release and key, so that
+            a table partitioned by release is written in few files.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     sizes = list(islice(SharedPath(spark, path).file_sizes(), MAX_FILES_TO_SPREAD + 1))
     few_files = len(sizes) <= min(MAX_FILES_TO_SPREAD, cores / share)
-    if few_files and MIN_BYTES_TO_SPREAD < sum(sizes) * share < cores * BYTES_TO_BUSY_A_CORE:
-        return rows.repartitionById(cores, F.col(key) if key == "base_year" else F.hash(key))
-    return rows
-
-
-def spread_one_vintage(lines: DataFrame, data_dir: str) -> DataFrame:
-    """``spread``, for lines of which only one vintage is going to be used."""
-    return spread(lines, table_path(data_dir, "ledger_lines"), "line_id", 1 / len(VINTAGES))
+    if not (few_files and MIN_BYTES_TO_SPREAD < sum(sizes) * share < cores * BYTES_TO_BUSY_A_CORE):
+        return rows
+    if by_release:
+        return rows.repartitionByRange(cores, *RELEASE, key)
+    return rows.repartitionById(cores, F.hash(key))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -82,4 +94,23 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     spark = rows.sparkSession
     with preferring(spark, PARTITIONED_WRITES):
         rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
+    return _stored(rows, path)
+
+
+def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``write_table``, except that a table which holds these very rows already is left as it is."""
+    if not SharedPath(rows.sparkSession, path).exists():
+        return write_table(rows, path, partition_by)
+    stored = _stored(rows, path)
+    if _checksum(stored) != _checksum(rows):
+        raise FileExistsError(f"{path} holds other rows than these; write to a new folder")
+    return stored
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
+
+
+def _checksum(rows: DataFrame) -> Row:
+    digest = F.xxhash64(fingerprint(rows.columns)).cast("decimal(38, 0)")
+    return rows.agg(F.count("*"), F.sum(digest)).first()

@@ -16,6 +16,7 @@ from outyears.sources.tables import write_table
 
 # Loads that a reader may have to combine before they are merged.
 MAX_LOADS = 8
+BUCKETS = 4096
 
 
 class VersionedTable:
@@ -29,6 +30,8 @@ class VersionedTable:
         root: The table's folder.
         partition_by: Columns by which each load is partitioned.
         key: If given, the rows that a load has for a key replace all earlier rows of that key.
+        bucketed: Sort each load by a hash of the key, so that ``read_keys`` can skip most of it.
+        merge_loads: Keep the loads few. By default this is done for tables with a key.
     """
 
     def __init__(
@@ -37,11 +40,15 @@ class VersionedTable:
         root: str,
         partition_by: Sequence[str] = (),
         key: Sequence[str] = (),
+        bucketed: bool = False,
+        merge_loads: bool = False,
     ):
         self._spark = spark
-        self._root = root
+        self.root = root
         self._partition_by = partition_by
         self._key = key
+        self._bucket = F.pmod(F.xxhash64(*key), F.lit(BUCKETS)) if bucketed else None
+        self._merge_loads = merge_loads or bool(key)
         self.version = self._last_version()
         self._current = self._listing(self.version)
 
@@ -56,10 +63,15 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one."""
-        listing = self._current if version is None else self._listing(version)
-        if not listing["loads"]:
-            raise FileNotFoundError(f"no table has been published in {self._root}")
-        return self._combine(listing["loads"], StructType.fromJson(listing["schema"]))
+        return self._combine(*self._contents(version))
+
+    def read_keys(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """The stored rows of the keys that occur in ``rows``."""
+        buckets = None
+        if self._bucket is not None:
+            buckets = [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
+        stored = self._combine(*self._contents(version), buckets)
+        return join_on(stored, rows.select(*self._key).distinct(), self._key, "left_semi")
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Publish a version that holds just these rows. They may derive from ``read()``."""
@@ -68,35 +80,51 @@ class VersionedTable:
     def add(self, rows: DataFrame, **notes) -> None:
         """Publish a version with these rows added, at a cost that follows their number."""
         loads = [*self._current["loads"], self.stage(rows)]
-        if self._key and len(loads) > MAX_LOADS:
+        if self._merge_loads and len(loads) > MAX_LOADS:
             loads = self._compact(loads, rows.schema)
         self._publish(loads, rows.schema, notes)
 
     def stage(self, rows: DataFrame) -> str:
         """Write a load that no version names yet, and return its name."""
         load = f"{self.version + 1:08d}-{uuid.uuid4().hex}"
+        if self._bucket is not None:
+            rows = rows.withColumn("_bucket", self._bucket).repartition("_bucket")
+            rows = rows.sortWithinPartitions(*self._partition_by, "_bucket")
         write_table(rows, self._load_path(load), self._partition_by)
         return load
 
     def unused_loads(self) -> list[str]:
         """Folders that the current version does not need, for a retention policy to act on."""
-        stored = SharedPath(self._spark, f"{self._root}/loads").names()
+        stored = SharedPath(self._spark, f"{self.root}/loads").names()
         return [self._load_path(load) for load in stored if load not in self._current["loads"]]
 
     def _compact(self, loads: list[str], schema: StructType) -> list[str]:
-        """Merge the later loads. The first is rewritten only once they have outgrown it."""
-        first, *later = (SharedPath(self._spark, self._load_path(load)).size() for load in loads)
-        kept = 1 if sum(later) < first else 0
+        """Merge the last loads. A load is rewritten only once the later ones have half its size."""
+        sizes = [SharedPath(self._spark, self._load_path(load)).size() for load in loads]
+        kept = len(loads) - 2
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
         return [*loads[:kept], self.stage(self._combine(loads[kept:], schema))]
 
-    def _combine(self, loads: list[str], schema: StructType) -> DataFrame:
-        parts = [
-            self._spark.read.schema(schema)
-            .parquet(self._load_path(load))
-            .withColumn("_load", F.lit(position))
-            for position, load in enumerate(loads)
-        ]
-        rows = reduce(DataFrame.unionByName, parts)
+    def _contents(self, version: int | None) -> tuple[list[str], StructType]:
+        listing = self._current if version is None else self._listing(version)
+        if not listing["loads"]:
+            raise FileNotFoundError(f"no table has been published in {self.root}")
+        return listing["loads"], StructType.fromJson(listing["schema"])
+
+    def _combine(
+        self, loads: list[str], schema: StructType, buckets: list[int] | None = None
+    ) -> DataFrame:
+        reader = self._spark.read.schema(StructType(list(schema)).add("_bucket", "long"))
+        paths = list(map(self._load_path, loads))
+        if self._key or self._partition_by:
+            scans = enumerate(map(reader.parquet, paths))
+            parts = (scan.withColumn("_load", F.lit(position)) for position, scan in scans)
+            rows = reduce(DataFrame.unionByName, parts)
+        else:
+            rows = reader.parquet(*paths)
+        if buckets:
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets))})")
         if self._key and len(loads) > 1:
             # Only keys that changed after the first load can hide a row, and they are few.
             changed = rows.where(F.col("_load") > 0).groupBy(*self._key)
@@ -129,7 +157,7 @@ class VersionedTable:
         return json.loads(self._version_file(version).read_text())
 
     def _load_path(self, load: str) -> str:
-        return f"{self._root}/loads/{load}"
+        return f"{self.root}/loads/{load}"
 
     def _version_file(self, version: int) -> SharedPath:
-        return SharedPath(self._spark, f"{self._root}/versions/{version:08d}.json")
+        return SharedPath(self._spark, f"{self.root}/versions/{version:08d}.json")

@@ -4,6 +4,9 @@ Python only unzips the sheets. Naming, aligning and parsing their cells is left
 """
 
 from collections.abc import Iterator
+from itertools import islice
+from math import ceil
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -13,8 +16,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from outyears.functions.text import base_name
-from outyears.operators.sheets import share_out, with_column_names
+from outyears.operators.sheets import with_column_names
 from outyears.sources import xlsx
+from outyears.sources.scratch import materialize
 
 # The decoder travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -35,8 +39,26 @@ _BLOCK = pa.schema(
 )
 
 
+class Decoded(NamedTuple):
+    """Stored workbooks. Both tables have the columns of their deliveries, but for the content.
+
+    Attributes:
+        files: A row per file: its ``columns`` and ``line_count``, or a ``reason`` if unreadable.
+        lines: A packed line (see ``operators.sheets``) per row below a header.
+    """
+
+    files: DataFrame
+    lines: DataFrame
+
+    def unreadable(self) -> DataFrame:
+        return self.files.dropna(subset="reason").select("file_id", "file_path", "reason")
+
+
 def decode_workbooks(
-    files: DataFrame, width: int | None = None, with_lines: bool = True
+    files: DataFrame,
+    width: int | None = None,
+    header_within: int | None = None,
+    with_lines: bool = True,
 ) -> DataFrame:
     """Turn each file's ``content`` into blocks of its first sheet; other columns are kept.
 
@@ -46,22 +68,22 @@ def decode_workbooks(
 
     Args:
         width: Read only this many columns, from A on.
+        header_within: Skip the rows above the first that has a value in this many columns.
         with_lines: If false, check and count the lines but leave them out.
     """
     carried = files.drop("content").schema
     read_sheet = xlsx.read_first_sheet
 
     def blocks_of(content: bytes) -> Iterator[dict]:
-        rows, reason = read_sheet(content, width)
-        if not rows:
+        rows, count, widest, reason = read_sheet(content, width, header_within)
+        if not count:
             yield {"block": 0, "reason": reason, "line_count": None if reason else 0, "lines": []}
             return
-        (_, header), *lines = rows
-        header += [None] * (max(len(cells) for _, cells in rows) - len(header))
-        sheet = {"line_count": len(lines), "header": header}
-        lines = lines if with_lines else []
-        for block, start in enumerate(range(0, len(lines) or 1, LINES_PER_BLOCK)):
-            yield {**sheet, "block": block, "lines": lines[start : start + LINES_PER_BLOCK]}
+        _, header = next(rows)
+        sheet = {"line_count": count - 1, "header": header + [None] * (widest - len(header))}
+        for block in range(max(ceil((count - 1) / LINES_PER_BLOCK) * with_lines, 1)):
+            lines = list(islice(rows, LINES_PER_BLOCK * with_lines))
+            yield {**sheet, "block": block, "lines": lines}
 
     def as_batch(batch: pa.RecordBatch, owners: list[int], blocks: list[dict]) -> pa.RecordBatch:
         kept = batch.select(carried.names).take(owners)
@@ -85,12 +107,18 @@ def decode_workbooks(
     return files.mapInArrow(decode, StructType([*carried, *from_arrow_schema(_BLOCK)]))
 
 
-def sheet_lines(blocks: DataFrame) -> DataFrame:
-    """From cached blocks, a packed line (see ``operators.sheets``) per row below the header."""
-    shared = share_out(blocks, F.col("block") > 0, "file_id", "block")
-    named = with_column_names(shared, F.col("header"))
-    lines = named.select("*", F.inline("lines"))
-    return lines.drop(*_BLOCK.names)
+def store_decoded(files: DataFrame) -> Decoded:
+    """Decode the files once, into shared storage, for all that is then asked of them."""
+    blocks = with_column_names(decode_workbooks(files), F.col("header"))
+    # A line without a row number stands for its file, so that one pass writes both kinds of rows.
+    lines = F.col("lines")
+    with_file = F.when(F.col("block") == 0, F.array_prepend(lines, None)).otherwise(lines)
+    rows = blocks.select("*", F.inline(with_file)).drop("block", "header", "lines")
+    stored, is_file = materialize(rows, "workbooks"), F.col("sheet_row").isNull()
+    return Decoded(
+        stored.where(is_file).drop("sheet_row", "years", "cells"),
+        stored.where(~is_file).drop("reason", "line_count"),
+    )
 
 
 def sheet_headers(blocks: DataFrame) -> DataFrame:
@@ -104,24 +132,20 @@ def sheet_headers(blocks: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_files(blocks: DataFrame) -> DataFrame:
-    """``file_id``, ``file_path`` and ``reason`` of the files that could not be decoded."""
-    return blocks.where(F.col("reason").isNotNull()).select("file_id", "file_path", "reason")
-
-
 def price_sheet_rows(files: DataFrame) -> DataFrame:
-    """Columns A to C of GDP and price index workbooks, in the layout of ``deflator_rows``.
+    """Columns A to D of GDP and price index workbooks, in the layout of ``deflator_rows``.
 
-    The sheets open with merged titles, so columns are taken by position and the first row is
-    dropped unread. The vintage is the year that starts the file's name. An unreadable file fails
-    the job, as a whole vintage's prices would be missing.
+    The sheets open with merged titles, so columns are taken by position, and the rows are those
+    below the first with a value in A to C. The vintage is the year that starts the file's name. An
+    unreadable file fails the job, as a whole vintage's prices would be missing.
     """
-    blocks = decode_workbooks(files.select("file_path", "content"), width=3)
+    blocks = decode_workbooks(files.select("file_path", "content"), width=4, header_within=3)
     vintage = F.regexp_extract(base_name(F.col("file_path")), "^[0-9]{4}", 0).try_cast("int")
     failure = F.raise_error(F.concat_ws(": ", "file_path", "reason"))
     lines = F.when(F.col("reason").isNull(), F.col("lines")).otherwise(failure)
     return blocks.select("file_path", F.inline(lines)).select(
+        (vintage.cast("bigint") * xlsx.MAX_ROWS + F.col("sheet_row")).alias("row_id"),
         vintage.alias("table_base_year"),
         "sheet_row",
-        *(F.get("cells", index).alias(f"col_{letter}") for index, letter in enumerate("abc")),
+        *(F.get("cells", index).alias(f"col_{letter}") for index, letter in enumerate("abcd")),
     )

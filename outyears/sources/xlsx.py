@@ -3,7 +3,10 @@
 import io
 import posixpath
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, dropwhile, islice
+from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import BadZipFile, ZipFile
@@ -14,6 +17,9 @@ SheetRow = tuple[int, list[str | None]]
 MAX_ROWS = 2**20
 MAX_COLUMNS = 2**14
 
+# A longer sheet is not held while it is checked, but streamed a second time.
+ROWS_IN_MEMORY = 20_000
+
 # What cut-off downloads, error pages, and encrypted or inconsistent workbooks raise.
 _DAMAGE = (
     BadZipFile,
@@ -27,20 +33,39 @@ _DAMAGE = (
 )
 
 
+class Sheet(NamedTuple):
+    """The ``count`` rows that hold a value, or none and the ``reason`` why a file is unreadable."""
+
+    rows: Iterator[SheetRow]
+    count: int = 0
+    width: int = 0
+    reason: str | None = None
+
+
 def read_first_sheet(
-    content: bytes, width: int | None = None
-) -> tuple[list[SheetRow], str | None]:
-    """The rows that hold a value, or no rows and the reason why the workbook is unreadable.
+    content: bytes, width: int | None = None, header_within: int | None = None
+) -> Sheet:
+    """A workbook's first sheet, checked to its end before any row is given out.
 
     A row is its number in the sheet and its cells from column A on, at most ``width`` of them.
-    Cells are text, numbers as stored, trimmed of spaces and tabs; an empty cell is ``None``.
+    Cells are text, numbers as stored, trimmed of spaces and tabs; an empty cell is ``None``. Rows
+    begin with the first that has a value among its first ``header_within`` cells.
     """
-    try:
+
+    def read() -> Iterator[SheetRow]:
         with ZipFile(io.BytesIO(content)) as archive:
-            sheet, strings = _locate(archive)
-            return list(_rows(archive, sheet, strings, width or MAX_COLUMNS)), None
+            filled = _rows(archive, *_locate(archive), width or MAX_COLUMNS)
+            yield from dropwhile(lambda row: not any(row[1][:header_within]), filled)
+
+    try:
+        rows = read()
+        held = list(islice(rows, ROWS_IN_MEMORY))
+        widths = Counter(len(cells) for _, cells in chain(held, rows))
     except _DAMAGE as error:
-        return [], f"not a complete xlsx workbook ({type(error).__name__}: {error})"
+        reason = f"not a complete xlsx workbook ({type(error).__name__}: {error})"
+        return Sheet(iter([]), reason=reason)
+    count = widths.total()
+    return Sheet(iter(held) if count == len(held) else read(), count, max(widths, default=0))
 
 
 def _locate(archive: ZipFile) -> tuple[str, list[str]]:

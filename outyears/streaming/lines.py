@@ -1,5 +1,9 @@
 """Streams that append to a table as lines arrive."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,16 +16,16 @@ from outyears.operators.prices import deflated_name, with_real_amount
 from outyears.operators.reshape import line_total, pad_subfunction, to_facts, with_amounts_at
 from outyears.plans.inputs import read_series
 from outyears.schema import ACCOUNT, ARRIVAL_COLUMNS, AUTHORITY, LATEST_VINTAGE, OUTLAYS, RELEASE
-from outyears.sources.scratch import scratch_folder
-from outyears.sources.tables import read_lines, read_table, spread, table_path
+from outyears.sources.scratch import materialize, scratch_folder
+from outyears.sources.tables import read_table, spread, table_path
 from outyears.sources.versions import VersionedTable
-from outyears.streaming.runner import append_to_table, stream_lines
+from outyears.streaming.runner import append_to_table, lacks_batch, stream_lines, update_table
 
-# Over how many tasks the copies of one line are thinned out before they meet.
-COPY_SALTS = 1_024
 # How many of an account's lines, of one release, each side of a join task holds.
 LINES_PER_TILE = 500
 
+_PAIR_KEY = ("base_year", *ACCOUNT, "bea_category", "subfunction_code")
+
 
 def stream_facts_to_table(
     spark: SparkSession,
@@ -36,7 +40,7 @@ def stream_facts_to_table(
     """
     functions = read_table(spark, data_dir, "budget_functions")
     lines = stream_lines(spark, data_dir, files_per_batch, vintage)
-    lines = spread(lines, table_path(data_dir, "ledger_lines"), "base_year")
+    lines = spread(lines, table_path(data_dir, "ledger_lines"), "line_id")
     facts = with_stage(to_facts(with_defense_labels(with_function(lines, functions))))
     priced = with_real_amount(facts, read_series(spark, data_dir, vintage)).select(
         "line_id",
@@ -62,19 +66,20 @@ def stream_drop_repeats(
 ) -> DataFrame:
     """Append each distinct line once to ``<out_dir>/lines``, however late its copies arrive.
 
-    The state holds a digest of each line, not its text. Copies are first dropped per salt, so that
-    a line with a flood of copies reaches its one final task only ``COPY_SALTS`` times. Returns each
-    stored line's codes and the sum of its years.
+    The state holds one digest of each line, over all the columns that it has. Every task thins out
+    its own copies first, so a flood of them does not reach the one task that knows their digest.
+    Returns each stored line's codes and the sum of its years.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
     lines = stream_lines(spark, data_dir, files_per_batch, vintage)
     published = [name for name in lines.columns if name not in ARRIVAL_COLUMNS]
-    distinct = (
-        lines.withColumn("digest", fingerprint(published))
-        .withColumn("salt", F.pmod(F.hash("line_id"), F.lit(COPY_SALTS)))
-        .dropDuplicates(["digest", "salt"])
-        .dropDuplicates(["digest"])
-        .drop("digest", "salt")
-    )
+    digested = lines.withColumn("digest", fingerprint(published))
+    thinned = digested.mapInArrow(thin_out, digested.schema)
+    distinct = thinned.dropDuplicates(["digest"]).drop("digest")
     stored = append_to_table(distinct, out_dir or scratch_folder(spark, "distinct"), "lines")
     return stored.select(
         "base_year", "budget_type", *ACCOUNT, "subfunction_code", line_total(stored).alias("amount")
@@ -92,45 +97,70 @@ def stream_authority_outlay_pairs(
     """Append to ``<out_dir>/pairs`` each authority line with each outlay line that matches it.
 
     Lines match if they share a vintage, account, category and subfunction, and were received close
-    together. Accounts that are very large when the stream first starts are joined in tiles. That
-    plan is stored beside the checkpoint, since lines already in the state cannot change tiles.
+    together. No line is too late to find a partner, so the keys of all lines are kept in
+    ``<out_dir>/lines``. A batch is joined with those of its own vintages and period. Both folders
+    are versioned tables.
     """
     out_dir = out_dir or scratch_folder(spark, "pairs")
-    tiles = VersionedTable(spark, f"{out_dir}/tiles")
-    if not tiles.exists:
-        tiles.replace(plan_tiles(_largest_releases(read_lines(spark, data_dir)), LINES_PER_TILE))
-    key = ["base_year", *ACCOUNT, "bea_category", "subfunction_code"]
-
-    def arrivals(budget_type: str, side: str) -> DataFrame:
-        lines = stream_lines(spark, data_dir, files_per_batch, vintage)
-        lines = pad_subfunction(lines.where(F.col("budget_type") == budget_type))
-        line = F.struct("line_id", "received_at", "amount").alias(side)
-        requests = with_amounts_at(lines, amount=0).select(*key, line)
-        return into_tiles(requests, tiles.read(), side, F.col(f"{side}.line_id"))
-
-    apart = F.abs(F.unix_micros("left.received_at") - F.unix_micros("right.received_at"))
-    pairs = (
-        arrivals(AUTHORITY, "left")
-        .join(arrivals(OUTLAYS, "right"), [*key, *TILE])
-        .where(apart <= max_hours_apart * 60 * MICROS_PER_MINUTE)
-        .select(
-            F.col("left.line_id").alias("authority_line_id"),
-            F.col("right.line_id").alias("outlay_line_id"),
-            "base_year",
-            *ACCOUNT,
-            F.col("left.amount").alias("authority"),
-            F.col("right.amount").alias("outlays"),
-        )
+    seen = VersionedTable(spark, f"{out_dir}/lines", ["base_year"], merge_loads=True)
+    reach = max_hours_apart * 60 * MICROS_PER_MINUTE
+
+    def new_pairs(batch: DataFrame, number: int) -> DataFrame:
+        if lacks_batch(seen, number):
+            seen.add(batch.withColumn("batch", F.lit(number)), batch=number)
+        lines = seen.read().withColumn("is_new", F.col("batch") == number)
+        extent = F.collect_set("base_year"), F.min("at") - reach, F.max("at") + reach
+        vintages, start, end = lines.where("is_new").agg(*extent).first()
+        nearby = F.col("base_year").isin(vintages) & F.col("at").between(start, end)
+        return _pairs_with_new_lines(lines.where(nearby), reach)
+
+    lines = pad_subfunction(stream_lines(spark, data_dir, files_per_batch, vintage))
+    requests = with_amounts_at(lines.dropna(subset=list(_PAIR_KEY)), amount=0).select(
+        *_PAIR_KEY, "budget_type", "line_id", "amount", F.unix_micros("received_at").alias("at")
+    )
+    pairs = VersionedTable(spark, f"{out_dir}/pairs")
+    update_table(requests, pairs, out_dir, new_pairs)
+    return pairs.read()
+
+
+def _pairs_with_new_lines(lines: DataFrame, reach: int) -> DataFrame:
+    """The matching pairs, at most ``reach`` microseconds apart, of which a line ``is_new``."""
+    left, right, key = _sides_in_tiles(lines, reach)
+    joined = left.alias("authority").join(right.alias("outlay"), key)
+    return joined.where(F.abs(F.col("authority.at") - F.col("outlay.at")) <= reach).select(
+        F.col("authority.line_id").alias("authority_line_id"),
+        F.col("outlay.line_id").alias("outlay_line_id"),
+        "base_year",
+        *ACCOUNT,
+        F.col("authority.amount").alias("authority"),
+        F.col("outlay.amount").alias("outlays"),
     )
-    return append_to_table(pairs, out_dir, "pairs")
 
 
-def _largest_releases(lines: DataFrame) -> DataFrame:
-    """Per account, the most authority (left) and outlay (right) lines that one vintage has."""
-    per_release = lines.groupBy(*ACCOUNT, *RELEASE).count()
-    return per_release.groupBy(*ACCOUNT).agg(
-        *(
-            F.max(F.when(F.col("budget_type") == budget_type, F.col("count"))).alias(name)
-            for name, budget_type in {"left_rows": AUTHORITY, "right_rows": OUTLAYS}.items()
-        )
+def _sides_in_tiles(lines: DataFrame, reach: int) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The authority lines, the outlay lines, and a key under which each pair meets at most once.
+
+    Time is cut into slots as long as the reach, and an outlay line also goes to the two slots
+    beside its own. It meets old authority lines only if it is new itself. Keys that are large on
+    either side, counted afresh for each batch, are cut into tiles.
+    """
+    key, slot = [*_PAIR_KEY, "slot", "is_new"], F.expr(f"at div {max(reach, 1)}")
+    left = lines.where(F.col("budget_type") == AUTHORITY).withColumn("slot", slot)
+    right = (
+        lines.where(F.col("budget_type") == OUTLAYS)
+        .withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1)))
+        .withColumn("is_new", F.explode(F.expr("if(is_new, array(true, false), array(true))")))
+    )
+    sides = [rows.select(*key, F.lit(rows is left).alias("left")) for rows in (left, right)]
+    counts = DataFrame.union(*sides).groupBy(*key).agg(
+        F.count_if("left").alias("left_rows"), F.count_if(~F.col("left")).alias("right_rows")
+    )
+    plan = materialize(plan_tiles(counts, LINES_PER_TILE), "tiles")
+
+    # A tile is few bytes but much work, so adaptive execution must not merge these partitions.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiled = (
+        into_tiles(rows, plan, side, F.col("line_id")).repartition(tasks, *key, *TILE)
+        for side, rows in {"left": left, "right": right}.items()
     )
+    return *tiled, [*key, *TILE]

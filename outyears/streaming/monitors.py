@@ -1,7 +1,5 @@
 """Streams that keep a stored summary current. Each batch rewrites only the keys that it touches."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,16 +8,15 @@ from outyears.functions.numbers import sums
 from outyears.operators.accounts import TYPED_ACCOUNT, release_totals
 from outyears.operators.classify import with_function
 from outyears.operators.facts import count_and_sum
-from outyears.operators.incremental import WorkbookTable, is_among
-from outyears.operators.joins import join_on
+from outyears.operators.incremental import WorkbookTable
 from outyears.operators.reshape import to_facts
 from outyears.operators.series import sum_arrays, total_for
 from outyears.schema import FIRST_VINTAGE, LATEST_VINTAGE, OUTLAYS, RELEASE, reported_years
 from outyears.sources.deliveries import is_stray, with_release
-from outyears.sources.scratch import scratch_folder
+from outyears.sources.scratch import materialize, scratch_folder
 from outyears.sources.tables import read_table, spread, table_path
 from outyears.sources.versions import VersionedTable
-from outyears.streaming.runner import stream_lines, stream_table, update_table
+from outyears.streaming.runner import lacks_batch, stream_lines, stream_table, update_table
 
 
 def stream_release_totals(
@@ -53,31 +50,34 @@ def stream_workbook_arrivals(
 ) -> DataFrame:
     """Totals by release and year in ``<out_dir>/totals``, kept current as workbooks are downloaded.
 
-    ``<out_dir>/files`` holds each path's yearly sums, or the reason why it is unreadable. The
-    releases that a batch touches are summed afresh from there, so the figures of a replaced file
-    leave no trace.
+    ``<out_dir>/files`` holds each path's yearly sums, or the reason why it is unreadable. A batch
+    adds the sums that its paths have now and subtracts those that they had.
     """
     out_dir = out_dir or scratch_folder(spark, "arrivals")
-    files = WorkbookTable(spark, f"{out_dir}/files", _yearly_sums)
-    table = VersionedTable(spark, f"{out_dir}/totals", key=RELEASE)
-
-    def changed_releases(batch: DataFrame) -> DataFrame:
-        files.merge(batch)
-        touched = batch.select("base_year", "budget_type").distinct()
-        totals = (
-            files.figures()
-            .where(is_among(touched.collect()))
-            .groupBy(*RELEASE, "fy")
-            .agg(F.count("*").alias("file_count"), *sums("fact_count", "amount"))
-        )
-        # A release whose last facts were withdrawn needs a row too, to replace the stored ones.
-        return touched.join(totals, touched.columns, "left")
+    files = WorkbookTable(spark, f"{out_dir}/files", _yearly_sums, bucketed=True)
+    key = ["base_year", "budget_type", "fy"]
+    table = VersionedTable(spark, f"{out_dir}/totals", key=key)
+    added_up = sums("file_count", "fact_count", "exact", "outsize")
+
+    def changed_totals(batch: DataFrame, number: int) -> DataFrame:
+        files.merge(batch, batch=number)
+        # If this batch is replayed, the files may have taken it in already.
+        before = files.table.version - (not lacks_batch(files.table, number))
+        changes = _signed(files.figures(batch), 1)
+        if before:
+            changes = changes.union(_signed(files.figures(batch, before), -1))
+        changes = changes.groupBy(*key).agg(*added_up)
+        if not table.exists:
+            return changes
+        changes = materialize(changes, "changes")
+        return changes.unionByName(table.read_keys(changes)).groupBy(*key).agg(*added_up)
 
     deliveries = stream_table(spark, data_dir, "ledger_workbooks", files_per_batch)
     deliveries = spread(deliveries, table_path(data_dir, "ledger_workbooks"), "file_id")
     named = with_release(deliveries, "xlsx", range(FIRST_VINTAGE, vintage + 1)).where(~is_stray())
-    update_table(named, table, out_dir, changed_releases)
-    return table.read().where(F.col("fy").isNotNull())
+    update_table(named, table, out_dir, changed_totals)
+    amount = (F.col("exact").cast("double") + F.col("outsize")).alias("amount")
+    return table.read().where("file_count > 0").select(*key, "file_count", "fact_count", amount)
 
 
 def stream_revision_tracker(
@@ -90,18 +90,17 @@ def stream_revision_tracker(
     """Each account's newest request against what its previous release planned for that year.
 
     ``alert`` marks a departure of more than a tenth. ``<out_dir>/accounts`` also keeps the totals
-    of each account's two newest vintages, which is all that a later line can bring into play.
+    of each account's two newest vintages, which is all that a later line can bring into play. A
+    batch reads only the buckets of its own accounts.
     """
     out_dir = out_dir or scratch_folder(spark, "revisions")
     years = range(FIRST_VINTAGE, reported_years(vintage).stop)
-    table = VersionedTable(spark, f"{out_dir}/accounts", key=TYPED_ACCOUNT)
+    table = VersionedTable(spark, f"{out_dir}/accounts", key=TYPED_ACCOUNT, bucketed=True)
 
-    def changed_accounts(batch: DataFrame) -> DataFrame:
+    def changed_accounts(batch: DataFrame, number: int) -> DataFrame:
         totals = release_totals(batch, years)
         if table.exists:
-            held = _stored_for(table, totals, TYPED_ACCOUNT).select(
-                *TYPED_ACCOUNT, F.inline("newest")
-            )
+            held = table.read_keys(batch).select(*TYPED_ACCOUNT, F.inline("newest"))
             both = totals.unionByName(held).groupBy(*TYPED_ACCOUNT, "base_year")
             totals = both.agg(sum_arrays("totals", len(years)).alias("totals"))
         releases = F.sort_array(F.collect_list(F.struct("base_year", "totals")), asc=False)
@@ -149,11 +148,11 @@ def stream_delivery_sessions(
         *sums("line_count", "outlay_lines", "late_lines"),
     ]
 
-    def changed_agencies(batch: DataFrame) -> DataFrame:
+    def changed_agencies(batch: DataFrame, number: int) -> DataFrame:
         slot = F.floor(F.unix_micros("first_at") / gap).alias("slot")
         spans = batch.groupBy("agency_code", slot).agg(*merged).drop("slot")
         if table.exists:
-            spans = spans.unionByName(_stored_for(table, spans, ["agency_code"]))
+            spans = spans.unionByName(table.read_keys(batch))
         in_order = Window.partitionBy("agency_code").orderBy("first_at", "last_at")
         reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
@@ -181,6 +180,19 @@ def _yearly_sums(lines: DataFrame) -> DataFrame:
     return to_facts(lines).groupBy("file_path", "file_id", *RELEASE, "fy").agg(*count_and_sum())
 
 
-def _stored_for(table: VersionedTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows of the keys that occur in ``rows``."""
-    return join_on(table.read(), rows.select(*key).distinct(), key, "left_semi")
+def _signed(figures: DataFrame, sign: int) -> DataFrame:
+    """Files' yearly sums, to be added or taken away.
+
+    Amounts are decimals, so that a file that is withdrawn leaves no rounding error. One too large
+    for that is kept apart, where it cannot swallow the others.
+    """
+    amount = sign * F.col("amount")
+    fits = F.abs(amount) < 1e20
+    return figures.select(
+        *RELEASE,
+        "fy",
+        F.lit(sign).alias("file_count"),
+        (sign * F.col("fact_count")).alias("fact_count"),
+        F.when(fits, amount).otherwise(0).cast("decimal(38, 10)").alias("exact"),
+        F.when(fits, 0.0).otherwise(amount).alias("outsize"),
+    )

@@ -4,11 +4,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from outyears.schema import LATEST_VINTAGE, TABLE_LAYOUTS, ledger_layout
 from outyears.session import is_local, preferring
 from outyears.sources.filesystem import SharedPath
-from outyears.sources.tables import PARTITIONED_WRITES, table_path
+from outyears.sources.tables import PARTITIONED_WRITES, as_lines, read_table, table_path
 from outyears.sources.versions import VersionedTable
 
 # A long backlog is taken in several batches, so that a failure does not undo all the work.
@@ -30,7 +31,7 @@ def stream_table(
     data_dir: str,
     name: str,
     files_per_batch: int | None = None,
-    layout: str | None = None,
+    layout: StructType | None = None,
 ) -> DataFrame:
     """An input table as a stream of its files, under a declared schema."""
     reader = spark.readStream.schema(layout or TABLE_LAYOUTS[name])
@@ -52,8 +53,17 @@ def stream_lines(
     files_per_batch: int | None = None,
     vintage: int = LATEST_VINTAGE,
 ) -> DataFrame:
-    """The ledger's lines as a stream, with the year columns of releases up to ``vintage``."""
-    return stream_table(spark, data_dir, "ledger_lines", files_per_batch, ledger_layout(vintage))
+    """The ledger's lines as a stream.
+
+    Its declared schema has the standard columns of releases up to ``vintage``, and any others that
+    the table's files have when the stream starts.
+    """
+    layout = StructType.fromDDL(ledger_layout(vintage))
+    if any(SharedPath(spark, table_path(data_dir, "ledger_lines")).file_sizes()):
+        found = read_table(spark, data_dir, "ledger_lines").schema
+        further = [field for field in found if field.name not in layout.names]
+        layout = StructType([*layout, *further])
+    return as_lines(stream_table(spark, data_dir, "ledger_lines", files_per_batch, layout))
 
 
 def append_to_table(
@@ -72,18 +82,18 @@ def update_table(
     rows: DataFrame,
     table: VersionedTable,
     out_dir: str,
-    changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    changes: Callable[[DataFrame, int], DataFrame] = lambda batch, number: batch,
     mode: str = "append",
 ) -> None:
-    """Drain a stream into a keyed table, adding the ``changes`` that each batch causes.
+    """Drain a stream into a table, adding the ``changes`` that each batch causes.
 
     The batch's number is published with its changes, so a batch that is replayed after a failure
     is not applied twice.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        if table.notes.get("batch", -1) < number:
-            table.add(changes(batch), batch=number)
+        if lacks_batch(table, number):
+            table.add(changes(batch, number), batch=number)
         else:
             # Stateful operators commit their state only if the replayed batch is read to its end.
             batch.write.format("noop").mode("append").save()
@@ -91,6 +101,10 @@ def update_table(
     _drain(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(apply), out_dir)
 
 
+def lacks_batch(table: VersionedTable, number: int) -> bool:
+    return table.notes.get("batch", -1) < number
+
+
 def _drain(spark: SparkSession, writer: DataStreamWriter, out_dir: str) -> None:
     # Each partition has state stores of its own and none are merged, so Spark's default of 200 is
     # far too many for one machine.

@@ -2,7 +2,6 @@
 
 import io
 import random
-import re
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -12,7 +11,7 @@ from zipfile import ZIP_DEFLATED, ZipFile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from outyears.schema import AUTHORITY, IDENTIFIERS, OUTLAYS, VINTAGES, YEAR_COLUMN
+from outyears.schema import AUTHORITY, IDENTIFIERS, OUTLAYS, VINTAGES
 
 YEARS = range(1962, 2028)
 NOON = datetime(2021, 3, 1, 12, tzinfo=timezone.utc)
@@ -87,8 +86,8 @@ def cells(figures: dict[int, float]) -> dict[str, str]:
 def lines_table(lines: list[dict]) -> pa.Table:
     """Lines as a table, numbered from 1 unless they have a ``line_id``."""
     numbered = [{"line_id": number, **values} for number, values in enumerate(lines, start=1)]
-    years = {name for values in lines for name in values if re.fullmatch(YEAR_COLUMN, name)}
-    further = [(name, pa.string()) for name in sorted(years - set(LINE_SCHEMA.names))]
+    names = {name for values in lines for name in values}
+    further = [(name, pa.string()) for name in sorted(names - set(LINE_SCHEMA.names))]
     return pa.Table.from_pylist(numbered, pa.schema([*LINE_SCHEMA, *further]))
 
 
@@ -137,6 +136,13 @@ def write_tables(folder: Path, lines: list[dict], **others: pa.Table) -> str:
     return str(folder)
 
 
+def arrive(inbox: str, rows: pa.Table, name: str = "ledger_lines") -> None:
+    """Add a file to a table that is a folder."""
+    folder = Path(inbox, f"{name}.parquet")
+    folder.mkdir(exist_ok=True)
+    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
 def text_table(names: list[str], rows: list[tuple]) -> pa.Table:
     schema = pa.schema([(name, pa.string()) for name in names])
     return pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema)

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from outyears.definitions import definition
+from outyears.operators.columns import clear_of_derived
 from outyears.schema import TABLE_LAYOUTS
 
 
@@ -32,7 +33,10 @@ def defined(name: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in ["ledger_lines", *TABLE_LAYOUTS]:
             if (path := Path(data_dir, f"{table}.parquet")).exists():
-                database.register(table, pq.read_table(path))
+                rows = pq.read_table(path)
+                if table == "ledger_lines":
+                    rows = rows.rename_columns(list(map(clear_of_derived, rows.column_names)))
+                database.register(table, rows)
         return pa.table(database.sql(definition(name)))
 
 

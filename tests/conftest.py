@@ -1,9 +1,10 @@
 import os
+import shutil
 
 import pytest
 
 from outyears.session import build_session
-from outyears.sources import tables
+from outyears.sources import tables, xlsx
 from tests.builders import odd_files, odd_lines, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -42,6 +43,25 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_lines(), **odd_files())
 
 
+@pytest.fixture
+def inbox(odd_dir, tmp_path) -> str:
+    """The lookups, with no lines or workbooks yet."""
+    return shutil.copytree(odd_dir, f"{tmp_path}/inbox", ignore=shutil.ignore_patterns("ledger_*"))
+
+
+@pytest.fixture
+def decodes(spark, monkeypatch):
+    """Counts how many ledger workbooks the tasks decode."""
+    count, read = spark.sparkContext.accumulator(0), xlsx.read_first_sheet
+
+    def counted(content, width=None, header_within=None):
+        count.add(int(width is None))
+        return read(content, width, header_within)
+
+    monkeypatch.setattr(xlsx, "read_first_sheet", counted)
+    return count
+
+
 @pytest.fixture
 def spread_inputs(monkeypatch):
     """Deal even tiny tables out to all cores, as happens with those of a few megabytes."""

@@ -4,14 +4,22 @@ import csv
 from datetime import datetime, timedelta
 from itertools import count
 
+import duckdb
 import pyarrow as pa
 import pytest
 
 from outyears import Edition, ExportOptions
-from outyears.plans.annual_run import annual_run_from_files, run_annual
+from outyears.plans.annual_run import (
+    annual_run_from_files,
+    archive_annual_run,
+    compile_ledger_from_workbooks,
+    run_annual,
+)
 from outyears.plans.exports import export_current_vintage, export_deflator_history, export_real_gdp
-from outyears.schema import AUTHORITY
+from outyears.schema import AUTHORITY, BUDGET_TYPES, RELEASE
 from outyears.sources.exports import read_export
+from outyears.sources.versions import VersionedTable
+from tests import brute_force
 from tests.builders import line, odd_files, workbook, write_tables
 from tests.compare import assert_same_rows, rows_of
 
@@ -119,10 +127,59 @@ def test_the_yearly_run_follows_its_edition(spark, odd_dir, tmp_path):
     assert set(rows_of(deflators.rows, "table_base_year", "index_base_year")) == {(2021, 2017)}
 
 
-def test_the_yearly_run_exports_nothing_without_its_anchor_year(spark, tmp_path):
+def test_the_yearly_run_decodes_each_file_once_and_keeps_its_tables(
+    spark, odd_dir, tmp_path, decodes
+):
+    run = run_annual(spark, odd_dir, out_dir=str(tmp_path))
+    for rows in (run.facts, run.unreadable_files, *(product.rows for product in run.products)):
+        rows.collect()
+    assert decodes.value == sum("outlays" in f["release"] for f in brute_force.workbooks(odd_dir))
+    assert len(brute_force.stored(tmp_path / "facts")) == run.facts.count() > 0
+    assert len(brute_force.stored(tmp_path / "rejected_files")) == 2
+
+
+@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
+def test_the_archive_holds_both_budget_types_and_agrees_with_its_exports(
+    spark, request, folder, tmp_path, decodes
+):
+    data_dir, out_dir = request.getfixturevalue(folder), str(tmp_path)
+    result = rows_of(archive_annual_run(spark, data_dir, None, out_dir, export=options(tmp_path)))
+    assert decodes.value == len(brute_force.workbooks(data_dir))
+    assert [len(exported(tmp_path / "run-1" / kind)) for kind in BUDGET_TYPES] == [4, 4]
+
+    editions = map(Edition, BUDGET_TYPES)
+    compiled = (compile_ledger_from_workbooks(spark, data_dir, edition=one) for one in editions)
+    facts = pa.concat_tables(one.toArrow() for one in compiled)
+    stored = VersionedTable(spark, f"{out_dir}/facts", RELEASE).read()
+    assert_same_rows(rows_of(stored, *facts.column_names), rows_of(facts))
+    summary = """
+        SELECT budget_type, base_year, fy, count(*), sum(amount), sum(amount_deflated_gdp_2022),
+            count(*) FILTER (bca_original_security_category = 'BCA.security'),
+            count(*) FILTER (base_year = 2022),
+            count(*) FILTER (function_code = '050' AND fy >= base_year - 2)
+        FROM facts GROUP BY ALL
+    """
+    assert_same_rows(result, duckdb.from_arrow(facts).query("facts", summary).fetchall())
+
+
+def test_archiving_again_or_with_export_off_gives_the_same_figures(spark, odd_dir, tmp_path):
+    def archive(**others) -> list[tuple]:
+        export = options(tmp_path, **others)
+        return rows_of(archive_annual_run(spark, odd_dir, None, str(tmp_path), export=export))
+
+    dry = archive(enabled=False)
+    assert list(tmp_path.iterdir()) == []
+    archive()
+    assert_same_rows(archive(), dry)
+    rejected = VersionedTable(spark, f"{tmp_path}/rejected_files").read()
+    assert sorted(rows_of(rejected.dropna(), "file_id")) == [(7,), (13,)]
+
+
+@pytest.mark.parametrize("job", [run_annual, archive_annual_run])
+def test_the_yearly_run_exports_nothing_without_its_anchor_year(spark, tmp_path, job):
     sheet = workbook([["Title"], ["2021", "5", "1"]])
     prices = pa.table({"file_path": ["raw/2022_tbl.10.1.xlsx"], "content": [sheet]})
     folder = write_tables(tmp_path, [], **odd_files() | {"deflator_workbooks": prices})
     with pytest.raises(ValueError, match="anchor year"):
-        run_annual(spark, folder, export=options(tmp_path))
-    assert exported(tmp_path) == []
+        job(spark, folder, export=options(tmp_path))
+    assert list(tmp_path.rglob("*.csv")) == []

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from outyears import ExportOptions
 from outyears.cli import find_jobs
+from outyears.plans.inputs import spreader
 from outyears.sources import tables
+from outyears.sources.deliveries import current_files, read_workbooks
 
 JOBS = find_jobs()
 
@@ -58,12 +60,26 @@ def test_rankings_are_cut_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan(name))
 
 
-@pytest.mark.parametrize("key", ["line_id", "base_year"])
-def test_a_small_table_is_dealt_out_to_all_cores(spark, tiny_dir, spread_inputs, key):
-    lines = tables.read_lines(spark, tiny_dir, spread_by=key)
+@pytest.mark.parametrize("by_release", [False, True])
+def test_even_one_vintage_is_dealt_out_to_all_cores(spark, small_dir, spread_inputs, by_release):
+    newest = tables.read_lines(spark, small_dir).where("base_year = 2022")
+    lines = spreader(small_dir, by_release=by_release)(newest)
     per_task = [row["count"] for row in lines.groupBy(F.spark_partition_id()).count().collect()]
-    assert len(per_task) >= min(spark.sparkContext.defaultParallelism, 15)
-    assert sum(per_task) == tables.read_lines(spark, tiny_dir).count()
+    assert len(per_task) >= min(spark.sparkContext.defaultParallelism, 32)
+    assert sum(per_task) == newest.count()
+
+
+def test_the_search_for_a_discretionary_line_waits_for_no_shuffle(
+    spark, tiny_dir, spread_inputs, capsys
+):
+    JOBS["edition_facts"](spark, tiny_dir).explain("formatted")
+    job, search = capsys.readouterr().out.split("===== Subqueries =====")
+    assert re.search(r"\bExchange", job) and "Exchange" not in search
+
+
+def test_choosing_the_current_files_shuffles_no_content(spark, tiny_dir, many_partitions, capsys):
+    current_files(read_workbooks(spark, tiny_dir)).explain()
+    assert not re.search(r"\bExchange", capsys.readouterr().out)
 
 
 def test_a_cell_is_parsed_once(plan):

@@ -1,12 +1,10 @@
 """Jobs on workbooks and CSV files, against a brute-force reading of the same files."""
 
-import json
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
 
-from outyears.operators import sheets
 from outyears.plans.annual_run import annual_run_from_files, compile_ledger_from_workbooks
 from outyears.plans.deflators import ingest_deflator_workbooks
 from outyears.plans.ingestion import (
@@ -14,14 +12,14 @@ from outyears.plans.ingestion import (
     ingest_ledger_csv,
     ingest_ledger_workbooks,
     ingest_lookup_csv,
-    stage_ledger_lines,
 )
 from outyears.plans.maintenance import reload_reissued_workbooks
 from outyears.plans.manifests import deflator_manifest, workbook_delivery_audit, workbook_layouts
 from outyears.plans.revisions import release_diff
+from outyears.plans.staging import stage_ledger_lines
 from outyears.schema import IDENTIFIERS
-from outyears.sources import csv_files
-from outyears.sources.tables import read_lines
+from outyears.sources import xlsx
+from outyears.sources.tables import as_lines, read_lines
 from outyears.sources.workbooks import LINES_PER_BATCH
 from outyears.sources.xlsx import read_first_sheet
 from outyears.streaming.monitors import stream_workbook_arrivals
@@ -126,7 +124,7 @@ def test_workbook_cells_and_rejected_files(spark, data_dir, tmp_path):
 def test_staged_lines_are_united_by_name_and_feed_the_other_jobs(
     spark, data_dir, decoded_dir, tmp_path
 ):
-    staged = stage_ledger_lines(spark, data_dir, out_dir=str(tmp_path))
+    staged = as_lines(stage_ledger_lines(spark, data_dir, out_dir=str(tmp_path)))
     expected = read_lines(spark, decoded_dir).drop("received_at")
     numbered = staged.withColumn("line_id", staged.file_id * ROWS_PER_FILE + staged.sheet_row)
     assert_same_rows(rows_of(numbered, *expected.columns), rows_of(expected))
@@ -293,19 +291,16 @@ def test_every_workbook_in_a_folder_gets_a_verdict_even_one_of_zero_bytes(spark,
     assert_same_rows(rows_of(from_folder, *verdict), rows_of(current, *verdict))
 
 
-def test_further_identifiers_reach_the_stored_table(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(sheets, "MAX_EXTRA_COLUMNS", 3)
+def test_further_identifiers_reach_the_stored_table(spark, odd_dir, tmp_path):
     compile_ledger_from_workbooks(spark, odd_dir, out_dir=str(tmp_path))
     stored = brute_force.stored(tmp_path / "facts/budget_type=outlays/base_year=2021")
-    others = {"x": "loose", "amount": "own", "x_2": "beyond"}
-    found = [
-        (row["note"], row["note_2"], json.loads(row["other_cells"]), row["amount"])
-        for row in stored
-    ]
-    assert found == [("a", "b", others, -3000)] * 2
+    own = {"note": "a", "note_2": "b", "x": "loose", "amount_": "own", "x_2": "beyond"}
+    found = [({name: row[name] for name in own}, row["amount"]) for row in stored]
+    assert found == [(own, -3000)] * 2
 
 
-def test_a_long_sheet_is_read_whole(spark, tmp_path):
+def test_a_long_sheet_is_read_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(xlsx, "ROWS_IN_MEMORY", 100)
     rows = range(2, 2 * LINES_PER_BATCH + 9)
     content = workbook([["2020"], *([row] for row in rows)])
     folder = write_tables(
@@ -316,8 +311,14 @@ def test_a_long_sheet_is_read_whole(spark, tmp_path):
     assert rows_of(workbook_delivery_audit(spark, folder), "line_count") == [(len(rows),)]
 
 
-def test_a_long_csv_file_is_read_whole(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "LONG_FILE", 100)
+def test_a_lookup_record_stays_if_any_named_column_has_a_value(spark, tmp_path):
+    text = "Function.Code,Remark,\n50,,\n,only here,\n,,unnamed\n,,"
+    (tmp_path / "functions.csv").write_text(text)
+    found = rows_of(ingest_lookup_csv(spark, None, str(tmp_path)), "function_code")
+    assert_same_rows(found, [("050",), (None,)])
+
+
+def test_a_long_csv_file_is_read_whole(spark, tmp_path):
     long = "Account Name,2020\n" + "".join(f'"two\nlines",{n}\n' for n in range(1, 500))
     files = deliveries(
         ("a/BUDGET-2022-DB-1.csv", 0, long), ("BUDGET-2022-DB-1.csv", 0, "2020\n500")
@@ -333,11 +334,10 @@ def test_rich_text_formulas_and_cells_without_an_address():
         '<row r="5"><c r="AB5"><v>1.50E+3</v></c></row><row><c><v>2</v></c></row>'
     )
     expected = [(1, ["Ab", None, "007"]), (5, [None] * 27 + ["1.50E+3"]), (6, ["2"])]
-    assert read_first_sheet(workbook_from_xml(rows, strings)) == (expected, None)
-    assert read_first_sheet(workbook_from_xml(rows, strings), width=2)[0] == [
-        (1, ["Ab"]),
-        (6, ["2"]),
-    ]
+    content = workbook_from_xml(rows, strings)
+    found, *summary = read_first_sheet(content)
+    assert (list(found), summary) == (expected, [3, 28, None])
+    assert list(read_first_sheet(content, width=2).rows) == [(1, ["Ab"]), (6, ["2"])]
 
 
 # Sheets damaged on purpose, after a sound first row.
@@ -345,8 +345,8 @@ def test_rich_text_formulas_and_cells_without_an_address():
     "damage", ["<row><c>", '<row><c t="s"><v>9</v></c></row>', '<row r="99999999999"/>']
 )
 def test_a_damaged_sheet_gives_a_reason_and_no_rows(damage):
-    rows, reason = read_first_sheet(workbook_from_xml("<row><c><v>1</v></c></row>" + damage))
-    assert rows == [] and "not a complete xlsx workbook" in reason
+    sheet = read_first_sheet(workbook_from_xml("<row><c><v>1</v></c></row>" + damage))
+    assert list(sheet.rows) == [] and "not a complete xlsx workbook" in sheet.reason
 
 
 @pytest.mark.parametrize("positions", [range(1, 15), [*range(1, 16), 3]])

@@ -5,28 +5,33 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from outyears.operators.backlog import is_among
 from outyears.operators.incremental import (
     WorkbookTable,
     advance_facts,
     advance_name_history,
     backfill,
+    name_history,
 )
 from outyears.plans.inputs import read_series
 from outyears.plans.maintenance import (
+    account_name_history,
+    annual_update,
     resume_stopped_backfill,
     upsert_latest_figures,
     workbook_facts,
 )
 from outyears.plans.quality import quarantine_malformed_lines
-from outyears.schema import RELEASE, VINTAGES
+from outyears.plans.sketches import approx_distinct_accounts
+from outyears.schema import AUTHORITY, OUTLAYS, RELEASE
 from outyears.sources import versions
 from outyears.sources.deliveries import read_workbooks
 from outyears.sources.scratch import CHECKPOINT_DIR, materialize
 from outyears.sources.tables import read_lines
 from outyears.sources.versions import VersionedTable
 from tests import brute_force
-from tests.builders import line, write_tables
-from tests.compare import assert_matches_definition, assert_same_rows, rows_of
+from tests.builders import arrive, line, lines_table, write_tables
+from tests.compare import assert_matches_definition, assert_same_rows, defined, rows_of
 
 
 def test_a_load_replaces_all_rows_of_its_keys_through_compactions(spark, tmp_path, monkeypatch):
@@ -65,20 +70,78 @@ def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
     assert VersionedTable(spark, str(tmp_path)).read().count() == 1
 
 
-def test_a_stopped_backfill_leaves_a_half_load_that_no_reader_sees(spark, odd_dir, tmp_path):
-    resume_stopped_backfill(spark, odd_dir, str(tmp_path))
+def test_a_few_keys_of_a_bucketed_table_are_read_without_scanning_it(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), key=["id"], bucketed=True)
+    table.add(spark.range(3_000_000).withColumn("load", F.lit(0)))
+    table.add(spark.range(7, 8).withColumn("load", F.lit(1)))
+    found = table.read_keys(spark.range(6, 8))
+    assert sorted(map(tuple, found.collect())) == [(6, 0), (7, 1)]
+    assert rows_scanned(found) < 300_000
+
+
+def rows_scanned(result) -> int:
+    """What the file scans of a collected result read."""
+
+    def below(node) -> int:
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if "QueryStage" in node.nodeName():
+            return below(node.plan())
+        return sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
+@pytest.mark.parametrize("stop_in", [(2020, AUTHORITY), (2021, OUTLAYS), (2022, OUTLAYS)])
+def test_a_backfill_loses_only_the_release_in_which_it_stops(spark, odd_dir, tmp_path, stop_in):
+    vintages = range(2020, 2023)
+    result = rows_of(resume_stopped_backfill(spark, odd_dir, str(tmp_path), vintages, stop_in))
+    unbroken = rows_of(defined("resume_stopped_backfill", odd_dir))
+    expected = [(*row[:-1], 1 + (row[:2] >= stop_in)) for row in unbroken if row[0] in vintages]
+    assert_same_rows(result, expected)
+
     table = VersionedTable(spark, f"{tmp_path}/facts", RELEASE)
     [abandoned] = map(spark.read.parquet, table.unused_loads())
-    whole = table.read().where("base_year = 2015 AND budget_type = 'outlays'")
-    assert set(rows_of(abandoned, *RELEASE)) == {("outlays", 2015)}
-    assert abandoned.count() < whole.count()
-    assert set(table.read(version=1).inputFiles()) < set(table.read().inputFiles())
+    assert set(rows_of(abandoned, "base_year", "budget_type")) == {stop_in}
+    assert abandoned.count() < table.read().where(is_among([stop_in])).count()
+    assert set(table.read(version=2).inputFiles()) < set(table.read().inputFiles())
 
     finished = table.version
-    backfill(table, read_lines(spark, odd_dir), VINTAGES, releases_per_commit=1)
+    backfill(table, read_lines(spark, odd_dir), vintages)
     assert table.version == finished
 
 
+@pytest.mark.parametrize(
+    "job", [annual_update, account_name_history, approx_distinct_accounts, resume_stopped_backfill]
+)
+def test_an_early_run_then_a_new_vintage_and_late_lines_equal_a_fresh_build(
+    spark, inbox, tmp_path, job
+):
+    def named(number: int, vintage: int, name: str, account: str = "1") -> dict:
+        return line(vintage, account=account, line_id=number, account_name=name, x2015=str(number))
+
+    deliveries = [
+        [named(10, 2018, "Old"), named(11, 2019, "Old"), named(12, 2021, "Old")],
+        [named(13, 2022, "Old"), named(14, 2021, "Late", "2")],
+        [named(15, 2020, "Old"), named(1, 2019, "Earlier")],
+    ]
+    for lines in deliveries:
+        arrive(inbox, lines_table(lines))
+        job(spark, inbox, f"{tmp_path}/out")
+    published = sorted(tmp_path.glob("out/*/versions/*"))
+    updated, fresh = job(spark, inbox, f"{tmp_path}/out"), job(spark, inbox)
+    assert_same_rows(rows_of(updated.drop("run_no")), rows_of(fresh.drop("run_no")))
+    assert sorted(tmp_path.glob("out/*/versions/*")) == published
+
+
+def test_a_late_line_is_merged_after_the_older_ones_have_been_archived(spark, tmp_path):
+    old = write_tables(tmp_path / "old", [line(2021, x2015="1"), line(2021, x2015="2")])
+    late = write_tables(tmp_path / "late", [line(2021, x2015="4", line_id=9)])
+    for folder in (old, late, late):
+        result = annual_update(spark, folder, str(tmp_path))
+    assert rows_of(result, "fact_count", "amount") == [(3, 7000)]
+
+
 def test_the_annual_update_equals_a_fresh_build_and_survives_failure(spark, odd_dir, tmp_path):
     lines, series = read_lines(spark, odd_dir), read_series(spark, odd_dir, 2022)
     updated = VersionedTable(spark, f"{tmp_path}/updated", RELEASE)
@@ -119,7 +182,7 @@ def test_name_history_is_the_same_built_at_once_or_in_steps(spark, odd_dir, tmp_
     table = VersionedTable(spark, str(tmp_path))
     for vintage in steps:
         advance_name_history(table, read_lines(spark, odd_dir), vintage)
-    assert_matches_definition(table.read(), "account_name_history", odd_dir)
+    assert_matches_definition(name_history(table), "account_name_history", odd_dir)
 
 
 def test_deliveries_that_a_table_has_seen_are_not_decoded_again(spark, odd_dir, tmp_path):

@@ -1,13 +1,13 @@
 """Streams give the same result for any arrival order, batch size and pattern of restarts."""
 
-import shutil
 from datetime import timedelta
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from outyears.plans.compilation import ledger_all_vintages
 from outyears.schema import AUTHORITY
 from outyears.sources.versions import VersionedTable
 from outyears.streaming import lines as line_streams
@@ -22,25 +22,13 @@ from outyears.streaming.monitors import (
     stream_revision_tracker,
     stream_workbook_arrivals,
 )
-from tests.builders import NOON, line, lines_table, write_tables
+from tests.builders import NOON, arrive, deliveries, line, lines_table, workbook
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of
 
 APPENDING = [stream_facts_to_table, stream_drop_repeats, stream_authority_outlay_pairs]
 UPDATING = [stream_release_totals, stream_revision_tracker, stream_delivery_sessions]
 
 
-@pytest.fixture
-def inbox(odd_dir, tmp_path) -> str:
-    """The lookups, with no lines or workbooks yet."""
-    return shutil.copytree(odd_dir, f"{tmp_path}/inbox", ignore=shutil.ignore_patterns("ledger_*"))
-
-
-def arrive(inbox: str, rows: pa.Table, name: str = "ledger_lines") -> None:
-    folder = Path(inbox, f"{name}.parquet")
-    folder.mkdir(exist_ok=True)
-    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
-
-
 def thirds(data_dir: str, name: str = "ledger_lines") -> list[pa.Table]:
     rows = pq.read_table(f"{data_dir}/{name}.parquet")
     return [rows.take(list(range(start, len(rows), 3))) for start in (2, 0, 1)]
@@ -57,9 +45,11 @@ def test_lines_in_any_order_over_batches_and_restarts(spark, odd_dir, inbox, tmp
     assert_matches_definition(job(spark, inbox, f"{tmp_path}/out"), job.__name__, odd_dir)
 
 
-@pytest.mark.parametrize("job", UPDATING)
+@pytest.mark.parametrize(
+    ("job", "stored_tables"), [*((job, 1) for job in UPDATING), (stream_authority_outlay_pairs, 2)]
+)
 def test_a_batch_that_was_stored_just_before_a_crash_does_not_count_twice(
-    spark, odd_dir, inbox, tmp_path, monkeypatch, job
+    spark, odd_dir, inbox, tmp_path, monkeypatch, job, stored_tables
 ):
     for rows in thirds(odd_dir):
         arrive(inbox, rows)
@@ -71,8 +61,9 @@ def test_a_batch_that_was_stored_just_before_a_crash_does_not_count_twice(
             raise OSError("power cut")
 
     monkeypatch.setattr(VersionedTable, "add", add_then_crash)
-    with pytest.raises(Exception, match="power cut"):
-        job(spark, inbox, f"{tmp_path}/out", files_per_batch=1)
+    for _ in range(stored_tables):
+        with pytest.raises(Exception, match="power cut"):
+            job(spark, inbox, f"{tmp_path}/out", files_per_batch=1)
     assert_matches_definition(job(spark, inbox, f"{tmp_path}/out"), job.__name__, odd_dir)
 
 
@@ -83,6 +74,29 @@ def test_replaced_workbooks_are_withdrawn_whenever_they_arrive(spark, odd_dir, i
     assert_same_rows(rows_of(totals), rows_of(stream_workbook_arrivals(spark, odd_dir)))
 
 
+def test_a_withdrawn_workbook_leaves_no_trace_even_after_a_crash(
+    spark, inbox, tmp_path, monkeypatch
+):
+    figures = [("a", 0.0001), ("b", 7e15), ("c", 1e99), ("b", 0), ("c", 0)]
+    sheets = [(f"{lot}/BUDGET-2022-DB-2.xlsx", 0, workbook([[2020], [x]])) for lot, x in figures]
+    files = deliveries(*sheets)
+    arrive(inbox, files[:3], "ledger_workbooks")
+    stream_workbook_arrivals(spark, inbox, f"{tmp_path}/out")
+    arrive(inbox, files[3:], "ledger_workbooks")
+    add = VersionedTable.add
+
+    def add_then_crash(table, rows, **notes):
+        add(table, rows, **notes)
+        monkeypatch.undo()
+        raise OSError("power cut")
+
+    monkeypatch.setattr(VersionedTable, "add", add_then_crash)
+    with pytest.raises(Exception, match="power cut"):
+        stream_workbook_arrivals(spark, inbox, f"{tmp_path}/out")
+    totals = stream_workbook_arrivals(spark, inbox, f"{tmp_path}/out")
+    assert rows_of(totals, "file_count", "fact_count", "amount") == [(1, 1, 0.1)]
+
+
 def test_a_late_line_joins_two_sessions(spark, inbox, tmp_path):
     def sessions_after(*minutes: float) -> list[tuple]:
         arrive(inbox, lines_table([line(received_at=NOON + timedelta(minutes=m)) for m in minutes]))
@@ -110,14 +124,53 @@ def test_copies_are_still_recognised_after_the_ledger_gains_a_year(spark, inbox,
     assert sorted(rows_of(kept, "base_year", "amount")) == [(2022, 5000), (2023, 1000)]
 
 
-def test_a_large_account_is_joined_in_tiles_without_losing_a_pair(spark, tmp_path, monkeypatch):
+def test_lines_that_differ_only_in_a_new_column_both_stay(spark, inbox, tmp_path):
+    arrive(inbox, lines_table([line(x2022="5")]))
+    stream_drop_repeats(spark, inbox, f"{tmp_path}/out")
+    later = [{}, {"x2028": "1"}, {"note": "new"}, {"note": "new"}]
+    later = [line(x2022="5", line_id=number, **own) for number, own in enumerate(later, 2)]
+    arrive(inbox, lines_table(later))
+    kept = stream_drop_repeats(spark, inbox, f"{tmp_path}/out")
+    assert sorted(rows_of(kept, "amount")) == [(5000,), (5000,), (6000,)]
+    stored = spark.read.parquet(f"{tmp_path}/out/lines", mergeSchema=True)
+    assert set(rows_of(stored, "x2028", "note")) == {(None, None), ("1", None), (None, "new")}
+
+
+@pytest.mark.parametrize("job", [stream_facts_to_table, stream_release_totals, ledger_all_vintages])
+def test_a_year_that_only_a_later_file_has_gives_its_facts(spark, inbox, job):
+    arrive(inbox, lines_table([line(x2022="5")]))
+    arrive(inbox, lines_table([line(x2028="1", line_id=2, fy="own", cells="own")]))
+    assert sorted(rows_of(job(spark, inbox), "fy", "amount")) == [(2022, 5000), (2028, 1000)]
+
+
+def test_an_account_that_grows_later_is_joined_in_tiles_and_only_within_its_period(
+    spark, inbox, tmp_path, monkeypatch
+):
+    sides, comparisons = line_streams._sides_in_tiles, []
+
+    def watched(lines, reach):
+        left, right, key = sides(lines, reach)
+        per_task = left.join(right, key).groupBy(F.spark_partition_id()).count()
+        comparisons[:] = [row["count"] for row in per_task.collect()]
+        return left, right, key
+
     monkeypatch.setattr(line_streams, "LINES_PER_TILE", 4)
-    lines = [line(budget_type=AUTHORITY)] * 9 + [line()] * 14 + [
-        line(account="2"),
-        line(2022, AUTHORITY, "2"),
-    ]
-    pairs = stream_authority_outlay_pairs(spark, write_tables(tmp_path, lines), f"{tmp_path}/out")
+    monkeypatch.setattr(line_streams, "_sides_in_tiles", watched)
+    a_year_on = line(received_at=NOON + timedelta(days=365))
+    lines = [line(budget_type=AUTHORITY)] * 30 + [line()] * 20 + [a_year_on] * 50
+    for rows in (lines_table(lines)[:1], lines_table(lines)[1:]):
+        arrive(inbox, rows)
+        pairs = stream_authority_outlay_pairs(spark, inbox, f"{tmp_path}/out")
     found = rows_of(pairs, "authority_line_id", "outlay_line_id")
-    assert len(found) == len(set(found)) == 9 * 14 + 1
-    plan = VersionedTable(spark, f"{tmp_path}/out/tiles").read()
-    assert rows_of(plan, "left_parts", "right_parts") == [(3, 4)]
+    assert len(found) == len(set(found)) == sum(comparisons) == 30 * 20
+    assert max(comparisons) < len(found) / 2
+
+
+def test_lines_exactly_720_hours_apart_pair_across_a_restart(spark, inbox, tmp_path):
+    limit, instant = timedelta(hours=720), timedelta(microseconds=1)
+    gaps = [limit, -limit, limit + instant, -limit - instant]
+    lines = lines_table([line(budget_type=AUTHORITY), *(line(received_at=NOON + g) for g in gaps)])
+    for rows in (lines[:1], lines[1:]):
+        arrive(inbox, rows)
+        pairs = stream_authority_outlay_pairs(spark, inbox, f"{tmp_path}/out")
+    assert sorted(rows_of(pairs, "authority_line_id", "outlay_line_id")) == [(1, 2), (1, 3)]
