@@ -79,6 +79,24 @@ def disputed_actuals(lines: DataFrame) -> DataFrame:
     return disputed.withColumn("fy", F.col("fy") + years.start)
 
 
+def unit_slips(lines: DataFrame, factor: float = 100.0, min_reports: int = 3) -> DataFrame:
+    """Closed-year totals that are ``factor`` times above or below their reports' median size."""
+    sizes = F.array_compact(F.transform("figures", lambda x: F.when(x != 0, F.abs(x))))
+    reports = disputed_actuals(lines).withColumn("sizes", F.sort_array(sizes))
+    count = F.size("sizes")
+    middle = [F.get("sizes", F.floor(position / 2).cast("int")) for position in (count - 1, count)]
+    measured = reports.select(
+        *TYPED_ACCOUNT,
+        "fy",
+        F.inline(F.arrays_zip("vintages", "figures")).alias("base_year", "amount"),
+        ((middle[0] + middle[1]) / 2).alias("typical_amount"),
+        count.alias("report_count"),
+    )
+    size, typical = F.abs("amount"), F.col("typical_amount")
+    stands_out = (size >= factor * typical) | ((size > 0) & (size * factor <= typical))
+    return measured.where(stands_out & (F.col("report_count") >= min_reports))
+
+
 def authority_and_outlays(lines: DataFrame, keys: Sequence[str], years: range) -> DataFrame:
     """One row per group of one vintage's lines, with the arrays ``authority`` and ``outlays``."""
     zeros = F.array_repeat(F.lit(0.0), len(years))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from outyears.functions.numbers import NUMBER, dollars, sum_if, sums
 from outyears.functions.text import fingerprint, pad_code, squeeze_name
-from outyears.operators.accounts import TYPED_ACCOUNT, disputed_actuals
+from outyears.operators.accounts import unit_slips
 from outyears.operators.classify import function_lookup, with_function
 from outyears.operators.reshape import (
     ledger_years,
@@ -230,21 +230,7 @@ def unit_slip_suspects(
     The usual cause is a figure keyed in dollars rather than thousands. The typical size is the
     median over all releases that report the year as other than zero.
     """
-    sizes = F.array_compact(F.transform("figures", lambda x: F.when(x != 0, F.abs(x))))
-    lines = read_lines(spark, data_dir, spread_by="line_id")
-    reports = disputed_actuals(lines).withColumn("sizes", F.sort_array(sizes))
-    count = F.size("sizes")
-    middle = [F.get("sizes", F.floor(position / 2).cast("int")) for position in (count - 1, count)]
-    measured = reports.select(
-        *TYPED_ACCOUNT,
-        "fy",
-        F.inline(F.arrays_zip("vintages", "figures")).alias("base_year", "amount"),
-        ((middle[0] + middle[1]) / 2).alias("typical_amount"),
-        count.alias("report_count"),
-    )
-    size, typical = F.abs("amount"), F.col("typical_amount")
-    stands_out = (size >= factor * typical) | ((size > 0) & (size * factor <= typical))
-    return measured.where(stands_out & (F.col("report_count") >= min_reports))
+    return unit_slips(read_lines(spark, data_dir, spread_by="line_id"), factor, min_reports)
 
 
 def _cell_kind(cell: Column) -> Column:
