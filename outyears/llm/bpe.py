@@ -40,7 +40,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """From ``doc_id`` and ``ids`` to these and ``text``. An id beyond the vocabulary is an error."""
+    """From ``doc_id`` and ``ids`` to these and ``text``. An unknown id is an error."""
     shared = broadcast(encoded.sparkSession, vocabulary)
     return encoded.select(doc_id(), "ids").mapInArrow(
         lambda batches: _decode_batches(batches, shared()), "doc_id long, ids binary, text string"

@@ -20,7 +20,6 @@ empty table gives an empty result. Shingles are compared by 57-bit hashes.
 
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -30,12 +29,11 @@ from outyears.llm.prefix_filter import Tile
 from outyears.llm.ragged import Ragged, find
 from outyears.llm.shingles import only_in_copies, ordered_sets
 from outyears.operators.graphs import connected_components
-from outyears.operators.joins import join_on
+from outyears.operators.joins import broadcast_if_few, join_on
 from outyears.sources.scratch import materialize
 
 SETS_PER_CELL = 256
 SHINGLES_PER_CELL = 2**19
-MAX_BROADCAST_ROWS = 500_000
 
 
 def near_duplicates(
@@ -72,12 +70,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """
     groups = near_duplicates(docs, width, threshold)
     beaten = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    beaten = _broadcast_if_small(materialize(beaten, "beaten"))
+    beaten = broadcast_if_few(materialize(beaten, "beaten"))
     return docs.join(beaten, docs["doc_id"].eqNullSafe(beaten["doc_id"]), "left_anti")
 
 
 def _distinct_sets(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """One ``node`` for all ``copies`` of a set that may link, with the shared part of its prefix."""
+    """One ``node`` for all ``copies`` of a set that may link, with its prefix's shared part."""
     part, whole = similarity.as_integer_ratio()
     least_overlap = F.expr(f"(size * {part} + {whole - 1}) div {whole}")
     prefix = F.slice("tokens", 1, (F.size("tokens") - least_overlap + 1).cast("int"))
@@ -178,7 +176,7 @@ def _link_tiles(routes: DataFrame, sets: DataFrame, similarity: Fraction) -> Dat
         firsts = nodes[Tile(tokens, sizes, similarity).spanning_links(wanted)]
         return pa.table({"node": nodes[nodes != firsts], "other": firsts[nodes != firsts]})
 
-    routes = _broadcast_if_small(materialize(routes, "routes"))
+    routes = broadcast_if_few(materialize(routes, "routes"))
     routed = sets.select("node", "size", "tokens").join(routes, "node")
     tiles = routed.groupBy(F.least("cell", "other_cell"), F.greatest("cell", "other_cell"))
     return materialize(tiles.applyInArrow(link, "node long, other long"), "links")
@@ -193,8 +191,3 @@ def _label_rows(sets: DataFrame, distinct: DataFrame, components: DataFrame) ->
     rows = sets.select("doc_id", F.col("size").alias("n_shingles"), "digest")
     alone = rows.where(F.col("digest").isNull()).withColumn("component_id", F.col("doc_id"))
     return alone.unionByName(rows.join(labels, "digest")).drop("digest")
-
-
-def _broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Spare the wide side of a join its shuffle, if this stored table of ids is short enough."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored

@@ -1,7 +1,6 @@
 """The licence notices that the scanner looks for."""
 
 import re
-import string
 from dataclasses import dataclass
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -21,7 +20,7 @@ class Template:
 
     def parse(self) -> tuple[list[tuple[int, str]], list[list[tuple[int, str]]]]:
         """All words, and those of each key phrase, with their places from the first key phrase."""
-        lowered = self.notice.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+        lowered = self.notice.encode().lower().decode()
         runs = [re.findall(WORD, part) for part in re.split(r"[\[\]]", lowered)]
         if len(runs) < 3 or not all(runs[1::2]):
             raise ValueError(f"the notice of {self.label} needs key phrases with words in them")
@@ -46,7 +45,7 @@ TEMPLATES = (
     Template("mit", "Released [under the MIT License]", base=True),
     Template("apache-2", "Licensed under the [Apache License, Version 2].0", base=True),
     Template("cc-by-nc", "Licensed under [CC BY-NC] 4.0", base=True),
-    Template("mit", "[Permission is hereby granted, free of charge], to [any person obtaining] a copy"),
+    Template("mit", "[Permission is hereby granted, free of charge], to [any person obtaining]"),
     Template("mit", "[SPDX-License-Identifier: MIT]"),
     Template("apache-2", "[SPDX-License-Identifier: Apache-2.0]"),
     Template("gpl-2", _GNU.format("General", 2)),
@@ -58,9 +57,8 @@ TEMPLATES = (
     Template("agpl-3", _GNU.format("Affero General", 3)),
     Template("mpl-2", "subject to the terms of the [Mozilla Public License], v. [2.0]"),
     Template("bsd", _BSD),
-    Template("isc", "Permission to use, copy, modify, and/or [distribute this software for any purpose]"
-             " [with or without fee] is hereby granted"),
-    Template("unlicense", "This is [free and unencumbered software] released into the [public domain]"),
+    Template("isc", "and/or [distribute this software for any purpose] [with or without fee]"),
+    Template("unlicense", "[free and unencumbered software] released into the [public domain]"),
     Template("cc0", "dedicated to the public domain under [CC0 1.0] Universal"),
     Template("cc-by", "Licensed under [CC BY 4.0]"),
     Template("cc-by", "licensed under a [Creative Commons Attribution 4.0] International License"),

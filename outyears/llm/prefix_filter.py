@@ -22,7 +22,8 @@ class Tile:
 
     def __init__(self, tokens: Ragged, sizes: np.ndarray, similarity: Fraction):
         distinct, ranks = np.unique(tokens.values, return_inverse=True)
-        self._sets, self._sizes, self._universe = Ragged(ranks, tokens.offsets), sizes, len(distinct)
+        self._sets, self._sizes = Ragged(ranks, tokens.offsets), sizes
+        self._universe = len(distinct)
         self._part, self._whole = similarity.numerator, similarity.denominator
         self._owners = tokens.rows()
         self._sorted_keys = self._owners * self._universe + ranks
@@ -77,7 +78,7 @@ class Tile:
         return theirs.count(in_probe[theirs.values]) >= needed
 
     def _suffix_bound(self, own, others, own_start, other_start) -> np.ndarray:
-        """Split both suffixes at the same pivots: no part overlaps by more than its shorter side."""
+        """Split both suffixes at the same pivots: a part overlaps by its shorter side at most."""
         own_cuts = np.arange(_SUFFIX_PARTS + 1) * len(own) // _SUFFIX_PARTS
         pivots = np.append(own[own_cuts[:-1]], self._universe)
         other_cuts = self._sorted_keys.searchsorted(others[:, None] * self._universe + pivots)

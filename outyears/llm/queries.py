@@ -103,11 +103,12 @@ def held_out(folds: int = 5, fold: int = 0) -> Column:
 
 def quality_model(docs: DataFrame, data_dir: str) -> NeighbourModel:
     """The classifier for these documents, from the folder's labels that are not held out."""
-    return fit_neighbours(docs, read_table(docs.sparkSession, data_dir, "labels").where(~held_out()))
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return fit_neighbours(docs, labels.where(~held_out()))
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
-    """The tokenizer at this path; by default ``TOKENIZER_FILE`` in the folder ``$TOKENIZER_DIR``."""
+    """The tokenizer at this path; by default ``TOKENIZER_FILE`` in ``$TOKENIZER_DIR``."""
     return Vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 

@@ -21,6 +21,8 @@ _HASH_BITS = 57
 # Up to this frequency each has a band of its own. Above it, a band spans a factor of two.
 _EXACT_BANDS = 32
 
+_SETS = "node long, doc_id long, size long, digest binary, typicality double, tokens array<long>"
+
 
 def ordered_sets(docs: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     """Per row: a unique ``node``, ``doc_id`` and the ``size`` of its set, with frequencies counted
@@ -59,9 +61,8 @@ def ordered_sets(docs: DataFrame, width: int, similarity: Fraction) -> DataFrame
         }
         return pa.table(columns)
 
-    schema = "node long, doc_id long, size long, digest binary, typicality double, tokens array<long>"
     # A frequency that is too high costs a little time, but never a link, so short keys will do.
-    return with_corpus_counts(docs.select(doc_id(), whole_text()), tally, order, schema, np.uint32)
+    return with_corpus_counts(docs.select(doc_id(), whole_text()), tally, order, _SETS, np.uint32)
 
 
 def shingle_sets(texts: pa.ChunkedArray, width: int) -> Ragged:

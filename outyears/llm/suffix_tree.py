@@ -53,7 +53,7 @@ class Growth:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The retained ``contexts`` with their ``totals``, and the weight that each gives its parent."""
+    """The retained ``contexts``, their ``totals``, and the weight that each gives its parent."""
 
     contexts: np.ndarray
     totals: np.ndarray
@@ -66,10 +66,13 @@ class SuffixTree:
         """Add-one smoothing, with one more symbol that stands for all unseen ones."""
         return (counts + 1) / (self.n_tokens + self.n_symbols + 1)
 
-    def probability(self, nodes: np.ndarray, counts: np.ndarray, by_parent: np.ndarray) -> np.ndarray:
+    def probability(
+        self, nodes: np.ndarray, counts: np.ndarray, by_parent: np.ndarray
+    ) -> np.ndarray:
         """Of symbols that followed these nodes so often. Over all symbols it adds up to 1."""
-        rare = RARE_WEIGHT * counts / self.totals[nodes] + self.backoffs[nodes] * by_parent
-        return np.where(counts >= self.frequent_from, (counts - DISCOUNT) / self.totals[nodes], rare)
+        totals = self.totals[nodes]
+        rare = RARE_WEIGHT * counts / totals + self.backoffs[nodes] * by_parent
+        return np.where(counts >= self.frequent_from, (counts - DISCOUNT) / totals, rare)
 
 
 def tokens_of(texts: pa.Array | pa.ChunkedArray) -> Ragged:
@@ -94,7 +97,7 @@ def descend(tokens: Ragged, contexts: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 
 def grow_tree(training: DataFrame, growth: Growth = Growth()) -> SuffixTree:
-    """Learn the tree from every ``text``: one pass finds candidates, another counts them exactly."""
+    """Learn the tree from every ``text``: one pass finds candidates, and one counts them."""
     texts = training.select(whole_text())
     reported = materialize(_reported_ngrams(texts, growth), "ngrams")
     words = reported.where(F.col("context") == int(ROOT))
@@ -130,7 +133,7 @@ class _Walk:
         return combine(self.symbols(), self.contexts)
 
     def deeper(self, going_on: np.ndarray) -> None:
-        """Look one token further back. Before its first word a text has ``END``, and then nothing."""
+        """Look one token further back. Before its first word a text has just ``END``."""
         going_on = going_on & (self._places[self.positions] >= self.depth)
         self.depth += 1
         self.positions, self.parents = self.positions[going_on], self.contexts[going_on]

@@ -72,7 +72,7 @@ class Vocabulary:
         return Ragged(ids, words.offsets)
 
     def spell(self, ids: Ragged) -> pa.Array:
-        """The text of each row of ids. Without a decoder in the file, tokens stand between spaces."""
+        """The text of each row of ids. If the file has no decoder, spaces join the tokens."""
         tokens = pa.ListArray.from_arrays(ids.offsets, self._spellings.take(ids.values))
         joined = pc.binary_join(tokens, self._separator)
         try:

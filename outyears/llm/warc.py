@@ -17,7 +17,6 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from outyears.llm.tasks import slices
 from outyears.llm.warc_records import HTTP_RESPONSE, labelled_digest, pack_record, read_records
 from outyears.operators.joins import join_on
-from outyears.sources.filesystem import SharedPath
+from outyears.sources.filesystem import SharedPath, open_store
 from outyears.sources.scratch import materialize
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -48,6 +47,9 @@ _RECORDS = pa.schema(
     | {"payload": pa.binary(), "error": pa.string()}
 )
 _BATCH_BYTES = 2**22
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def write_archives(
@@ -83,7 +85,7 @@ def write_archives(
             return
         task = TaskContext.get()
         name = f"part-{task.partitionId():05}.warc.gz"
-        files, place = _locate(root)
+        files, place = open_store(root)
         files.create_dir(place)
         draft = f"{place}/.{name}.{task.taskAttemptId()}"
         with files.open_output_stream(draft, compression=None, buffer_size=2**20) as archive:
@@ -197,8 +199,8 @@ def _member(page: dict, date: str, level: int) -> bytes:
         fields["WARC-Refers-To"] = _record_id(original, page["content_key"], date)
         fields["WARC-Refers-To-Target-URI"] = quote(original["url"], safe=string.punctuation)
         fields["WARC-Refers-To-Date"] = date
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    return pack_record(fields, head % len(payload) + (b"" if is_revisit else payload), level)
+    block = _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload)
+    return pack_record(fields, block, level)
 
 
 def _record_id(page: dict, content_key: str, date: str) -> str:
@@ -208,7 +210,7 @@ def _record_id(page: dict, content_key: str, date: str) -> str:
 
 def _record_rows(path: str, content: bytes | None = None) -> Iterator[dict]:
     if content is None:
-        files, place = _locate(path)
+        files, place = open_store(path)
         stream = files.open_input_file(place)
     else:
         stream = io.BytesIO(content)
@@ -217,8 +219,3 @@ def _record_rows(path: str, content: bytes | None = None) -> Iterator[dict]:
             header = {name: record.fields.get(field) for name, field in HEADER_COLUMNS.items()}
             body = {"offset": record.offset, "payload": record.payload, "error": record.error}
             yield {"path": path, **header, **body}
-
-
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Hadoop prints a path with its scheme but without the escapes that a URI has."""
-    return FileSystem.from_uri(quote(path, safe=":/@"))

@@ -10,6 +10,7 @@ from outyears.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from outyears.llm.prefix_filter import Tile
 from outyears.llm.queries import near_duplicate_groups
 from outyears.llm.ragged import Ragged
+from outyears.operators import joins
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, stored_rows, words_of
 
@@ -67,7 +68,7 @@ def test_the_given_documents(spark, small_dir):
 @pytest.mark.usefixtures("many_partitions")
 def test_crowded_families_in_small_cells_and_blocks_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(corpus_counts, "BLOCK_BYTES", 20_000)
-    monkeypatch.setattr(jaccard_join, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", -1)
     result = near_duplicates(documents(spark, families()), 4, 0.85, cell_size=7)
     assert_same_rows(rows_of(result), by_all_pairs(families(), 4, "0.85"))
 

@@ -8,7 +8,11 @@ from outyears.llm.queries import licence_notices
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, stored_rows
 
-BASE = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+BASE = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 COUNTED = ("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")
 
 
@@ -61,7 +65,8 @@ def test_every_template_finds_its_own_notice(spark):
 
 def test_key_phrases_are_mandatory_and_other_words_only_score(spark):
     # A licence made up for the test.
-    templates = [Template("toy", "given under the [toy licence] of the guild in its [second edition]")]
+    notice = "given under the [toy licence] of the guild in its [second edition]"
+    templates = [Template("toy", notice)]
     texts = [
         "given under the toy licence of the guild in its second edition",
         "toy licence, second edition",

@@ -73,7 +73,8 @@ class PlainTree:
         steps = self.histories(text)
         known = sum(self.root[token] > 0 for _, token in steps)
         base = sum(log10(self.probability((), token)) for _, token in steps)
-        return len(steps), known, self.total(()), base, sum(log10(self.probability(*s)) for s in steps)
+        score = sum(log10(self.probability(*step)) for step in steps)
+        return len(steps), known, self.total(()), base, score
 
 
 def phrases() -> list[tuple]:

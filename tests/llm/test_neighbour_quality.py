@@ -30,7 +30,8 @@ def voted(model, text: str | None) -> float:
 def test_held_out_documents_are_classified_well(spark, small_dir):
     truth = dict(stored_rows(small_dir, "labels", "doc_id", "quality"))
     rows = rows_of(neighbour_quality_scores(spark, small_dir))
-    assert all(held == (fold(n, 5) == 0) and said == (score >= 0.3) for n, held, score, said in rows)
+    for number, held, score, said in rows:
+        assert held == (fold(number, 5) == 0) and said == (score >= 0.3)
     for label in (0, 1):
         right = [said == label for n, held, _, said in rows if held and truth.get(n) == label]
         assert np.mean(right) >= 0.9
@@ -41,7 +42,8 @@ def test_held_out_labels_are_not_learned(spark, tiny_dir, tmp_path):
     flipped = [row | {"quality": row["quality"] ^ (fold(row["doc_id"], 5) == 0)} for row in labels]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(f"{tiny_dir}/documents.parquet"), tmp_path / "documents.parquet")
-    assert_same_rows(*(rows_of(neighbour_quality_scores(spark, str(d))) for d in (tiny_dir, tmp_path)))
+    given, altered = (neighbour_quality_scores(spark, str(path)) for path in (tiny_dir, tmp_path))
+    assert_same_rows(rows_of(altered), rows_of(given))
 
 
 def test_odd_rows_get_the_vote_of_their_exact_neighbours(spark, model):

@@ -36,20 +36,23 @@ def test_the_given_pages(spark, small_dir):
 def test_odd_pages_come_back_byte_for_byte(spark, pages, tmp_path):
     folder = tmp_path / "a crawl"
     records = read_archives(write_archives(pages, str(folder)))
-    assert_matches_sql(archived_pages(records), "warc_round_trip", pages=pages.drop("payload").toArrow())
+    given = pages.select("page_id", "html").toArrow()
+    assert_matches_sql(archived_pages(records), "warc_round_trip", pages=given)
     stored = set(rows_of(records.where("record_type = 'response'"), "payload"))
     assert stored == {((html or "").encode(),) for (html,) in rows_of(pages, "html")}
 
     for load in (False, True):
         found = read_archives(list_archives(spark, str(folder), load))
         assert_same_rows(rows_of(found.drop("path")), rows_of(records.drop("path")))
-    assert all(gzip.decompress(f.read_bytes()).startswith(b"WARC/1.1\r\n") for f in folder.iterdir())
+    for archive in folder.iterdir():
+        assert gzip.decompress(archive.read_bytes()).startswith(b"WARC/1.1\r\n")
     with pytest.raises(FileExistsError):
         write_archives(pages, str(folder))
 
 
 def test_small_payloads_can_be_stored_every_time(pages, tmp_path):
-    listed = archived_pages(read_archives(write_archives(pages, str(tmp_path), min_revisit_bytes=1)))
+    archives = write_archives(pages, str(tmp_path), min_revisit_bytes=1)
+    listed = archived_pages(read_archives(archives))
     revisits = rows_of(listed.where("record_type = 'revisit'"), "page_id", "refers_to")
     assert_same_rows(revisits, [(101, -5), (102, -5), (102, -5), (None, -5)])
 
