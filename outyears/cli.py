@@ -8,6 +8,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,9 +22,12 @@ Job = Callable[..., DataFrame]
 _HELPER_MODULES = ("inputs", "runner")
 
 
-def find_jobs() -> dict[str, Job]:
-    """The public functions of a session and a data folder that return a DataFrame, by name."""
-    modules = [
+def find_jobs(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of a session and a data folder that return a DataFrame, by name.
+
+    Without modules to look in, these are the jobs on the ledger.
+    """
+    modules = modules or [
         import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
@@ -37,8 +41,8 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    jobs = jobs or find_jobs()
     parser = _parser()
     args = parser.parse_args(argv)
     if args.job is None:
@@ -72,7 +76,7 @@ def _is_job(function: Callable) -> bool:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="outyears", description="Run a job on the ledger.")
+    parser = argparse.ArgumentParser(prog="outyears", description="Run one job.")
     parser.add_argument("job", nargs="?", help="the job's name; leave out to list them")
     parser.add_argument(
         "--set",
