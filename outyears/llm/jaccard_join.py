@@ -144,18 +144,24 @@ def _routes_to_centres(members: DataFrame, cell_size: int) -> DataFrame:
 def _routes_by_prefix(postings: DataFrame, members: DataFrame) -> DataFrame:
     """For each set, the cells with a set that shares a prefix token and is within mutual reach."""
     located = postings.drop("typicality").join(members.select("node", "cohort", "cell"), "node")
-    others = located.groupBy("token", F.col("cohort").alias("other_cohort")).agg(
+    cells = located.groupBy(
+        "token", F.col("cohort").alias("other_cohort"), F.col("cell").alias("other_cell")
+    ).agg(
         F.count("*").alias("sets"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
-        F.collect_set("cell").alias("cells"),
     )
-    in_reach = (F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("most_reach"))
-    open_within = (F.col("cohort") >= 0) & (F.col("sets") > 1)
-    meetings = join_on(located, others, ["token"]).where(
-        in_reach & ((F.col("cohort") != F.col("other_cohort")) | open_within)
+    cells = materialize(cells, "postings")
+
+    # Cohorts are matched before their cells, so that a connected one skips itself in one step.
+    cohorts = cells.groupBy("token", "other_cohort").agg(F.sum("sets").alias("in_cohort"))
+    open_within = (F.col("cohort") >= 0) & (F.col("in_cohort") > 1)
+    meetings = join_on(located, cohorts, ["token"]).where(
+        (F.col("cohort") != F.col("other_cohort")) | open_within
     )
-    routes = meetings.select("node", F.explode("cells").alias("other_cell")).distinct()
+    in_reach = (F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("most_reach"))
+    meetings = meetings.join(cells, ["token", "other_cohort"]).where(in_reach)
+    routes = meetings.select("node", "other_cell").distinct()
     return routes.join(members.select("node", "cell", "centres"), "node")
 
 
