@@ -11,12 +11,14 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from outyears.llm.ragged import Ragged
 
 BLOCK_BYTES = 2**22
+BLOCKS_PER_TASK = 3
+MAX_TASKS = 2**17
 
 Tally = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 Finish = Callable[[pa.Table, np.ndarray], pa.Table]
@@ -36,12 +38,14 @@ def with_corpus_counts(
     """
     total_bytes = docs.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 1
     parts = ceil(total_bytes / BLOCK_BYTES)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(ceil(parts / BLOCKS_PER_TASK), cores), parts, MAX_TASKS)
 
     def send(block: pa.Table) -> pa.Table:
         keys, counts = tally(block)
         shards, sizes = np.unique((keys >> 32) * np.uint64(parts) >> 32, return_counts=True)
         parcels = {
-            "shard": shards.astype(np.int64),
+            "shard": shards.astype(np.int32),
             "block": pa.repeat(block["block"][0], len(shards)),
             "keys": Ragged.of_lengths(keys.astype(key_type), sizes).to_arrow(),
             "counts": Ragged.of_lengths(counts.astype(np.uint32), sizes).to_arrow(),
@@ -58,7 +62,12 @@ def with_corpus_counts(
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
         return finish(block, Ragged.from_arrow(answers.sort_by("shard")["totals"], np.int64).values)
 
-    blocks = docs.withColumn("block", F.pmod(F.xxhash64("*"), F.lit(parts))).groupBy("block")
-    parcels = blocks.applyInArrow(send, "shard long, block long, keys binary, counts binary")
-    answers = parcels.groupBy("shard").applyInArrow(answer, "shard long, block long, totals binary")
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(receive, schema)
+    def dealt(rows: DataFrame, part: str) -> GroupedData:
+        """Hashing would give some tasks several times their share of so few and large groups."""
+        return rows.repartitionById(tasks, part).groupBy(part)
+
+    block = F.pmod(F.xxhash64("*"), F.lit(parts)).cast("int")
+    blocks = dealt(docs.withColumn("block", block), "block")
+    parcels = blocks.applyInArrow(send, "shard int, block int, keys binary, counts binary")
+    answers = dealt(parcels, "shard").applyInArrow(answer, "shard int, block int, totals binary")
+    return blocks.cogroup(dealt(answers, "block")).applyInArrow(receive, schema)
