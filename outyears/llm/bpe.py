@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from outyears.llm.pair_index import PairIndex
 from outyears.llm.ragged import Ragged
-from outyears.llm.tasks import broadcast, doc_id, slices, whole_text
+from outyears.llm.tasks import broadcast, doc_id, release_memory, slices, whole_text
 from outyears.llm.vocabulary import Vocabulary
 
 ID_TYPE = np.dtype("<u4")
@@ -73,15 +73,23 @@ def _decode_batches(batches: Batches, vocabulary: Vocabulary) -> Batches:
 
 def _encode_together(batch: pa.RecordBatch, vocabulary: Vocabulary) -> Batches:
     parts = [batch[rows] for rows in slices(batch["text"])]
-    chunks, text_bounds = zip(*(_cut_before_spaces(part["text"]) for part in parts))
-    coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
-    chunk_ids = _encode_distinct(coded.dictionary.cast(pa.string()), vocabulary)
-    codes = Ragged.of_lengths(coded.indices.to_numpy(), list(map(len, chunks)))
+    distinct, codes, text_bounds = _distinct_chunks([part["text"] for part in parts])
+    release_memory()
+    chunk_ids = _encode_distinct(distinct, vocabulary)
+    release_memory()
     for place, part in enumerate(parts):
         ids = chunk_ids.take(codes[place]).joined(text_bounds[place])
         yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids.to_arrow()})
 
 
+def _distinct_chunks(parts: list[pa.Array]) -> tuple[pa.Array, Ragged, tuple[np.ndarray, ...]]:
+    """The distinct chunks and, per part, which of them it consists of and where texts begin."""
+    chunks, text_bounds = zip(*map(_cut_before_spaces, parts))
+    coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+    codes = Ragged.of_lengths(coded.indices.to_numpy(), list(map(len, chunks)))
+    return coded.dictionary.cast(pa.string()), codes, text_bounds
+
+
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into *chunks* where a run of white space begins; no token reaches across there.
 
@@ -111,6 +119,8 @@ def _encode_distinct(chunks: pa.Array, vocabulary: Vocabulary) -> Ragged:
     coded = pa.concat_arrays(words).dictionary_encode()
 
     symbols = vocabulary.symbols(Ragged.from_arrow(coded.dictionary[len(added) :]))
+    del words
+    release_memory()
     merged = PairIndex(symbols, vocabulary.merges).merge_all()
     word_ids = Ragged.of_lengths(
         np.insert(merged.values, 0, list(added.values())).astype(ID_TYPE),

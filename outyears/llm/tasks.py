@@ -15,6 +15,8 @@ T = TypeVar("T")
 
 SLICE_BYTES = 2**21
 SLICE_ROWS = 1024
+# Beyond this many, a task takes several groups of rows in turn.
+MAX_TASKS = 2**17
 
 
 def whole_text() -> Column:
@@ -50,9 +52,15 @@ def per_text(load: Callable[[], Callable[[pa.Array], pa.Array]], data_type: str)
         function = load()
         for texts in batches:
             yield pa.concat_arrays([function(texts[part]) for part in slices(texts)])
+        release_memory()
 
     return F.arrow_udf(compute, data_type)(whole_text())
 
 
+def release_memory() -> None:
+    """Hand freed buffers back to the system. Arrow keeps them, and workers live long."""
+    pa.default_memory_pool().release_unused()
+
+
 def struct_array(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays([*map(pa.array, fields.values())], list(fields))
