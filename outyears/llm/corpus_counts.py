@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from outyears.llm.ragged import Ragged
+from outyears.llm.tasks import MAX_TASKS
 
 BLOCK_BYTES = 2**22
 BLOCKS_PER_TASK = 3
-MAX_TASKS = 2**17
 
 Tally = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 Finish = Callable[[pa.Table, np.ndarray], pa.Table]

@@ -14,13 +14,14 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from outyears.llm.bpe import ID_TYPE, encode_batches
 from outyears.llm.ragged import Ragged
-from outyears.llm.tasks import broadcast, doc_id, whole_text
+from outyears.llm.tasks import MAX_TASKS, broadcast, doc_id, whole_text
 from outyears.llm.vocabulary import Vocabulary
 from outyears.sources.scratch import materialize
 
@@ -69,18 +70,20 @@ def pack_pieces(
     along, except older ones of those two names.
     """
     placed = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
-    pieces = materialize(pieces.drop(*(field.name for field in placed)), "pieces")
+    pieces = materialize(pieces.drop("sequence_id", "offset", "_shard"), "pieces")
     shards = max(ceil(pieces.count() / pieces_per_shard), 1)
 
-    def pack(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        shard = shard.sort_by(order)
-        sequences, offsets = sum_of_squares(shard["length"].to_pylist(), capacity)
-        sequence_ids = pa.array(sequences * shards + key[0].as_py())
-        return shard.append_column("sequence_id", sequence_ids).append_column("offset", [offsets])
-
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards))
-    return pieces.groupBy(shard).applyInArrow(pack, StructType([*pieces.schema, *placed]))
+    def pack(shard: pa.Table) -> pa.Table:
+        longest_first = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
+        order = pc.sort_indices(shard, longest_first).to_numpy()
+        sequences, offsets = sum_of_squares(shard["length"].take(order).to_pylist(), capacity)
+        sequence_ids, back = sequences * shards + shard["_shard"][0].as_py(), order.argsort()
+        numbered = shard.drop_columns("_shard").append_column("sequence_id", [sequence_ids[back]])
+        return numbered.append_column("offset", [offsets[back]])
+
+    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)).cast("int")
+    dealt = pieces.withColumn("_shard", shard).repartitionById(min(shards, MAX_TASKS), "_shard")
+    return dealt.groupBy("_shard").applyInArrow(pack, StructType([*pieces.schema, *placed]))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
