@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from outyears.plans.compilation import ledger_all_vintages
 from outyears.schema import AUTHORITY
+from outyears.sources import versions
 from outyears.sources.versions import VersionedTable
 from outyears.streaming import lines as line_streams
 from outyears.streaming.lines import (
@@ -29,6 +30,12 @@ APPENDING = [stream_facts_to_table, stream_drop_repeats, stream_authority_outlay
 UPDATING = [stream_release_totals, stream_revision_tracker, stream_delivery_sessions]
 
 
+@pytest.fixture(autouse=True)
+def early_merges(monkeypatch):
+    """Have stored tables merge their loads from the third batch on."""
+    monkeypatch.setattr(versions, "MAX_LOADS", 2)
+
+
 def thirds(data_dir: str, name: str = "ledger_lines") -> list[pa.Table]:
     rows = pq.read_table(f"{data_dir}/{name}.parquet")
     return [rows.take(list(range(start, len(rows), 3))) for start in (2, 0, 1)]
