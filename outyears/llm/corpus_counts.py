@@ -2,12 +2,18 @@
 
 As a plain aggregate and join, this would shuffle a row per n-gram three times. Here documents are
 dealt into *blocks* of equal size, and the range of keys is cut into as many *shards*. A block sends
-each shard one packed parcel of its distinct keys and gets their totals back in the same order. A
-key travels once per block, however often it occurs, so no key is hot.
+each shard one packed parcel of its distinct keys and gets their totals back in the same order.
+
+With very many blocks, parcels would shrink to single keys, and a key that all blocks hold would
+bring its shard a parcel from each. So beyond ``MAX_DIRECT_BLOCKS`` they form *teams*, each with one
+*relay* per run of shards. A relay adds up what its team sends, and asks the shards as a block
+would. Of n blocks, nobody then hears from more than about the square root of n: at 100 TB that is
+5,000 parcels of some hundred keys. The totals are the same either way.
 """
 
 from collections.abc import Callable
-from math import ceil
+from dataclasses import dataclass
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +25,15 @@ from outyears.llm.tasks import MAX_TASKS
 
 BLOCK_BYTES = 2**22
 BLOCKS_PER_TASK = 3
+# Up to here a parcel holds about twenty keys, so its row costs less than a second hop would.
+MAX_DIRECT_BLOCKS = 2**15
 
 Tally = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 Finish = Callable[[pa.Table, np.ndarray], pa.Table]
 
+_PARCELS = "asker int, asked int, keys binary, counts binary"
+_ANSWERS = "asker int, asked int, totals binary"
+
 
 def with_corpus_counts(
     docs: DataFrame, tally: Tally, finish: Finish, schema: str, key_type=np.uint64
@@ -33,41 +44,121 @@ def with_corpus_counts(
         docs: ``text`` and whatever else the two functions need. They also see ``block``.
         tally: A block's distinct keys, as ascending 64-bit hashes, and their counts in it.
         finish: The result for a block, given the total of each key that ``tally`` returns for it.
-        key_type: How much of a key travels. With ``np.uint32``, about one key in ten thousand is
-            added up with another. It still has one and the same total everywhere.
+        key_type: How much of a key reaches its shard. With ``np.uint32``, about one key in ten
+            thousand is added up with another. It still has one and the same total everywhere.
     """
     total_bytes = docs.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 1
-    parts = ceil(total_bytes / BLOCK_BYTES)
+    n_blocks = ceil(total_bytes / BLOCK_BYTES)
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(ceil(parts / BLOCKS_PER_TASK), cores), parts, MAX_TASKS)
+    tasks = min(max(ceil(n_blocks / BLOCKS_PER_TASK), cores), n_blocks, MAX_TASKS)
+    exchange = Exchange.among(n_blocks, key_type)
 
     def send(block: pa.Table) -> pa.Table:
-        keys, counts = tally(block)
-        shards, sizes = np.unique((keys >> 32) * np.uint64(parts) >> 32, return_counts=True)
-        parcels = {
-            "shard": shards.astype(np.int32),
-            "block": pa.repeat(block["block"][0], len(shards)),
-            "keys": Ragged.of_lengths(keys.astype(key_type), sizes).to_arrow(),
-            "counts": Ragged.of_lengths(counts.astype(np.uint32), sizes).to_arrow(),
-        }
-        return pa.table(parcels)
-
-    def answer(parcels: pa.Table) -> pa.Table:
-        keys = Ragged.from_arrow(parcels["keys"], key_type)
-        _, slots = np.unique(keys.values, return_inverse=True)
-        sums = np.bincount(slots, Ragged.from_arrow(parcels["counts"], np.uint32).values)
-        totals = Ragged(sums.astype(np.int64)[slots], keys.offsets)
-        return parcels.select(["shard", "block"]).append_column("totals", totals.to_arrow())
+        return exchange.ask(block["block"][0].as_py(), *tally(block))
 
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return finish(block, Ragged.from_arrow(answers.sort_by("shard")["totals"], np.int64).values)
+        return finish(block, totals_in(answers))
 
     def dealt(rows: DataFrame, part: str) -> GroupedData:
         """Hashing would give some tasks several times their share of so few and large groups."""
         return rows.repartitionById(tasks, part).groupBy(part)
 
-    block = F.pmod(F.xxhash64("*"), F.lit(parts)).cast("int")
+    def answers_of_shards(parcels: DataFrame) -> GroupedData:
+        shards = dealt(parcels, "asked")
+        return dealt(shards.applyInArrow(lambda held: exchange.add_up(held), _ANSWERS), "asker")
+
+    block = F.pmod(F.xxhash64("*"), F.lit(n_blocks)).cast("int")
     blocks = dealt(docs.withColumn("block", block), "block")
-    parcels = blocks.applyInArrow(send, "shard int, block int, keys binary, counts binary")
-    answers = dealt(parcels, "shard").applyInArrow(answer, "shard int, block int, totals binary")
-    return blocks.cogroup(dealt(answers, "block")).applyInArrow(receive, schema)
+    parcels = blocks.applyInArrow(send, _PARCELS)
+    if exchange.has_relays:
+        relays = dealt(parcels, "asked")
+        merged = relays.applyInArrow(lambda held: exchange.pass_on(held), _PARCELS)
+        answered = relays.cogroup(answers_of_shards(merged))
+        answers = dealt(answered.applyInArrow(pass_back, _ANSWERS), "asker")
+    else:
+        answers = answers_of_shards(parcels)
+    return blocks.cogroup(answers).applyInArrow(receive, schema)
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """Where parcels go, and what is done with them. A single team needs no relays."""
+
+    teams: int
+    team_size: int
+    key_type: type
+
+    @classmethod
+    def among(cls, n_blocks: int, key_type: type) -> "Exchange":
+        team_size = n_blocks if n_blocks <= MAX_DIRECT_BLOCKS else ceil(sqrt(n_blocks))
+        return cls(ceil(n_blocks / team_size), team_size, key_type)
+
+    @property
+    def has_relays(self) -> bool:
+        return self.teams > 1
+
+    def ask(self, block: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """A block's parcels, for the relays of its team or else for the shards."""
+        if not self.has_relays:
+            return self._to_shards(block, keys, counts)
+        first_relay = block - block % self.team_size
+        return self._parcels(block, first_relay + self._shard_of(keys) // self.teams, keys, counts)
+
+    def pass_on(self, parcels: pa.Table) -> pa.Table:
+        """A relay's parcels for the shards, with each key once."""
+        keys, slots = _distinct_keys(parcels, np.uint64)
+        return self._to_shards(parcels["asked"][0].as_py(), keys, self._sums(parcels, slots))
+
+    def add_up(self, parcels: pa.Table) -> pa.Table:
+        """A shard's answer to each parcel."""
+        _, slots = _distinct_keys(parcels, self.key_type)
+        return _answers(parcels, slots, self._sums(parcels, slots))
+
+    @property
+    def _count_type(self) -> type:
+        return np.int64 if self.has_relays else np.uint32
+
+    def _shard_of(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys >> 32) * np.uint64(self.teams * self.team_size) >> 32).astype(np.int32)
+
+    def _to_shards(self, asker: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        return self._parcels(asker, self._shard_of(keys), keys.astype(self.key_type), counts)
+
+    def _parcels(
+        self, asker: int, addresses: np.ndarray, keys: np.ndarray, counts: np.ndarray
+    ) -> pa.Table:
+        asked, sizes = np.unique(addresses, return_counts=True)
+        parcels = {
+            "asker": np.full(len(asked), asker, np.int32),
+            "asked": asked.astype(np.int32),
+            "keys": Ragged.of_lengths(keys, sizes).to_arrow(),
+            "counts": Ragged.of_lengths(counts.astype(self._count_type), sizes).to_arrow(),
+        }
+        return pa.table(parcels)
+
+    def _sums(self, parcels: pa.Table, slots: Ragged) -> np.ndarray:
+        counts = Ragged.from_arrow(parcels["counts"], self._count_type)
+        return np.bincount(slots.values, counts.values).astype(np.int64)
+
+
+def pass_back(parcels: pa.Table, answers: pa.Table) -> pa.Table:
+    """A relay's answer to each parcel, from the answers that it got itself."""
+    _, slots = _distinct_keys(parcels, np.uint64)
+    return _answers(parcels, slots, totals_in(answers))
+
+
+def totals_in(answers: pa.Table) -> np.ndarray:
+    """The totals of an asker's keys, in the order of those keys."""
+    return Ragged.from_arrow(answers.sort_by("asked")["totals"], np.int64).values
+
+
+def _distinct_keys(parcels: pa.Table, key_type: type) -> tuple[np.ndarray, Ragged]:
+    """The keys in ascending order, and for each parcel the places of its own among them."""
+    keys = Ragged.from_arrow(parcels["keys"], key_type)
+    distinct, slots = np.unique(keys.values, return_inverse=True)
+    return distinct, Ragged(slots, keys.offsets)
+
+
+def _answers(parcels: pa.Table, slots: Ragged, totals: np.ndarray) -> pa.Table:
+    per_parcel = Ragged(totals[slots.values], slots.offsets)
+    return parcels.select(["asker", "asked"]).append_column("totals", per_parcel.to_arrow())
