@@ -64,14 +64,33 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep the document with the least id of each group, with all its columns.
+    """Keep exactly one row of each group, that with the least id, with all its columns.
 
-    Rows are dropped by their id, so rows that share one, or have none, stay or go together.
+    A null id comes last, and of rows with the same id a hash of the text decides. Rows that share
+    an id, or have none, are each judged by their own text.
     """
+    if not _ids_are_unique(docs):
+        return _drop_by_row_number(docs, width, threshold)
     groups = near_duplicates(docs, width, threshold)
-    beaten = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
+    beaten = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     beaten = broadcast_if_few(materialize(beaten, "beaten"))
-    return docs.join(beaten, docs["doc_id"].eqNullSafe(beaten["doc_id"]), "left_anti")
+    return docs.join(beaten, docs["doc_id"] == beaten["doc_id"], "left_anti")
+
+
+def _ids_are_unique(docs: DataFrame) -> bool:
+    return docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty()
+
+
+def _drop_by_row_number(docs: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Store the rows under numbers of their own, which then stand in for their ids."""
+    number = F.monotonically_increasing_id().alias("doc_id")
+    numbered = materialize(docs.select(number, F.struct("*").alias("row")), "numbered")
+    groups = near_duplicates(numbered.select("doc_id", "row.text"), width, threshold)
+    rank = F.struct(F.isnull("row.doc_id"), "row.doc_id", F.xxhash64("row.text")).alias("rank")
+    ranked = groups.join(numbered.select("doc_id", rank), "doc_id")
+    winners = ranked.groupBy("component_id").agg(F.min_by("doc_id", "rank").alias("doc_id"))
+    winners = broadcast_if_few(materialize(winners.select("doc_id"), "winners"))
+    return numbered.join(winners, "doc_id", "left_semi").select("row.*")
 
 
 def _distinct_sets(sets: DataFrame, similarity: Fraction) -> DataFrame:

@@ -89,6 +89,16 @@ def test_one_document_of_each_group_stays(spark):
     assert_same_rows(rows_of(kept, "doc_id"), names)
 
 
+def test_rows_that_share_an_id_or_have_none_are_judged_by_their_own_text(spark):
+    first, second, third, fourth, fifth = (" ".join(prose(seed, 100)) for seed in range(5))
+    staying = [(1, first), (2, second), (None, third), (3, fourth), (None, fifth), (4, None)]
+    going = [(1, first), (2, f"{first} more"), (None, f"{fourth} more"), (None, fifth)]
+    docs = documents(spark, going + staying)
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(rows_of(kept, "doc_id", "text"), staying)
+
+
 def test_a_large_group_of_near_copies_is_linked_with_linear_work(spark, monkeypatch):
     base, sent, link_tiles = prose(1, 300), [], jaccard_join._link_tiles
     rows = [(n, " ".join([*base[: n % 300], f"own{n}", *base[n % 300 + 1 :]])) for n in range(1500)]
