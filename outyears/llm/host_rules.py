@@ -1,7 +1,8 @@
 """Quality rules for documents, and verdicts on the hosts that they come from.
 
 A host whose documents mostly break the rules is dropped whole. Its failure rate is first shrunk
-towards a beta prior fitted to all hosts, so that a few bad pages do not condemn a small one.
+towards a beta prior fitted to all hosts, so that a few bad pages do not condemn a small one. The
+verdicts on the few *large* hosts are broadcast, so no shuffle has such a host as its key.
 
 A null text is empty and fails as too short. A document without a host gets no host verdict. Every
 row counts, repeats and null ids included. A rate exactly at a limit passes. Other columns are
@@ -27,6 +28,10 @@ REPEAT_WINDOW = 5
 # The prior weighs as much as this many documents, at least and at most.
 PRIOR_STRENGTH = (2.0, 1000.0)
 
+# A host is large if it has more than one in so many documents, so there are fewer than this.
+MAX_LARGE_HOSTS = 4096
+MAX_BROADCAST_BYTES = 2**23
+
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
 
 
@@ -64,27 +69,35 @@ def apply_host_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         ``host_rate``.
     """
     measured = materialize(_measured(docs), "measures")
-    verdicts = _verdicts(measured, rules).select("host", "host_rate", "rejected")
     failed = rules.base_failed(F.col("measures"))
-    return measured.join(verdicts, "host", "left").select(
+    return _with_verdicts(measured, _verdicts(measured, rules)).select(
         "doc_id",
         "measures.*",
         failed.alias("base_failed"),
-        (~failed & ~F.coalesce("rejected", F.lit(False))).alias("kept"),
+        (~failed & ~F.col("rejected")).alias("kept"),
         "host",
         "host_rate",
     )
 
 
 def keep_by_host_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows that ``apply_host_rules`` keeps, with all their columns."""
-    rejected = materialize(host_verdicts(docs, rules).where("rejected").select("host"), "hosts")
-    passing = docs.where(~rules.base_failed(text_measures()))
-    return passing.join(rejected, host_of(F.col("source")) == rejected["host"], "left_anti")
+    """The rows that ``apply_host_rules`` keeps, with all their columns.
+
+    No text is shuffled unless the names of the rejected hosts exceed ``MAX_BROADCAST_BYTES``.
+    """
+    verdicts, host = host_verdicts(docs, rules), host_of(F.col("source"))
+    rejected = verdicts.where("rejected").select("host")
+    name_bytes = rejected.agg(F.sum(F.octet_length("host"))).first()[0] or 0
+    if name_bytes <= MAX_BROADCAST_BYTES:
+        accepted = docs.join(F.broadcast(rejected), host == rejected["host"], "left_anti")
+    else:
+        rows = docs.select(host.alias("host"), F.struct("*").alias("row"))
+        accepted = _with_verdicts(rows, verdicts).where(~F.col("rejected")).select("row.*")
+    return accepted.where(~rules.base_failed(text_measures()))
 
 
 def host_verdicts(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per ``host``: its ``documents``, ``failures``, shrunk ``host_rate`` and ``rejected``."""
+    """Per ``host``: ``documents``, ``failures``, shrunk ``host_rate``, ``rejected``, ``large``."""
     return _verdicts(_measured(docs), rules)
 
 
@@ -136,7 +149,17 @@ def _verdicts(measured: DataFrame, rules: Rules) -> DataFrame:
     shrunk = (F.col("failures") + mean * strength) / (F.col("documents") + strength)
     # Where most of a corpus is junk, the prior alone must not condemn a host with a good record.
     rejected = F.least(shrunk, F.col("failures") / F.col("documents")) > rules.max_host_rate
-    return hosts.withColumns({"host_rate": shrunk, "rejected": rejected})
+    total = hosts.agg(F.sum("documents")).first()[0] or 0
+    large = F.col("documents") > total // MAX_LARGE_HOSTS
+    return hosts.withColumns({"host_rate": shrunk, "rejected": rejected, "large": large})
+
+
+def _with_verdicts(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Add the verdict on each row's ``host``. Only the rows of small hosts are shuffled."""
+    marked = rows.join(F.broadcast(verdicts.where("large")), "host", "left")
+    settled = F.col("large").isNotNull() | F.col("host").isNull()
+    of_small_hosts = marked.where(~settled).select(rows.columns).join(verdicts, "host")
+    return marked.where(settled).unionByName(of_small_hosts).fillna({"rejected": False})
 
 
 def _exceeds(measures: Column, name: str, percent: int) -> Column:

@@ -2,7 +2,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from outyears.llm import host_rules
 from outyears.llm.host_rules import (
     MEASURES,
     apply_host_rules,
@@ -75,6 +77,22 @@ def test_a_junk_host_goes_but_a_small_unlucky_one_stays(spark):
     assert apply_host_rules(docs).where("kept").count() == kept.total()
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_no_task_gets_a_whole_large_host_even_without_broadcast_lists(spark, monkeypatch):
+    monkeypatch.setattr(host_rules, "MAX_LARGE_HOSTS", 10)
+    monkeypatch.setattr(host_rules, "MAX_BROADCAST_BYTES", 0)
+    hosts = {f"site{number}.example": (9, 1) for number in range(20)}
+    hosts |= {"hot.example": (300, 30), None: (200, 10)}
+    docs = documents(spark, crawl(hosts | {"farm.example": (20, 200), "spam.example": (2, 40)}))
+
+    kept, report = keep_by_host_rules(docs), apply_host_rules(docs)
+    assert kept.dtypes == docs.dtypes and report.count() == docs.count()
+    for rows in (kept.select("source"), report.where("kept").select("host")):
+        placed = rows_of(rows.withColumn("task", F.spark_partition_id()))
+        assert Counter(host for host, _ in placed) == {h: good for h, (good, _) in hosts.items()}
+        assert max(Counter(placed).values()) < 200
+
+
 def test_the_prior_alone_condemns_no_host(spark):
     hosts = {f"junk{number}.example": (1, 9) for number in range(20)} | {"good.example": (1, 0)}
     kept = keep_by_host_rules(documents(spark, crawl(hosts)))
