@@ -23,24 +23,29 @@ def exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     Args:
         counters: The size of the summary, 10,000 at most. It bounds the rows that are broadcast.
     """
-    digests = materialize(docs.select("doc_id", _digest()), "digests")
-    beaten, contenders = _split(digests, frequent_winners(digests, counters))
+    digests = _stored_digests(docs)
+    marked = _with_winners(digests, frequent_winners(digests, counters))
+    frequent = marked.where(F.col("group_size").isNotNull())
     copies = Window.partitionBy("text_sha256")
-    decided = contenders.withColumns(
+    rare = marked.where(F.col("group_size").isNull()).withColumns(
         {
             "keep_id": F.max("doc_id").over(copies),
-            "group_size": F.coalesce("group_size", F.count("*").over(copies)),
+            "group_size": F.count("*").over(copies),
             "kept": _wins(),
         }
     )
-    everyone = decided.unionByName(beaten.withColumn("kept", F.lit(False)))
+    everyone = rare.unionByName(frequent.withColumn("kept", F.col("number") == F.col("winner")))
     return everyone.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """The rows that stay, with all their columns. Copies of frequent texts are never shuffled."""
-    winners = frequent_winners(materialize(docs.select("doc_id", _digest()), "digests"), counters)
-    _, contenders = _split(docs.select("doc_id", _digest(), F.struct("*").alias("row")), winners)
+    """The rows that stay, with all their columns.
+
+    Of a frequent text only the winner is shuffled, and once per task at most if its row repeats.
+    """
+    rows = docs.select("doc_id", _digest(), F.struct("*").alias("row"))
+    marked = _with_winners(rows, frequent_winners(_stored_digests(docs), counters))
+    contenders = marked.where("group_size IS NULL OR doc_id <=> keep_id")
     return contenders.withColumn("kept", _wins()).where("kept").select("row.*")
 
 
@@ -50,13 +55,19 @@ def frequent_winners(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     ``freqItems`` is the Misra-Gries summary: every task keeps that many counters, lowers them all
     when a new digest finds none free, and the tasks' counters are merged in the same way. It misses
     no frequent digest but may name rare ones, which the exact count then removes.
+
+    Rows of ``digests`` have a unique ``number``, and ``winner`` is that of the row that stays.
     """
     summary = digests.freqItems(["text_sha256"], support=1 / counters)
     candidates = summary.select(F.explode(summary.columns[0]).alias("text_sha256"))
     counted = (
         digests.join(F.broadcast(candidates), "text_sha256", "left_semi")
         .groupBy("text_sha256")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(
+            F.max("doc_id").alias("keep_id"),
+            F.count("*").alias("group_size"),
+            F.max_by("number", F.struct("doc_id", "number")).alias("winner"),
+        )
     )
     frequent = F.col("group_size") > max(digests.count() // counters, 1)
     return materialize(counted.where(frequent), "winners")
@@ -66,11 +77,13 @@ def _digest() -> Column:
     return F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256).alias("text_sha256")
 
 
-def _split(rows: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that lose to a frequent text's winner, and all others."""
-    marked = rows.join(F.broadcast(winners), "text_sha256", "left")
-    beaten = F.col("group_size").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return marked.where(beaten), marked.where(~beaten)
+def _stored_digests(docs: DataFrame) -> DataFrame:
+    number = F.monotonically_increasing_id().alias("number")
+    return materialize(docs.select("doc_id", _digest(), number), "digests")
+
+
+def _with_winners(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(winners), "text_sha256", "left")
 
 
 def _wins() -> Column:

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -30,8 +31,21 @@ def test_odd_rows_whichever_texts_count_as_frequent(spark, counters):
 def test_the_summary_finds_every_frequent_digest_and_no_other(spark):
     digest = F.expr("CASE WHEN id % 3 = 0 THEN 'third' WHEN id > 4900 THEN 'late' ELSE hex(id) END")
     digests = spark.range(6000, numPartitions=7).select("id", digest).toDF("doc_id", "text_sha256")
-    winners = rows_of(frequent_winners(digests, counters=10))
-    assert sorted(winners) == [("late", 5999, 733), ("third", 5997, 2000)]
+    winners = rows_of(frequent_winners(digests.withColumn("number", -F.col("doc_id")), counters=10))
+    assert sorted(winners) == [("late", 5999, 733, -5999), ("third", 5997, 2000, -5997)]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_repeats_of_a_winning_row_do_not_meet_in_one_task(spark):
+    docs = documents(spark, [(7, "again"), (None, "no id")] * 600 + [(3, "again"), (4, "once")])
+    report = exact_copies(docs)
+    assert_matches_sql(report, "exact_duplicate_groups", documents=docs.toArrow())
+    placed = rows_of(report.select("text_sha256", F.spark_partition_id()))
+    assert max(Counter(placed).values()) < 300
+
+    kept = drop_exact_copies(docs)
+    assert_same_rows(rows_of(kept, "doc_id", "text"), [(7, "again"), (None, "no id"), (4, "once")])
+    assert re.search("WindowGroupLimit.*Partial", plan_of(kept))
 
 
 def test_an_empty_table(spark):
