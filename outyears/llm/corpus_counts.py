@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from outyears.llm.ragged import Ragged
-from outyears.llm.tasks import MAX_TASKS
+from outyears.llm.tasks import MAX_TASKS, into_parts
 
 BLOCK_BYTES = 2**22
 BLOCKS_PER_TASK = 3
@@ -47,8 +47,8 @@ def with_corpus_counts(
         key_type: How much of a key reaches its shard. With ``np.uint32``, about one key in ten
             thousand is added up with another. It still has one and the same total everywhere.
     """
-    total_bytes = docs.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 1
-    n_blocks = ceil(total_bytes / BLOCK_BYTES)
+    row_hash, row_bytes = F.xxhash64(*docs.columns), F.octet_length("text") + 32
+    docs, n_blocks = into_parts(docs, "block", row_hash, row_bytes, BLOCK_BYTES)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = min(max(ceil(n_blocks / BLOCKS_PER_TASK), cores), n_blocks, MAX_TASKS)
     exchange = Exchange.among(n_blocks, key_type)
@@ -67,8 +67,7 @@ def with_corpus_counts(
         shards = dealt(parcels, "asked")
         return dealt(shards.applyInArrow(lambda held: exchange.add_up(held), _ANSWERS), "asker")
 
-    block = F.pmod(F.xxhash64("*"), F.lit(n_blocks)).cast("int")
-    blocks = dealt(docs.withColumn("block", block), "block")
+    blocks = dealt(docs, "block")
     parcels = blocks.applyInArrow(send, _PARCELS)
     if exchange.has_relays:
         relays = dealt(parcels, "asked")

@@ -10,7 +10,6 @@ of the documents are ignored, and an empty table gives an empty result.
 """
 
 from collections.abc import Iterator
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from outyears.llm.bpe import ID_TYPE, encode_batches
 from outyears.llm.ragged import Ragged
-from outyears.llm.tasks import MAX_TASKS, broadcast, doc_id, whole_text
+from outyears.llm.tasks import MAX_TASKS, broadcast, doc_id, into_parts, whole_text
 from outyears.llm.vocabulary import Vocabulary
 from outyears.sources.scratch import materialize
 
@@ -66,12 +65,13 @@ def pack_pieces(
     """Give rows of ``doc_id``, ``piece`` and ``length`` a ``sequence_id`` and an ``offset`` in it.
 
     Pieces are dealt into shards by a hash, and each shard is packed on its own, longest piece
-    first. So the result does not depend on how the input is partitioned. Other columns are carried
-    along, except older ones of those two names.
+    first. So the result does not depend on how the input is partitioned, unless one piece has more
+    repeats than a shard holds. Other columns are carried along, except older ones of those names.
     """
     placed = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
     pieces = materialize(pieces.drop("sequence_id", "offset", "_shard"), "pieces")
-    shards = max(ceil(pieces.count() / pieces_per_shard), 1)
+    piece_hash = F.xxhash64("doc_id", "piece", "length")
+    sharded, shards = into_parts(pieces, "_shard", piece_hash, F.lit(1), pieces_per_shard)
 
     def pack(shard: pa.Table) -> pa.Table:
         longest_first = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
@@ -81,8 +81,7 @@ def pack_pieces(
         numbered = shard.drop_columns("_shard").append_column("sequence_id", [sequence_ids[back]])
         return numbered.append_column("offset", [offsets[back]])
 
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)).cast("int")
-    dealt = pieces.withColumn("_shard", shard).repartitionById(min(shards, MAX_TASKS), "_shard")
+    dealt = sharded.repartitionById(min(shards, MAX_TASKS), "_shard")
     return dealt.groupBy("_shard").applyInArrow(pack, StructType([*pieces.schema, *placed]))
 
 

@@ -2,15 +2,18 @@
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from math import ceil
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outyears.sources.scratch import materialize
+
 T = TypeVar("T")
 
 SLICE_BYTES = 2**21
@@ -28,6 +31,31 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 
 
+def into_parts(
+    rows: DataFrame, name: str, key: Column, weight: Column, part_weight: int
+) -> tuple[DataFrame, int]:
+    """Deal rows into parts of about ``part_weight``, whose numbers go in the column ``name``.
+
+    Rows are dealt by ``key``, a hash, so that parts do not depend on how the input is partitioned.
+    If the repeats of one key outweigh a part, rows are dealt by their position instead. They are
+    then stored, so that a task which is run again finds each row in the same part.
+
+    Returns:
+        The rows, and the number of parts.
+    """
+    repeats = F.sum(weight) - F.max(weight)
+    keys = rows.groupBy(key).agg(F.sum(weight).alias("weight"), repeats.alias("repeats"))
+    total, most_repeats = keys.agg(F.sum("weight"), F.max("repeats")).first()
+    parts = ceil((total or 1) / part_weight)
+
+    def dealt_by(hashed: Column) -> DataFrame:
+        return rows.withColumn(name, F.pmod(hashed, F.lit(parts)).cast("int"))
+
+    if (most_repeats or 0) <= part_weight:
+        return dealt_by(key), parts
+    return materialize(dealt_by(F.xxhash64(F.monotonically_increasing_id())), "parts"), parts
+
+
 def slices(
     values: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
 ) -> list[slice]:

@@ -43,6 +43,21 @@ def test_totals_are_the_same_with_and_without_relays(
     assert_same_rows(rows_of(result), expected)
 
 
+def test_repeats_of_one_row_are_spread_over_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(corpus_counts, "BLOCK_BYTES", 20_000)
+
+    def tally(block):
+        return np.array([1], np.uint64), np.array([len(block)])
+
+    def sizes(block, totals):
+        return pa.table({"in_block": [len(block)], "in_corpus": totals})
+
+    docs = documents(spark, [(None, "x" * 68)] * 2000).select(doc_id(), whole_text())
+    result = with_corpus_counts(docs, tally, sizes, "in_block long, in_corpus long")
+    in_block, in_corpus = zip(*rows_of(result))
+    assert set(in_corpus) == {2000} and sum(in_block) == 2000 and max(in_block) < 300
+
+
 def test_relays_bound_the_parcels_for_a_key_that_every_block_holds(monkeypatch):
     monkeypatch.setattr(corpus_counts, "MAX_DIRECT_BLOCKS", 100)
     exchange = Exchange.among(390, np.uint64)

@@ -60,6 +60,15 @@ def test_odd_rows_in_several_shards_come_back_from_their_sequences(spark):
     assert_same_rows(rows_of(again), rows_of(packed))
 
 
+def test_repeats_of_one_piece_are_packed_by_many_tasks(spark):
+    pieces = spark.range(2000).selectExpr("7L AS doc_id", "0 AS piece", "5L AS length")
+    packed = pack_pieces(pieces, 20, pieces_per_shard=200)
+    packed = packed.selectExpr("*", "spark_partition_id() AS task").toArrow()
+    assert max(Counter(rows_of(packed, "task")).values()) < 300
+    fills = gapless_fills(packed)
+    assert fills.total() == 10_000 and max(fills.values()) == 20 and len(fills) < 510
+
+
 def test_each_piece_goes_where_the_sum_of_squares_is_least_and_then_the_fit_tightest():
     chance = random.Random(0)
     lengths = [chance.randint(1, 20) for _ in range(400)]
