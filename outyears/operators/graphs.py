@@ -17,19 +17,21 @@ from outyears.sources.scratch import materialize
 def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFrame:
     """For edges between the bigint ids ``node`` and ``other``: each ``node`` and its ``component``.
 
-    A component is named by its lowest id, which itself has no row. The method alternates the
-    large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). Passes grow with the logarithm of a chain's length, and a node's neighbours are
-    only ever aggregated, never collected.
+    A component is named by its lowest id, which itself has no row. Edges that lie together are
+    first contracted to stars, batch by batch. The method then alternates the small-star and
+    large-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). In
+    this order, stars that share a node become one in a single pass. Passes grow with the logarithm
+    of a chain's length, and a node's neighbours are only ever aggregated, never collected.
 
     Args:
-        near: Columns that tend to be equal along a chain. Edges are sorted by them and contracted
-            batch by batch first, which settles most components before the first pass.
+        near: Columns that tend to be equal along a chain. If given, edges are sorted by them
+            first, so that most components lie in one batch.
     """
-    batches = edges.repartitionByRange(*near, "node").sortWithinPartitions(*near, "node")
-    edges = materialize(_contract_batches(batches.select("node", "other")), "edges")
+    if near:
+        edges = edges.repartitionByRange(*near, "node").sortWithinPartitions(*near, "node")
+    edges = materialize(_contract_batches(edges.select("node", "other")), "edges")
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = materialize(_large_star(_small_star(edges)).distinct(), "edges")
     return edges.withColumnRenamed("other", "component")
 
 
@@ -106,7 +108,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("node").agg(F.min("other").alias("lowest"))
     moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-    return join_on(edges, lowest, ["node"]).select(moved, "lowest").toDF("node", "other").distinct()
+    return join_on(edges, lowest, ["node"]).select(moved, "lowest").toDF("node", "other")
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
