@@ -13,6 +13,7 @@ would. Of n blocks, nobody then hears from more than about the square root of n:
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil, sqrt
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from outyears.llm.ragged import Ragged
+from outyears.llm.ragged import Ragged, find
 from outyears.llm.tasks import MAX_TASKS, into_parts
 
 BLOCK_BYTES = 2**22
@@ -47,36 +48,103 @@ def with_corpus_counts(
         key_type: How much of a key reaches its shard. With ``np.uint32``, about one key in ten
             thousand is added up with another. It still has one and the same total everywhere.
     """
-    row_hash, row_bytes = F.xxhash64(*docs.columns), F.octet_length("text") + 32
-    docs, n_blocks = into_parts(docs, "block", row_hash, row_bytes, BLOCK_BYTES)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(ceil(n_blocks / BLOCKS_PER_TASK), cores), n_blocks, MAX_TASKS)
-    exchange = Exchange.among(n_blocks, key_type)
-
-    def send(block: pa.Table) -> pa.Table:
-        return exchange.ask(block["block"][0].as_py(), *tally(block))
 
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
         return finish(block, totals_in(answers))
 
-    def dealt(rows: DataFrame, part: str) -> GroupedData:
-        """Hashing would give some tasks several times their share of so few and large groups."""
-        return rows.repartitionById(tasks, part).groupBy(part)
+    blocks = Blocks(docs)
+    return blocks.apply(receive, schema, blocks.totals(tally, key_type))
 
-    def answers_of_shards(parcels: DataFrame) -> GroupedData:
-        shards = dealt(parcels, "asked")
-        return dealt(shards.applyInArrow(lambda held: exchange.add_up(held), _ANSWERS), "asker")
 
-    blocks = dealt(docs, "block")
-    parcels = blocks.applyInArrow(send, _PARCELS)
-    if exchange.has_relays:
-        relays = dealt(parcels, "asked")
+class Blocks:
+    """Documents dealt into blocks, which are the same in every pass over them.
+
+    A pass may be given what is ``known`` from earlier ones. Its function then gets, after the
+    block, those of the rows that have the block as their ``asker``.
+    """
+
+    def __init__(self, docs: DataFrame):
+        row_hash, row_bytes = F.xxhash64(*docs.columns), F.octet_length("text") + 32
+        docs, self._count = into_parts(docs, "block", row_hash, row_bytes, BLOCK_BYTES)
+        self.spark = docs.sparkSession
+        cores = self.spark.sparkContext.defaultParallelism
+        self._tasks = min(max(ceil(self._count / BLOCKS_PER_TASK), cores), self._count, MAX_TASKS)
+        self._blocks = self._dealt(docs, "block")
+
+    def apply(self, function: Callable, schema: str, known: DataFrame | None = None) -> DataFrame:
+        """The rows that the function gives for each block."""
+        if known is None:
+            return self._blocks.applyInArrow(lambda block: function(block), schema)
+        both = self._blocks.cogroup(self._dealt(known, "asker"))
+        return both.applyInArrow(lambda block, held: function(block, held), schema)
+
+    def questions(self) -> Callable[[int, np.ndarray], pa.Table]:
+        """A function for tasks that packs a block's ascending keys as ``look_up`` takes them."""
+        n_shards = np.uint64(self._count)
+
+        def pack(block: int, keys: np.ndarray) -> pa.Table:
+            asked, sizes = np.unique((keys >> 32) * n_shards >> 32, return_counts=True)
+            askers, packed = np.full(len(asked), block, np.int32), Ragged.of_lengths(keys, sizes)
+            columns = [askers, asked.astype(np.int32), packed.to_arrow()]
+            return pa.table(columns, ["asker", "asked", "keys"])
+
+        return pack
+
+    def look_up(self, questions: DataFrame, table: DataFrame) -> DataFrame:
+        """Of what each ``asker`` asks for, the packed ``keys`` that are ``key`` of a row in the
+        table, and their ``values``, each a double."""
+        schema = "asker int, keys binary, values binary"
+
+        def answers(askers, keys: Ragged, values: np.ndarray) -> pa.Table:
+            packed = keys.to_arrow(), Ragged(values, keys.offsets).to_arrow()
+            return pa.table([askers, *packed], ["asker", "keys", "values"])
+
+        def in_shard(parcels: pa.Table, rows: pa.Table) -> pa.Table:
+            keys = Ragged.from_arrow(parcels["keys"], np.int64)
+            places = find(keys.values, rows["key"].to_numpy())
+            found = Ragged.of_lengths(keys.values[places >= 0], keys.count(places >= 0))
+            return answers(parcels["asker"], found, rows["value"].to_numpy()[places[places >= 0]])
+
+        def as_rows(parcels: pa.Table) -> pa.Table:
+            keys = Ragged.from_arrow(parcels["keys"], np.int64)
+            askers = keys.per_value(parcels["asker"].to_numpy())
+            return pa.table({"asker": askers, "key": keys.values})
+
+        def as_answer(rows: pa.Table) -> pa.Table:
+            keys = Ragged.of_lengths(rows["key"].to_numpy(), [len(rows)])
+            return answers(rows["asker"][:1], keys, rows["value"].to_numpy())
+
+        if self._count > MAX_DIRECT_BLOCKS:
+            asked = self._dealt(questions, "asker").applyInArrow(as_rows, "asker int, key long")
+            return self._dealt(asked.join(table, "key"), "asker").applyInArrow(as_answer, schema)
+        shard = F.shiftright(F.shiftrightunsigned("key", 32) * self._count, 32).cast("int")
+        shards = self._dealt(table.withColumn("shard", shard), "shard")
+        return self._dealt(questions, "asked").cogroup(shards).applyInArrow(in_shard, schema)
+
+    def totals(
+        self, tally: Callable, key_type=np.uint64, known: DataFrame | None = None
+    ) -> DataFrame:
+        """The answers to each block's tally, for ``totals_in`` or ``read_answers``."""
+        exchange = Exchange.among(self._count, key_type)
+
+        def send(block: pa.Table, *held: pa.Table) -> pa.Table:
+            return exchange.ask(block["block"][0].as_py(), *tally(block, *held))
+
+        def answers_of_shards(parcels: DataFrame) -> DataFrame:
+            shards = self._dealt(parcels, "asked")
+            return shards.applyInArrow(lambda held: exchange.add_up(held), _ANSWERS)
+
+        parcels = self.apply(send, _PARCELS, known)
+        if not exchange.has_relays:
+            return answers_of_shards(parcels)
+        relays = self._dealt(parcels, "asked")
         merged = relays.applyInArrow(lambda held: exchange.pass_on(held), _PARCELS)
-        answered = relays.cogroup(answers_of_shards(merged))
-        answers = dealt(answered.applyInArrow(pass_back, _ANSWERS), "asker")
-    else:
-        answers = answers_of_shards(parcels)
-    return blocks.cogroup(answers).applyInArrow(receive, schema)
+        answered = relays.cogroup(self._dealt(answers_of_shards(merged), "asker"))
+        return answered.applyInArrow(pass_back, _ANSWERS)
+
+    def _dealt(self, rows: DataFrame, part: str) -> GroupedData:
+        """Hashing would give some tasks several times their share of so few and large groups."""
+        return rows.repartitionById(self._tasks, part).groupBy(part)
 
 
 @dataclass(frozen=True)
@@ -131,24 +199,30 @@ class Exchange:
             "asker": np.full(len(asked), asker, np.int32),
             "asked": asked.astype(np.int32),
             "keys": Ragged.of_lengths(keys, sizes).to_arrow(),
-            "counts": Ragged.of_lengths(counts.astype(self._count_type), sizes).to_arrow(),
+            "counts": _packed(Ragged.of_lengths(counts.astype(self._count_type), sizes)),
         }
         return pa.table(parcels)
 
     def _sums(self, parcels: pa.Table, slots: Ragged) -> np.ndarray:
-        counts = Ragged.from_arrow(parcels["counts"], self._count_type)
-        return np.bincount(slots.values, counts.values).astype(np.int64)
+        counts = _unpacked(parcels["counts"], self._count_type)
+        return np.bincount(slots.values, counts).astype(np.int64)
 
 
 def pass_back(parcels: pa.Table, answers: pa.Table) -> pa.Table:
     """A relay's answer to each parcel, from the answers that it got itself."""
     _, slots = _distinct_keys(parcels, np.uint64)
-    return _answers(parcels, slots, totals_in(answers))
+    return _answers(parcels, slots, *read_answers(answers))
 
 
 def totals_in(answers: pa.Table) -> np.ndarray:
     """The totals of an asker's keys, in the order of those keys."""
-    return Ragged.from_arrow(answers.sort_by("asked")["totals"], np.int64).values
+    return read_answers(answers)[0]
+
+
+def read_answers(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Per key of an asker, its total and whether this is the first of all who asked for it."""
+    numbers = _unpacked(answers.sort_by("asked")["totals"], np.int64)
+    return numbers >> 1, (numbers & 1).astype(bool)
 
 
 def _distinct_keys(parcels: pa.Table, key_type: type) -> tuple[np.ndarray, Ragged]:
@@ -158,6 +232,24 @@ def _distinct_keys(parcels: pa.Table, key_type: type) -> tuple[np.ndarray, Ragge
     return distinct, Ragged(slots, keys.offsets)
 
 
-def _answers(parcels: pa.Table, slots: Ragged, totals: np.ndarray) -> pa.Table:
-    per_parcel = Ragged(totals[slots.values], slots.offsets)
-    return parcels.select(["asker", "asked"]).append_column("totals", per_parcel.to_arrow())
+def _answers(parcels: pa.Table, slots: Ragged, totals: np.ndarray, owned=True) -> pa.Table:
+    askers = slots.per_value(parcels["asker"].to_numpy())
+    firsts = np.full(len(totals), askers.max())
+    np.minimum.at(firsts, slots.values, askers)
+    numbers = 2 * totals[slots.values] + (np.where(owned, firsts, -1)[slots.values] == askers)
+    packed = _packed(Ragged(numbers, slots.offsets))
+    return parcels.select(["asker", "asked"]).append_column("totals", packed)
+
+
+def _packed(numbers: Ragged) -> pa.Array:
+    """Per row, the first bytes of all its numbers, then the second ones and so on. Most numbers are
+    small, so this leaves long runs of zeros that compress to nearly nothing."""
+    planes = numbers.values.view(np.uint8).reshape(-1, numbers.values.itemsize).T
+    rows = [planes[:, start:end].tobytes() for start, end in pairwise(numbers.offsets.tolist())]
+    return pa.array(rows, pa.binary())
+
+
+def _unpacked(rows: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    width = np.dtype(dtype).itemsize
+    planes = [np.frombuffer(row, np.uint8).reshape(width, -1) for row in [b"", *rows.to_pylist()]]
+    return np.stack(list(np.hstack(planes)), axis=1).ravel().view(dtype)

@@ -1,13 +1,14 @@
 """Scoring texts with a probabilistic suffix tree that is learned from part of the same corpus.
 
-Each token is scored in the state of the longest suffix of its history that the tree retains. Only
-the tree's shape is broadcast. The next-symbol counts of its states, the root's whole vocabulary
-among them, grow with the corpus and are summed and looked up by ``with_corpus_counts``.
+Each token is scored in the state of the longest suffix of its history that the tree retains. The
+tree and the next-symbol counts of its states, the root's whole vocabulary among them, grow with the
+corpus. They stay on the cluster, and each block of documents looks up its own part.
 
 Tokens are the words of a text, with A-Z lower-cased, and then one end token, which is all that a
 null or empty text has. Each row gives one row, null ids included, and a repeated row is learned
 from again. A row for which ``held_out`` is null is held out. Without training rows every score is
-0. Other columns are ignored, and an empty table gives an empty result.
+0. Other columns are ignored, and an empty table gives an empty result. The rows are read several
+times, so they and ``held_out`` must be the same each time.
 """
 
 import numpy as np
@@ -15,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outyears.llm.corpus_counts import with_corpus_counts
-from outyears.llm.ragged import Ragged
-from outyears.llm.suffix_tree import Growth, descend, grow_tree, tokens_of
-from outyears.llm.tasks import broadcast, doc_id, whole_text
+from outyears.llm.corpus_counts import Blocks
+from outyears.llm.ragged import Ragged, find
+from outyears.llm.suffix_tree import Growth, Ngrams, grow_tree
+from outyears.llm.tasks import doc_id, whole_text
 
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
@@ -35,33 +36,30 @@ def score_texts(docs: DataFrame, held_out: Column, growth: Growth = Growth()) ->
         (``base_score``) and by the whole tree (``score``).
     """
     rows = docs.select(doc_id(), F.coalesce(held_out, F.lit(True)).alias("held_out"), whole_text())
-    shared = broadcast(docs.sparkSession, grow_tree(rows.where(~F.col("held_out")), growth))
+    blocks = Blocks(rows)
+    root, tree = grow_tree(blocks, growth)
 
-    def tally(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        tokens = tokens_of(block["text"])
-        positions, _, ngrams = map(np.concatenate, zip(*descend(tokens, shared().contexts)))
-        keys, slots = np.unique(ngrams, return_inverse=True)
-        return keys, np.bincount(slots, tokens.per_value(~block["held_out"].to_numpy())[positions])
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        ngrams = Ngrams(block, known, growth)
+        retained = Ragged.from_arrow(known["keys"], np.uint64).values
+        backoffs = Ragged.from_arrow(known["values"], np.float64).values
+        tokens, counts = ngrams.tokens, ngrams.counts
 
-    def score(block: pa.Table, totals: np.ndarray) -> pa.Table:
-        tree, tokens = shared(), tokens_of(block["text"])
-        positions, nodes, ngrams = zip(*descend(tokens, tree.contexts))
-        slots = np.unique(np.concatenate(ngrams), return_inverse=True)[1]
-        counts = Ragged.of_lengths(totals[slots], list(map(len, positions)))
-
-        by_root = tree.root_probability(counts[0])
+        by_root = root.probability(counts[0])
         by_state = by_root.copy()
-        for depth, reached in list(enumerate(positions))[1:]:
-            by_state[reached] = tree.probability(nodes[depth], counts[depth], by_state[reached])
+        for depth, level in enumerate(ngrams.levels[1:], 1):
+            nodes = find(level.contexts, retained)
+            reached, weights = level.positions[nodes >= 0], backoffs[nodes[nodes >= 0]]
+            by_state[reached] = ngrams.probability(depth, reached, weights, by_state[reached])
         scores = {
             "doc_id": block["doc_id"],
             "held_out": block["held_out"],
             "n_tokens": tokens.lengths(),
             "n_known": tokens.count(counts[0] > 0),
-            "train_tokens": np.full(len(tokens), tree.n_tokens),
+            "train_tokens": np.full(len(tokens), root.n_tokens),
             "base_score": np.add.reduceat(np.log10(by_root), tokens.offsets[:-1]),
             "score": np.add.reduceat(np.log10(by_state), tokens.offsets[:-1]),
         }
         return pa.table(scores)
 
-    return with_corpus_counts(rows, tally, score, _SCORES)
+    return blocks.apply(score, _SCORES, tree)

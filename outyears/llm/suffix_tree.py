@@ -3,23 +3,28 @@
 A node is a *context*: the last few tokens before a position. Its parent forgets the oldest of them,
 and the root is the empty context. A context is retained if what follows it diverges enough from
 what follows its parent. As in the paper, that test looks at a context's frequent successors and
-lumps the others together, which bounds the tree by its thresholds. The counts of all successors,
-frequent or not, stay on the cluster (see ``lm_scoring``).
+lumps the others together. Being frequent takes a fixed count, so the tree grows with the corpus.
+It is a table on the cluster, of which a block of documents gets the contexts that occur in it.
+
+N-grams are counted in two steps: words and pairs of words, then the longer ones. A context that
+holds a rare pair is rare itself and has no frequent successor, so the second step can skip it.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outyears.llm.ragged import Ragged, find
-from outyears.llm.tasks import broadcast, slices, whole_text
+from outyears.llm.corpus_counts import Blocks, read_answers
+from outyears.llm.ragged import Ragged
 from outyears.llm.words import combine, split_words
-from outyears.sources.scratch import materialize
+from outyears.session import preferring
+from outyears.sources.scratch import materialize, short_lived_folder
+from outyears.sources.tables import write_table
 
 ROOT, END = np.uint64(1), np.uint64(2)
 
@@ -27,10 +32,12 @@ ROOT, END = np.uint64(1), np.uint64(2)
 DISCOUNT = 0.75
 RARE_WEIGHT = 0.2
 
-# A slice of text reports only n-grams that reach this part of ``min_share`` within it.
-_LOCAL_PART = 0.8
-_SLICE_BYTES = 2**22
-_NGRAM = ("context", "parent", "symbol")
+# Every step stores its result, so Spark may free the step's shuffles at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_EVIDENCE = (
+    "asker int, asked int, keys binary, context long, parent long, total long, parent_total long,"
+    " followed long, successors long, in_parent long, log_ratio double"
+)
 
 
 @dataclass(frozen=True)
@@ -39,40 +46,136 @@ class Growth:
 
     Attributes:
         max_depth: The longest context.
-        min_share, min_count: A successor is *frequent* if it follows its context at this share of
-            all positions, and this many times. Each depth has at most 1 / ``min_share`` contexts.
+        min_count: A successor is *frequent* if it follows its context this many times.
         min_divergence: The Kullback-Leibler divergence from its parent, in nats, that a context
             needs. It must also gain more likelihood than its parameters cost under the BIC.
     """
 
     max_depth: int = 4
-    min_share: float = 1e-5
     min_count: int = 8
     min_divergence: float = 0.1
 
 
 @dataclass(frozen=True)
-class SuffixTree:
-    """The retained ``contexts``, their ``totals``, and the weight that each gives its parent."""
+class Root:
+    """The number of training tokens, and of different ones."""
 
-    contexts: np.ndarray
-    totals: np.ndarray
-    backoffs: np.ndarray
-    frequent_from: int
     n_tokens: int
     n_symbols: int
 
-    def root_probability(self, counts: np.ndarray) -> np.ndarray:
+    def probability(self, counts, symbols=1):
         """Add-one smoothing, with one more symbol that stands for all unseen ones."""
-        return (counts + 1) / (self.n_tokens + self.n_symbols + 1)
+        return (counts + symbols) / (self.n_tokens + self.n_symbols + 1)
+
+
+class Level(NamedTuple):
+    """Positions in a block, with their contexts at one depth and the parents of those."""
+
+    positions: np.ndarray
+    contexts: np.ndarray
+    parents: np.ndarray
+
+
+class Ngrams:
+    """The n-grams of a block, as deep as its totals from so many counting ``steps`` lead.
+
+    Attributes:
+        levels: One per depth, from the root on.
+        counts: Per counted depth and position, how often its token follows its context in training.
+    """
+
+    def __init__(self, block: pa.Table, known: pa.Table | None, growth: Growth, steps: int = 2):
+        self.tokens, self._growth = tokens_of(block["text"]), growth
+        self._training = self.tokens.per_value(~block["held_out"].to_numpy())
+        positions = np.arange(len(self._training))
+        roots = np.full(len(positions), ROOT)
+        self.levels, self.counts, self._owned = [Level(positions, roots, roots)], [], []
+        self._deepen(min(1, growth.max_depth), np.ones(len(positions), bool))
+        if steps > 0:
+            self._learn(known.filter(pc.field("step") == 0))
+            # Before its first word a text has just ``END``, so no context reaches back past one.
+            frequent = self.counts[-1] >= growth.min_count
+            self._deepen(growth.max_depth, frequent & (self.tokens.values != END))
+        if steps > 1:
+            self._learn(known.filter(pc.field("step") == 1))
+
+    def tally(self) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams that have no totals yet, and their counts in the block's training texts."""
+        keys, slots = self._uncounted()
+        training = [self._training[level.positions] for level in self.levels[len(self.counts) :]]
+        learned = slots.values[np.concatenate([np.empty(0, bool), *training])]
+        return keys, np.bincount(learned, minlength=len(keys))
+
+    def sums(self) -> pa.Table:
+        """Per context, the block's part of the sums over its frequent successors."""
+        return pa.concat_tables(map(self._sums_at, range(len(self.levels))))
+
+    def common_contexts(self) -> np.ndarray:
+        """The block's contexts that occur often enough to be retained, ascending."""
+        common = [
+            level.contexts[self._totals(depth, level.positions) >= self._growth.min_count]
+            for depth, level in enumerate(self.levels)
+        ]
+        return np.sort(pc.unique(np.concatenate(common)))
 
     def probability(
-        self, nodes: np.ndarray, counts: np.ndarray, by_parent: np.ndarray
+        self, depth: int, positions: np.ndarray, backoffs: np.ndarray, by_parent: np.ndarray
     ) -> np.ndarray:
-        """Of symbols that followed these nodes so often. Over all symbols it adds up to 1."""
-        totals = self.totals[nodes]
-        rare = RARE_WEIGHT * counts / totals + self.backoffs[nodes] * by_parent
-        return np.where(counts >= self.frequent_from, (counts - DISCOUNT) / totals, rare)
+        """Of tokens whose contexts at this depth are retained. Over all symbols it adds up to 1."""
+        counts, totals = self.counts[depth][positions], self._totals(depth, positions)
+        rare = RARE_WEIGHT * counts / totals + backoffs * by_parent
+        return np.where(counts >= self._growth.min_count, (counts - DISCOUNT) / totals, rare)
+
+    def _deepen(self, max_depth: int, extends: np.ndarray) -> None:
+        """Look further back from each context whose oldest token ``extends``."""
+        for depth in range(len(self.levels), max_depth + 1):
+            last = self.levels[-1]
+            going_on = extends[last.positions - (depth - 1)]
+            positions, parents = last.positions[going_on], last.contexts[going_on]
+            contexts = combine(parents, self.tokens.values[positions - depth])
+            self.levels.append(Level(positions, contexts, parents))
+
+    def _uncounted(self) -> tuple[np.ndarray, Ragged]:
+        """The distinct keys of the levels without counts, and per level the places of its own."""
+        levels = self.levels[len(self.counts) :]
+        ngrams = [combine(self.tokens.values[level.positions], level.contexts) for level in levels]
+        flat = np.concatenate([np.empty(0, np.uint64), *ngrams])
+        keys, slots = np.unique(flat, return_inverse=True)
+        return keys, Ragged.of_lengths(slots, list(map(len, ngrams)))
+
+    def _learn(self, answers: pa.Table) -> None:
+        """Note the totals. Each n-gram is *owned* by one position of the first block with it."""
+        (totals, first), (_, slots) = read_answers(answers), self._uncounted()
+        owned = Ragged(np.zeros(len(slots.values), bool), slots.offsets)
+        owned.values[_examples(slots.values, len(totals))[first]] = True
+        for row, level in enumerate(self.levels[len(self.counts) :]):
+            self.counts.append(np.zeros(len(self._training), np.int64))
+            self.counts[-1][level.positions] = totals[slots[row]]
+            self._owned.append(owned[row])
+
+    def _totals(self, depth: int, positions: np.ndarray) -> np.ndarray:
+        """A context is the n-gram that ends one token earlier. The root is none, and gets 0."""
+        return self.counts[depth - 1][positions - 1] if depth > 0 else np.zeros_like(positions)
+
+    def _sums_at(self, depth: int) -> pa.Table:
+        """Sums over the owned n-grams that are frequent, or for the root seen at all."""
+        level, least = self.levels[depth], max(self._growth.min_count, 1) if depth else 1
+        told = self._owned[depth] & (self.counts[depth][level.positions] >= least)
+        positions, contexts, parents = (column[told] for column in level)
+        counts, in_parent = self.counts[depth][positions], self.counts[max(depth - 1, 0)][positions]
+        contexts, slots = np.unique(contexts, return_inverse=True)
+        examples = _examples(slots, len(contexts))
+        sums = {
+            "context": contexts.view(np.int64),
+            "parent": parents[examples].view(np.int64),
+            "total": self._totals(depth, positions[examples]),
+            "parent_total": self._totals(depth - 1, positions[examples]),
+            "followed": np.bincount(slots, counts).astype(np.int64),
+            "successors": np.bincount(slots),
+            "in_parent": np.bincount(slots, in_parent).astype(np.int64),
+            "log_ratio": np.bincount(slots, counts * np.log(counts / in_parent)).astype(float),
+        }
+        return pa.table(sums)
 
 
 def tokens_of(texts: pa.Array | pa.ChunkedArray) -> Ragged:
@@ -81,130 +184,79 @@ def tokens_of(texts: pa.Array | pa.ChunkedArray) -> Ragged:
     return Ragged.of_lengths(np.insert(words.values, words.offsets[1:], END), words.lengths() + 1)
 
 
-def descend(tokens: Ragged, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Walk all positions down the tree, to the longest suffix of their history that it holds.
+def grow_tree(blocks: Blocks, growth: Growth = Growth()) -> tuple[Root, DataFrame]:
+    """Learn the tree from every ``text`` that is not ``held_out``.
 
-    Yields per depth, from the root on: the positions that get so far, their nodes, and the keys of
-    their n-grams, each a context with the token that follows it.
+    Returns:
+        The root, and what each block (``asker``) needs of the rest: the totals that ``Ngrams``
+        takes, and its retained contexts (``keys``) with their backoff weights (``values``).
     """
-    walk = _Walk(tokens)
-    nodes = np.zeros(len(walk.positions), np.intp)
-    while len(walk.positions):
-        inside = nodes >= 0
-        yield walk.positions[inside], nodes[inside], walk.ngrams()[inside]
-        walk.deeper(inside)
-        nodes = find(walk.contexts, contexts)
-
-
-def grow_tree(training: DataFrame, growth: Growth = Growth()) -> SuffixTree:
-    """Learn the tree from every ``text``: one pass finds candidates, and one counts them."""
-    texts = training.select(whole_text())
-    reported = materialize(_reported_ngrams(texts, growth), "ngrams")
-    words = reported.where(F.col("context") == int(ROOT))
-    n_tokens, n_symbols = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent_from = max(growth.min_count, ceil(growth.min_share * n_tokens))
-
-    # The slices left out less than this of any n-gram. That leaves no more candidates at a depth
-    # than 1 / (1 - _LOCAL_PART) / min_share.
-    unreported = _LOCAL_PART * growth.min_share * n_tokens
-    candidates = reported.where(F.col("n") >= frequent_from - unreported).toArrow()
-    candidates = candidates.sort_by([(name, "ascending") for name in _NGRAM])
-    context, parent, symbol = (candidates[name].to_numpy().view(np.uint64) for name in _NGRAM)
-    contexts = np.union1d(context, [ROOT])
-    totals, counts = _count_exactly(texts, contexts, combine(symbol, context))
-
-    full = SuffixTree(contexts, totals, np.ones(len(contexts)), frequent_from, n_tokens, n_symbols)
-    frequent = (column[counts >= frequent_from] for column in (context, parent, symbol, counts))
-    return _prune(full, *frequent, growth)
-
-
-class _Walk:
-    """Positions in a batch of texts, with their contexts at one depth."""
-
-    def __init__(self, tokens: Ragged):
-        self._tokens, self._places, self.depth = tokens.values, tokens.places(), 0
-        self.positions = np.arange(len(tokens.values))
-        self.contexts = self.parents = np.full(len(self.positions), ROOT)
-
-    def symbols(self) -> np.ndarray:
-        return self._tokens[self.positions]
-
-    def ngrams(self) -> np.ndarray:
-        return combine(self.symbols(), self.contexts)
-
-    def deeper(self, going_on: np.ndarray) -> None:
-        """Look one token further back. Before its first word a text has just ``END``."""
-        going_on = going_on & (self._places[self.positions] >= self.depth)
-        self.depth += 1
-        self.positions, self.parents = self.positions[going_on], self.contexts[going_on]
-        self.contexts = combine(self.parents, self._tokens[self.positions - self.depth])
-
-
-def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Ragged]:
-    for texts in (batch["text"] for batch in batches):
-        yield from (tokens_of(texts[rows]) for rows in slices(texts, _SLICE_BYTES, _SLICE_BYTES))
-
-
-def _reported_ngrams(texts: DataFrame, growth: Growth) -> DataFrame:
-    """The exact count ``n`` of every word, and a lower bound for n-grams that may be frequent."""
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _token_slices(batches):
-            walk, least = _Walk(tokens), _LOCAL_PART * growth.min_share * len(tokens.values)
-            for depth in range(growth.max_depth + 1):
-                _, slots, counts = np.unique(walk.ngrams(), return_inverse=True, return_counts=True)
-                examples = np.empty(len(counts), np.intp)
-                examples[slots] = np.arange(len(slots))
-                told = counts >= (least if depth else 0)
-                parts = (walk.contexts, walk.parents, walk.symbols())
-                columns = [part[examples[told]].view(np.int64) for part in parts]
-                yield pa.record_batch([*columns, counts[told]], [*_NGRAM, "n"])
-                walk.deeper((counts >= least)[slots])
-
-    reports = texts.mapInArrow(report, "context long, parent long, symbol long, n long")
-    return reports.groupBy(*_NGRAM).agg(F.sum("n").alias("n"))
-
-
-def _count_exactly(texts: DataFrame, contexts: np.ndarray, ngrams: np.ndarray) -> list[np.ndarray]:
-    """How often each of these contexts occurs, and each of these n-grams."""
-    shared, size = broadcast(texts.sparkSession, (contexts, ngrams)), len(contexts) + len(ngrams)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (known_contexts, known_ngrams), counts = shared(), np.zeros(size, np.int64)
-        for tokens in _token_slices(batches):
-            _, nodes, keys = map(np.concatenate, zip(*descend(tokens, known_contexts)))
-            found = find(keys, known_ngrams)
-            slots = np.concatenate([nodes, len(known_contexts) + found[found >= 0]])
-            counts += np.bincount(slots, minlength=size)
-        yield pa.record_batch({"slot": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    partial = texts.mapInArrow(count, "slot long, n long")
-    summed = partial.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.bincount(summed["slot"].to_numpy(), summed["n"].to_numpy(), size)
-    return np.split(counts, [len(contexts)])
-
-
-def _prune(full: SuffixTree, context, parent, symbol, counts, growth: Growth) -> SuffixTree:
-    """Test each context on its frequent successors, and keep those that pass and their suffixes."""
-    nodes, totals = find(context, full.contexts), np.maximum(full.totals, 1)
-    in_parent = find(combine(symbol, parent), combine(symbol, context))
-
-    def per_node(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(nodes, values, len(totals))
-
-    shares = counts / totals[nodes]
-    rest, parent_rest = (np.maximum(1 - per_node(of), 1e-12) for of in (shares, shares[in_parent]))
-    divergence = per_node(shares * np.log(shares / shares[in_parent]))
-    divergence = divergence + rest * np.log(rest / parent_rest)
-    cost = per_node(None) / 2 * np.log(totals)
-    kept = (divergence >= growth.min_divergence) & (divergence * totals > cost)
-    for _ in range(growth.max_depth):
-        kept[nodes[in_parent][kept[nodes]]] = True
-    kept[full.contexts == ROOT] = True
-
-    smoothed = full.probability(nodes, counts, 0)
-    smoothed = np.where(context == ROOT, full.root_probability(counts), smoothed)
-    spare = (1 - RARE_WEIGHT) * rest + DISCOUNT * per_node(None) / totals
-    backoffs = spare / (1 - per_node(smoothed[in_parent]))
-    sizes = full.frequent_from, full.n_tokens, full.n_symbols
-    return SuffixTree(full.contexts[kept], totals[kept], backoffs[kept], *sizes)
+    spark, pack = blocks.spark, blocks.questions()
+
+    def short_ngrams(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return Ngrams(block, None, growth, steps=0).tally()
+
+    def long_ngrams(block: pa.Table, known: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return Ngrams(block, known, growth, steps=1).tally()
+
+    def weigh(block: pa.Table, known: pa.Table) -> pa.Table:
+        ngrams = Ngrams(block, known, growth)
+        questions = pack(block["block"][0].as_py(), ngrams.common_contexts())
+        return pa.concat_tables([questions, ngrams.sums()], promote_options="default")
+
+    with preferring(spark, _FREE_SHUFFLES), short_lived_folder(spark, "tree") as folder:
+        short = materialize(blocks.totals(short_ngrams), "pairs").withColumn("step", F.lit(0))
+        long = materialize(blocks.totals(long_ngrams, known=short), "ngrams")
+        totals = short.union(long.withColumn("step", F.lit(1)))
+        evidence = write_table(blocks.apply(weigh, _EVIDENCE, totals), f"{folder}/evidence")
+        contexts = write_table(_summed(evidence), f"{folder}/contexts")
+
+        is_root = F.col("context") == int(ROOT)
+        root = Root(*(contexts.where(is_root).select("followed", "successors").first() or (0, 0)))
+        states = write_table(_prune(contexts.where(~is_root), root, growth), f"{folder}/states")
+        questions = evidence.select("asker", "asked", "keys").where(F.col("asker").isNotNull())
+        met = materialize(blocks.look_up(questions, states.toDF("key", "value")), "states")
+    return root, totals.unionByName(met, allowMissingColumns=True)
+
+
+def _examples(slots: np.ndarray, count: int) -> np.ndarray:
+    """For each of so many slots, one of the places that have it."""
+    examples = np.empty(count, np.intp)
+    examples[slots] = np.arange(len(slots))
+    return examples
+
+
+def _summed(evidence: DataFrame) -> DataFrame:
+    """Per context, its number of frequent ``successors``, and how often they ``followed`` it and
+    its parent (``in_parent``)."""
+    contexts = evidence.where(F.col("asker").isNull()).groupBy("context")
+    return contexts.agg(
+        *(F.max(name).alias(name) for name in ("parent", "total", "parent_total")),
+        *(F.sum(name).alias(name) for name in ("followed", "successors", "in_parent", "log_ratio")),
+    )
+
+
+def _prune(contexts: DataFrame, root: Root, growth: Growth) -> DataFrame:
+    """The contexts that pass and their suffixes, with the weight that each gives its parent."""
+    total, followed, successors, in_parent = map(
+        F.col, ("total", "followed", "successors", "in_parent")
+    )
+    below_root = F.col("parent") == int(ROOT)
+    parent_total = F.when(below_root, root.n_tokens).otherwise(F.col("parent_total"))
+    rest = F.greatest(1 - followed / total, F.lit(1e-12))
+    parent_rest = F.greatest(1 - in_parent / parent_total, F.lit(1e-12))
+    divergence = (F.col("log_ratio") + followed * F.log(parent_total / total)) / total
+    divergence = divergence + rest * F.log(rest / parent_rest)
+    cost = successors / 2 * F.log(total)
+    passes = (divergence >= growth.min_divergence) & (divergence * total > cost)
+
+    spare = (1 - RARE_WEIGHT) * rest + DISCOUNT * successors / total
+    smoothed = (in_parent - DISCOUNT * successors) / parent_total
+    smoothed = F.when(below_root, root.probability(in_parent, successors)).otherwise(smoothed)
+
+    kept = contexts.where(passes)
+    for _ in range(growth.max_depth - 1):
+        parents = kept.select(F.col("parent").alias("context"), F.lit(True).alias("is_suffix"))
+        joined = contexts.join(parents.distinct(), "context", "left")
+        kept = joined.where(passes | F.col("is_suffix"))
+    return kept.select("context", (spare / (1 - smoothed)).alias("backoff"))

@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -79,6 +80,15 @@ class SharedPath:
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    @contextmanager
+    def new_folder(self) -> Iterator[None]:
+        """Make this folder, which must be new, and remove it at the end of a block."""
+        self.create_temporary_folder()
+        try:
+            yield
+        finally:
+            self._fs.delete(self._path, True)
+
     def __str__(self) -> str:
         return self._path.toString()
 

@@ -16,7 +16,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = f"{_shared_root(spark).rstrip('/')}/outyears-{label}-{uuid.uuid4().hex}"
+    folder = _new_name(spark, label)
     SharedPath(spark, folder).create_temporary_folder()
     return folder
 
@@ -29,6 +29,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A scratch folder that lasts only for a block, for large tables that nothing reads later."""
+    folder = _new_name(spark, label)
+    with SharedPath(spark, folder).new_folder():
+        yield folder
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the actions within a block. Lost partitions are computed again."""
@@ -39,6 +47,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _new_name(spark: SparkSession, label: str) -> str:
+    return f"{_shared_root(spark).rstrip('/')}/outyears-{label}-{uuid.uuid4().hex}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:

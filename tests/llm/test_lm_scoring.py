@@ -1,7 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from functools import cache
-from math import ceil, log, log10
+from math import log, log10
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ class PlainTree:
                 for start in range(len(history) + 1):
                     self.following[history[start:]][token] += 1
         self.root = self.following[()]
-        self.least = max(growth.min_count, ceil(growth.min_share * self.root.total()))
+        self.least = growth.min_count
         passing = [context for context in self.following if context and self.diverges(context)]
         self.states = {(), *(context[at:] for context in passing for at in range(len(context)))}
         self.total = cache(lambda context: self.following[context].total())
@@ -102,15 +102,35 @@ def test_contexts_help_on_held_out_documents(spark, small_dir):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_odd_rows_in_many_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("max_direct_blocks", [corpus_counts.MAX_DIRECT_BLOCKS, 1])
+def test_odd_rows_in_many_blocks(spark, monkeypatch, max_direct_blocks):
+    monkeypatch.setattr(corpus_counts, "MAX_DIRECT_BLOCKS", max_direct_blocks)
     monkeypatch.setattr(corpus_counts, "BLOCK_BYTES", 20_000)
-    rows, growth = odd_rows() + phrases(), Growth(min_share=3e-4, min_count=3)
+    rows, growth = odd_rows() + phrases(), Growth(min_count=3)
     unseen = {number for number, *_ in rows if number is None or number % 7 == 3}
     tree = PlainTree([text for number, text, *_ in rows if number not in unseen], growth)
     result = score_texts(documents(spark, rows), F.pmod("doc_id", F.lit(7)) == 3, growth)
     assert_same_rows(rows_of(result), [(n, n in unseen, *tree.scores(t)) for n, t, *_ in rows])
 
 
+def test_a_passage_is_learned_however_much_other_text_there_is(spark):
+    passage = " ".join(prose(1, 30))
+    texts = [passage] * Growth().min_count + ["filler " * 10_000] * 100
+    result = score_texts(documents(spark, list(enumerate([passage, *texts]))), F.col("doc_id") == 0)
+    expected = PlainTree(texts, Growth()).scores(passage)
+    assert_same_rows(rows_of(result.where("held_out")), [(0, True, *expected)])
+    *_, by_root, by_tree = expected
+    assert by_tree > by_root / 10
+
+
+@pytest.mark.parametrize("max_depth", [0, 1, 6])
+def test_other_depths(spark, max_depth):
+    rows, growth = phrases(), Growth(max_depth=max_depth)
+    tree = PlainTree([text for _, text in rows], growth)
+    result = score_texts(documents(spark, rows), F.lit(False), growth)
+    assert_same_rows(rows_of(result), [(n, False, *tree.scores(text)) for n, text in rows])
+
+
 def test_only_telling_contexts_are_states_and_each_has_a_proper_distribution():
     tree = PlainTree([text for _, text in phrases()], Growth())
     assert {("a", "b", "c"), ("x", "b", "c"), ("r",)} <= tree.states
