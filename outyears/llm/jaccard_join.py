@@ -2,7 +2,8 @@
 
 Two similar sets must share one of their rarest few shingles, their *prefix*. Sets are joined on
 prefix shingles, thinned out by length, positional and suffix filters, and verified at most once per
-pair. Large groups never turn into all their pairs:
+pair. ``near_duplicate_links`` gives every similar pair. ``near_duplicates`` needs only the groups,
+so there large ones never turn into all their pairs:
 
 1. Equal sets are joined as one.
 2. A set with a crowded prefix shingle is first compared with the most typical set that has it.
@@ -19,6 +20,7 @@ empty table gives an empty result. Shingles are compared by 57-bit hashes.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,6 +38,19 @@ SETS_PER_CELL = 256
 SHINGLES_PER_CELL = 2**19
 
 
+class Links(NamedTuple):
+    """Two rows link if they have the same set of shingles, or sets that are a pair.
+
+    Attributes:
+        pairs: ``set_id`` and the greater ``other_set_id``, once for any two similar sets.
+        members: Per row, ``doc_id``, ``n_shingles``, ``set_id`` and ``n_links``, the number of
+            other rows that it links with. A row without links has a null ``set_id``.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def near_duplicates(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, cell_size: int = SETS_PER_CELL
 ) -> DataFrame:
@@ -46,9 +61,7 @@ def near_duplicates(
         threshold: The Jaccard similarity from which two documents link, above 0 and at most 1.
         cell_size: How many sets share a cell. It changes the work but not the result.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("width must be 1 or more, and threshold above 0 and at most 1")
-    similarity = Fraction(threshold).limit_denominator(10**6)
+    similarity = _similarity(width, threshold)
     sets = materialize(ordered_sets(docs, width, similarity), "shingles")
     distinct = materialize(_distinct_sets(sets, similarity), "sets")
     postings = _postings(distinct, similarity)
@@ -63,6 +76,24 @@ def near_duplicates(
     return _label_rows(sets, distinct, connected_components(further.union(links)))
 
 
+def near_duplicate_links(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, cell_size: int = SETS_PER_CELL
+) -> Links:
+    """All links behind the groups that ``near_duplicates`` gives for the same arguments.
+
+    Equal copies are one set. A group of n different near copies has up to n * (n - 1) / 2 pairs.
+    """
+    similarity = _similarity(width, threshold)
+    sets = materialize(ordered_sets(docs, width, similarity), "shingles")
+    distinct = materialize(_distinct_sets(sets, similarity), "sets")
+    postings = _postings(distinct, similarity)
+    members = materialize(_with_cohorts(postings, cell_size).drop("centres"), "cohorts")
+    members = materialize(_into_cells(members, cell_size), "cells")
+    members = members.withColumn("centres", F.array().cast("array<long>"))
+    links = _link_tiles(_routes_by_prefix(postings, members), sets, similarity, spanning=False)
+    return _name_links(sets, distinct, links)
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep exactly one row of each group, that with the least id, with all its columns.
 
@@ -77,6 +108,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return docs.join(beaten, docs["doc_id"] == beaten["doc_id"], "left_anti")
 
 
+def _similarity(width: int, threshold: float) -> Fraction:
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("width must be 1 or more, and threshold above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
 def _ids_are_unique(docs: DataFrame) -> bool:
     return docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty()
 
@@ -184,7 +221,9 @@ def _routes_by_prefix(postings: DataFrame, members: DataFrame) -> DataFrame:
     return routes.join(members.select("node", "cell", "centres"), "node")
 
 
-def _link_tiles(routes: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+def _link_tiles(
+    routes: DataFrame, sets: DataFrame, similarity: Fraction, spanning: bool = True
+) -> DataFrame:
     """Send each ``node`` to the tile of its ``cell`` and ``other_cell``, and link within tiles."""
 
     def link(cells: tuple[pa.Scalar, pa.Scalar], tile: pa.Table) -> pa.Table:
@@ -198,6 +237,9 @@ def _link_tiles(routes: DataFrame, sets: DataFrame, similarity: Fraction) -> Dat
 
         lengths = pc.list_value_length(tile["tokens"]).to_numpy()
         tokens = Ragged.of_lengths(pc.list_flatten(tile["tokens"]).to_numpy(), lengths)
+        if not spanning:
+            later, earlier = Tile(tokens, sizes, similarity).all_links(wanted)
+            return pa.table({"node": nodes[later], "other": nodes[earlier]})
         firsts = nodes[Tile(tokens, sizes, similarity).spanning_links(wanted)]
         return pa.table({"node": nodes[nodes != firsts], "other": firsts[nodes != firsts]})
 
@@ -207,6 +249,22 @@ def _link_tiles(routes: DataFrame, sets: DataFrame, similarity: Fraction) -> Dat
     return materialize(tiles.applyInArrow(link, "node long, other long"), "links")
 
 
+def _name_links(sets: DataFrame, distinct: DataFrame, links: DataFrame) -> Links:
+    set_id = F.hex("digest").alias("set_id")
+    named = distinct.select("node", set_id, "copies")
+    others = named.toDF("other", "other_set_id", "other_copies")
+    both_ways = links.union(links.select("other", "node")).join(named, "node").join(others, "other")
+    pairs = both_ways.select("set_id", "other_set_id").where("set_id < other_set_id")
+
+    partners = named.select("set_id", (F.col("copies") - 1).alias("rows"))
+    partners = partners.union(both_ways.select("set_id", "other_copies"))
+    linked = partners.groupBy("set_id").agg(F.sum("rows").alias("n_links"))
+    rows = sets.select("doc_id", F.col("size").alias("n_shingles"), set_id)
+    alone = rows.where("set_id IS NULL").withColumn("n_links", F.lit(0))
+    members = alone.unionByName(join_on(rows.where("set_id IS NOT NULL"), linked, ["set_id"]))
+    return Links(pairs, members.withColumn("set_id", F.when(F.col("n_links") > 0, F.col("set_id"))))
+
+
 def _label_rows(sets: DataFrame, distinct: DataFrame, components: DataFrame) -> DataFrame:
     grouped = distinct.select("digest", "node", "least_id").join(components, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))

@@ -51,6 +51,14 @@ class Tile:
                     components[np.isin(components, linked)] = linked.min()
         return components
 
+    def all_links(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The later and the earlier set of every similar pair that is marked in ``wanted``."""
+        similar = np.zeros_like(wanted)
+        for probe in range(1, len(self._sets)):
+            others = self.candidates(probe, wanted[probe])
+            similar[probe, others] = self.verify(probe, others)
+        return np.nonzero(similar)
+
     def candidates(self, probe: int, wanted: np.ndarray) -> np.ndarray:
         """The earlier sets that share a prefix token with this one and pass all three filters."""
         own, size = self._sets[probe], self._sizes[probe]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from outyears.llm import corpus_counts, jaccard_join
-from outyears.llm.jaccard_join import drop_near_duplicates, near_duplicates
+from outyears.llm.jaccard_join import drop_near_duplicates, near_duplicate_links, near_duplicates
 from outyears.llm.prefix_filter import Tile
 from outyears.llm.queries import near_duplicate_groups
 from outyears.llm.ragged import Ragged
@@ -26,12 +26,16 @@ def components(sets: list[set], similarity: Fraction) -> list[int]:
     return labels
 
 
-def by_all_pairs(rows: list[tuple], width: int, threshold: str) -> list[tuple]:
+def shingles_of(rows: list[tuple], width: int) -> list[set]:
     texts = [words_of(row[1], lower=True) for row in rows]
-    sets = [
+    return [
         {" ".join(words[at : at + width]) for at in range(max(len(words) - width, 0) + bool(words))}
         for words in texts
     ]
+
+
+def by_all_pairs(rows: list[tuple], width: int, threshold: str) -> list[tuple]:
+    sets = shingles_of(rows, width)
     labels, names = components(sets, Fraction(threshold)), {}
     for (number, *_), label in zip(rows, labels):
         if number is not None:
@@ -81,6 +85,25 @@ def test_odd_rows_and_a_similarity_exactly_at_the_threshold(spark):
     assert {(201, 80, 200), (203, 79, 203)} <= set(result)
 
 
+def test_every_link_is_given_once_and_counted(spark):
+    texts = [row[1] for row in families() + odd_rows()]
+    rows = list(enumerate(texts))
+    sets = shingles_of(rows, 5)
+    partners = [
+        {b for b, other in enumerate(sets) if own and 5 * len(own & other) >= 4 * len(own | other)}
+        for own in sets
+    ]
+    links = near_duplicate_links(documents(spark, rows), cell_size=20)
+    members = sorted(rows_of(links.members, "doc_id", "n_links", "set_id"))
+    assert [row[:2] for row in members] == [(a, len(own - {a})) for a, own in enumerate(partners)]
+    assert all((name is None) == (count == 0) for _, count, name in members)
+    names = [name for *_, name in members]
+    similar = [(a, b) for a, own in enumerate(partners) for b in own - {a}]
+    assert all((names[a] == names[b]) == (sets[a] == sets[b]) for a, b in similar)
+    expected = {(names[a], names[b]) for a, b in similar if names[a] < names[b]}
+    assert sorted(rows_of(links.pairs)) == sorted(expected)
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, families())
     kept = drop_near_duplicates(docs)
