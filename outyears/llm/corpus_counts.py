@@ -5,16 +5,13 @@ dealt into *blocks* of equal size, and the range of keys is cut into as many *sh
 each shard one packed parcel of its distinct keys and gets their totals back in the same order.
 
 With very many blocks, parcels would shrink to single keys, and a key that all blocks hold would
-bring its shard a parcel from each. So beyond ``MAX_DIRECT_BLOCKS`` they form *teams*, each with one
-*relay* per run of shards. A relay adds up what its team sends, and asks the shards as a block
-would. Of n blocks, nobody then hears from more than about the square root of n: at 100 TB that is
-5,000 parcels of some hundred keys. The totals are the same either way.
+bring its shard a parcel from each. So beyond ``MAX_DIRECT_BLOCKS`` the tallies become plain rows,
+which Spark sums by key and joins back, splitting hot keys. Both ways count all documents.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from itertools import pairwise
-from math import ceil, sqrt
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +20,19 @@ from pyspark.sql import functions as F
 
 from outyears.llm.ragged import Ragged, find
 from outyears.llm.tasks import MAX_TASKS, into_parts
+from outyears.operators.joins import join_on
+from outyears.sources.scratch import materialize
 
 BLOCK_BYTES = 2**22
 BLOCKS_PER_TASK = 3
-# Up to here a parcel holds about twenty keys, so its row costs less than a second hop would.
+# Up to here a parcel holds about twenty keys, so it still saves most of the rows.
 MAX_DIRECT_BLOCKS = 2**15
 
 Tally = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 Finish = Callable[[pa.Table, np.ndarray], pa.Table]
 
 _PARCELS = "asker int, asked int, keys binary, counts binary"
+# Per key, twice its total, and one more for the first block that asked for it.
 _ANSWERS = "asker int, asked int, totals binary"
 
 
@@ -125,95 +125,40 @@ class Blocks:
         self, tally: Callable, key_type=np.uint64, known: DataFrame | None = None
     ) -> DataFrame:
         """The answers to each block's tally, for ``totals_in`` or ``read_answers``."""
-        exchange = Exchange.among(self._count, key_type)
+        if self._count > MAX_DIRECT_BLOCKS:
+            return self._totals_by_join(tally, known)
+        n_shards = self._count
 
         def send(block: pa.Table, *held: pa.Table) -> pa.Table:
-            return exchange.ask(block["block"][0].as_py(), *tally(block, *held))
+            return _parcels(block["block"][0].as_py(), *tally(block, *held), n_shards, key_type)
+
+        shards = self._dealt(self.apply(send, _PARCELS, known), "asked")
+        return shards.applyInArrow(lambda parcels: _add_up(parcels, key_type), _ANSWERS)
+
+    def _totals_by_join(self, tally: Callable, known: DataFrame | None) -> DataFrame:
+        def as_rows(block: pa.Table, *held: pa.Table) -> pa.Table:
+            keys, counts = tally(block, *held)
+            askers = np.full(len(keys), block["block"][0].as_py(), np.int32)
+            columns = [askers, keys.view(np.int64), counts.astype(np.int64)]
+            return pa.table(columns, ["asker", "key", "n"])
 
-        def answers_of_shards(parcels: DataFrame) -> DataFrame:
-            shards = self._dealt(parcels, "asked")
-            return shards.applyInArrow(lambda held: exchange.add_up(held), _ANSWERS)
+        def as_answer(rows: pa.Table) -> pa.Table:
+            order = rows["key"].to_numpy().view(np.uint64).argsort()
+            totals = _packed(Ragged.of_lengths(rows["answer"].to_numpy()[order], [len(rows)]))
+            asker = rows["asker"][:1]
+            return pa.table({"asker": asker, "asked": asker, "totals": totals})
 
-        parcels = self.apply(send, _PARCELS, known)
-        if not exchange.has_relays:
-            return answers_of_shards(parcels)
-        relays = self._dealt(parcels, "asked")
-        merged = relays.applyInArrow(lambda held: exchange.pass_on(held), _PARCELS)
-        answered = relays.cogroup(self._dealt(answers_of_shards(merged), "asker"))
-        return answered.applyInArrow(pass_back, _ANSWERS)
+        tallies = materialize(self.apply(as_rows, "asker int, key long, n long", known), "tallies")
+        sums = tallies.groupBy("key").agg(F.sum("n").alias("total"), F.min("asker").alias("first"))
+        answer = 2 * F.col("total") + (F.col("asker") == F.col("first")).cast("long")
+        answers = join_on(tallies, sums, ["key"]).select("asker", "key", answer.alias("answer"))
+        return self._dealt(answers, "asker").applyInArrow(as_answer, _ANSWERS)
 
     def _dealt(self, rows: DataFrame, part: str) -> GroupedData:
         """Hashing would give some tasks several times their share of so few and large groups."""
         return rows.repartitionById(self._tasks, part).groupBy(part)
 
 
-@dataclass(frozen=True)
-class Exchange:
-    """Where parcels go, and what is done with them. A single team needs no relays."""
-
-    teams: int
-    team_size: int
-    key_type: type
-
-    @classmethod
-    def among(cls, n_blocks: int, key_type: type) -> "Exchange":
-        team_size = n_blocks if n_blocks <= MAX_DIRECT_BLOCKS else ceil(sqrt(n_blocks))
-        return cls(ceil(n_blocks / team_size), team_size, key_type)
-
-    @property
-    def has_relays(self) -> bool:
-        return self.teams > 1
-
-    def ask(self, block: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-        """A block's parcels, for the relays of its team or else for the shards."""
-        if not self.has_relays:
-            return self._to_shards(block, keys, counts)
-        first_relay = block - block % self.team_size
-        return self._parcels(block, first_relay + self._shard_of(keys) // self.teams, keys, counts)
-
-    def pass_on(self, parcels: pa.Table) -> pa.Table:
-        """A relay's parcels for the shards, with each key once."""
-        keys, slots = _distinct_keys(parcels, np.uint64)
-        return self._to_shards(parcels["asked"][0].as_py(), keys, self._sums(parcels, slots))
-
-    def add_up(self, parcels: pa.Table) -> pa.Table:
-        """A shard's answer to each parcel."""
-        _, slots = _distinct_keys(parcels, self.key_type)
-        return _answers(parcels, slots, self._sums(parcels, slots))
-
-    @property
-    def _count_type(self) -> type:
-        return np.int64 if self.has_relays else np.uint32
-
-    def _shard_of(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys >> 32) * np.uint64(self.teams * self.team_size) >> 32).astype(np.int32)
-
-    def _to_shards(self, asker: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-        return self._parcels(asker, self._shard_of(keys), keys.astype(self.key_type), counts)
-
-    def _parcels(
-        self, asker: int, addresses: np.ndarray, keys: np.ndarray, counts: np.ndarray
-    ) -> pa.Table:
-        asked, sizes = np.unique(addresses, return_counts=True)
-        parcels = {
-            "asker": np.full(len(asked), asker, np.int32),
-            "asked": asked.astype(np.int32),
-            "keys": Ragged.of_lengths(keys, sizes).to_arrow(),
-            "counts": _packed(Ragged.of_lengths(counts.astype(self._count_type), sizes)),
-        }
-        return pa.table(parcels)
-
-    def _sums(self, parcels: pa.Table, slots: Ragged) -> np.ndarray:
-        counts = _unpacked(parcels["counts"], self._count_type)
-        return np.bincount(slots.values, counts).astype(np.int64)
-
-
-def pass_back(parcels: pa.Table, answers: pa.Table) -> pa.Table:
-    """A relay's answer to each parcel, from the answers that it got itself."""
-    _, slots = _distinct_keys(parcels, np.uint64)
-    return _answers(parcels, slots, *read_answers(answers))
-
-
 def totals_in(answers: pa.Table) -> np.ndarray:
     """The totals of an asker's keys, in the order of those keys."""
     return read_answers(answers)[0]
@@ -225,20 +170,31 @@ def read_answers(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return numbers >> 1, (numbers & 1).astype(bool)
 
 
-def _distinct_keys(parcels: pa.Table, key_type: type) -> tuple[np.ndarray, Ragged]:
-    """The keys in ascending order, and for each parcel the places of its own among them."""
-    keys = Ragged.from_arrow(parcels["keys"], key_type)
-    distinct, slots = np.unique(keys.values, return_inverse=True)
-    return distinct, Ragged(slots, keys.offsets)
+def _parcels(
+    asker: int, keys: np.ndarray, counts: np.ndarray, n_shards: int, key_type: type
+) -> pa.Table:
+    """A block's parcel for each shard that it has keys of."""
+    shards = ((keys >> 32) * np.uint64(n_shards) >> 32).astype(np.int32)
+    asked, sizes = np.unique(shards, return_counts=True)
+    parcels = {
+        "asker": np.full(len(asked), asker, np.int32),
+        "asked": asked,
+        "keys": Ragged.of_lengths(keys.astype(key_type), sizes).to_arrow(),
+        "counts": _packed(Ragged.of_lengths(counts.astype(np.uint32), sizes)),
+    }
+    return pa.table(parcels)
 
 
-def _answers(parcels: pa.Table, slots: Ragged, totals: np.ndarray, owned=True) -> pa.Table:
-    askers = slots.per_value(parcels["asker"].to_numpy())
+def _add_up(parcels: pa.Table, key_type: type) -> pa.Table:
+    """A shard's answer to each parcel."""
+    keys = Ragged.from_arrow(parcels["keys"], key_type)
+    slots = np.unique(keys.values, return_inverse=True)[1]
+    totals = np.bincount(slots, _unpacked(parcels["counts"], np.uint32)).astype(np.int64)
+    askers = keys.per_value(parcels["asker"].to_numpy())
     firsts = np.full(len(totals), askers.max())
-    np.minimum.at(firsts, slots.values, askers)
-    numbers = 2 * totals[slots.values] + (np.where(owned, firsts, -1)[slots.values] == askers)
-    packed = _packed(Ragged(numbers, slots.offsets))
-    return parcels.select(["asker", "asked"]).append_column("totals", packed)
+    np.minimum.at(firsts, slots, askers)
+    answers = Ragged(2 * totals[slots] + (firsts[slots] == askers), keys.offsets)
+    return parcels.select(["asker", "asked"]).append_column("totals", _packed(answers))
 
 
 def _packed(numbers: Ragged) -> pa.Array:

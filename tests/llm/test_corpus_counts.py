@@ -2,25 +2,19 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pytest
 
 from outyears.llm import corpus_counts
-from outyears.llm.corpus_counts import Exchange, pass_back, totals_in, with_corpus_counts
+from outyears.llm.corpus_counts import Blocks, read_answers, with_corpus_counts
 from outyears.llm.tasks import doc_id, whole_text
 from outyears.llm.words import split_words
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 
 
-def grouped(tables, column: str) -> dict[int, pa.Table]:
-    rows = pa.concat_tables(tables).combine_chunks()
-    return {key: rows.filter(pc.field(column) == key) for key in rows[column].unique().to_pylist()}
-
-
 @pytest.mark.parametrize("key_type", [np.uint64, np.uint32])
 @pytest.mark.parametrize("max_direct_blocks", [1000, 3])
-def test_totals_are_the_same_with_and_without_relays(
+def test_totals_are_the_same_by_parcels_and_by_a_join(
     spark, monkeypatch, max_direct_blocks, key_type
 ):
     monkeypatch.setattr(corpus_counts, "BLOCK_BYTES", 20_000)
@@ -58,16 +52,23 @@ def test_repeats_of_one_row_are_spread_over_the_blocks(spark, monkeypatch):
     assert set(in_corpus) == {2000} and sum(in_block) == 2000 and max(in_block) < 300
 
 
-def test_relays_bound_the_parcels_for_a_key_that_every_block_holds(monkeypatch):
-    monkeypatch.setattr(corpus_counts, "MAX_DIRECT_BLOCKS", 100)
-    exchange = Exchange.among(390, np.uint64)
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("by_join", [False, True])
+def test_a_key_that_every_block_holds_has_one_total_and_one_first(spark, monkeypatch, by_join):
+    monkeypatch.setattr(corpus_counts, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(corpus_counts, "BLOCKS_PER_TASK", 50)
+    monkeypatch.setattr(corpus_counts, "MAX_DIRECT_BLOCKS", 100 if by_join else 390)
     keys, counts = np.array([5, 2**63, 2**64 - 1], np.uint64), np.array([1, 2**31, 3])
 
-    relays = grouped((exchange.ask(block, keys, counts) for block in range(390)), "asked")
-    shards = grouped(map(exchange.pass_on, relays.values()), "asked")
-    assert max(map(len, [*relays.values(), *shards.values()])) == 20
-
-    answers = grouped(map(exchange.add_up, shards.values()), "asker")
-    blocks = grouped((pass_back(held, answers[relay]) for relay, held in relays.items()), "asker")
-    totals = [totals_in(blocks[block]).tolist() for block in range(390)]
-    assert totals == [(390 * counts).tolist()] * 390
+    def read(block, answers):
+        totals, first = read_answers(answers)
+        return pa.table({"place": np.arange(len(totals)), "total": totals, "first": first})
+
+    docs = documents(spark, [(n, "x" * 68) for n in range(7800)])
+    blocks = Blocks(docs.select(doc_id(), whole_text()))
+    answers = blocks.totals(lambda block: (keys, counts))
+    assert ("partial_sum" in answers._jdf.queryExecution().executedPlan().toString()) == by_join
+    found = Counter(rows_of(blocks.apply(read, "place long, total long, first boolean", answers)))
+    totals = enumerate((390 * counts).tolist())
+    expected = {(*key, first): 1 if first else 389 for key in totals for first in (True, False)}
+    assert found == expected
