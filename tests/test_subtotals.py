@@ -8,6 +8,7 @@ import pytest
 
 from outyears.functions import batches
 from outyears.operators.accounts import release_steps, release_totals
+from outyears.operators.restructuring import restate
 from outyears.sources.tables import read_lines
 from tests import brute_force
 from tests.builders import line, write_tables
@@ -38,3 +39,23 @@ def test_releases_are_summed_and_paired_in_one_shuffle(spark, tmp_path, tiny_bat
     assert len(re.findall(r"\bExchange", capsys.readouterr().out)) == 1
     [(old, new)] = rows_of(steps, "old", "new")
     assert (list(old), list(new)) == ([2_005_000, 0], [0, 5000])
+
+
+def test_merged_accounts_are_restated_without_an_aggregate_per_year(spark, tiny_batches, capsys):
+    def account(code: str) -> tuple:
+        return ("outlays", "001", None, code)
+
+    codes = "budget_type string, agency_code string, bureau_code string, account_code string"
+    totals = spark.createDataFrame(
+        [(*account(code), 2021, [1.0, 10.0]) for code in "abcde"],
+        f"{codes}, base_year int, totals array<double>",
+    )
+    moves = spark.createDataFrame(
+        [(2022, account(code), account("a"), [1.0, 1.0]) for code in "bcd"],
+        f"base_year int, old struct<{codes}>, new struct<{codes}>, value array<double>",
+    )
+    restated = restate(totals, moves, range(2000, 2002))
+    restated.explain()
+    assert "sum(" not in capsys.readouterr().out
+    found = {code: list(sums) for code, sums in rows_of(restated, "account_code", "totals")}
+    assert found == {"a": [4, 40], "e": [1, 10]}
