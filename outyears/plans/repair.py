@@ -8,6 +8,7 @@ from outyears.functions.text import fingerprint, pad_code
 from outyears.operators.accounts import unit_slips
 from outyears.operators.joins import broadcast_if_few, join_on
 from outyears.operators.reshape import ledger_years, line_total, year_cells, year_span
+from outyears.operators.series import line_totals
 from outyears.schema import ACCOUNT, ARRIVAL_COLUMNS, RELEASE
 from outyears.sources.scratch import materialize, scratch_folder
 from outyears.sources.tables import read_lines, table_path, write_once
@@ -98,8 +99,8 @@ def _logged(rows: DataFrame, kind: str, name, change, original, repaired) -> Dat
 def _reconcile(original: DataFrame, log: DataFrame, repaired: DataFrame) -> None:
     entries = (
         log.select(*RELEASE, F.col("amount_change").alias("amount"))
-        .union(original.select(*RELEASE, line_total(original)))
-        .union(repaired.select(*RELEASE, -line_total(repaired)))
+        .union(line_totals(original, RELEASE))
+        .union(line_totals(repaired, RELEASE).withColumn("amount", -F.col("amount")))
     )
     sums = entries.groupBy(*RELEASE).agg(
         F.sum("amount").alias("difference"), F.sum(F.abs("amount")).alias("gross")

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from outyears.plans import repair
 from outyears.plans.calendar_years import calendar_year_series
@@ -43,6 +44,15 @@ def test_a_change_that_the_log_does_not_account_for_fails_the_job(spark, faulty,
         repair.repair_ledger(spark, faulty)
 
 
+def test_sums_are_checked_by_another_reading_than_the_one_that_logs(spark, faulty, monkeypatch):
+    monkeypatch.setattr(repair, "line_total", lambda lines: F.lit(0.0))
+    lines = read_lines(spark, faulty)
+    no_changes = lines.withColumn("amount_change", F.lit(0.0)).limit(0)
+    repair._reconcile(lines, no_changes, lines)
+    with pytest.raises(RuntimeError, match="difference=6500000.0"):
+        repair._reconcile(lines, no_changes, lines.where("line_id != 5"))
+
+
 def test_calendar_years_around_the_transition_quarter(spark, tmp_path):
     lines = [line(x1976="12", tq="5", x1977="24"), line(2021, tq="1")]
     lines += [line(2020, x2000="4", x2001=cell) for cell in ("8", "-8")]
