@@ -1,18 +1,24 @@
 """Which lines a stored table has not taken in yet: new releases, and late lines of older ones."""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from outyears.operators.joins import broadcast_if_few
-from outyears.schema import BUDGET_TYPES
+from outyears.schema import BUDGET_TYPES, RELEASE
+from outyears.session import preferring
+from outyears.sources.scratch import short_lived_folder
 from outyears.sources.tables import write_table
 from outyears.sources.versions import VersionedTable
 
 Release = tuple[int, str]
 
+MIN_LINES_PER_FILE = 1_000
+MAX_LINES_PER_FILE = 200_000
+
 
 class Backlog:
     """The lines that are new to a table, whenever they arrived.
@@ -58,6 +64,27 @@ class Backlog:
         candidates = self._lines.where(is_among(reopened) & recent)
         return whole.unionByName(candidates.join(late, "line_id", "left_semi"))
 
+    @contextmanager
+    def by_release(self) -> Iterator[DataFrame]:
+        """Within a block, the new lines in a form that suits reading one release after another.
+
+        In the source, a release lies in a few splits that it shares with others, so reading it
+        would decode those too and leave most cores idle. Here it has a file for each core.
+        """
+        spark = self._lines.sparkSession
+        most = max((tally.lines for tally in self._new.values()), default=0)
+        per_file = max(most // spark.sparkContext.defaultParallelism + 1, MIN_LINES_PER_FILE)
+        layout = {
+            "spark.sql.files.maxRecordsPerFile": str(min(per_file, MAX_LINES_PER_FILE)),
+            # Lines are too wide to keep a file open for each release.
+            "spark.sql.maxConcurrentOutputFileWriters": "0",
+            "parquet.enable.dictionary": "false",
+        }
+        with short_lived_folder(spark, "backlog") as folder:
+            with preferring(spark, layout):
+                lines = write_table(self.lines(), f"{folder}/lines", RELEASE)
+            yield lines
+
     def notes(self, releases: Collection[Release] | None = None) -> dict:
         """What to publish with the table once it has the new lines of these releases, or of all."""
         taken = dict(self._taken)

@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from outyears.operators.backlog import Backlog
+from outyears.operators.backlog import Backlog, is_among
 from outyears.operators.prices import with_real_amount
-from outyears.operators.reshape import to_facts, year_span
+from outyears.operators.reshape import ledger_years, to_facts, year_span
 from outyears.operators.series import nonzero_figures, yearly_totals
 from outyears.schema import ACCOUNT, ACCOUNT_NAMES, RELEASE
 from outyears.sources.deliveries import current_files
@@ -70,6 +70,8 @@ def backfill(table: VersionedTable, lines: DataFrame, vintages: range) -> None:
     loses only the release at hand and can simply be started again. ``run_no`` tells which run
     stored a fact.
     """
+    cells = (f"x{year}" for year in ledger_years(lines))
+    lines = lines.select(*RELEASE, "line_id", *ACCOUNT, *cells)
     backlog = Backlog(table, lines.where(F.col("base_year").between(vintages[0], vintages[-1])))
     run_no = table.notes.get("run_no", 0) + 1
 
@@ -78,9 +80,13 @@ def backfill(table: VersionedTable, lines: DataFrame, vintages: range) -> None:
 
     if not table.exists:
         table.add(facts_of(backlog.lines([])), run_no=run_no)
-    for done, release in enumerate(backlog.releases, 1):
-        notes = backlog.notes(backlog.releases[:done])
-        table.add(facts_of(backlog.lines([release])), run_no=run_no, release=release, **notes)
+    if not backlog.releases:
+        return
+    with backlog.by_release() as new_lines:
+        facts = facts_of(new_lines)
+        for done, release in enumerate(backlog.releases, 1):
+            notes = backlog.notes(backlog.releases[:done])
+            table.add(facts.where(is_among([release])), run_no=run_no, release=release, **notes)
 
 
 def advance_facts(

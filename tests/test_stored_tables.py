@@ -219,3 +219,17 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark, tmp_pa
         lambda key, *rest: str(tmp_path) if key == CHECKPOINT_DIR else get(key, *rest),
     )
     assert all(str(tmp_path) in file for file in materialize(spark.range(3), "test").inputFiles())
+
+
+def test_a_backfill_reads_each_release_from_files_of_its_own(spark, odd_dir, tmp_path):
+    lines, sources = read_lines(spark, odd_dir), []
+
+    class Watched(VersionedTable):
+        def add(self, rows, **notes):
+            if "release" in notes:
+                sources.extend(rows.inputFiles())
+            super().add(rows, **notes)
+
+    backfill(Watched(spark, f"{tmp_path}/facts", RELEASE), lines, range(2022, 2023))
+    assert sources and all("/base_year=2022/" in path for path in sources)
+    assert set(sources).isdisjoint(lines.inputFiles())
