@@ -15,10 +15,11 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from outyears.llm.ragged import Ragged, find
+from outyears.llm.ragged import Ragged, distinct, find
 from outyears.llm.tasks import MAX_TASKS, into_parts
 from outyears.operators.joins import join_on
 from outyears.sources.scratch import materialize
@@ -179,7 +180,7 @@ def _parcels(
     parcels = {
         "asker": np.full(len(asked), asker, np.int32),
         "asked": asked,
-        "keys": Ragged.of_lengths(keys.astype(key_type), sizes).to_arrow(),
+        "keys": _packed(Ragged.of_lengths(keys.astype(key_type), sizes)),
         "counts": _packed(Ragged.of_lengths(counts.astype(np.uint32), sizes)),
     }
     return pa.table(parcels)
@@ -187,8 +188,9 @@ def _parcels(
 
 def _add_up(parcels: pa.Table, key_type: type) -> pa.Table:
     """A shard's answer to each parcel."""
-    keys = Ragged.from_arrow(parcels["keys"], key_type)
-    slots = np.unique(keys.values, return_inverse=True)[1]
+    sizes = pc.binary_length(parcels["keys"]).to_numpy() // np.dtype(key_type).itemsize
+    keys = Ragged.of_lengths(_unpacked(parcels["keys"], key_type), sizes)
+    slots = distinct(keys.values)[1]
     totals = np.bincount(slots, _unpacked(parcels["counts"], np.uint32)).astype(np.int64)
     askers = keys.per_value(parcels["asker"].to_numpy())
     firsts = np.full(len(totals), askers.max())
@@ -198,10 +200,11 @@ def _add_up(parcels: pa.Table, key_type: type) -> pa.Table:
 
 
 def _packed(numbers: Ragged) -> pa.Array:
-    """Per row, the first bytes of all its numbers, then the second ones and so on. Most numbers are
-    small, so this leaves long runs of zeros that compress to nearly nothing."""
+    """Per row, the first bytes of all its numbers, then the second ones and so on. Counts are small
+    and a shard's keys begin alike, so this leaves long runs that compress to nearly nothing."""
     planes = numbers.values.view(np.uint8).reshape(-1, numbers.values.itemsize).T
-    rows = [planes[:, start:end].tobytes() for start, end in pairwise(numbers.offsets.tolist())]
+    bounds = pairwise(numbers.offsets.tolist())
+    rows = [np.ascontiguousarray(planes[:, start:end]).tobytes() for start, end in bounds]
     return pa.array(rows, pa.binary())
 
 

@@ -76,6 +76,31 @@ def spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragged:
     return Ragged(values[places], layout.offsets)
 
 
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different unsigned values, ascending, and the place of each value among them.
+
+    With each value's position in its last bits, a plain sort does nearly all the work of a much
+    slower ``argsort``. Values that differ only in those bits are put in order afterwards.
+    """
+    position_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes.astype(np.uint64)
+    order <<= np.uint64(64 - 8 * hashes.itemsize)
+    order &= ~position_bits
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order &= position_bits
+    order = order.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        exact = ordered.argsort(kind="stable")
+        order, ordered = order.take(exact), ordered.take(exact)
+    is_first = np.ones(len(hashes), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    slots = np.empty(len(hashes), np.intp)
+    slots[order] = is_first.cumsum() - 1
+    return ordered.compress(is_first), slots
+
+
 def find(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
     """The place of each key in the table, or -1."""
     return pc.index_in(pa.array(keys), pa.array(table)).fill_null(-1).to_numpy()
